@@ -2,7 +2,7 @@
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,8 +39,9 @@ def load(spark: SparkSession, path: str) -> LogisticRegressionModel:
 
 def score(model: LogisticRegressionModel, features: DataFrame) -> DataFrame:
     """Each ``user_id`` with its ``score``, the probability that its label is true."""
-    predicted = model.transform(features.select("user_id", _vector(_feature_names(features))))
-    return predicted.select("user_id", F.round(vector_to_array("probability")[1], SCORE_DIGITS).alias("score"))
+    weighted = zip(_feature_names(features), model.coefficients.toArray().tolist(), strict=True)
+    log_odds = sum((F.col(name) * weight for name, weight in weighted), F.lit(model.intercept))
+    return features.select("user_id", F.round(1 / (1 + F.exp(-log_odds)), SCORE_DIGITS).alias("score"))
 
 
 def quality(scored: DataFrame) -> DataFrame:

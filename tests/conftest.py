@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 from storepulse.operators import coincidences, copies, joins, scans, sequences, windows
 from storepulse.plans import disorder
 from storepulse.storage import scratch
+from tests.odd_logs import OddLogs, write_logs
 
 
 @pytest.fixture(scope="session")
@@ -37,6 +38,16 @@ def sample_dir(data_root: str) -> str:
     return f"{data_root}/sf0.01"
 
 
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_logs(tmp_path_factory.mktemp("odd"), OddLogs(seed=1).build())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_logs(tmp_path_factory.mktemp("empty"), dict.fromkeys(OddLogs(seed=1).build(), []))
+
+
 @pytest.fixture
 def as_if_huge(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
     """Shrink every block and threshold, so that a few rows take the paths meant for hot keys and large tables."""

@@ -1,11 +1,27 @@
-"""Every query against its SQL, over the sample logs."""
+"""Every query against its SQL, and on logs without any rows."""
 
 import pytest
 
+from storepulse.cli import find_queries
 from tests.statements import STATEMENTS
 from tests.support import assert_matches_sql
 
+each_statement = pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
 
-@pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
+
+@each_statement
+def test_query_matches_its_sql_on_odd_logs(spark, odd_dir, as_if_huge, query):
+    assert assert_matches_sql(query(spark, odd_dir), STATEMENTS[query], odd_dir) > 0
+
+
+@pytest.mark.exhaustive
+@each_statement
 def test_query_matches_its_sql_on_the_sample_logs(spark, sample_dir, query):
     assert assert_matches_sql(query(spark, sample_dir), STATEMENTS[query], sample_dir) > 0
+
+
+@pytest.mark.exhaustive
+@pytest.mark.parametrize("name", find_queries())
+def test_query_runs_on_empty_logs(spark, empty_dir, name):
+    one_row_per_log = 6
+    assert len(find_queries()[name](spark, empty_dir).collect()) == (one_row_per_log if name == "disorder_audit" else 0)
