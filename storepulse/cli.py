@@ -18,13 +18,14 @@ from storepulse.jobs import backfill, incremental, reports
 from storepulse.jobs import ingest as loads
 from storepulse.jobs import payments as accounts
 from storepulse.models import click_fraud, propensity, recommendations, segments
-from storepulse.session import build_session
+from storepulse.session import session_builder
 from storepulse.sources.logs import Source
 from storepulse.streaming import ads, alerts, ingest, items, logins, orders, pages, payments, shopping, traffic
 
 LIVE_JOBS = (
     items.hot_items,
-    items.hot_items_changelog,
+    items.hot_items_sql,
+    items.provisional_hot_items,
     items.hot_items_from_topic,
     items.item_view_counts,
     pages.hot_pages,
@@ -181,4 +182,4 @@ def build_parser() -> argparse.ArgumentParser:
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = build_parser().parse_args(arguments)
-    options.run(build_session("storepulse"), options)
+    options.run(session_builder().getOrCreate(), options)

@@ -63,8 +63,7 @@ def arrival_day() -> Column:
 
 def utc_text(timestamp: Column | str) -> Column:
     """A timestamp of whole seconds as UTC text, like ``2024-02-28 09:05:10.0``."""
-    since_epoch = F.make_dt_interval(secs=F.unix_seconds(timestamp))
-    wall_clock = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'") + since_epoch
+    wall_clock = F.timestamp_add("SECOND", F.unix_seconds(timestamp), F.expr("TIMESTAMP_NTZ '1970-01-01'"))
     return F.concat(wall_clock.cast("string"), F.lit(".0"))
 
 

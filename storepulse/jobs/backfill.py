@@ -69,5 +69,6 @@ def backfill_daily_report(
         step = unfinished[start : start + days_per_step]
         # An order's earliest create and its pay may lie on any day, so the order log is not narrowed.
         figures = daily_figures(*(_on_days(log, step[0], step[-1]) for log in day_logs), order_events)
-        report.replace_partitions(figures.where(F.col("day").isin(step)).repartition("day"), run_id, covering=step)
+        figures = figures.where(F.col("day").isin([F.lit(day.isoformat()).cast("date") for day in step]))
+        report.replace_partitions(figures.repartition("day"), run_id, covering=step)
     return report.read()

@@ -42,8 +42,8 @@ def _apply_loads(
     summaries = summarise(log.withColumn("load", arrival_day()))
     pending = save(summaries, "loads", partition_by=["load"], loads=F.collect_set("load"))
     try:
-        for load in sorted(pending.measures["loads"]):
-            table.replace_partitions(merge(pending.rows.where(F.col("load") == load)), load.isoformat())
+        for load in sorted(day.isoformat() for day in pending.measures["loads"]):
+            table.replace_partitions(merge(pending.rows.where(F.col("load") == load)), load)
     finally:
         pending.release()
     return table.read()

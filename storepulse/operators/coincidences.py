@@ -38,9 +38,8 @@ def coinciding_pairs(moments: DataFrame, within_s: int, min_places: int) -> Data
         undeferred = lookup(moments, deferred.rows, MOMENT, "anti", deferred.is_small)
         direct = save(_meetings(undeferred, moments, within_s).distinct(), "meetings").rows
         nearly_enough = _count_places(direct).where(F.col("places") >= min_places - 1)
-        meetings = direct.union(_by_signature(deferred.rows, within_s)).union(
-            _looked_up(nearly_enough, deferred.rows, within_s)
-        )
+        in_crowds = _by_signature(deferred.rows, within_s).union(_looked_up(nearly_enough, deferred, within_s))
+        meetings = direct.union(in_crowds)
     else:
         meetings = _meetings(moments, moments, within_s)
     return _count_places(meetings).where(F.col("places") >= min_places)
@@ -102,7 +101,13 @@ def _by_signature(deferred: DataFrame, within_s: int) -> DataFrame:
     )
 
 
-def _looked_up(pairs: DataFrame, deferred: DataFrame, within_s: int) -> DataFrame:
-    of_a, of_b = (deferred.select(MOMENT).toDF(actor, "place", f"{actor}_s") for actor in "ab")
-    found = interval_join(pairs.join(of_a, "a"), of_b, ["b", "place"], ("a_s", "b_s"), -within_s, within_s, "semi")
+def _looked_up(pairs: DataFrame, deferred: Saved, within_s: int) -> DataFrame:
+    """The given pairs' meetings in crowds. Whoever has fewer deferred moments seeks the other at each of them."""
+    counts = deferred.rows.groupBy("actor").count()
+    for actor in "ab":
+        pairs = lookup(pairs, counts.toDF(actor, f"{actor}_moments"), [actor], is_small=deferred.is_small)
+    roles = {"seeker": F.expr("if(a_moments <= b_moments, a, b)"), "sought": F.expr("if(a_moments <= b_moments, b, a)")}
+    of_seeker, of_sought = (deferred.rows.select(MOMENT).toDF(role, "place", f"{role}_s") for role in roles)
+    searches = pairs.withColumns(roles).join(of_seeker, "seeker")
+    found = interval_join(searches, of_sought, ["sought", "place"], ("seeker_s", "sought_s"), -within_s, within_s, "semi")
     return found.select("a", "b", "place")

@@ -7,6 +7,8 @@ a shuffle keeps a flood of equal records out of any single task, and live jobs k
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from storepulse.session import full_parallelism
+
 COPIES = "copies"
 COPIES_PER_CHUNK = 10_000
 
@@ -31,9 +33,8 @@ def expand(rows: DataFrame, index: str | None = None) -> DataFrame:
     chunk_starts = F.sequence(F.lit(0), F.col(COPIES) - 1, F.lit(COPIES_PER_CHUNK))
     chunks = rows.where(F.col(COPIES) > 0).withColumn("_chunk", F.explode(chunk_starts))
     chunk_end = F.least(COPIES, F.col("_chunk") + COPIES_PER_CHUNK) - 1
-    # The number of tasks is explicit, since adaptive execution would pack the chunks by their size before expansion.
     return (
-        chunks.repartition(rows.sparkSession.sparkContext.defaultParallelism, *chunks.columns)
+        chunks.repartition(full_parallelism(rows.sparkSession), *chunks.columns)
         .withColumn(index or "_copy", F.explode(F.sequence("_chunk", chunk_end)))
         .drop(COPIES, "_chunk", "_copy")
     )

@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storepulse.operators.joins import SaltedFacts, lookup
-from storepulse.storage.scratch import Saved, save
+from storepulse.storage.scratch import save
+
+SHORTCUTS = 2
 
 
 def _distinct_edges(edges: DataFrame) -> DataFrame:
@@ -24,7 +26,7 @@ def _relabel(rows: DataFrame, column: str, labels: DataFrame, is_small: bool) ->
     return relabelled.withColumn(column, F.coalesce("_label", column)).select(rows.columns)
 
 
-def connected_components(edges: DataFrame) -> Saved:
+def connected_components(edges: DataFrame) -> DataFrame:
     """A ``label`` for each ``node`` that shares an edge ``(a, b)`` with another. Connected nodes get equal labels.
 
     In each iteration every node merges into the neighbour, or stays the node, with the lowest hash. The graph shrinks
@@ -32,7 +34,7 @@ def connected_components(edges: DataFrame) -> Saved:
     contraction; Bögeholz, Brand and Todor, 2020).
     """
     remaining = save(_distinct_edges(edges), "edges")
-    merges: list[Saved] = []
+    merges: list[tuple[DataFrame, bool]] = []
     while remaining.count or not merges:
         priority_a, priority_b = (F.xxhash64(F.lit(len(merges)), end) for end in "ab")
         offers = remaining.rows.select(
@@ -40,20 +42,20 @@ def connected_components(edges: DataFrame) -> Saved:
             F.when(priority_a < priority_b, F.col("a")).otherwise(F.col("b")).alias("label"),
             F.least(priority_a, priority_b).alias("priority"),
         )
-        merge = save(offers.groupBy("node").agg(F.min_by("label", "priority").alias("label")), "merges")
-        merges.append(merge)
-        contracted = remaining.rows
-        for end in "ab":
-            contracted = _relabel(contracted, end, merge.rows, merge.is_small)
+        choices = save(offers.groupBy("node").agg(F.min_by("label", "priority").alias("label")), "merges")
+        merge, is_small = choices.rows, choices.is_small
+        # Following a neighbour on to its own choice saves iterations, and needs no shuffle once the table is small.
+        for _ in range(SHORTCUTS if is_small else 0):
+            merge = _relabel(merge, "label", choices.rows, is_small)
+        merges.append((merge, is_small))
+        contracted = _relabel(_relabel(remaining.rows, "a", merge, is_small), "b", merge, is_small)
         previous, remaining = remaining, save(_distinct_edges(contracted), "edges")
         previous.release()
     remaining.release()
 
-    labels = merges.pop()
-    for merge in reversed(merges):
-        previous, labels = labels, save(_relabel(merge.rows, "label", labels.rows, labels.is_small), "components")
-        previous.release()
-        merge.release()
+    labels, is_small = merges.pop()
+    for merge, merge_is_small in reversed(merges):
+        labels, is_small = _relabel(merge, "label", labels, is_small), merge_is_small
     return labels
 
 

@@ -1,8 +1,9 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storepulse.functions.time import floor_div
@@ -24,45 +25,61 @@ class SaltedFacts:
     def __init__(self, facts: DataFrame, keys: Sequence[str], like: DataFrame | None = None):
         self._facts = facts
         self._keys = list(keys)
-        self._hot = (
-            (facts if like is None else like)
-            .groupBy(F.xxhash64(*keys).alias("_key"))
+        self._like = facts if like is None else like
+        self._is_reused = False
+        self._persisted: list[DataFrame] = []
+
+    def __enter__(self) -> "SaltedFacts":
+        """Keep the facts partitioned between joins, so that a loop shuffles them only once."""
+        self._is_reused = True
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        for rows in reversed(self._persisted):
+            rows.unpersist()
+
+    def _keep(self, rows: DataFrame) -> DataFrame:
+        self._persisted.append(rows.persist())
+        return rows
+
+    @cached_property
+    def _hot_keys(self) -> DataFrame:
+        hot = (
+            self._like.groupBy(F.xxhash64(*self._keys).alias("_key"))
             .count()
             .where(F.col("count") > ROWS_PER_SALT)
             .orderBy(F.desc("count"), "_key")
             .limit(MAX_HOT_KEYS)
             .select("_key", F.ceil(F.col("count") / ROWS_PER_SALT).alias("_salts"))
         )
-        # The partition number spreads equal rows too. A retried task has the same number, and so the same salts.
-        salt = F.pmod(F.xxhash64(*facts.columns, F.spark_partition_id()), "_salts")
-        self._salted = self._with_salts(facts).withColumn("_salt", salt).drop("_salts")
+        return self._keep(hot) if self._is_reused else hot
 
-    def _with_salts(self, rows: DataFrame) -> DataFrame:
+    def _with_salt(self, rows: DataFrame, salt: Callable[[Column], Column]) -> DataFrame:
+        key = F.xxhash64(*(F.col(name).cast(self._facts.schema[name].dataType) for name in self._keys))
         return (
-            rows.withColumn("_key", F.xxhash64(*self._keys))
-            .join(F.broadcast(self._hot), "_key", "left")
-            .withColumn("_salts", F.coalesce("_salts", F.lit(1)))
-            .drop("_key")
+            rows.withColumn("_key", key)
+            .join(F.broadcast(self._hot_keys), "_key", "left")
+            .withColumn("_salt", salt(F.coalesce("_salts", F.lit(1))))
+            .drop("_key", "_salts")
         )
 
-    def __enter__(self) -> "SaltedFacts":
-        """Keep the facts partitioned between joins, so that a loop shuffles them only once."""
-        self._hot.persist()
-        self._salted = self._salted.repartition(*self._keys, "_salt").persist()
-        return self
+    @cached_property
+    def salted(self) -> DataFrame:
+        """The facts, each with one ``_salt``."""
+        # The partition number spreads equal rows too. A retried task has the same number, and so the same salts.
+        choice = F.xxhash64(*self._facts.columns, F.spark_partition_id())
+        salted = self._with_salt(self._facts, lambda salts: F.pmod(choice, salts))
+        return self._keep(salted.repartition(*self._keys, "_salt")) if self._is_reused else salted
 
-    def __exit__(self, *error: object) -> None:
-        self._salted.unpersist()
-        self._hot.unpersist()
+    def spread(self, rows: DataFrame) -> DataFrame:
+        """Other rows with the same keys, repeated for every ``_salt`` of their key."""
+        return self._with_salt(rows, lambda salts: F.explode(F.sequence(F.lit(0), salts - 1)))
 
     def join(self, dimension: DataFrame, how: str = "inner", is_small: bool = False) -> DataFrame:
         """Join with ``dimension``, which has one row per key. It is broadcast if measured to be small."""
         if is_small:
             return self._facts.join(F.broadcast(dimension), self._keys, how)
-        key_types = {name: F.col(name).cast(self._facts.schema[name].dataType) for name in self._keys}
-        every_salt = F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
-        spread = self._with_salts(dimension.withColumns(key_types)).withColumn("_salt", every_salt).drop("_salts")
-        return self._salted.join(spread, [*self._keys, "_salt"], how).drop("_salt")
+        return self.salted.join(self.spread(dimension), [*self._keys, "_salt"], how).drop("_salt")
 
 
 def lookup(

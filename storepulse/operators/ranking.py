@@ -6,9 +6,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storepulse.functions.time import floor_to
+from storepulse.operators.joins import lookup
 from storepulse.operators.windows import Sliding
+from storepulse.storage.scratch import save
 
 LONG_RANKING_SHARDS = 256
+# Up to this many pairs of event and window, ranking them all is quicker than the passes that would prune them.
+PRUNE_ABOVE_ROWS = 20_000_000
 
 
 def top_n(rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str], n: int) -> DataFrame:
@@ -29,38 +33,62 @@ def top_n(rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str],
     return best(rows)
 
 
-def leaders_of_spans(
-    spans: DataFrame, windows: Sliding, key: str, measure: str, n: int, groups: Sequence[str] = ()
+def leaders(
+    events: DataFrame, windows: Sliding, key: str, n: int, groups: Sequence[str] = (), after: Column | None = None
 ) -> DataFrame:
-    """The ``n`` keys with the highest total in every window and group. Ties go to the smaller key.
+    """The ``n`` most frequent keys of every window: ``window_end``, the groups, the key, ``views`` and ``rank``.
 
-    Most keys are nowhere near the top, and need no row per window. Consecutive windows are taken in blocks so short
-    that all of them share a stretch of time. The ``n``-th best count within that stretch is a bar that ``n`` keys
-    reach in each window of the block, so totals below it can be left out without changing the result.
+    Ties go to the smaller key. ``after`` is as in :meth:`Sliding.spans`. The events are read more than once.
     """
-    block = windows.overlap // 2 + 1
-    block_end = F.col("_block") + (block - 1)
-    shared = (
-        spans.withColumn("_block", floor_to(F.col("first") + (block - 1), block))
-        .groupBy(*groups, "_block", key)
-        .agg(F.sum(F.when(F.col("last") >= block_end, F.col(measure))).alias("_bar"))
-        .where(F.col("_bar") > 1)
-    )
-    bars = top_n(shared.drop(key), [*groups, "_block"], [F.desc("_bar")], n).where(F.col("rank") == n).drop("rank")
-    contenders = (
-        windows.add_up(spans, [*groups, key], [measure])
-        .withColumn("_block", F.explode(F.sequence(floor_to("first", block), "last", F.lit(block))))
-        .join(bars, [*groups, "_block"], "left")
-        .where(F.col(measure) >= F.coalesce("_bar", F.lit(1)))
-        .withColumns({"first": F.greatest("first", "_block"), "last": F.least("last", block_end)})
-        .select(*groups, key, measure, "first", "last")
-    )
-    return top_n(windows.each_window(contenders), ["window_end", *groups], [F.desc(measure), key], n)
+    spans = windows.spans(events, [*groups, key], "views", after)
+    if events.count() * windows.fan_out > PRUNE_ABOVE_ROWS:
+        totals = _totals_of_contenders(spans, windows, key, n, groups)
+    else:
+        totals = windows.add_up(spans, [*groups, key], ["views"])
+    return top_n(windows.each_window(totals), ["window_end", *groups], [F.desc("views"), key], n)
+
 
+def _totals_of_contenders(spans: DataFrame, windows: Sliding, key: str, n: int, groups: Sequence[str]) -> DataFrame:
+    """Add up the spans, leaving out totals that a coarse first count proves to be outside the best ``n``.
 
-def leaders(events: DataFrame, windows: Sliding, key: str, n: int, groups: Sequence[str] = ()) -> DataFrame:
-    """The ``n`` most frequent keys of every window: ``window_end``, the groups, the key, ``views`` and ``rank``."""
-    return leaders_of_spans(windows.spans(events, [*groups, key], "views"), windows, key, "views", n, groups)
+    Consecutive windows are taken in blocks so short that all of them share a stretch of time. The ``n``-th best count
+    within that stretch is a *bar* that ``n`` keys reach in each window of the block, so nothing below it is ranked.
+    """
+    block_length = windows.overlap // 2 + 1
+    # A span is filed under the first block that starts no earlier than it does, and touches the two beside it at most.
+    block = floor_to(F.col("first") + (block_length - 1), block_length)
+    by_block, by_key = [*groups, "_block"], [*groups, key]
+    spans = spans.withColumn("_block", block)
+
+    throughout = F.when(F.col("last") >= F.col("_block") + (block_length - 1), F.col("views"))
+    coarse = spans.groupBy(*by_block, key).agg(F.sum("views").alias("views"), F.sum(throughout).alias("throughout"))
+    repeated = save(coarse.where("views > 1"), "repeated-keys")
+    bars = save(_lowest_bars(repeated.rows, by_block, block_length, n), "bars")
+
+    def with_bar(rows: DataFrame) -> DataFrame:
+        return lookup(rows, bars.rows, by_block, "left", bars.is_small).fillna(1, ["_bar"])
+
+    # A window draws on three blocks, so a key that reaches a bar has a third of it in one of them. Other keys' events
+    # are dropped before the fine count, except where the bar is so low that a single event is a third of it.
+    strong = with_bar(repeated.rows).where("3 * views >= _bar").select(*by_key, F.lit(True).alias("_is_strong"))
+    strong = save(strong.distinct(), "strong-keys")
+    repeated.release()
+    contending = lookup(with_bar(spans), strong.rows, by_key, "left", strong.is_small).where("_is_strong OR _bar <= 3")
+    totals = with_bar(windows.add_up(contending, by_key, ["views"]).withColumn("_block", block))
+    return totals.where("views >= _bar").select(*by_key, "views", "first", "last")
+
+
+def _lowest_bars(counts: DataFrame, by_block: Sequence[str], block_length: int, n: int) -> DataFrame:
+    """For each block, the lowest ``_bar`` of it and the two beside it, if all three have one."""
+    nearby = F.array(*(F.col("_block") + shift for shift in (-block_length, 0, block_length)))
+    return (
+        top_n(counts.where("throughout > 1").select(*by_block, "throughout"), by_block, [F.desc("throughout")], n)
+        .where(F.col("rank") == n)
+        .withColumn("_block", F.explode(nearby))
+        .groupBy(by_block)
+        .agg(F.when(F.count("*") == 3, F.min("throughout")).alias("_bar"))
+        .dropna(subset=["_bar"])
+    )
 
 
 def changes(old: DataFrame, new: DataFrame) -> DataFrame:

@@ -14,23 +14,27 @@ from pyspark.sql import functions as F
 from storepulse.functions.time import HOUR, floor_div
 
 BLOCK_S = HOUR
+CHUNK = 24
 LOWEST, HIGHEST = -(2**63), 2**63 - 1
 
 Transition = Callable[[Column, Column], Column]
 
 
-def _with_states(steps: Column, start: Column, advance: Transition) -> Column:
-    """Generator: one row per element of ``steps``, as ``_step``, with the ``_state`` in which it is reached."""
-    states = F.aggregate(
-        steps, F.array(start), lambda seen, step: F.concat(seen, F.array(advance(F.element_at(seen, -1), step)))
-    )
-    return F.inline(
-        F.zip_with(
-            steps,
-            F.slice(states, 1, F.size(steps)),
-            lambda step, state: F.struct(step.alias("_step"), state.alias("_state")),
+def _with_states(rows: DataFrame, keys: Sequence[str], steps: Column, start: Column, advance: Transition) -> DataFrame:
+    """One row per element of the array ``steps``, as ``_step``, with the ``_state`` in which it is reached."""
+
+    def unfold(elements: Column, entry: Column, move: Transition) -> Column:
+        states = F.aggregate(
+            F.slice(elements, 1, F.size(elements) - 1),
+            F.array(entry),
+            lambda seen, element: F.concat(seen, F.array(move(F.element_at(seen, -1), element))),
         )
-    )
+        return F.inline(F.arrays_zip(elements, states)).alias("_step", "_state")
+
+    # Appending to an array copies it, so long arrays are unfolded in short chunks.
+    chunks = F.transform(F.sequence(F.lit(1), F.size(steps), F.lit(CHUNK)), lambda first: F.slice(steps, first, CHUNK))
+    by_chunk = rows.select(*keys, unfold(chunks, start, lambda state, chunk: F.aggregate(chunk, state, advance)))
+    return by_chunk.select(*keys, unfold(F.col("_step"), F.col("_state"), advance))
 
 
 def _scan(
@@ -56,18 +60,14 @@ def _scan(
         trial_states(steps),
         lambda state: F.struct(state.alias("entry"), F.aggregate(steps, state, advance).alias("exit")),
     )
-    entries = (
+    histories = (
         blocks.groupBy(*keys)
         .agg(F.sort_array(F.collect_list(F.struct("_block", trials.alias("trials")))).alias("_blocks"))
         .where(F.size("_blocks") > 1)
-        .select(*keys, _with_states(F.col("_blocks"), start, lambda state, block: skip_block(state, block["trials"])))
-        .select(*keys, "_step._block", F.col("_state").alias("_entry"))
-    )
-    return (
-        blocks.join(entries, [*keys, "_block"], "left")
-        .select(*keys, _with_states(steps, F.coalesce("_entry", start), advance))
-        .select(*keys, "_step.*", "_state")
     )
+    entries = _with_states(histories, keys, F.col("_blocks"), start, lambda state, block: skip_block(state, block.trials))
+    entered = blocks.join(entries.select(*keys, "_step._block", "_state"), [*keys, "_block"], "left")
+    return _with_states(entered, keys, steps, F.coalesce("_state", start), advance).select(*keys, "_step.*", "_state")
 
 
 def first_come_intervals(intervals: DataFrame, keys: Sequence[str], end: str, longest_s: int) -> DataFrame:
@@ -81,8 +81,8 @@ def first_come_intervals(intervals: DataFrame, keys: Sequence[str], end: str, lo
 
     def trial_states(block: Column) -> Column:
         # An interval of an earlier block can only cover some of the first starts in this one.
-        starts = block["epoch_s"]
-        return F.array_prepend(F.filter(starts, lambda second: second < starts[0] + longest_s), LOWEST)
+        reach = block[0]["epoch_s"] + longest_s
+        return F.array_prepend(F.filter(block["epoch_s"], lambda start: start < reach), LOWEST)
 
     def skip_block(state: Column, trials: Column) -> Column:
         alike = F.element_at(F.filter(trials, lambda trial: trial["entry"] <= state), -1)

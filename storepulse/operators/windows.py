@@ -14,8 +14,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storepulse.functions.time import floor_div, floor_to
-from storepulse.operators.copies import copies
+from storepulse.operators.copies import COPIES, copies, tally
 from storepulse.operators.sequences import look_around
+from storepulse.session import full_parallelism
 
 # A key's running total starts afresh after this many window lengths, so no task sums up a key's whole history.
 WINDOW_LENGTHS_PER_BLOCK = 8
@@ -46,6 +47,11 @@ class Sliding:
         """The most windows that hold one event."""
         return -(-self.size_s // self.slide_s)
 
+    @property
+    def fan_out(self) -> int:
+        """The most windows that hold one event, counting only those that :meth:`ending_between` has left."""
+        return min(self.overlap, (self.ends[1] - self.ends[0]) // self.slide_s + 1) if self.ends else self.overlap
+
     def ending_between(self, after_s: int, until_s: int) -> "Sliding":
         """Only those windows that end after ``after_s`` and no later than ``until_s``."""
         return replace(self, ends=(after_s, until_s))
@@ -63,14 +69,10 @@ class Sliding:
         return floor_div(second, self.slide_s)
 
     def spans(self, events: DataFrame, keys: Sequence[str], measure: str, after: Column | None = None) -> DataFrame:
-        """Count events per key and span, as ``measure``. With ``after``, only in windows that end after that second."""
+        """Each event's keys, span and weight, as ``measure``. ``after`` leaves out windows that end by that second."""
         second = F.col("epoch_s")
         first = self.first(second if after is None else F.greatest(second, after))
-        return (
-            events.groupBy(*keys, first.alias("first"), self.last(second).alias("last"))
-            .agg(F.sum(copies(events)).alias(measure))
-            .where(F.col("first") <= F.col("last"))
-        )
+        return events.select(*keys, first.alias("first"), self.last(second).alias("last"), copies(events).alias(measure))
 
     def add_up(self, spans: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
         """Sum each key's overlapping spans into disjoint ones, within which the totals do not change."""
@@ -86,10 +88,13 @@ class Sliding:
         in_order = Window.partitionBy(*keys, "_block").orderBy("first")
         next_change = F.coalesce(F.lead("first").over(in_order), F.col("_block") + block)
         return (
-            spans.where(F.col("first") <= F.col("last"))
+            spans.groupBy(*keys, "first", "last")
+            .agg(*(F.sum(name).alias(name) for name in measures))
+            .where(F.col("first") <= F.col("last"))
             .select(*keys, F.inline(changes))
             .where(F.col("first").isNotNull())
             .withColumn("_block", floor_to("first", block))
+            .repartition(full_parallelism(spans.sparkSession), *keys, "_block")
             .select(
                 *keys,
                 "first",
@@ -111,18 +116,23 @@ class Sliding:
         """The number of events per window and key. Empty windows give no row."""
         return self.each_window(self.add_up(self.spans(events, keys, measure), keys, [measure]))
 
-    def count_distinct(self, events: DataFrame, member: str, measure: str) -> DataFrame:
-        """The exact number of distinct values of ``member`` per window.
+    def count_distinct(self, events: DataFrame, keys: Sequence[str], member: str) -> DataFrame:
+        """Per window and key, the exact number of distinct ``members`` and the number of ``events``.
 
         Each sighting of a member is credited only with the windows that its previous sighting does not reach, which
         turns the distinct count into a plain count.
         """
-        sightings = events.select(member, floor_to("epoch_s", self.pane_s).alias("epoch_s")).distinct()
         sightings = look_around(
-            sightings,
-            [member],
+            tally(events, *keys, member, floor_to("epoch_s", self.pane_s).alias("epoch_s")),
+            [*keys, member],
             lambda nearby: {"_previous": F.lag("epoch_s").over(nearby.orderBy("epoch_s"))},
             before_s=self.size_s,
         )
-        counted_until = floor_to("_previous", self.slide_s) + self.size_s
-        return self.each_window(self.add_up(self.spans(sightings, [], measure, after=counted_until), [], [measure]))
+        second, counted_until = F.col("epoch_s"), floor_to("_previous", self.slide_s) + self.size_s
+
+        def span(after: Column, members: int, weight: Column) -> Column:
+            return F.struct(self.first(after).alias("first"), F.lit(members).alias("members"), weight.alias("events"))
+
+        both = F.array(span(F.greatest(second, counted_until), 1, F.lit(0)), span(second, 0, F.col(COPIES)))
+        spans = sightings.select(*keys, self.last(second).alias("last"), F.inline(both))
+        return self.each_window(self.add_up(spans, keys, ["members", "events"]))

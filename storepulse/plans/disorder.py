@@ -3,30 +3,42 @@
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from storepulse.functions.columns import timed
 from storepulse.functions.time import is_time, is_time_ms
-from storepulse.operators.joins import lookup
+from storepulse.operators.joins import SaltedFacts
 from storepulse.operators.sequences import running
-from storepulse.storage.scratch import save
 
-ARRIVAL_BLOCK_MS = 600_000
+ARRIVAL_BLOCK_MS = 10_000
 LAG_LIMITS_MS = {"behind": 0, "over_5s": 5_000, "over_10s": 10_000, "over_60s": 60_000}
 
 
 def with_front(records: DataFrame, time: str, keys: Sequence[str] = ()) -> DataFrame:
     """Add ``front``: the greatest ``time`` among the records that arrived strictly earlier, null for the first.
 
-    This is where a watermark without delay would stand when the record comes in.
+    This is where a watermark without delay would stand when the record comes in. Arrivals are cut into blocks, and a
+    crowded block is salted. Each part is merged with the few marks that can move the front there: the greatest time
+    of all earlier blocks, and the first arrival of every distinct time.
     """
-    arrivals = records.groupBy(*keys, "arrival_ms").agg(F.max(time).alias(time))
-    fronts = running(
-        arrivals, keys, before={"front": (F.max, F.col(time))}, position="arrival_ms", block=ARRIVAL_BLOCK_MS
+    block = F.call_function("div", F.col("arrival_ms"), F.lit(ARRIVAL_BLOCK_MS))
+    blocked = records.withColumn("_block", block)
+    greatest = blocked.groupBy(*keys, "_block").agg(F.max(time).alias(time))
+    inherited = running(greatest, keys, before={"front": (F.max, F.col(time))}, position="_block").drop(time)
+    firsts = records.groupBy(*keys, F.col(time).alias("front")).agg(F.min("arrival_ms").alias("arrival_ms"))
+    marks = firsts.withColumn("_block", block).unionByName(inherited, allowMissingColumns=True)
+
+    parts = SaltedFacts(blocked, [*keys, "_block"])
+    merged = parts.salted.withColumn("_is_mark", F.lit(False)).unionByName(
+        parts.spread(marks).withColumn("_is_mark", F.lit(True)), allowMissingColumns=True
+    )
+    so_far = (
+        Window.partitionBy(*keys, "_block", "_salt")
+        .orderBy(F.asc_nulls_first("arrival_ms"), "_is_mark")
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    fronts = save(fronts.drop(time), "fronts")
-    return lookup(records, fronts.rows, [*keys, "arrival_ms"], is_small=fronts.is_small)
+    return merged.withColumn("front", F.max("front").over(so_far)).where("NOT _is_mark").select(*records.columns, "front")
 
 
 def disorder_audit(logs: Mapping[str, DataFrame]) -> DataFrame:

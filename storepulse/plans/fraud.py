@@ -25,7 +25,7 @@ def account_rings(logins: DataFrame) -> DataFrame:
     # Linking the users of an address to just one of them connects them as well as linking every two would.
     anchors = addresses.rows.groupBy("ip").agg(F.min("user_id").alias("a"))
     links = lookup(addresses.rows, anchors, ["ip"], is_small=is_small).select("a", F.col("user_id").alias("b"))
-    labels = connected_components(links).rows.withColumnRenamed("node", "user_id")
+    labels = connected_components(links).withColumnRenamed("node", "user_id")
     users = addresses.rows.select("user_id").distinct()
     members = lookup(users, labels, ["user_id"], "left", is_small).withColumn("label", F.coalesce("label", "user_id"))
     members = save(members, "members").rows

@@ -10,12 +10,25 @@ from storepulse.operators.ranking import leaders, net_changes, top_n
 from storepulse.operators.sequences import look_around
 from storepulse.operators.windows import Sliding
 from storepulse.plans.ads import MAX_CLICKS, over_limit
+from storepulse.session import full_parallelism
 from storepulse.storage.scratch import save
 
 WINDOWS = Sliding(HOUR, 5 * MINUTE)
 PLACES = 5
 
-# Ranks a table of sliding view counts. The SQL jobs use it on stored and on live counts.
+# Sliding view counts from counts per item and pane. An item's panes are brought together before they are repeated
+# for their windows, so the repeats are added up without a shuffle.
+SUM_PANES = """
+    SELECT timestamp_seconds(end_s) AS window_end, item_id, sum(copies) AS views
+    FROM (
+        SELECT *, epoch_s - pmod(epoch_s, :slide_s) + :size_s - slides_back * :slide_s AS end_s
+        FROM (SELECT /*+ REPARTITION({tasks}, item_id) */ * FROM {panes})
+        LATERAL VIEW explode(sequence(0, :overlap - 1)) AS slides_back
+    )
+    WHERE end_s > epoch_s
+    GROUP BY end_s, item_id
+"""
+
 RANK_COUNTS = """
     SELECT window_end, item_id, views, rank
     FROM (
@@ -41,20 +54,31 @@ def hot_items(behavior: DataFrame, windows: Sliding = WINDOWS, places: int = PLA
     return leaders(views(behavior, "item_id"), windows, "item_id", places)
 
 
+def rank_counts_sql(counts: DataFrame, places: int = PLACES) -> DataFrame:
+    """Rank a table of :func:`item_view_counts` in SQL."""
+    return counts.sparkSession.sql(RANK_COUNTS, args={"places": places}, counts=counts)
+
+
+def rank_panes_sql(panes: DataFrame, windows: Sliding = WINDOWS, places: int = PLACES) -> DataFrame:
+    """Count and rank in SQL, from the ``copies`` of each ``item_id`` in the pane that starts at ``epoch_s``."""
+    spark = panes.sparkSession
+    lengths = {"size_s": windows.size_s, "slide_s": windows.slide_s, "overlap": windows.overlap}
+    return rank_counts_sql(spark.sql(SUM_PANES, args=lengths, panes=panes, tasks=full_parallelism(spark)), places)
+
+
 def hot_items_sql(behavior: DataFrame, windows: Sliding = WINDOWS, places: int = PLACES) -> DataFrame:
-    """:func:`hot_items` in plain SQL, as a starting point for analysts. It does more work per view."""
-    spark = behavior.sparkSession
-    counts = spark.sql(
+    """:func:`hot_items` in plain SQL, as a starting point for analysts. It ranks every item, and so is slower."""
+    panes = behavior.sparkSession.sql(
         """
-        SELECT window.end AS window_end, item_id, count(*) AS views
+        SELECT item_id, epoch_s - pmod(epoch_s, :pane_s) AS epoch_s, count(*) AS copies
         FROM {events}
-        WHERE behavior = 'pv' AND item_id IS NOT NULL
-        GROUP BY window(ts, :size, :slide), item_id
+        WHERE behavior = 'pv'
+        GROUP BY ALL
         """,
-        args={"size": f"{windows.size_s} seconds", "slide": f"{windows.slide_s} seconds"},
-        events=behavior.where(timed()).withColumn("ts", F.timestamp_seconds("epoch_s")),
+        args={"pane_s": windows.pane_s},
+        events=behavior.where(timed("item_id")),
     )
-    return spark.sql(RANK_COUNTS, args={"places": places}, counts=counts)
+    return rank_panes_sql(panes, windows, places)
 
 
 def hot_items_per_category(behavior: DataFrame, windows: Sliding = WINDOWS, places: int = PLACES) -> DataFrame:
@@ -73,6 +97,8 @@ def hot_items_without_fraud(
     blacklist = save(over_limit(clicks, max_clicks).select("user_id", "day").distinct(), "blacklist")
     seen = views(behavior, "item_id").select("user_id", utc_day().alias("day"), "item_id", "epoch_s")
     honest = lookup(seen, blacklist.rows, ["user_id", "day"], "anti", blacklist.is_small)
+    if not blacklist.is_small:
+        honest = save(honest.select("item_id", "epoch_s"), "honest-views").rows
     return leaders(honest, windows, "item_id", places)
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from storepulse.functions.time import MINUTE, utc_day
 from storepulse.operators.copies import COPIES, tally
 from storepulse.operators.graphs import page_rank
-from storepulse.operators.ranking import leaders, leaders_of_spans
+from storepulse.operators.ranking import leaders
 from storepulse.operators.sequences import look_around, with_next
 from storepulse.operators.windows import Sliding
 from storepulse.plans.disorder import with_front
@@ -20,12 +20,16 @@ LATENESS_S = MINUTE
 
 def hot_pages(requests: DataFrame, windows: Sliding = WINDOWS, places: int = PLACES) -> DataFrame:
     """The most requested URLs of every sliding window: ``window_end``, ``url``, ``views`` and ``rank``."""
-    return leaders(requests, windows, "url", places)
+    return leaders(_parsed_once(requests, "url", "epoch_s"), windows, "url", places)
+
+
+def _parsed_once(requests: DataFrame, *columns: str) -> DataFrame:
+    """Save the needed columns, since reading them several times costs far less than parsing the lines again."""
+    return save(requests.select(*columns), "requests").rows
 
 
 def _as_they_arrived(requests: DataFrame) -> DataFrame:
-    """Requests with their ``front``. They are saved first, so that the lines are parsed only once."""
-    return with_front(save(requests.select("url", "epoch_s", "arrival_ms"), "requests").rows, "epoch_s")
+    return with_front(_parsed_once(requests, "url", "epoch_s", "arrival_ms"), "epoch_s").drop("arrival_ms")
 
 
 def hot_pages_allowed_lateness(
@@ -40,8 +44,8 @@ def hot_pages_allowed_lateness(
     A window is published ``delay_s`` after its end and takes late requests for ``lateness_s`` more, both measured by
     the front. A request counts only in those of its windows that still take it when it arrives.
     """
-    spans = windows.spans(_as_they_arrived(requests), ["url"], "views", after=F.col("front") - delay_s - lateness_s)
-    return leaders_of_spans(spans, windows, "url", "views", places)
+    arrived = save(_as_they_arrived(requests), "arrivals").rows
+    return leaders(arrived, windows, "url", places, after=F.col("front") - delay_s - lateness_s)
 
 
 def page_count_revisions(

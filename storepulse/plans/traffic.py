@@ -27,7 +27,8 @@ def unique_visitors(behavior: DataFrame, size_s: int = HOUR) -> DataFrame:
 
 def sliding_unique_visitors(behavior: DataFrame, windows: Sliding = WINDOWS) -> DataFrame:
     """The exact number of ``visitors`` in every sliding window."""
-    return windows.count_distinct(views(behavior, "user_id"), "user_id", "visitors")
+    counts = windows.count_distinct(views(behavior, "user_id"), [], "user_id")
+    return counts.select("window_end", F.col("members").alias("visitors"))
 
 
 def traffic(behavior: DataFrame, size_s: int = HOUR) -> DataFrame:

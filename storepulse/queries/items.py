@@ -36,7 +36,7 @@ def hot_items_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hot_items_sql_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """:func:`hot_items` as left by the additions and retractions of the live SQL job."""
-    job = replay(live.hot_items_changelog, spark, data_dir, USER_BEHAVIOR, view=f"live_behavior_{uuid4().hex}")
+    job = replay(live.hot_items_sql, spark, data_dir, USER_BEHAVIOR, view=f"live_behavior_{uuid4().hex}")
     return live.current_boards(job.result("changelog"))
 
 
@@ -46,8 +46,8 @@ def live_ranking_retractions(spark: SparkSession, data_dir: str) -> DataFrame:
     Applying the rows up to any ``batch_id`` gives the :func:`hot_items` of the views that had arrived by then.
     """
     arrivals = ArrivalReplay(USER_BEHAVIOR.load(spark, data_dir), DAY)
-    output, view = scratch_folder(spark, "provisional-boards"), f"live_behavior_{uuid4().hex}"
-    job = arrivals.feed(live.hot_items_changelog(spark, arrivals.source, output, view, delay_s=None))
+    output = scratch_folder(spark, "provisional-boards")
+    job = arrivals.feed(live.provisional_hot_items(spark, arrivals.source, output, delay_s=None))
     return job.result("changelog").select("batch_id", "window_end", "is_add", "rank", "item_id", "views")
 
 

@@ -1,21 +1,32 @@
-"""The Spark session that the command line uses."""
+"""Spark sessions and what the library needs to know about them."""
 
 from pyspark.sql import SparkSession
 
+# The library works in any session. These settings only make it more pleasant or quicker.
+SETTINGS = {
+    # Printed times then read like the reports, which are always in UTC.
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Live jobs build their plans anew for every micro-batch, so building and compiling them should be cheap.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+}
 
-def build_session(app_name: str) -> SparkSession:
-    """Get a session, leaving the master, memory and partition counts to ``spark-submit``.
 
-    Results do not depend on the session's time zone. UTC only makes printed times match the reports.
-    """
-    return (
-        SparkSession.builder.appName(app_name)
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
-        .getOrCreate()
-    )
+def session_builder() -> SparkSession.Builder:
+    """A builder with the recommended settings. The master, memory and partition counts are left to the caller."""
+    return SparkSession.builder.appName("storepulse").config(map=SETTINGS)
 
 
 def is_local(spark: SparkSession) -> bool:
     """Whether all of Spark runs on this machine."""
     return spark.sparkContext.master.startswith("local")
+
+
+def full_parallelism(spark: SparkSession) -> int:
+    """The number of partitions to ask for ahead of a step that multiplies its rows.
+
+    Left to itself, adaptive execution would merge the partitions by their size before the step.
+    """
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions", "1")))

@@ -1,12 +1,16 @@
 """Trending items, live."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from storepulse.functions.columns import timed
+from storepulse.operators.copies import COPIES, tally
 from storepulse.operators.ranking import changes, leaders, net_changes
 from storepulse.operators.windows import Sliding
-from storepulse.plans.items import PLACES, RANK_COUNTS, WINDOWS
+from storepulse.plans.items import PLACES, WINDOWS, rank_counts_sql, rank_panes_sql
 from storepulse.sources import csv_lines
 from storepulse.sources.logs import USER_BEHAVIOR, Source
 from storepulse.sources.topics import Topic
@@ -14,15 +18,14 @@ from storepulse.streaming.ingest import BEHAVIOR_TOPIC
 from storepulse.streaming.job import DELAY_S, StreamJob
 from storepulse.streaming.settling import CarriedRows, Stretch, on_settled, recent, watermark_s, write_closed_windows
 
-COUNT_LIVE_VIEWS = """
-    SELECT window, item_id, count(*) AS views
+COUNT_PANES = """
+    SELECT window, item_id, count(*) AS copies
     FROM IDENTIFIER(:view)
     WHERE behavior = 'pv'
     GROUP BY window(event_time, :size, :slide, :offset), item_id
 """
 
-# Counts only rise, so an item's latest count is its greatest.
-LATEST_COUNTS = "SELECT window_end, item_id, max(views) AS views FROM {counts} GROUP BY window_end, item_id"
+BOARD = "window_end timestamp, item_id bigint, views bigint, rank int"
 
 
 def _item_views(job: StreamJob, source: Source | str) -> DataFrame:
@@ -35,10 +38,6 @@ def _write_rankings(job: StreamJob, views: DataFrame, windows: Sliding, places:
     )
 
 
-def _rank(counts: DataFrame, places: int) -> DataFrame:
-    return counts.sparkSession.sql(RANK_COUNTS, args={"places": places}, counts=counts)
-
-
 def hot_items(
     spark: SparkSession,
     source: Source | str,
@@ -95,14 +94,56 @@ def item_view_counts(
         closed = windows.ending_between(stretch.start_s, stretch.end_s)
         counts.append(closed.count(rows, ["item_id"], "views"), stretch.batch_id)
         counts.expose(view)
-        job.table("rankings").append(_rank(counts.read_batch(stretch.batch_id), places), stretch.batch_id)
+        job.table("rankings").append(rank_counts_sql(counts.read_batch(stretch.batch_id), places), stretch.batch_id)
 
     views = job.watermark(_item_views(job, source))
     on_settled(job, "counts", views, ["item_id"], recent(size_s), publish, windows.pane_s)
     return job
 
 
-def hot_items_changelog(
+def _write_changelog(job: StreamJob, panes: DataFrame, size_s: int, rank: Callable[[DataFrame], DataFrame]) -> None:
+    """After every batch, ``rank`` all open windows and append to ``changelog`` how their boards changed.
+
+    ``panes`` is a streaming count of ``copies`` per ``window`` and ``item_id``. A batch holds only the counts that it
+    raised, so the latest count of every pane that still matters is carried along, as are the boards last published.
+    """
+    counts = panes.select("item_id", F.unix_seconds(job.real_time("window.start")).alias("epoch_s"), COPIES)
+    latest_counts = CarriedRows(job, "panes", counts.schema)
+    boards = CarriedRows(job, "boards", StructType.fromDDL(BOARD))
+
+    def revise(raised: DataFrame, batch_id: int) -> None:
+        closed_s = watermark_s(job, "changelog", batch_id - 1)
+        is_open = F.unix_seconds("window_end") > closed_s
+        known = recent(size_s)(latest_counts.before(batch_id), closed_s).unionByName(raised)
+        latest = latest_counts.store(known.groupBy("item_id", "epoch_s").agg(F.max(COPIES).alias(COPIES)), batch_id)
+        changed = changes(boards.before(batch_id).where(is_open), boards.store(rank(latest).where(is_open), batch_id))
+        job.table("changelog").append(changed.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
+
+    job.table("changelog").declare(f"{BOARD}, is_add boolean, batch_id bigint")
+    job.for_each_batch("changelog", counts, revise, mode="update")
+
+
+def provisional_hot_items(
+    spark: SparkSession,
+    source: Source | str,
+    output: str,
+    size_s: int = WINDOWS.size_s,
+    slide_s: int = WINDOWS.slide_s,
+    places: int = PLACES,
+    delay_s: int | None = DELAY_S,
+) -> StreamJob:
+    """Keep provisional leaderboards of the windows that are still open, and log each change to ``changelog``.
+
+    A row adds an entry to a window's board or, if ``is_add`` is false, retracts one that an earlier batch added.
+    """
+    job = StreamJob(spark, output, delay_s)
+    windows = Sliding(size_s, slide_s)
+    panes = tally(job.watermark(_item_views(job, source)), job.window(windows.pane_s), "item_id")
+    _write_changelog(job, panes, size_s, lambda counts: leaders(counts, windows, "item_id", places))
+    return job
+
+
+def hot_items_sql(
     spark: SparkSession,
     source: Source | str,
     output: str,
@@ -112,32 +153,20 @@ def hot_items_changelog(
     places: int = PLACES,
     delay_s: int | None = DELAY_S,
 ) -> StreamJob:
-    """Rank trending items in SQL after every batch, open windows included, and log what changed to ``changelog``.
+    """Expose the live log as ``view``, rank trending items from it in SQL, and log each change to ``changelog``.
 
-    The live log is exposed as ``view``. A changelog row adds an entry to a window's board or, if ``is_add`` is false,
-    retracts one added before. :func:`current_boards` applies them.
+    The changelog is that of :func:`provisional_hot_items`.
     """
     job = StreamJob(spark, output, delay_s)
+    windows = Sliding(size_s, slide_s)
     events = job.set_aside(job.read(USER_BEHAVIOR, source), timed("item_id"))
     job.watermark(events, behavior="pv").select("item_id", "behavior", "event_time").createOrReplaceTempView(view)
-    durations = dict(zip(("size", "slide", "offset"), job.window_durations(size_s, slide_s), strict=True))
-    counts = spark.sql(COUNT_LIVE_VIEWS, args={"view": view, **durations}).select(
-        job.real_time("window.end").alias("window_end"), "item_id", "views"
-    )
-    open_boards = CarriedRows(job, "changelog", like=counts.withColumn("rank", F.lit(1)))
-
-    def revise(raised: DataFrame, batch_id: int) -> None:
-        still_open = F.unix_seconds("window_end") > watermark_s(job, "changelog", batch_id - 1)
-        old = open_boards.before(batch_id).where(still_open)
-        # An item can enter a board only in a batch that raises its count, so the boards are all that must be kept.
-        contenders = spark.sql(LATEST_COUNTS, counts=old.unionByName(_rank(raised, places)))
-        new = open_boards.store(_rank(contenders, places), batch_id)
-        job.table("changelog").append(changes(old, new).withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
-
-    job.for_each_batch("changelog", counts, revise, mode="update")
+    size, slide, offset = job.window_durations(windows.pane_s)
+    panes = spark.sql(COUNT_PANES, args={"view": view, "size": size, "slide": slide, "offset": offset})
+    _write_changelog(job, panes, size_s, lambda counts: rank_panes_sql(counts, windows, places))
     return job
 
 
 def current_boards(changelog: DataFrame) -> DataFrame:
-    """The entries that remain once all additions and retractions of :func:`hot_items_changelog` are applied."""
+    """The entries that remain once all additions and retractions of a changelog are applied."""
     return net_changes(changelog.drop("batch_id")).where("is_add").drop("is_add")

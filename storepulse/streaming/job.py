@@ -31,6 +31,15 @@ STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
+# On a local disk Hadoop starts several processes for each checkpoint file, and keeps checksums of its own.
+LOCAL_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
 }
 
 
@@ -48,6 +57,7 @@ class StreamJob:
         self.queries: dict[str, StreamingQuery] = {}
         self.settings = dict(STATE_SETTINGS)
         if is_local(spark):
+            self.settings |= LOCAL_SETTINGS
             self.settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
         self._delay_s = FOREVER_S if delay_s is None else delay_s
         # Spark's watermark starts at 1970. A replay moves its clock past that, so that older records are not late.
@@ -86,13 +96,13 @@ class StreamJob:
             .where(F.col("event_time") < end)
         )
 
-    def window_durations(self, size_s: int, slide_s: int) -> tuple[str, str, str]:
-        """The size, slide and offset with which Spark's ``window`` aligns ``event_time`` to the epoch."""
-        return f"{size_s} seconds", f"{slide_s} seconds", f"{self.clock_shift_s % slide_s} seconds"
+    def window_durations(self, size_s: int) -> tuple[str, str, str]:
+        """The size, slide and offset with which Spark's ``window`` gives epoch-aligned tumbling windows."""
+        return f"{size_s} seconds", f"{size_s} seconds", f"{self.clock_shift_s % size_s} seconds"
 
-    def window(self, size_s: int, slide_s: int | None = None) -> Column:
-        """The epoch-aligned ``window`` of each event."""
-        return F.window("event_time", *self.window_durations(size_s, slide_s or size_s))
+    def window(self, size_s: int) -> Column:
+        """The epoch-aligned tumbling ``window`` of each event."""
+        return F.window("event_time", *self.window_durations(size_s))
 
     def real_time(self, event_time: str) -> Column:
         """The timestamp that an ``event_time`` or a window bound stands for."""
@@ -115,6 +125,9 @@ class StreamJob:
         self, name: str, rows: DataFrame, handle: Callable[[DataFrame, int], None], mode: str = "append"
     ) -> None:
         """Call ``handle`` with every micro-batch of a stream. After a stop it may be given a batch again."""
+        if mode == "update":
+            # Without new input nothing is updated, and old state can just as well be dropped with the next batch.
+            self.settings["spark.sql.streaming.noDataMicroBatches.enabled"] = "false"
         self.add(name, rows.writeStream.outputMode(mode).foreachBatch(handle))
 
     def route(self, rows: DataFrame, batch: int | str, outputs: Mapping[str, Column]) -> None:

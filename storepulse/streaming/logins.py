@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from storepulse.functions.columns import has_text, timed
 from storepulse.functions.time import MINUTE
+from storepulse.operators.windows import Sliding
 from storepulse.plans import logins
 from storepulse.sources.logs import LOGINS, Source
 from storepulse.streaming.job import StreamJob
-from storepulse.streaming.settling import Stretch, on_settled, recent
+from storepulse.streaming.settling import Stretch, on_settled, recent, write_closed_windows
 
 DELAY_S = 5
 ATTEMPT = ["user_id", "event_type"]
@@ -82,14 +83,11 @@ def password_spray(
 ) -> StreamJob:
     """Append to ``alerts`` each closed window in which one address failed on at least ``min_users`` accounts."""
     job = StreamJob(spark, output, delay_s)
+
+    def alerts(rows: DataFrame, closed: Sliding) -> DataFrame:
+        counts = closed.count_distinct(rows, ["ip"], "user_id").where(F.col("members") >= min_users)
+        return counts.withColumnsRenamed({"members": "users", "events": "fails"})
+
     failures = job.read(LOGINS, source).where(logins.failed() & timed("user_id") & has_text("ip"))
-    alerts = (
-        job.watermark(failures)
-        .groupBy(job.window(size_s, slide_s), "ip", "user_id")
-        .count()
-        .groupBy("window", "ip")
-        .agg(F.count("*").alias("users"), F.sum("count").alias("fails"))
-        .where(F.col("users") >= min_users)
-    )
-    job.write("alerts", alerts.select(job.real_time("window.end").alias("window_end"), "ip", "users", "fails"))
+    write_closed_windows(job, "alerts", failures, ["ip", "user_id"], Sliding(size_s, slide_s), alerts)
     return job

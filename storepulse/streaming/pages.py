@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storepulse.functions.time import HOUR, floor_to
+from storepulse.operators.ranking import leaders
 from storepulse.operators.windows import Sliding
 from storepulse.plans import pages
 from storepulse.sources.access_log import parse_requests
@@ -45,7 +46,7 @@ def hot_pages(
         _requests(job, source),
         ["url"],
         Sliding(size_s, slide_s),
-        lambda rows, closed: pages.hot_pages(rows, closed, places),
+        lambda rows, closed: leaders(rows, closed, "url", places),
     )
     return job
 

@@ -17,6 +17,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from storepulse.functions.time import floor_to
 from storepulse.operators.copies import tally
@@ -53,9 +54,9 @@ def watermark_s(job: StreamJob, query: str, batch_id: int) -> int:
 class CarriedRows:
     """Rows that each micro-batch hands to the next, stored per batch so that a retry starts from the same rows."""
 
-    def __init__(self, job: StreamJob, query: str, like: DataFrame):
-        self._table = AppendTable(job.spark, str(job.state / "carried" / query))
-        self._nothing = no_rows(job.spark, like.schema)
+    def __init__(self, job: StreamJob, name: str, schema: StructType):
+        self._table = AppendTable(job.spark, str(job.state / "carried" / name))
+        self._nothing = no_rows(job.spark, schema)
         self._written = OwnFolders()
 
     def _batches_before(self, batch_id: int) -> list[int]:
@@ -100,7 +101,7 @@ def on_settled(
     whatever ``keep(earlier_rows, stretch.start_s)`` retains of the rows that the previous call was given.
     """
     settled = tally(events, job.window(pane_s), floor_to("epoch_s", pane_s).alias("epoch_s"), *keys).drop("window")
-    carried = CarriedRows(job, query, like=settled)
+    carried = CarriedRows(job, query, settled.schema)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         start_s, end_s = (watermark_s(job, query, number) // pane_s * pane_s for number in (batch_id - 1, batch_id))

@@ -4,7 +4,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from storepulse.operators import coincidences, copies, joins, scans, sequences, windows
+from storepulse.operators import coincidences, copies, joins, ranking, scans, sequences, windows
 from storepulse.plans import disorder
 from storepulse.storage import scratch
 from tests.odd_logs import OddLogs, write_logs
@@ -53,6 +53,8 @@ def as_if_huge(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator
     """Shrink every block and threshold, so that a few rows take the paths meant for hot keys and large tables."""
     monkeypatch.setattr(sequences, "BLOCK_S", 7)
     monkeypatch.setattr(scans, "BLOCK_S", 4)
+    monkeypatch.setattr(scans, "CHUNK", 3)
+    monkeypatch.setattr(ranking, "PRUNE_ABOVE_ROWS", 0)
     monkeypatch.setattr(windows, "WINDOW_LENGTHS_PER_BLOCK", 1)
     monkeypatch.setattr(copies, "COPIES_PER_CHUNK", 2)
     monkeypatch.setattr(joins, "ROWS_PER_SALT", 3)

@@ -2,6 +2,7 @@
 
 from collections import Counter
 from collections.abc import Iterable
+from datetime import UTC, datetime
 from pathlib import Path
 from uuid import uuid4
 
@@ -38,6 +39,11 @@ def deliver(folder: Path, log: Log, rows: Iterable[tuple]) -> str:
     return str(path)
 
 
+def request_line(second: int, url: str, ip: str = "192.0.2.1") -> str:
+    """A made-up web server line for a request ``second`` seconds after midnight."""
+    return f"{ip} - - {datetime.fromtimestamp(MIDNIGHT + second, UTC):%d/%m/%Y:%H:%M:%S} +0000 GET {url}"
+
+
 def rows_of(result: DataFrame, origin: int = 0) -> list[tuple]:
     """A result's rows as tuples, with timestamps as seconds since ``origin``."""
     columns = [F.unix_seconds(name) - origin if kind == "timestamp" else F.col(name) for name, kind in result.dtypes]
