@@ -131,7 +131,7 @@ def _call_job(spark: SparkSession, options: argparse.Namespace, max_files_per_ba
 
 
 def _run_live(spark: SparkSession, options: argparse.Namespace) -> None:
-    job = _call_job(spark, options, options.max_files_per_batch)
+    job = _call_job(spark, options, options.max_files_per_batch).print(*options.print)
     if options.until == "stopped":
         job.run(options.interval_s)
     elif options.until == "caught-up":
@@ -163,6 +163,7 @@ def build_parser() -> argparse.ArgumentParser:
     live.add_argument("--until", choices=("stopped", "caught-up", "finished"), default="stopped")
     live.add_argument("--interval-s", type=int, default=5, help="between micro-batches; default: %(default)s")
     live.add_argument("--max-files-per-batch", type=int)
+    live.add_argument("--print", nargs="+", default=[], metavar="OUTPUT", help="outputs to show on the console too")
     live.set_defaults(run=_run_live)
     _add_jobs(commands.add_parser("live", help="run a live job"), LIVE_JOBS, live)
 

@@ -30,11 +30,15 @@ def _centres(users: DataFrame, segments: int) -> list[list[float]]:
     A user's point is the logarithm of one plus each count. Many users share a point, so the model is fitted to the
     distinct points, each weighted by its users.
     """
-    point = array_to_vector(F.array(*map(F.log1p, COUNTED))).alias("features")
-    with cached(tally(users, *COUNTED).select(point, COPIES)) as points:
-        fits = [KMeans(k=segments, seed=seed, weightCol=COPIES, maxIter=100, tol=5e-3).fit(points) for seed in range(STARTS)]
-    best = min(fits, key=lambda model: model.summary.trainingCost)
-    return sorted((centre.tolist() for centre in best.clusterCenters()), key=sum)
+    distinct = tally(users, *COUNTED).select(array_to_vector(F.array(*map(F.log1p, COUNTED))).alias("features"), COPIES)
+    with cached(distinct) as points:
+        if points.count() <= segments:
+            centres = [point.features.toArray() for point in points.take(segments)]
+        else:
+            k_means = KMeans(k=segments, weightCol=COPIES, maxIter=100, tol=5e-3)
+            fits = [k_means.setSeed(seed).fit(points) for seed in range(STARTS)]
+            centres = min(fits, key=lambda model: model.summary.trainingCost).clusterCenters()
+    return sorted((centre.tolist() for centre in centres), key=sum)
 
 
 def _nearest(centres: list[list[float]]) -> Column:
@@ -47,7 +51,7 @@ def _nearest(centres: list[list[float]]) -> Column:
 def segment_shoppers(spark: SparkSession, source: Source | str, output: str, segments: int = 5) -> dict[str, DataFrame]:
     """Write each user's counts and segment to ``shoppers``, and each segment's size and mean point to ``segments``."""
     users = save(activity(USER_BEHAVIOR.read(spark, source)), "activity")
-    centres = _centres(users.rows, segments) if users.count else []
+    centres = _centres(users.rows, segments)
     written = replace_tables(output, shoppers=users.rows.withColumn("segment", _nearest(centres)))
     users.release()
     means = (F.avg(F.log1p(name)).alias(f"mean_log_{name}") for name in COUNTED)

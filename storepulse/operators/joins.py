@@ -105,8 +105,7 @@ def interval_join(
 ) -> DataFrame:
     """Join rows of equal ``keys`` whose right time minus left time is from ``lower_s`` to ``upper_s``, inclusive.
 
-    ``times`` names the left and the right time column. They hold epoch seconds, or timestamps with watermarks if the
-    sides are streams. ``how`` is inner, left, semi or anti.
+    ``times`` names the left and the right column of epoch seconds. ``how`` is inner, left, semi or anti.
 
     A time slot is part of the join key, so a reused id is spread over many tasks and each of its rows is compared
     only with rows near in time. A right row is offered in the one or two slots where its partners can lie.
@@ -115,13 +114,7 @@ def interval_join(
         raise ValueError("the lower time bound is above the upper one")
     slot_s = 2 * (upper_s - lower_s + 1)
     left_time, right_time = map(F.col, times)
-    if left.isStreaming:
-        lower, upper = (F.expr(f"INTERVAL {bound} SECONDS") for bound in (lower_s, upper_s))
-        in_range = right_time.between(left_time + lower, left_time + upper)
-        left_time, right_time = F.unix_seconds(left_time), F.unix_seconds(right_time)
-    else:
-        in_range = right_time.between(left_time + lower_s, left_time + upper_s)
-
+    in_range = right_time.between(left_time + lower_s, left_time + upper_s)
     slots = F.sequence(floor_div(right_time - upper_s, slot_s), floor_div(right_time - lower_s, slot_s))
     offered = {name: f"_offered_{name}" for name in (*keys, "_slot")}
     offers = right.withColumn("_slot", F.explode(slots)).withColumnsRenamed(offered)

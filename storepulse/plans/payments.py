@@ -39,7 +39,8 @@ def _without_partner(side: DataFrame, other: DataFrame, tolerance_s: int) -> Dat
     return interval_join(side, partners, ["tx_id"], times, -tolerance_s, tolerance_s, "anti")
 
 
-def _outcomes(pairs: DataFrame) -> DataFrame:
+def outcomes(pairs: DataFrame) -> DataFrame:
+    """Joined :func:`payments` and :func:`bookings` as they are reported, with a ``status`` for any missing side."""
     outcome = (
         F.when(F.col("receipt_s").isNull(), "unmatched_pay")
         .when(F.col("pay_s").isNull(), "unmatched_receipt")
@@ -60,14 +61,14 @@ def match_transactions(
 ) -> DataFrame:
     """Every payment with every receipt of its transaction that is from ``lower_s`` to ``upper_s`` seconds later."""
     pairs = interval_join(payments(order_events), bookings(receipts), ["tx_id"], TIMES, lower_s, upper_s)
-    return _outcomes(pairs).drop("status")
+    return outcomes(pairs).drop("status")
 
 
 def reconcile_transactions(order_events: DataFrame, receipts: DataFrame, tolerance_s: int = TOLERANCE_S) -> DataFrame:
     """Every matching pair, and every payment and receipt that is in none, told apart by ``status``."""
     paid, booked = payments(order_events), bookings(receipts)
     by_payment = interval_join(paid, booked, ["tx_id"], TIMES, -tolerance_s, tolerance_s, "left")
-    return _outcomes(by_payment.unionByName(_without_partner(booked, paid, tolerance_s), allowMissingColumns=True))
+    return outcomes(by_payment.unionByName(_without_partner(booked, paid, tolerance_s), allowMissingColumns=True))
 
 
 def control_totals(order_events: DataFrame, receipts: DataFrame, tolerance_s: int = TOLERANCE_S) -> DataFrame:
@@ -167,9 +168,9 @@ def reconcile_one_to_one(order_events: DataFrame, receipts: DataFrame, tolerance
     contested_ids = save(transactions.rows.where("contested").select("tx_id"), "contested")
     queued = lookup(named, contested_ids.rows, ["tx_id"], "semi", contested_ids.is_small)
     return (
-        _outcomes(transactions.rows.where("NOT contested"))
-        .union(_outcomes(_pair_in_turn(queued, tolerance_s)))
-        .union(_outcomes(entries.where(~has_text("tx_id"))))
+        outcomes(transactions.rows.where("NOT contested"))
+        .union(outcomes(_pair_in_turn(queued, tolerance_s)))
+        .union(outcomes(entries.where(~has_text("tx_id"))))
     )
 
 

@@ -88,5 +88,6 @@ def feed_table(parsed: DataFrame, feed: str) -> DataFrame:
 def parse_strictly(lines: DataFrame, feed: str) -> DataFrame:
     """Parse lines that all belong to ``feed``. A malformed line fails the query that reads it."""
     complaint = F.format_string(f"malformed {feed} line (%s): %s", "reason", "line")
-    well_formed = F.when(F.col("reason").isNull(), True).otherwise(F.raise_error(complaint))
-    return parse_lines(lines.withColumn("feed", F.lit(feed))).where(well_formed)
+    record = F.when(F.col("reason").isNull(), F.struct(*LAYOUTS[feed])).otherwise(F.raise_error(complaint))
+    # The fields come out of a generator, so that no later filter on them can discard a line before it is checked.
+    return parse_lines(lines.withColumn("feed", F.lit(feed))).select(*lines.columns, F.inline(F.array(record)))

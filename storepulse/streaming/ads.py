@@ -1,6 +1,7 @@
 """The daily click limit and ad clicks per province, live."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,7 +59,7 @@ def ad_blacklist(
 ) -> StreamJob:
     """Append a warning to ``blacklist`` when a user clicks one ad more than ``max_clicks`` times in a UTC day."""
     job = StreamJob(spark, output, delay_s)
-    watch_click_limit(job, source, max_clicks, job.table("blacklist").append)
+    watch_click_limit(job, source, max_clicks, partial(job.append, "blacklist"))
     return job
 
 
@@ -78,9 +79,9 @@ def ad_clicks_by_province(
         closed = Sliding(size_s, slide_s).ending_between(stretch.start_s, stretch.end_s)
         with cached(ads.numbered_clicks(rows, max_clicks + 1)) as numbered:
             warnings = ads.warnings(numbered.where(stretch.decides(F.col("epoch_s"))), max_clicks)
-            job.table("blacklist").append(warnings, stretch.batch_id)
+            job.append("blacklist", warnings, stretch.batch_id)
             kept = numbered.where(F.col("ordinal") <= max_clicks)
-            job.table("counts").append(closed.count(kept, ["province"], "clicks"), stretch.batch_id)
+            job.append("counts", closed.count(kept, ["province"], "clicks"), stretch.batch_id)
 
     keys = ["user_id", "ad_id", "province", "city"]
     on_settled(job, "counts", _clicks(job, source), keys, _daily_counts(size_s), publish)

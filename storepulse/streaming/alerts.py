@@ -1,19 +1,18 @@
 """One feed for the warnings of the click, login and order detectors."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storepulse.plans.ads import MAX_CLICKS
 from storepulse.plans.logins import WITHIN_S
 from storepulse.plans.orders import TIMEOUT_S
 from storepulse.sources.logs import Source
-from storepulse.storage.console import print_lines
 from storepulse.streaming.ads import watch_click_limit
 from storepulse.streaming.job import DELAY_S, StreamJob
 from storepulse.streaming.logins import watch_fail_pairs
-from storepulse.streaming.orders import MEMORY_S, watch_order_status
+from storepulse.streaming.orders import CREATE_WAIT_S, MEMORY_S, watch_order_status
+
+KINDS = ("click_limit", "login_failures", "order_timeout", "pay_without_create")
 
 
 def alert_feed(
@@ -25,40 +24,37 @@ def alert_feed(
     max_clicks: int = MAX_CLICKS,
     fails_within_s: int = WITHIN_S,
     timeout_s: int = TIMEOUT_S,
+    create_wait_s: int = CREATE_WAIT_S,
     console: bool = False,
     delay_s: int | None = DELAY_S,
 ) -> StreamJob:
     """Append every alert, as ``kind``, ``subject_id`` and ``alert_ts``, to ``feed`` and to the output of its kind.
 
-    The kinds are ``click_limit``, ``login_failures``, ``order_timeout`` and ``pay_without_create``. Each detector is
-    a query of its own, so a quiet log does not hold up the others.
+    With ``console`` the alerts are printed too, labelled by kind. Each detector is a query of its own, so a quiet log
+    does not hold up the others.
     """
     job = StreamJob(spark, output, delay_s)
     feed = job.table("feed")
     feed.declare("kind string, subject_id bigint, alert_ts timestamp")
 
-    def deliver(found: DataFrame, batch: str, kinds: Sequence[str], kind: Column, subject: str, time: Column) -> None:
-        feed.append(found.select(kind, subject, time).toDF(*feed.schema().names).distinct(), batch)
-        alerts = feed.read_batch(batch)
-        for name in kinds:
-            job.table(name).append(alerts.where(F.col("kind") == name), batch)
-        if console:
-            print_lines(alerts, F.format_string("%s> %d at %s", "kind", "subject_id", F.col("alert_ts").cast("string")))
+    def deliver(alerts: DataFrame, batch: str, *kinds: str) -> None:
+        job.append("feed", alerts.toDF(*feed.schema().names).distinct(), batch)
+        job.route(feed.read_batch(batch), batch, {kind: F.col("kind") == kind for kind in kinds})
 
     def on_clicks(warnings: DataFrame, batch_id: int) -> None:
-        deliver(warnings, f"clicks-{batch_id}", ["click_limit"], F.lit("click_limit"), "user_id", F.col("flagged_at"))
+        deliver(warnings.select(F.lit("click_limit"), "user_id", "flagged_at"), f"clicks-{batch_id}", "click_limit")
 
     def on_logins(pairs: DataFrame, batch_id: int) -> None:
-        kind = "login_failures"
-        deliver(pairs, f"logins-{batch_id}", [kind], F.lit(kind), "user_id", F.col("last_fail_ts"))
+        alerts = pairs.select(F.lit("login_failures"), "user_id", "last_fail_ts")
+        deliver(alerts, f"logins-{batch_id}", "login_failures")
 
     def on_orders(verdicts: DataFrame, batch_id: int) -> None:
-        kinds = ["order_timeout", "pay_without_create"]
         kind = F.when(F.col("status") == "timeout", "order_timeout").otherwise(F.col("status"))
         time = F.timestamp_seconds(F.coalesce(F.col("create_s") + timeout_s, "pay_s"))
-        deliver(verdicts.where("status != 'paid'"), f"orders-{batch_id}", kinds, kind, "order_id", time)
+        alerts = verdicts.where("status != 'paid'").select(kind, "order_id", time)
+        deliver(alerts, f"orders-{batch_id}", "order_timeout", "pay_without_create")
 
     watch_click_limit(job, clicks_source, max_clicks, on_clicks)
     watch_fail_pairs(job, logins_source, fails_within_s, on_logins)
-    watch_order_status(job, orders_source, timeout_s, max(MEMORY_S, timeout_s), on_orders)
-    return job
+    watch_order_status(job, orders_source, timeout_s, create_wait_s, MEMORY_S, on_orders)
+    return job.print(*KINDS) if console else job

@@ -42,8 +42,8 @@ def ingest_csv(spark: SparkSession, source: Source | str, output: str) -> Stream
     def distribute(parsed: DataFrame, batch_id: int) -> None:
         with cached(parsed):
             for feed in csv_lines.LAYOUTS:
-                job.table(feed).append(csv_lines.feed_table(parsed, feed), batch_id)
-            job.table("quarantine").append(csv_lines.rejected(parsed), batch_id)
+                job.append(feed, csv_lines.feed_table(parsed, feed), batch_id)
+            job.append("quarantine", csv_lines.rejected(parsed), batch_id)
 
     job.for_each_batch("ingest", csv_lines.parse_lines(job.read(CSV_LINES, source)), distribute)
     return job
@@ -68,10 +68,5 @@ def archive_behavior(
         .where("is_new")
         .select(*record, F.timestamp_seconds("epoch_s").alias("ts"), utc_day().alias("day"))
     )
-
-    def append(batch: DataFrame, batch_id: int) -> None:
-        if not job.table("archive").append(batch, batch_id, partition_by=["day"]):
-            consume(batch)
-
-    job.for_each_batch("archive", new_records, append, mode="update")
+    job.write("archive", new_records, mode="update", partition_by=["day"])
     return job

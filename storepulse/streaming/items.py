@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from storepulse.functions.columns import timed
-from storepulse.operators.copies import COPIES, tally
+from storepulse.operators.copies import COPIES
 from storepulse.operators.ranking import changes, leaders, net_changes
 from storepulse.operators.windows import Sliding
 from storepulse.plans.items import PLACES, WINDOWS, rank_counts_sql, rank_panes_sql
@@ -16,13 +16,21 @@ from storepulse.sources.logs import USER_BEHAVIOR, Source
 from storepulse.sources.topics import Topic
 from storepulse.streaming.ingest import BEHAVIOR_TOPIC
 from storepulse.streaming.job import DELAY_S, StreamJob
-from storepulse.streaming.settling import CarriedRows, Stretch, on_settled, recent, watermark_s, write_closed_windows
+from storepulse.streaming.settling import (
+    CarriedRows,
+    Stretch,
+    count_panes,
+    on_settled,
+    recent,
+    settled_until,
+    write_closed_windows,
+)
 
 COUNT_PANES = """
-    SELECT window, item_id, count(*) AS copies
+    SELECT epoch_s - pmod(epoch_s, :pane_s) AS pane_start_s, item_id, count(*) AS copies
     FROM IDENTIFIER(:view)
     WHERE behavior = 'pv'
-    GROUP BY window(event_time, :size, :slide, :offset), item_id
+    GROUP BY window(event_time, :pane), pane_start_s, item_id
 """
 
 BOARD = "window_end timestamp, item_id bigint, views bigint, rank int"
@@ -94,30 +102,29 @@ def item_view_counts(
         closed = windows.ending_between(stretch.start_s, stretch.end_s)
         counts.append(closed.count(rows, ["item_id"], "views"), stretch.batch_id)
         counts.expose(view)
-        job.table("rankings").append(rank_counts_sql(counts.read_batch(stretch.batch_id), places), stretch.batch_id)
+        job.append("rankings", rank_counts_sql(counts.read_batch(stretch.batch_id), places), stretch.batch_id)
 
     views = job.watermark(_item_views(job, source))
     on_settled(job, "counts", views, ["item_id"], recent(size_s), publish, windows.pane_s)
     return job
 
 
-def _write_changelog(job: StreamJob, panes: DataFrame, size_s: int, rank: Callable[[DataFrame], DataFrame]) -> None:
+def _write_changelog(job: StreamJob, counts: DataFrame, windows: Sliding, rank: Callable[[DataFrame], DataFrame]) -> None:
     """After every batch, ``rank`` all open windows and append to ``changelog`` how their boards changed.
 
-    ``panes`` is a streaming count of ``copies`` per ``window`` and ``item_id``. A batch holds only the counts that it
+    ``counts`` is a streaming count of ``copies`` per pane and ``item_id``. A batch holds only the counts that it
     raised, so the latest count of every pane that still matters is carried along, as are the boards last published.
     """
-    counts = panes.select("item_id", F.unix_seconds(job.real_time("window.start")).alias("epoch_s"), COPIES)
     latest_counts = CarriedRows(job, "panes", counts.schema)
     boards = CarriedRows(job, "boards", StructType.fromDDL(BOARD))
 
     def revise(raised: DataFrame, batch_id: int) -> None:
-        closed_s = watermark_s(job, "changelog", batch_id - 1)
+        closed_s = settled_until(job, "changelog", batch_id - 1, windows.pane_s)
         is_open = F.unix_seconds("window_end") > closed_s
-        known = recent(size_s)(latest_counts.before(batch_id), closed_s).unionByName(raised)
+        known = recent(windows.size_s)(latest_counts.before(batch_id), closed_s).unionByName(raised)
         latest = latest_counts.store(known.groupBy("item_id", "epoch_s").agg(F.max(COPIES).alias(COPIES)), batch_id)
         changed = changes(boards.before(batch_id).where(is_open), boards.store(rank(latest).where(is_open), batch_id))
-        job.table("changelog").append(changed.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
+        job.append("changelog", changed.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
 
     job.table("changelog").declare(f"{BOARD}, is_add boolean, batch_id bigint")
     job.for_each_batch("changelog", counts, revise, mode="update")
@@ -138,8 +145,8 @@ def provisional_hot_items(
     """
     job = StreamJob(spark, output, delay_s)
     windows = Sliding(size_s, slide_s)
-    panes = tally(job.watermark(_item_views(job, source)), job.window(windows.pane_s), "item_id")
-    _write_changelog(job, panes, size_s, lambda counts: leaders(counts, windows, "item_id", places))
+    panes = count_panes(job.watermark(_item_views(job, source)), ["item_id"], windows.pane_s)
+    _write_changelog(job, panes, windows, lambda counts: leaders(counts, windows, "item_id", places))
     return job
 
 
@@ -160,10 +167,10 @@ def hot_items_sql(
     job = StreamJob(spark, output, delay_s)
     windows = Sliding(size_s, slide_s)
     events = job.set_aside(job.read(USER_BEHAVIOR, source), timed("item_id"))
-    job.watermark(events, behavior="pv").select("item_id", "behavior", "event_time").createOrReplaceTempView(view)
-    size, slide, offset = job.window_durations(windows.pane_s)
-    panes = spark.sql(COUNT_PANES, args={"view": view, "size": size, "slide": slide, "offset": offset})
-    _write_changelog(job, panes, size_s, lambda counts: rank_panes_sql(counts, windows, places))
+    job.watermark(events.select("item_id", "behavior", "epoch_s"), behavior="pv").createOrReplaceTempView(view)
+    arguments = {"view": view, "pane_s": windows.pane_s, "pane": f"{windows.pane_s} seconds"}
+    panes = spark.sql(COUNT_PANES, args=arguments).withColumnRenamed("pane_start_s", "epoch_s")
+    _write_changelog(job, panes, windows, lambda counts: rank_panes_sql(counts, windows, places))
     return job
 
 

@@ -12,15 +12,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from storepulse.functions.time import DAY, FIRST_SECOND, LAST_SECOND
+from storepulse.functions.time import DAY, FIRST_SECOND, LAST_SECOND, window_end
 from storepulse.session import is_local
 from storepulse.sources.logs import Log, Source
+from storepulse.storage.console import print_rows
 from storepulse.storage.paths import SharedPath
 from storepulse.storage.scratch import cached
 from storepulse.storage.tables import AppendTable
 
 DELAY_S = 10
 
+# Spark's watermark starts at 1970. Older events wait under this time, so that they are not late from the outset.
+START_OF_TIME_S = 1
 # Longer than the distance between any two event times.
 FOREVER_S = 2 * (LAST_SECOND - FIRST_SECOND)
 END_OF_INPUT_S = 3 * FOREVER_S
@@ -60,8 +63,7 @@ class StreamJob:
             self.settings |= LOCAL_SETTINGS
             self.settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
         self._delay_s = FOREVER_S if delay_s is None else delay_s
-        # Spark's watermark starts at 1970. A replay moves its clock past that, so that older records are not late.
-        self.clock_shift_s = DAY - FIRST_SECOND if delay_s is None else 0
+        self._printed: set[str] = set()
         self._writers: dict[str, DataStreamWriter] = {}
         self._end_marks = self.state / "end_of_input"
         self._batches_are_bounded = False
@@ -90,24 +92,12 @@ class StreamJob:
         )
         days, seconds = divmod(self._delay_s, DAY)
         return (
-            events.withColumn("event_time", F.timestamp_seconds(F.col("epoch_s") + self.clock_shift_s))
+            events.withColumn("event_time", F.timestamp_seconds(F.greatest("epoch_s", F.lit(START_OF_TIME_S))))
             .unionByName(marks, allowMissingColumns=True)
             .withWatermark("event_time", f"{days} days {seconds} seconds")
             .where(F.col("event_time") < end)
         )
 
-    def window_durations(self, size_s: int) -> tuple[str, str, str]:
-        """The size, slide and offset with which Spark's ``window`` gives epoch-aligned tumbling windows."""
-        return f"{size_s} seconds", f"{size_s} seconds", f"{self.clock_shift_s % size_s} seconds"
-
-    def window(self, size_s: int) -> Column:
-        """The epoch-aligned tumbling ``window`` of each event."""
-        return F.window("event_time", *self.window_durations(size_s))
-
-    def real_time(self, event_time: str) -> Column:
-        """The timestamp that an ``event_time`` or a window bound stands for."""
-        return F.timestamp_seconds(F.unix_seconds(event_time) - self.clock_shift_s)
-
     def checkpoint(self, name: str) -> SharedPath:
         return self.state / "checkpoints" / name
 
@@ -115,11 +105,15 @@ class StreamJob:
         """Make a query part of the job."""
         self._writers[name] = writer.option("checkpointLocation", str(self.checkpoint(name)))
 
-    def write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        """Append a stream to the output ``name``, exactly once."""
-        table = self.table(name)
-        table.declare(rows.schema)
-        self.add(name, rows.writeStream.format("parquet").partitionBy(*partition_by).option("path", str(table.folder)))
+    def write(self, name: str, rows: DataFrame, mode: str = "append", partition_by: Sequence[str] = ()) -> None:
+        """Append a stream to the output ``name``."""
+
+        def handle(batch: DataFrame, batch_id: int) -> None:
+            if not self.append(name, batch, batch_id, partition_by):
+                consume(batch)
+
+        self.table(name).declare(rows.schema)
+        self.for_each_batch(name, rows, handle, mode)
 
     def for_each_batch(
         self, name: str, rows: DataFrame, handle: Callable[[DataFrame, int], None], mode: str = "append"
@@ -130,11 +124,24 @@ class StreamJob:
             self.settings["spark.sql.streaming.noDataMicroBatches.enabled"] = "false"
         self.add(name, rows.writeStream.outputMode(mode).foreachBatch(handle))
 
+    def append(self, name: str, rows: DataFrame, batch: int | str, partition_by: Sequence[str] = ()) -> bool:
+        """Append a micro-batch's ``rows`` to the output ``name`` unless they are there, and say whether it did."""
+        table = self.table(name)
+        is_new = table.append(rows, batch, partition_by)
+        if is_new and name in self._printed:
+            print_rows(table.read_batch(batch), label=name)
+        return is_new
+
+    def print(self, *names: str) -> "StreamJob":
+        """Also print the rows of the named outputs to the console as they are written, labelled with the name."""
+        self._printed.update(names)
+        return self
+
     def route(self, rows: DataFrame, batch: int | str, outputs: Mapping[str, Column]) -> None:
-        """Append a micro-batch's ``rows`` to each named output whose condition they meet, exactly once."""
+        """Append a micro-batch's ``rows`` to each named output whose condition they meet."""
         with cached(rows):
             for name, belongs in outputs.items():
-                self.table(name).append(rows.where(belongs), batch)
+                self.append(name, rows.where(belongs), batch)
 
     def table(self, name: str) -> AppendTable:
         """The output ``name``."""
@@ -185,6 +192,11 @@ class StreamJob:
         return self.catch_up()
 
 
+def tumbling(size_s: int) -> list[Column]:
+    """The grouping keys of a tumbling window: ``window``, by which Spark closes it, and its ``window_end``."""
+    return [F.window("event_time", f"{size_s} seconds"), window_end(size_s)]
+
+
 def consume(batch: DataFrame) -> None:
     """Run a micro-batch whose rows are not needed. Spark saves a stateful query's state only as its rows are read."""
     batch.write.format("noop").mode("append").save()

@@ -1,6 +1,7 @@
 """Alerts on attacked accounts and attacking addresses, live."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,7 +41,7 @@ def login_fail_bursts(
     def publish(rows: DataFrame, stretch: Stretch) -> None:
         deadline = F.unix_seconds("first_fail_ts") + within_s
         bursts = logins.login_fail_bursts(rows, min_fails, within_s)
-        job.table("alerts").append(bursts.where(stretch.decides(deadline)), stretch.batch_id)
+        job.append("alerts", bursts.where(stretch.decides(deadline)), stretch.batch_id)
 
     on_settled(job, "bursts", _attempts(job, source), ATTEMPT, keep_open_bursts, publish)
     return job
@@ -68,7 +69,7 @@ def login_fail_pairs(
 ) -> StreamJob:
     """Append to ``alerts`` every two directly consecutive failed logins of a user less than ``within_s`` apart."""
     job = StreamJob(spark, output, delay_s)
-    watch_fail_pairs(job, source, within_s, job.table("alerts").append)
+    watch_fail_pairs(job, source, within_s, partial(job.append, "alerts"))
     return job
 
 

@@ -1,6 +1,6 @@
 """Order timeouts, live.
 
-An order is remembered for ``memory_s`` of event time after its first event, so that a late pay or a create that is
+An order is remembered for ``memory_s`` of event time beyond its deadline, so that a late pay or a create that is
 sent again does not earn it a second verdict. Events that come later than that look like a new order.
 """
 
@@ -9,14 +9,15 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storepulse.functions.columns import timed
-from storepulse.functions.time import DAY
+from storepulse.functions.columns import present, timed
+from storepulse.functions.time import DAY, MINUTE
 from storepulse.operators.copies import COPIES
 from storepulse.plans import orders
 from storepulse.sources.logs import ORDER_EVENTS, Source
 from storepulse.streaming.job import DELAY_S, StreamJob
 from storepulse.streaming.settling import Keep, Stretch, on_settled, recent
 
+CREATE_WAIT_S = 5 * MINUTE
 MEMORY_S = DAY
 STEP = ["order_id", "event_type"]
 
@@ -26,15 +27,13 @@ def _steps(job: StreamJob, source: Source | str) -> DataFrame:
     return job.watermark(orders.order_steps(usable, "create", "pay"))
 
 
-def _earliest_steps(timeout_s: int, memory_s: int) -> Keep:
-    """Keep the earliest create and the earliest pay of the orders that are still remembered."""
-    if memory_s < timeout_s:
-        raise ValueError("orders must be remembered at least until their deadline")
+def _earliest_steps(reach_s: int) -> Keep:
+    """Keep the earliest create and the earliest pay of each order, until both are more than ``reach_s`` old."""
 
     def keep(rows: DataFrame, now_s: int) -> DataFrame:
         return (
             orders.order_times(rows)
-            .where(F.least("create_s", "pay_s") >= now_s - memory_s)
+            .where(F.greatest("create_s", "pay_s") >= now_s - reach_s)
             .toDF("order_id", "create", "pay")
             .unpivot("order_id", ["create", "pay"], "event_type", "epoch_s")
             .dropna(subset=["epoch_s"])
@@ -45,20 +44,27 @@ def _earliest_steps(timeout_s: int, memory_s: int) -> Keep:
 
 
 def watch_order_status(
-    job: StreamJob, source: Source | str, timeout_s: int, memory_s: int, report: Callable[[DataFrame, int], object]
+    job: StreamJob,
+    source: Source | str,
+    timeout_s: int,
+    create_wait_s: int,
+    memory_s: int,
+    report: Callable[[DataFrame, int], object],
 ) -> None:
     """Call ``report(verdicts, batch_id)`` with the orders that each batch decides, as order times with a ``status``.
 
-    An order is decided when it has both a create and a pay, or ``timeout_s`` after the first of the two.
+    An order is decided when it has both a create and a pay, ``timeout_s`` after a create that has no pay, or
+    ``create_wait_s`` after a pay that has no create.
     """
 
     def publish(rows: DataFrame, stretch: Stretch) -> None:
-        complete_at = F.when(F.expr("create_s IS NOT NULL AND pay_s IS NOT NULL"), F.greatest("create_s", "pay_s"))
-        given_up_at = F.least("create_s", "pay_s") + (timeout_s - 1)
+        complete_at = F.when(present("create_s", "pay_s"), F.greatest("create_s", "pay_s"))
+        given_up_at = F.least(F.col("create_s") + (timeout_s - 1), F.col("pay_s") + create_wait_s)
         decided = orders.order_times(rows).where(stretch.decides(F.least(complete_at, given_up_at)))
         report(decided.withColumn("status", orders.status(timeout_s)), stretch.batch_id)
 
-    on_settled(job, "order_status", _steps(job, source), STEP, _earliest_steps(timeout_s, memory_s), publish)
+    keep = _earliest_steps(max(timeout_s, create_wait_s) + memory_s)
+    on_settled(job, "order_status", _steps(job, source), STEP, keep, publish)
 
 
 def order_status(
@@ -66,6 +72,7 @@ def order_status(
     source: Source | str,
     output: str,
     timeout_s: int = orders.TIMEOUT_S,
+    create_wait_s: int = CREATE_WAIT_S,
     memory_s: int = MEMORY_S,
     delay_s: int | None = DELAY_S,
 ) -> StreamJob:
@@ -76,7 +83,7 @@ def order_status(
     def report(verdicts: DataFrame, batch_id: int) -> None:
         job.route(verdicts.select("order_id", "status"), batch_id, {"paid": is_paid, "warnings": ~is_paid})
 
-    watch_order_status(job, source, timeout_s, memory_s, report)
+    watch_order_status(job, source, timeout_s, create_wait_s, memory_s, report)
     return job
 
 
@@ -93,9 +100,9 @@ def order_deadline_verdicts(
 
     def publish(rows: DataFrame, stretch: Stretch) -> None:
         verdicts = orders.order_deadline_verdicts(rows, timeout_s)
-        job.table("verdicts").append(verdicts.where(stretch.decides(F.unix_seconds("decided_at"))), stretch.batch_id)
+        job.append("verdicts", verdicts.where(stretch.decides(F.unix_seconds("decided_at"))), stretch.batch_id)
 
-    on_settled(job, "verdicts", _steps(job, source), STEP, _earliest_steps(timeout_s, memory_s), publish)
+    on_settled(job, "verdicts", _steps(job, source), STEP, _earliest_steps(timeout_s + memory_s), publish)
     return job
 
 

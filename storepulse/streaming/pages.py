@@ -11,7 +11,7 @@ from storepulse.sources.access_log import parse_requests
 from storepulse.sources.logs import ACCESS_LOG, Source
 from storepulse.storage.scratch import save
 from storepulse.storage.tables import PartitionedTable
-from storepulse.streaming.job import StreamJob
+from storepulse.streaming.job import StreamJob, tumbling
 from storepulse.streaming.settling import write_closed_windows
 
 # A minute for ordinary disorder, and a minute more for late requests.
@@ -72,9 +72,9 @@ def page_counts(
     table = page_counts_table(spark, output)
     counts = (
         job.watermark(_requests(job, source))
-        .groupBy(job.window(size_s), "url")
+        .groupBy(*tumbling(size_s), "url")
         .agg(F.count("*").alias("views"))
-        .select(job.real_time("window.end").alias("window_end"), "url", "views")
+        .drop("window")
         .withColumn("period_s", floor_to(F.unix_seconds("window_end") - 1, COUNTS_PARTITION_S))
     )
 

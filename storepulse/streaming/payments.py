@@ -24,20 +24,17 @@ def match_transactions(
     """Append a pair to ``matches`` as soon as a payment and a receipt from ``lower_s`` to ``upper_s`` later are in."""
     job = StreamJob(spark, output, delay_s)
 
-    def side(log: Log, source: Source | str, detail: str, time: str) -> DataFrame:
-        events = job.watermark(job.read(log, source).where(has_text("tx_id") & timed()), tx_id="end of input")
-        return events.select("tx_id", detail, F.col("event_time").alias(time))
+    def side(log: Log, source: Source | str, kind: str, detail: str) -> DataFrame:
+        events = job.read(log, source).where(has_text("tx_id") & timed()).select("tx_id", detail, "epoch_s")
+        return job.watermark(events, tx_id="end of input", epoch_s=0).toDF("tx_id", detail, f"{kind}_s", f"{kind}_time")
 
-    pairs = interval_join(
-        side(ORDER_EVENTS, orders_source, "order_id", "pay_time"),
-        side(RECEIPTS, receipts_source, "pay_channel", "receipt_time"),
-        ["tx_id"],
-        ("pay_time", "receipt_time"),
-        lower_s,
-        upper_s,
-    )
-    pay_ts, receipt_ts = (job.real_time(f"{kind}_time").alias(f"{kind}_ts") for kind in ("pay", "receipt"))
-    job.write("matches", pairs.select("tx_id", "order_id", pay_ts, "pay_channel", receipt_ts))
+    paid = side(ORDER_EVENTS, orders_source, "pay", "order_id")
+    booked = side(RECEIPTS, receipts_source, "receipt", "pay_channel")
+    # Bounds on the watermarked columns tell Spark when a waiting row can be dropped from the state.
+    reach = F.expr(f"INTERVAL {max(-lower_s, upper_s)} SECONDS")
+    in_reach = F.col("receipt_time").between(F.col("pay_time") - reach, F.col("pay_time") + reach)
+    pairs = interval_join(paid, booked, ["tx_id"], payments.TIMES, lower_s, upper_s).where(in_reach)
+    job.write("matches", payments.outcomes(pairs).drop("status"))
     return job
 
 
@@ -53,9 +50,12 @@ def reconcile_transactions(
     job = StreamJob(spark, output, delay_s)
     paid = job.set_aside(job.read(ORDER_EVENTS, orders_source), timed(), "set_aside_orders").where(has_text("tx_id"))
     booked = job.set_aside(job.read(RECEIPTS, receipts_source), timed(), "set_aside_receipts")
-    entries = job.watermark(paid.withColumn("is_payment", F.lit(True))).unionByName(
-        job.watermark(booked.withColumn("is_payment", F.lit(False))), allowMissingColumns=True
+    # Spark refuses to resume if a state key's nullability changes, as a constant's would with the sources in a batch.
+    paid, booked = (
+        job.watermark(rows.withColumn("is_payment", F.when(timed(), is_payment)))
+        for rows, is_payment in ((paid, True), (booked, False))
     )
+    entries = paid.unionByName(booked, allowMissingColumns=True)
 
     def publish(rows: DataFrame, stretch: Stretch) -> None:
         both = expand(rows)

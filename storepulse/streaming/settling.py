@@ -24,7 +24,7 @@ from storepulse.operators.copies import tally
 from storepulse.operators.windows import Sliding
 from storepulse.storage.paths import OwnFolders
 from storepulse.storage.tables import AppendTable, no_rows
-from storepulse.streaming.job import StreamJob, consume
+from storepulse.streaming.job import FOREVER_S, START_OF_TIME_S, StreamJob, consume
 
 
 @dataclass(frozen=True)
@@ -40,15 +40,16 @@ class Stretch:
         return (second >= self.start_s) & (second < self.end_s)
 
 
-def watermark_s(job: StreamJob, query: str, batch_id: int) -> int:
-    """The watermark of a micro-batch, in real epoch seconds.
+def settled_until(job: StreamJob, query: str, batch_id: int, pane_s: int) -> int:
+    """The end of the last pane that the watermark of a micro-batch has passed.
 
     ``foreachBatch`` is not told the watermark. The checkpoint has it, and has the same value when a batch is retried.
     """
     if batch_id < 0:
-        return -job.clock_shift_s
+        return -FOREVER_S
     header = (job.checkpoint(query) / "offsets" / str(batch_id)).read_text().splitlines()[1]
-    return json.loads(header)["batchWatermarkMs"] // 1000 - job.clock_shift_s
+    end_s = json.loads(header)["batchWatermarkMs"] // 1000 // pane_s * pane_s
+    return end_s if end_s > START_OF_TIME_S else -FOREVER_S
 
 
 class CarriedRows:
@@ -78,6 +79,12 @@ class CarriedRows:
         return self._table.read_batch(batch_id)
 
 
+def count_panes(events: DataFrame, keys: Sequence[str], pane_s: int) -> DataFrame:
+    """A streaming count of ``copies`` per key and pane. ``epoch_s`` is the start of the pane."""
+    pane = [F.window("event_time", f"{pane_s} seconds"), floor_to("epoch_s", pane_s).alias("epoch_s")]
+    return tally(events, *pane, *keys).drop("window")
+
+
 Keep = Callable[[DataFrame, int], DataFrame]
 
 
@@ -100,11 +107,11 @@ def on_settled(
     ``rows`` has ``epoch_s`` (floored to ``pane_s``), the ``keys`` and ``copies``. It holds the stretch's events and
     whatever ``keep(earlier_rows, stretch.start_s)`` retains of the rows that the previous call was given.
     """
-    settled = tally(events, job.window(pane_s), floor_to("epoch_s", pane_s).alias("epoch_s"), *keys).drop("window")
+    settled = count_panes(events, keys, pane_s)
     carried = CarriedRows(job, query, settled.schema)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        start_s, end_s = (watermark_s(job, query, number) // pane_s * pane_s for number in (batch_id - 1, batch_id))
+        start_s, end_s = (settled_until(job, query, number, pane_s) for number in (batch_id - 1, batch_id))
         if start_s == end_s:
             consume(batch)
             return
@@ -129,6 +136,6 @@ def write_closed_windows(
 
     def publish(rows: DataFrame, stretch: Stretch) -> None:
         closed = windows.ending_between(stretch.start_s, stretch.end_s)
-        job.table(output).append(analyse(rows, closed), stretch.batch_id)
+        job.append(output, analyse(rows, closed), stretch.batch_id)
 
     on_settled(job, output, job.watermark(events), keys, recent(windows.size_s), publish, windows.pane_s)

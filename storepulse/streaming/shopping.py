@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storepulse.functions.columns import timed
-from storepulse.functions.time import MINUTE
+from storepulse.functions.time import FIRST_SECOND, MINUTE
 from storepulse.plans.shopping import CART_WAIT_S, actions, cart_outcomes
 from storepulse.sources.logs import USER_BEHAVIOR, Source
-from storepulse.streaming.job import DELAY_S, StreamJob
+from storepulse.streaming.job import DELAY_S, START_OF_TIME_S, StreamJob
 from storepulse.streaming.settling import Stretch, on_settled, recent
 
 
@@ -34,13 +34,15 @@ def user_sessions(
     job = StreamJob(spark, output, delay_s)
     # Each task merges its own rows into sessions first, so a crawler's rows do not all travel to one partition.
     job.settings["spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"] = "true"
+    events = job.read(USER_BEHAVIOR, source).where(timed("user_id")).withColumn("ts", F.timestamp_seconds("epoch_s"))
     sessions = (
-        job.watermark(job.read(USER_BEHAVIOR, source).where(timed("user_id")))
+        # Pauses are measured on the watermarked time, so it counts from the year 1 to be true before 1970 as well.
+        job.watermark(events.withColumn("epoch_s", F.col("epoch_s") - FIRST_SECOND + START_OF_TIME_S))
         # Half a second more keeps a pause of exactly idle_s inside the session.
         .groupBy(F.session_window("event_time", f"{idle_s}.5 seconds"), "user_id")
         .agg(
-            F.timestamp_seconds(F.min("epoch_s")).alias("first_ts"),
-            F.timestamp_seconds(F.max("epoch_s")).alias("last_ts"),
+            F.min("ts").alias("first_ts"),
+            F.max("ts").alias("last_ts"),
             F.count("*").alias("events"),
             F.count_if(F.col("behavior") == "pv").alias("views"),
             F.count_if(F.col("behavior") == "buy").alias("buys"),

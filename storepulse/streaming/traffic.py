@@ -9,7 +9,7 @@ from storepulse.operators.windows import Sliding
 from storepulse.plans import marketing
 from storepulse.plans.traffic import VISITOR_SKETCH_BITS
 from storepulse.sources.logs import APP_EVENTS, USER_BEHAVIOR, Source
-from storepulse.streaming.job import DELAY_S, StreamJob
+from storepulse.streaming.job import DELAY_S, StreamJob, tumbling
 from storepulse.streaming.settling import write_closed_windows
 
 
@@ -18,18 +18,14 @@ def _views(job: StreamJob, source: Source | str, *required: str) -> DataFrame:
     return job.watermark(job.set_aside(views, timed(*required)))
 
 
-def _write_per_window(job: StreamJob, totals: DataFrame, measure: str) -> StreamJob:
-    job.write(measure, totals.select(job.real_time("window.end").alias("window_end"), measure))
-    return job
-
-
 def page_views(
     spark: SparkSession, source: Source | str, output: str, size_s: int = HOUR, delay_s: int | None = DELAY_S
 ) -> StreamJob:
     """Append each tumbling window's number of page views to ``views`` when the window closes."""
     job = StreamJob(spark, output, delay_s)
-    totals = _views(job, source).groupBy(job.window(size_s)).agg(F.count("*").alias("views"))
-    return _write_per_window(job, totals, "views")
+    totals = _views(job, source).groupBy(*tumbling(size_s)).agg(F.count("*").alias("views"))
+    job.write("views", totals.drop("window"))
+    return job
 
 
 def unique_visitors(
@@ -40,8 +36,9 @@ def unique_visitors(
     State holds one row per open window and user, spread over all partitions, and never a window's set of users.
     """
     job = StreamJob(spark, output, delay_s)
-    visits = _views(job, source, "user_id").groupBy(job.window(size_s), "user_id").count()
-    return _write_per_window(job, visits.groupBy("window").agg(F.count("*").alias("visitors")), "visitors")
+    visits = _views(job, source, "user_id").groupBy(*tumbling(size_s), "user_id").count()
+    job.write("visitors", visits.groupBy("window", "window_end").agg(F.count("*").alias("visitors")).drop("window"))
+    return job
 
 
 def unique_visitors_approx(
@@ -50,8 +47,9 @@ def unique_visitors_approx(
     """Append an estimate of each window's visitors to ``visitors``, keeping only a HyperLogLog sketch per window."""
     job = StreamJob(spark, output, delay_s)
     estimate = F.hll_sketch_estimate(F.hll_sketch_agg("user_id", VISITOR_SKETCH_BITS))
-    totals = _views(job, source, "user_id").groupBy(job.window(size_s)).agg(estimate.alias("visitors"))
-    return _write_per_window(job, totals, "visitors")
+    totals = _views(job, source, "user_id").groupBy(*tumbling(size_s)).agg(estimate.alias("visitors"))
+    job.write("visitors", totals.drop("window"))
+    return job
 
 
 def channel_counts(

@@ -63,6 +63,12 @@ def database(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def fetch(data_dir: str, statement: str) -> list[tuple]:
+    """The rows of a statement over the logs in a folder."""
+    with database(data_dir) as connection:
+        return connection.sql(statement).fetchall()
+
+
 def register(connection: duckdb.DuckDBPyConnection, result: DataFrame, name: str = "actual") -> None:
     """Make a result queryable in DuckDB, with its timestamps in UTC."""
     table = result.toArrow()

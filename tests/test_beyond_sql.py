@@ -8,7 +8,7 @@ from storepulse.functions.time import HOUR
 from storepulse.queries import ads, items, pages, payments, sql, traffic
 from storepulse.sources.logs import ACCESS_LOG
 from tests import brute_force
-from tests.support import MIDNIGHT, assert_rows, database, deliver, request_line, rows_of
+from tests.support import MIDNIGHT, assert_rows, deliver, fetch, request_line, rows_of
 
 
 @pytest.fixture(params=["odd", pytest.param("sample", marks=pytest.mark.exhaustive)])
@@ -18,11 +18,6 @@ def data_dir(request: pytest.FixtureRequest) -> str:
     return request.getfixturevalue(f"{request.param}_dir")
 
 
-def fetch(data_dir: str, statement: str) -> list[tuple]:
-    with database(data_dir) as connection:
-        return connection.sql(statement).fetchall()
-
-
 def linked_accounts(data_dir: str) -> dict[int, set[int]]:
     return brute_force.neighbours(
         fetch(data_dir, "SELECT user_id, ip FROM logins WHERE event_type = 'success' AND user_id NOTNULL AND ip != ''")
