@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from storepulse.functions.time import DAY, arrival_day, epoch_second, utc_day
 from storepulse.plans import items, orders
 from storepulse.sources.logs import ORDER_EVENTS, USER_BEHAVIOR, Source
-from storepulse.storage.scratch import save
+from storepulse.storage.scratch import save, scratch_scope
 from storepulse.storage.tables import PartitionedTable
 
 ORDER_STATE = (
@@ -23,6 +23,7 @@ ORDER_STATE = (
 ITEM_DAILY_VIEWS = "day date, item_id bigint, views bigint, late_views bigint, last_load date"
 
 
+@scratch_scope()
 def _apply_loads(
     table: PartitionedTable,
     log: DataFrame,
@@ -41,11 +42,8 @@ def _apply_loads(
         log = log.where(F.col("arrival_ms") < (epoch_second(through) + DAY) * 1000)
     summaries = summarise(log.withColumn("load", arrival_day()))
     pending = save(summaries, "loads", partition_by=["load"], loads=F.collect_set("load"))
-    try:
-        for load in sorted(day.isoformat() for day in pending.measures["loads"]):
-            table.replace_partitions(merge(pending.rows.where(F.col("load") == load)), load)
-    finally:
-        pending.release()
+    for load in sorted(day.isoformat() for day in pending.measures["loads"]):
+        table.replace_partitions(merge(pending.rows.where(F.col("load") == load)), load)
     return table.read()
 
 

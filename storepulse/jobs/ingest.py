@@ -7,7 +7,7 @@ from storepulse.functions.time import utc_day
 from storepulse.sources import csv_lines
 from storepulse.sources.access_log import parse_requests
 from storepulse.sources.logs import ACCESS_LOG, CSV_LINES, Source
-from storepulse.storage.scratch import save
+from storepulse.storage.scratch import save, scratch_scope
 from storepulse.storage.tables import replace_tables
 
 
@@ -19,6 +19,7 @@ class ControlTotalMismatch(RuntimeError):
     """What a job wrote does not add up to what it read."""
 
 
+@scratch_scope()
 def load_csv_logs(spark: SparkSession, source: Source | str, output: str, strict: bool = True) -> dict[str, DataFrame]:
     """Write a typed table for each comma-separated feed, divided by event day, and a ``quarantine`` for the rest.
 
@@ -27,14 +28,11 @@ def load_csv_logs(spark: SparkSession, source: Source | str, output: str, strict
     lines = CSV_LINES.read(spark, source)
     only_if_rejected = F.when(F.col("reason").isNotNull(), F.col("line"))
     parsed = save(csv_lines.parse_lines(lines).withColumn("line", only_if_rejected), "lines", bad=F.count("reason"))
-    try:
-        quarantine = csv_lines.rejected(parsed.rows)
-        if strict and parsed.measures["bad"]:
-            raise MalformedInput(f"{parsed.measures['bad']} malformed lines, such as {quarantine.first()}")
-        feeds = {feed: csv_lines.feed_table(parsed.rows, feed) for feed in csv_lines.LAYOUTS}
-        written = replace_tables(output, **feeds, quarantine=quarantine)
-    finally:
-        parsed.release()
+    quarantine = csv_lines.rejected(parsed.rows)
+    if strict and parsed.measures["bad"]:
+        raise MalformedInput(f"{parsed.measures['bad']} malformed lines, such as {quarantine.first()}")
+    feeds = {feed: csv_lines.feed_table(parsed.rows, feed) for feed in csv_lines.LAYOUTS}
+    written = replace_tables(output, **feeds, quarantine=quarantine)
     lines_read, rows_written = lines.count(), sum(table.count() for table in written.values())
     if lines_read != rows_written:
         raise ControlTotalMismatch(f"read {lines_read} lines, but accepted and rejected {rows_written}")

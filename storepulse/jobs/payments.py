@@ -13,7 +13,7 @@ from storepulse.plans import payments
 from storepulse.plans.orders import TIMEOUT_S
 from storepulse.sources import csv_lines
 from storepulse.sources.logs import CSV_LINES, ORDER_EVENTS, RECEIPTS, Source
-from storepulse.storage.scratch import save
+from storepulse.storage.scratch import save, scratch_scope
 from storepulse.storage.tables import Table, replace_tables
 
 # Each outcome of a reconciliation, with the control total that says how many rows it must have.
@@ -36,6 +36,7 @@ def check_control_totals(totals: DataFrame, outcomes: DataFrame) -> None:
         raise ControlTotalMismatch(f"the written outcomes disagree with the control totals: {mismatch}")
 
 
+@scratch_scope()
 def reconcile_csv_files(
     spark: SparkSession, source: Source | str, output: str, tolerance_s: int = payments.TOLERANCE_S
 ) -> DataFrame:
@@ -54,8 +55,6 @@ def reconcile_csv_files(
         control_totals=payments.control_totals(order_events, receipts, tolerance_s),
         quarantine=csv_lines.rejected(parsed.rows),
     )
-    outcomes.release()
-    parsed.release()
     stored_outcomes = reduce(DataFrame.union, (written[status] for status in payments.OUTCOMES))
     check_control_totals(written["control_totals"], stored_outcomes)
     return written["control_totals"]

@@ -8,7 +8,7 @@ from storepulse.plans import ads, items, marketing, pages, traffic
 from storepulse.sources.access_log import valid_requests
 from storepulse.sources.logs import ACCESS_LOG, AD_CLICKS, APP_EVENTS, USER_BEHAVIOR, Source
 from storepulse.storage.console import print_lines
-from storepulse.storage.scratch import save
+from storepulse.storage.scratch import save, scratch_scope
 from storepulse.storage.tables import Table, Versions, replace_tables
 
 
@@ -26,6 +26,7 @@ def channel_report(
     return replace_tables(output, report=marketing.channel_report(counts))["report"]
 
 
+@scratch_scope()
 def billable_clicks(
     spark: SparkSession, source: Source | str, output: str, max_clicks: int = ads.MAX_CLICKS
 ) -> dict[str, DataFrame]:
@@ -34,7 +35,6 @@ def billable_clicks(
     written = replace_tables(
         output, clicks=ads.billable(numbered.rows, max_clicks), blacklist=ads.warnings(numbered.rows, max_clicks)
     )
-    numbered.release()
     return written
 
 
@@ -48,6 +48,7 @@ def _publish_boards(boards: DataFrame, output: str, console: bool) -> DataFrame:
     return stored
 
 
+@scratch_scope()
 def item_leaderboards(
     spark: SparkSession,
     source: Source | str,
@@ -62,6 +63,7 @@ def item_leaderboards(
     return _publish_boards(render_boards(rankings, ITEM_BOARD), output, console)
 
 
+@scratch_scope()
 def page_leaderboards(
     spark: SparkSession,
     source: Source | str,

@@ -10,7 +10,7 @@ from storepulse.operators.copies import COPIES, tally
 from storepulse.operators.joins import lookup
 from storepulse.plans.ads import usable_clicks
 from storepulse.sources.logs import AD_CLICKS, CLICK_LABELS, Source
-from storepulse.storage.scratch import save
+from storepulse.storage.scratch import save, scratch_scope
 from storepulse.storage.tables import replace_tables
 
 NIGHT_ENDS = 7
@@ -60,6 +60,7 @@ def _write_scores(scores: DataFrame, output: str) -> DataFrame:
     return replace_tables(output, scores=scores.select("user_id", held_out(), "score"))["scores"]
 
 
+@scratch_scope()
 def train_click_fraud(
     spark: SparkSession, source: Source | str, labels_source: Source | str, output: str
 ) -> dict[str, DataFrame]:
@@ -68,7 +69,6 @@ def train_click_fraud(
     labels = CLICK_LABELS.read(spark, labels_source).toDF("user_id", "label").dropna()
     model = classifier.fit(features.rows.join(labels.where(~held_out()), "user_id"), f"{output}/model")
     scores = _write_scores(classifier.score(model, features.rows), output)
-    features.release()
     quality = classifier.quality(scores.where("held_out").join(labels, "user_id"))
     return {"scores": scores} | replace_tables(output, quality=quality)
 

@@ -10,7 +10,7 @@ from storepulse.functions.time import DAY, HOUR, epoch_second
 from storepulse.models import classifier
 from storepulse.plans.shopping import BEHAVIORS
 from storepulse.sources.logs import USER_BEHAVIOR, Source
-from storepulse.storage.scratch import save
+from storepulse.storage.scratch import save, scratch_scope
 from storepulse.storage.tables import replace_tables
 
 HALF_LIVES_S = {"lately": 12 * HOUR, "habitually": 7 * DAY}
@@ -27,6 +27,7 @@ def behavior_features(behavior: DataFrame, cutoff_s: int) -> DataFrame:
     return behavior.where(timed("user_id") & (F.col("epoch_s") < cutoff_s)).groupBy("user_id").agg(*activity)
 
 
+@scratch_scope()
 def train_purchase_propensity(spark: SparkSession, source: Source | str, output: str, cutoff: datetime) -> DataFrame:
     """Fit and save a ``model`` from the history before ``cutoff``, and write every user's ``scores``.
 
@@ -41,7 +42,6 @@ def train_purchase_propensity(spark: SparkSession, source: Source | str, output:
     )
     examples = save(behavior_features(behavior, last_day_s).join(buyers, "user_id", "left").fillna(False), "examples")
     classifier.fit(examples.rows, f"{output}/model")
-    examples.release()
     return score_purchase_propensity(spark, source, output, cutoff)
 
 

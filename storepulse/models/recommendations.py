@@ -17,7 +17,7 @@ from storepulse.operators.joins import lookup
 from storepulse.operators.ranking import top_n
 from storepulse.operators.sequences import running
 from storepulse.sources.logs import USER_BEHAVIOR, Source
-from storepulse.storage.scratch import Saved, save
+from storepulse.storage.scratch import Saved, save, scratch_scope
 from storepulse.storage.tables import replace_tables
 
 # A shelf number that no category has.
@@ -109,6 +109,7 @@ def recommendations(behavior: DataFrame, cutoff_s: int, places: int = 10) -> Dat
     return picks.select("user_id", "rank", "item_id")
 
 
+@scratch_scope()
 def recommend_items(
     spark: SparkSession, source: Source | str, output: str, cutoff: datetime, places: int = 10
 ) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from storepulse.functions.columns import present
 from storepulse.operators.copies import COPIES, tally
 from storepulse.sources.logs import USER_BEHAVIOR, Source
-from storepulse.storage.scratch import cached, save
+from storepulse.storage.scratch import cached, save, scratch_scope
 from storepulse.storage.tables import replace_tables
 
 COUNTED = {"views": "pv", "favs": "fav", "carts": "cart", "buys": "buy"}
@@ -48,12 +48,12 @@ def _nearest(centres: list[list[float]]) -> Column:
     return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
 
 
+@scratch_scope()
 def segment_shoppers(spark: SparkSession, source: Source | str, output: str, segments: int = 5) -> dict[str, DataFrame]:
     """Write each user's counts and segment to ``shoppers``, and each segment's size and mean point to ``segments``."""
     users = save(activity(USER_BEHAVIOR.read(spark, source)), "activity")
     centres = _centres(users.rows, segments)
     written = replace_tables(output, shoppers=users.rows.withColumn("segment", _nearest(centres)))
-    users.release()
     means = (F.avg(F.log1p(name)).alias(f"mean_log_{name}") for name in COUNTED)
     summary = written["shoppers"].groupBy("segment").agg(F.count("*").alias("users"), *means)
     return written | replace_tables(output, segments=summary)

@@ -84,9 +84,11 @@ def _meetings(moments: DataFrame, others: DataFrame, within_s: int) -> DataFrame
 
 def _by_signature(deferred: DataFrame, within_s: int) -> DataFrame:
     second_moments = deferred.select("actor", F.col("place").alias("place2"), F.col("epoch_s").alias("epoch2_s"))
+    # Choosing the second place first avoids comparing an actor's moments at one place with each other.
     signatures = (
-        deferred.join(second_moments, "actor")
+        deferred.join(second_moments.select("actor", "place2").distinct(), "actor")
         .where("place < place2")
+        .join(second_moments, ["actor", "place2"])
         .select("actor", "place", "place2", "epoch_s", "epoch2_s")
     )
     # The interval join divides the first time into slots. The second time is divided here, in the same way.

@@ -23,6 +23,11 @@ def tally(rows: DataFrame, *columns: Column | str) -> DataFrame:
     return rows.groupBy(*columns).agg(F.sum(copies(rows)).alias(COPIES))
 
 
+def merge_copies(rows: DataFrame) -> DataFrame:
+    """:func:`tally` rows that are equal in all their columns."""
+    return tally(rows, *(name for name in rows.columns if name != COPIES))
+
+
 def expand(rows: DataFrame, index: str | None = None) -> DataFrame:
     """Undo :func:`tally`, numbering the copies of a row from 0 in the column ``index`` if one is named.
 

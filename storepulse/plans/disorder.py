@@ -23,18 +23,18 @@ def with_front(records: DataFrame, time: str, keys: Sequence[str] = ()) -> DataF
     of all earlier blocks, and the first arrival of every distinct time.
     """
     block = F.call_function("div", F.col("arrival_ms"), F.lit(ARRIVAL_BLOCK_MS))
-    blocked = records.withColumn("_block", block)
-    greatest = blocked.groupBy(*keys, "_block").agg(F.max(time).alias(time))
-    inherited = running(greatest, keys, before={"front": (F.max, F.col(time))}, position="_block").drop(time)
+    blocked = records.withColumn("_period", block)
+    greatest = blocked.groupBy(*keys, "_period").agg(F.max(time).alias(time))
+    inherited = running(greatest, keys, before={"front": (F.max, F.col(time))}, position="_period").drop(time)
     firsts = records.groupBy(*keys, F.col(time).alias("front")).agg(F.min("arrival_ms").alias("arrival_ms"))
-    marks = firsts.withColumn("_block", block).unionByName(inherited, allowMissingColumns=True)
+    marks = firsts.withColumn("_period", block).unionByName(inherited, allowMissingColumns=True)
 
-    parts = SaltedFacts(blocked, [*keys, "_block"])
+    parts = SaltedFacts(blocked, [*keys, "_period"])
     merged = parts.salted.withColumn("_is_mark", F.lit(False)).unionByName(
         parts.spread(marks).withColumn("_is_mark", F.lit(True)), allowMissingColumns=True
     )
     so_far = (
-        Window.partitionBy(*keys, "_block", "_salt")
+        Window.partitionBy(*keys, "_period", "_salt")
         .orderBy(F.asc_nulls_first("arrival_ms"), "_is_mark")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )

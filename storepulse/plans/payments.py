@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from storepulse.functions.columns import count_where, has_text, present, timed
 from storepulse.functions.time import utc_day
-from storepulse.operators.copies import COPIES, copies, expand, tally
+from storepulse.operators.copies import COPIES, copies, expand, merge_copies
 from storepulse.operators.joins import interval_join, lookup
 from storepulse.operators.quantiles import percentiles
 from storepulse.operators.scans import clamped_walk
@@ -23,20 +23,31 @@ OUTCOMES = ("matched", "unmatched_pay", "unmatched_receipt")
 
 
 def payments(order_events: DataFrame) -> DataFrame:
-    """``tx_id``, ``order_id`` and ``pay_s`` of every payment that has a time."""
-    return order_events.where(has_text("tx_id") & timed()).select("tx_id", "order_id", F.col("epoch_s").alias("pay_s"))
+    """``tx_id``, ``order_id``, ``pay_s`` and ``copies`` of every payment that has a time."""
+    return order_events.where(has_text("tx_id") & timed()).select(
+        "tx_id", "order_id", F.col("epoch_s").alias("pay_s"), copies(order_events).alias(COPIES)
+    )
 
 
 def bookings(receipts: DataFrame) -> DataFrame:
-    """``tx_id``, ``pay_channel`` and ``receipt_s`` of every receipt that has a time."""
-    return receipts.where(timed()).select("tx_id", "pay_channel", F.col("epoch_s").alias("receipt_s"))
+    """``tx_id``, ``pay_channel``, ``receipt_s`` and ``copies`` of every receipt that has a time."""
+    return receipts.where(timed()).select(
+        "tx_id", "pay_channel", F.col("epoch_s").alias("receipt_s"), copies(receipts).alias(COPIES)
+    )
+
+
+def _pairs(paid: DataFrame, booked: DataFrame, lower_s: int, upper_s: int, how: str) -> DataFrame:
+    """Join payments with bookings. Equal rows are joined once, and their numbers of copies multiply."""
+    booked = merge_copies(booked).withColumnRenamed(COPIES, "_receipts")
+    pairs = interval_join(merge_copies(paid), booked, ["tx_id"], TIMES, lower_s, upper_s, how)
+    return pairs.withColumn(COPIES, F.col(COPIES) * F.coalesce("_receipts", F.lit(1))).drop("_receipts")
 
 
 def _without_partner(side: DataFrame, other: DataFrame, tolerance_s: int) -> DataFrame:
     """The payments that match no booking, or the bookings that match no payment."""
     times = TIMES if "pay_s" in side.columns else TIMES[::-1]
     partners = other.select("tx_id", times[1]).distinct()
-    return interval_join(side, partners, ["tx_id"], times, -tolerance_s, tolerance_s, "anti")
+    return interval_join(merge_copies(side), partners, ["tx_id"], times, -tolerance_s, tolerance_s, "anti")
 
 
 def outcomes(pairs: DataFrame) -> DataFrame:
@@ -46,7 +57,7 @@ def outcomes(pairs: DataFrame) -> DataFrame:
         .when(F.col("pay_s").isNull(), "unmatched_receipt")
         .otherwise("matched")
     )
-    return pairs.select(
+    return expand(pairs).select(
         "tx_id",
         "order_id",
         F.timestamp_seconds("pay_s").alias("pay_ts"),
@@ -60,14 +71,13 @@ def match_transactions(
     order_events: DataFrame, receipts: DataFrame, lower_s: int = -TOLERANCE_S, upper_s: int = TOLERANCE_S
 ) -> DataFrame:
     """Every payment with every receipt of its transaction that is from ``lower_s`` to ``upper_s`` seconds later."""
-    pairs = interval_join(payments(order_events), bookings(receipts), ["tx_id"], TIMES, lower_s, upper_s)
-    return outcomes(pairs).drop("status")
+    return outcomes(_pairs(payments(order_events), bookings(receipts), lower_s, upper_s, "inner")).drop("status")
 
 
 def reconcile_transactions(order_events: DataFrame, receipts: DataFrame, tolerance_s: int = TOLERANCE_S) -> DataFrame:
     """Every matching pair, and every payment and receipt that is in none, told apart by ``status``."""
     paid, booked = payments(order_events), bookings(receipts)
-    by_payment = interval_join(paid, booked, ["tx_id"], TIMES, -tolerance_s, tolerance_s, "left")
+    by_payment = _pairs(paid, booked, -tolerance_s, tolerance_s, "left")
     return outcomes(by_payment.unionByName(_without_partner(booked, paid, tolerance_s), allowMissingColumns=True))
 
 
@@ -111,7 +121,7 @@ def unmatched_pays(order_events: DataFrame, receipts: DataFrame, tolerance_s: in
     nearest = F.when(ahead < -back, ahead).otherwise(F.coalesce(back, ahead))
     gaps = around.where(present("pay_s")).select("tx_id", "pay_s", nearest.alias("nearest_gap_s"))
     # There is a gap for each unmatched payment at most, so the gaps are small if those are.
-    return lookup(unmatched.rows, gaps, ["tx_id", "pay_s"], is_small=unmatched.is_small).select(
+    return expand(lookup(unmatched.rows, gaps, ["tx_id", "pay_s"], is_small=unmatched.is_small)).select(
         "tx_id", "order_id", F.timestamp_seconds("pay_s").alias("pay_ts"), "nearest_gap_s"
     )
 
@@ -122,9 +132,10 @@ def _first_payments(order_events: DataFrame) -> DataFrame:
 
 def unmatched_receipts(order_events: DataFrame, receipts: DataFrame, tolerance_s: int = TOLERANCE_S) -> DataFrame:
     """Receipts without a match, each with the ``reason``: ``no_id``, ``out_of_time`` or ``no_payment``."""
-    unmatched = _without_partner(bookings(receipts), payments(order_events), tolerance_s)
+    booked = bookings(receipts)
+    unmatched = _without_partner(booked, payments(order_events), tolerance_s)
     reason = F.when(~has_text("tx_id"), "no_id").when(present("pay_s"), "out_of_time").otherwise("no_payment")
-    return lookup(unmatched, _first_payments(order_events), ["tx_id"], "left").select(
+    return expand(lookup(unmatched, _first_payments(order_events), ["tx_id"], "left", like=booked)).select(
         "tx_id", "pay_channel", F.timestamp_seconds("receipt_s").alias("receipt_ts"), reason.alias("reason")
     )
 
@@ -145,8 +156,8 @@ def _entries(order_events: DataFrame, receipts: DataFrame) -> DataFrame:
 
 def _per_second(entries: DataFrame) -> DataFrame:
     return entries.groupBy("tx_id", "epoch_s").agg(
-        count_where(present("pay_s"), copies(entries)).alias("payments"),
-        count_where(present("receipt_s"), copies(entries)).alias("receipts"),
+        count_where(present("pay_s"), F.col(COPIES)).alias("payments"),
+        count_where(present("receipt_s"), F.col(COPIES)).alias("receipts"),
     )
 
 
@@ -159,7 +170,7 @@ def reconcile_one_to_one(order_events: DataFrame, receipts: DataFrame, tolerance
     entries = _entries(order_events, receipts)
     sides = ("order_id", "pay_s", "pay_channel", "receipt_s")
     too_far = F.abs(F.min("pay_s") - F.min("receipt_s")) > tolerance_s
-    contested = (F.count("pay_s") > 1) | (F.count("receipt_s") > 1) | too_far.eqNullSafe(True)
+    contested = (F.count("pay_s") > 1) | (F.count("receipt_s") > 1) | (F.max(COPIES) > 1) | too_far.eqNullSafe(True)
     named = entries.where(has_text("tx_id"))
     transactions = save(
         named.groupBy("tx_id").agg(*(F.min(name).alias(name) for name in sides), contested.alias("contested")),
@@ -170,7 +181,7 @@ def reconcile_one_to_one(order_events: DataFrame, receipts: DataFrame, tolerance
     return (
         outcomes(transactions.rows.where("NOT contested"))
         .union(outcomes(_pair_in_turn(queued, tolerance_s)))
-        .union(outcomes(entries.where(~has_text("tx_id"))))
+        .union(outcomes(merge_copies(entries.where(~has_text("tx_id")))))
     )
 
 
@@ -204,7 +215,7 @@ def _receipt_claims(seconds: DataFrame, tolerance_s: int) -> DataFrame:
 
 def _pair_in_turn(entries: DataFrame, tolerance_s: int) -> DataFrame:
     """Pair the entries of transactions that may have any number of them, by joining on receipt numbers."""
-    distinct = save(tally(entries, *entries.columns), "entries").rows
+    distinct = save(merge_copies(entries), "entries").rows
     claims = save(_receipt_claims(_per_second(distinct), tolerance_s), "claims").rows
     in_second = Window.partitionBy("tx_id", "epoch_s", present("pay_s")).orderBy(
         F.asc_nulls_last("order_id"), F.asc_nulls_last("pay_channel")
@@ -232,7 +243,7 @@ def order_settlement(
     """For every order: its ``status``, its number of ``transactions``, how many a receipt has ``confirmed``, and the
     ``settlement`` that follows: ``unpaid``, ``unconfirmed``, ``settled`` (in time and once) or ``review``.
     """
-    paid = payments(order_steps(order_events, "pay"))
+    paid = payments(order_steps(order_events, "pay")).drop(COPIES).distinct()
     booked = bookings(receipts).select("tx_id", "receipt_s").distinct()
     money = (
         interval_join(paid, booked, ["tx_id"], TIMES, -tolerance_s, tolerance_s, "left")

@@ -1,5 +1,7 @@
 """Page views and visitors, from the behavior log."""
 
+from math import isqrt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -7,12 +9,12 @@ from storepulse.functions.columns import present
 from storepulse.functions.time import HOUR, floor_to, utc_day, window_end
 from storepulse.operators.windows import Sliding
 from storepulse.plans.items import WINDOWS, views
+from storepulse.session import full_parallelism
 from storepulse.storage.scratch import save
 
 # Sketch sizes as powers of two. The standard error is 0.8% for visitor counts and 0.55% for audiences.
 VISITOR_SKETCH_BITS = 14
 AUDIENCE_SKETCH_BITS = 15
-CATEGORY_TILES = 4
 
 
 def page_views(behavior: DataFrame, size_s: int = HOUR) -> DataFrame:
@@ -87,13 +89,14 @@ def category_audience_overlap(behavior: DataFrame) -> DataFrame:
         .groupBy("category_id")
         .agg(F.theta_sketch_agg("user_id", AUDIENCE_SKETCH_BITS).alias("sketch"))
     )
+    tiles = isqrt(full_parallelism(behavior.sparkSession)) + 1
 
     def as_side(side: str, other: str) -> DataFrame:
         return audiences.select(
             F.col("category_id").alias(f"category_{side}"),
             F.col("sketch").alias(side),
-            F.pmod(F.hash("category_id"), F.lit(CATEGORY_TILES)).alias(f"tile_{side}"),
-            F.explode(F.lit(list(range(CATEGORY_TILES)))).alias(f"tile_{other}"),
+            F.pmod(F.hash("category_id"), F.lit(tiles)).alias(f"tile_{side}"),
+            F.explode(F.lit(list(range(tiles)))).alias(f"tile_{other}"),
         )
 
     return (

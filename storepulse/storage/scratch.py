@@ -3,6 +3,7 @@
 import tempfile
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 from uuid import uuid4
 
@@ -15,6 +16,7 @@ from storepulse.storage.paths import OwnFolders, SharedPath
 BROADCAST_BYTES = 32 * 2**20
 
 _saved = OwnFolders()
+_saved_in_scope: ContextVar[list[SharedPath]] = ContextVar("saved_in_scope")
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -56,6 +58,8 @@ def save(rows: DataFrame, purpose: str, partition_by: Sequence[str] = (), **meas
         (F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in rows.dtypes if kind in ("string", "binary")),
         F.lit(8 * (len(rows.columns) + 1)),
     )
+    _saved.add(SharedPath(spark, path))
+    _saved_in_scope.get([]).append(SharedPath(spark, path))
     observation = Observation()
     rows.observe(
         observation,
@@ -63,11 +67,22 @@ def save(rows: DataFrame, purpose: str, partition_by: Sequence[str] = (), **meas
         F.sum(row_bytes).alias("_bytes"),
         *(measure.alias(name) for name, measure in measures.items()),
     ).write.partitionBy(*partition_by).parquet(path)
-    _saved.add(SharedPath(spark, path))
     seen = dict(observation.get)
     return Saved(spark.read.schema(rows.schema).parquet(path), path, seen.pop("_count"), seen.pop("_bytes") or 0, seen)
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove whatever is saved inside a block or a decorated function when it ends. Its results must be written."""
+    token = _saved_in_scope.set([])
+    try:
+        yield
+    finally:
+        for folder in _saved_in_scope.get():
+            _saved.release(folder)
+        _saved_in_scope.reset(token)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Compute ``rows`` once for the actions inside a block."""

@@ -51,6 +51,9 @@ class AppendTable:
             rows.write.partitionBy(*partition_by).parquet(str(draft))
         return True
 
+    def batches(self) -> list[str]:
+        return self.folder.partition_values("batch")
+
     def schema(self) -> StructType:
         return StructType.fromJson(json.loads(self._schema_file.read_text()))
 

@@ -97,6 +97,8 @@ def item_view_counts(
     job = StreamJob(spark, output, delay_s)
     windows = Sliding(size_s, slide_s)
     counts = job.table("counts")
+    if counts.batches():
+        counts.expose(view)
 
     def publish(rows: DataFrame, stretch: Stretch) -> None:
         closed = windows.ending_between(stretch.start_s, stretch.end_s)

@@ -17,7 +17,7 @@ from storepulse.session import is_local
 from storepulse.sources.logs import Log, Source
 from storepulse.storage.console import print_rows
 from storepulse.storage.paths import SharedPath
-from storepulse.storage.scratch import cached
+from storepulse.storage.scratch import cached, scratch_scope
 from storepulse.storage.tables import AppendTable
 
 DELAY_S = 10
@@ -122,7 +122,7 @@ class StreamJob:
         if mode == "update":
             # Without new input nothing is updated, and old state can just as well be dropped with the next batch.
             self.settings["spark.sql.streaming.noDataMicroBatches.enabled"] = "false"
-        self.add(name, rows.writeStream.outputMode(mode).foreachBatch(handle))
+        self.add(name, rows.writeStream.outputMode(mode).foreachBatch(scratch_scope()(handle)))
 
     def append(self, name: str, rows: DataFrame, batch: int | str, partition_by: Sequence[str] = ()) -> bool:
         """Append a micro-batch's ``rows`` to the output ``name`` unless they are there, and say whether it did."""

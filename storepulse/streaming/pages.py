@@ -83,7 +83,6 @@ def page_counts(
         if revised.count and table.last_label() != str(batch_id):
             unchanged = table.read(revised.measures["periods"]).join(revised.rows, ["window_end", "url"], "anti")
             table.replace_partitions(unchanged.unionByName(revised.rows).hint("rebalance", "period_s"), str(batch_id))
-        revised.release()
 
     job.for_each_batch("counts", counts, upsert, mode="update")
     return job

@@ -61,7 +61,7 @@ class CarriedRows:
         self._written = OwnFolders()
 
     def _batches_before(self, batch_id: int) -> list[int]:
-        return sorted(stored for stored in map(int, self._table.folder.partition_values("batch")) if stored < batch_id)
+        return sorted(stored for stored in map(int, self._table.batches()) if stored < batch_id)
 
     def before(self, batch_id: int) -> DataFrame:
         """The rows as a batch finds them."""
