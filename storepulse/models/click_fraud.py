@@ -24,7 +24,8 @@ def held_out() -> Column:
 
 def _synchrony(clicks: DataFrame) -> DataFrame:
     """Per user, how much fuller than usual for that ad and hour the moments are in which they click."""
-    moments = usable_clicks(clicks).select("user_id", "ad_id", floor_div("epoch_s", MOMENT_S).alias("moment")).distinct()
+    moment = floor_div("epoch_s", MOMENT_S).alias("moment")
+    moments = usable_clicks(clicks).select("user_id", "ad_id", moment).distinct()
     per_hour = HOUR // MOMENT_S
     others = F.col("count") - 1
     usual = (F.sum("count").over(Window.partitionBy("ad_id", floor_div("moment", per_hour))) - 1) / per_hour
@@ -64,7 +65,7 @@ def _write_scores(scores: DataFrame, output: str) -> DataFrame:
 def train_click_fraud(
     spark: SparkSession, source: Source | str, labels_source: Source | str, output: str
 ) -> dict[str, DataFrame]:
-    """Fit and save a ``model`` on labelled accounts, write all ``scores``, and report the ``quality`` on held-out ones."""
+    """Fit and save a ``model``, write every clicker's ``scores``, and report the ``quality`` on held-out accounts."""
     features = save(click_features(AD_CLICKS.read(spark, source)), "click-features")
     labels = CLICK_LABELS.read(spark, labels_source).toDF("user_id", "label").dropna()
     model = classifier.fit(features.rows.join(labels.where(~held_out()), "user_id"), f"{output}/model")

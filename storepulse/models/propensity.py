@@ -48,4 +48,5 @@ def train_purchase_propensity(spark: SparkSession, source: Source | str, output:
 def score_purchase_propensity(spark: SparkSession, source: Source | str, output: str, cutoff: datetime) -> DataFrame:
     """Write the ``scores`` of all users seen before ``cutoff`` with the model saved in ``output``, without training."""
     features = behavior_features(USER_BEHAVIOR.read(spark, source), epoch_second(cutoff))
-    return replace_tables(output, scores=classifier.score(classifier.load(spark, f"{output}/model"), features))["scores"]
+    model = classifier.load(spark, f"{output}/model")
+    return replace_tables(output, scores=classifier.score(model, features))["scores"]

@@ -1,112 +1,94 @@
 """Recommending items that a user has not met yet.
 
-A user is taken to pick a *shelf*, either one of their favourite categories or the whole shop, and then an item on it
-in proportion to its audience. An item's score is the chance of being picked that way. Only the best few items of a
-few shelves are scored for each user, so the work grows with the users and not with users times items.
+A user is drawn to *shelves*, which are the categories they know and the whole shop, in proportion to how many items
+they know there. On a shelf they are drawn to items in proportion to their audience. An item's score is the product of
+the two, on whichever of its shelves that is higher.
+
+A user who knows ``k`` items of a shelf finds its best ``n`` new ones among its first ``k + n``. Scoring only those
+gives the exact best items, with work that grows with the history and not with users times items.
 """
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from storepulse.functions.columns import present, timed
+from storepulse.functions.columns import timed
 from storepulse.functions.time import epoch_second
 from storepulse.operators.copies import COPIES, expand
 from storepulse.operators.joins import lookup
 from storepulse.operators.ranking import top_n
 from storepulse.operators.sequences import running
 from storepulse.sources.logs import USER_BEHAVIOR, Source
-from storepulse.storage.scratch import Saved, save, scratch_scope
+from storepulse.storage.scratch import save, scratch_scope
 from storepulse.storage.tables import replace_tables
 
 # A shelf number that no category has.
 WHOLE_SHOP = 2**32
-FAVOURITE_SHELVES = 4
-# The whole shop attracts a user like a category of which they know this many items, plus this share of all they know.
+# The whole shop draws a user like a category of which they know this many items, plus this share of all they know.
 SHOP_PULL_BASE, SHOP_PULL_SHARE = 3, 0.25
-CATALOGUE_BUCKETS = 4096
+# Most items have a tiny audience, so those with an equal one are numbered in this many separate buckets.
+TIE_BUCKETS = 256
 
 
-def _shelves(catalogue: DataFrame, depth: int) -> DataFrame:
-    """Each ``shelf`` with its ``depth`` most popular ``items``, and their ``share`` of its audience."""
-    shelved = catalogue.withColumn("shelf", F.explode(F.array("category_id", F.lit(WHOLE_SHOP)))).where(present("shelf"))
-    totals = shelved.groupBy("shelf").agg(F.sum("audience").alias("total"))
-    return (
-        top_n(shelved, ["shelf"], [F.desc("audience"), "item_id"], depth)
-        .join(totals, "shelf")
-        .groupBy("shelf")
-        .agg(F.collect_list(F.struct("item_id", F.expr("audience / total AS share"))).alias("items"))
-    )
+def _shelf() -> Column:
+    return F.explode(F.array_compact(F.array("category_id", F.lit(WHOLE_SHOP)))).alias("shelf")
 
 
-def _favourite_shelves(known: DataFrame) -> DataFrame:
-    pull = F.when(F.col("shelf") == WHOLE_SHOP, SHOP_PULL_BASE + SHOP_PULL_SHARE * F.col("count")).otherwise(
-        F.col("count")
-    )
-    pulls = (
-        known.select("user_id", F.explode(F.array("category_id", F.lit(WHOLE_SHOP))).alias("shelf"))
-        .where(present("shelf"))
-        .groupBy("user_id", "shelf")
+def _catalogue(known: DataFrame) -> DataFrame:
+    """Each item with its ``audience`` and the category under which the most users met it."""
+    commonest = F.max(F.struct("count", "category_id"))["category_id"]
+    return (
+        known.groupBy("item_id", "category_id")
         .count()
-        .select("user_id", "shelf", pull.alias("pull"))
+        .groupBy("item_id")
+        .agg(commonest.alias("category_id"), F.sum("count").alias("audience"))
     )
-    return top_n(pulls, ["user_id"], [F.desc("pull"), "shelf"], FAVOURITE_SHELVES).drop("rank")
-
 
-def _numbered(catalogue: DataFrame) -> DataFrame:
-    """Give the items a ``number`` from 0 without gaps, a bucket at a time."""
-    bucketed = catalogue.withColumn("bucket", F.pmod(F.xxhash64("item_id"), F.lit(CATALOGUE_BUCKETS)))
-    sizes = bucketed.groupBy("bucket").count()
-    starts = running(sizes, [], before={"start": (F.sum, F.col("count"))}, position="bucket").fillna(0)
-    place = F.row_number().over(Window.partitionBy("bucket").orderBy("item_id")) - 1
-    return bucketed.join(starts, "bucket").select("item_id", "audience", (F.col("start") + place).alias("number"))
 
-
-def _fillers(short_users: DataFrame, catalogue: Saved, places: int) -> DataFrame:
-    """Further offers for users who know nearly all of their shelves, scored below any shelf item.
-
-    Any ``known + places`` items hold ``places`` new ones, so a user is offered about as many as they have met.
-    """
-    wanted = short_users.select("user_id", F.least(F.col("known") + places, F.lit(catalogue.count)).alias(COPIES))
-    offers = lookup(expand(wanted, index="number"), _numbered(catalogue.rows), ["number"], is_small=catalogue.is_small)
-    return offers.select("user_id", "item_id", (-1 / F.col("audience")).alias("score"))
+def _shelves(catalogue: DataFrame) -> DataFrame:
+    """Each ``shelf``'s items with their ``position`` from 0, most popular first, and ``share`` of its audience."""
+    bucket = F.pmod(F.xxhash64("item_id"), F.lit(TIE_BUCKETS)) - F.col("audience") * TIE_BUCKETS
+    shelved = catalogue.select(_shelf(), bucket.alias("bucket"), "item_id", "audience")
+    buckets = running(
+        shelved.groupBy("shelf", "bucket").agg(F.count("*").alias("items"), F.sum("audience").alias("here")),
+        ["shelf"],
+        before={"start": (F.sum, F.col("items")), "above": (F.sum, F.col("here"))},
+        after={"below": (F.sum, F.col("here"))},
+        position="bucket",
+    )
+    in_bucket = F.row_number().over(Window.partitionBy("shelf", "bucket").orderBy("item_id")) - 1
+    return shelved.join(buckets.fillna(0), ["shelf", "bucket"]).select(
+        "shelf",
+        (F.col("start") + in_bucket).alias("position"),
+        "item_id",
+        F.expr("audience / (above + here + below) AS share"),
+    )
 
 
 def recommendations(behavior: DataFrame, cutoff_s: int, places: int = 10) -> DataFrame:
     """``places`` new items for each user seen before the cut-off, best first. Fewer only if no more exist."""
     history = behavior.where(timed("user_id", "item_id") & (F.col("epoch_s") < cutoff_s))
     known = save(history.groupBy("user_id", "item_id").agg(F.min("category_id").alias("category_id")), "known").rows
-    catalogue = save(
-        known.groupBy("item_id", "category_id")
+    catalogue = save(_catalogue(known), "catalogue")
+    shelves = save(_shelves(catalogue.rows), "shelves")
+
+    knows = F.col("count")
+    pull = F.when(F.col("shelf") == WHOLE_SHOP, SHOP_PULL_BASE + SHOP_PULL_SHARE * knows).otherwise(knows)
+    visits = (
+        lookup(known.drop("category_id"), catalogue.rows, ["item_id"], is_small=catalogue.is_small)
+        .select("user_id", _shelf())
+        .groupBy("user_id", "shelf")
         .count()
-        .groupBy("item_id")
-        .agg(
-            F.max(F.struct("count", "category_id"))["category_id"].alias("category_id"),
-            F.sum("count").alias("audience"),
-        ),
-        "catalogue",
+        .select("user_id", "shelf", pull.alias("pull"), (knows + places).alias(COPIES))
     )
-
-    def best_new(offers: DataFrame) -> DataFrame:
-        new = offers.join(known, ["user_id", "item_id"], "anti")
-        return top_n(new, ["user_id"], [F.desc("score"), "item_id"], places)
-
-    # An item is on two shelves at most, so the shelves are small if the catalogue is.
-    offers = (
-        lookup(_favourite_shelves(known), _shelves(catalogue.rows, 2 * places), ["shelf"], is_small=catalogue.is_small)
-        .select("user_id", "pull", F.inline("items"))
+    new_items = (
+        lookup(expand(visits, index="position"), shelves.rows, ["shelf", "position"], is_small=shelves.is_small)
         .groupBy("user_id", "item_id")
-        .agg(F.sum(F.col("pull") * F.col("share")).alias("score"))
+        .agg(F.max(F.col("pull") * F.col("share")).alias("score"))
+        .join(known, ["user_id", "item_id"], "anti")
     )
-    picks = save(best_new(offers), "picks").rows
-    served = picks.where(F.col("rank") == places)
-    short = save(known.groupBy("user_id").agg(F.count("*").alias("known")).join(served, "user_id", "anti"), "short")
-    if short.count:
-        widened = picks.join(short.rows, "user_id", "semi").drop("rank").union(_fillers(short.rows, catalogue, places))
-        refilled = best_new(widened.groupBy("user_id", "item_id").agg(F.max("score").alias("score")))
-        picks = picks.join(short.rows, "user_id", "anti").union(refilled)
-    return picks.select("user_id", "rank", "item_id")
+    return top_n(new_items, ["user_id"], [F.desc("score"), "item_id"], places).select("user_id", "rank", "item_id")
 
 
 @scratch_scope()

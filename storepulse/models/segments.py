@@ -12,7 +12,6 @@ from storepulse.storage.scratch import cached, save, scratch_scope
 from storepulse.storage.tables import replace_tables
 
 COUNTED = {"views": "pv", "favs": "fav", "carts": "cart", "buys": "buy"}
-STARTS = 3
 
 
 def activity(behavior: DataFrame) -> DataFrame:
@@ -25,7 +24,7 @@ def activity(behavior: DataFrame) -> DataFrame:
 
 
 def _centres(users: DataFrame, segments: int) -> list[list[float]]:
-    """The best k-means centres of a few starts, least active first.
+    """The k-means centres, least active first.
 
     A user's point is the logarithm of one plus each count. Many users share a point, so the model is fitted to the
     distinct points, each weighted by its users.
@@ -35,9 +34,7 @@ def _centres(users: DataFrame, segments: int) -> list[list[float]]:
         if points.count() <= segments:
             centres = [point.features.toArray() for point in points.take(segments)]
         else:
-            k_means = KMeans(k=segments, weightCol=COPIES, maxIter=100, tol=5e-3)
-            fits = [k_means.setSeed(seed).fit(points) for seed in range(STARTS)]
-            centres = min(fits, key=lambda model: model.summary.trainingCost).clusterCenters()
+            centres = KMeans(k=segments, seed=1, weightCol=COPIES, maxIter=100, tol=5e-3).fit(points).clusterCenters()
     return sorted((centre.tolist() for centre in centres), key=sum)
 
 

@@ -111,5 +111,6 @@ def _looked_up(pairs: DataFrame, deferred: Saved, within_s: int) -> DataFrame:
     roles = {"seeker": F.expr("if(a_moments <= b_moments, a, b)"), "sought": F.expr("if(a_moments <= b_moments, b, a)")}
     of_seeker, of_sought = (deferred.rows.select(MOMENT).toDF(role, "place", f"{role}_s") for role in roles)
     searches = pairs.withColumns(roles).join(of_seeker, "seeker")
-    found = interval_join(searches, of_sought, ["sought", "place"], ("seeker_s", "sought_s"), -within_s, within_s, "semi")
+    times = ("seeker_s", "sought_s")
+    found = interval_join(searches, of_sought, ["sought", "place"], times, -within_s, within_s, "semi")
     return found.select("a", "b", "place")

@@ -1,7 +1,7 @@
 """Graph algorithms as loops of joins.
 
-Every iteration is saved to the shared checkpoint folder, which keeps plans short and lets a lost executor's work be
-redone from the last iteration. Joins on a node are salted, since some nodes have very many edges.
+Progress is saved to the shared checkpoint folder, which keeps plans short and lets a lost executor's work be redone
+from there. Joins on a node are salted, since some nodes have very many edges.
 """
 
 from itertools import count
@@ -13,6 +13,7 @@ from storepulse.operators.joins import SaltedFacts, lookup
 from storepulse.storage.scratch import save
 
 SHORTCUTS = 2
+ITERATIONS_PER_SAVE = 5
 
 
 def _distinct_edges(edges: DataFrame) -> DataFrame:
@@ -84,32 +85,39 @@ def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
     return sources.sparkSession.read.schema(layers[0].rows.schema).parquet(*(layer.path for layer in layers))
 
 
-def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float) -> DataFrame:
+def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float, hub: object) -> DataFrame:
     """The ``score`` of each distinct ``node`` over distinct edges ``(node, target, weight)``. Scores add up to 1.
 
-    A node without outgoing edges passes its score to all nodes equally. That share and the random jump are the same
-    for every node, so they are kept as a single number beside the table of what nodes ``received`` along edges.
+    Whatever a node does not pass along edges goes to all nodes equally. That common part of every score is kept at one
+    extra node, which makes an iteration a single join. ``hub`` is its name, and must be the name of no other node.
     """
-    state = save(nodes.select("node", F.lit(0.0).alias("received")), "ranks")
-    size = max(state.count, 1)
+    nodes = save(nodes.select("node"), "nodes")
+    edges = save(edges, "edges").rows
     outgoing = edges.groupBy("node").agg(F.sum("weight").alias("outgoing"))
-    shares = lookup(edges, outgoing, ["node"], is_small=state.is_small).select(
+    along_edges = lookup(edges, outgoing, ["node"], is_small=nodes.is_small).select(
         "node", "target", (F.col("weight") / F.col("outgoing") * damping).alias("share")
     )
-    # An edge to itself that carries nothing keeps a node in the table when nothing else leads to it.
-    loops = state.rows.select("node", F.col("node").alias("target"), F.lit(0.0).alias("share"))
-    links = save(shares.unionByName(loops), "links")
-
-    common = 1 / size
+    unpassed = F.when(F.col("outgoing").isNull(), 1.0).otherwise(1 - damping)
+    to_hub = nodes.rows.join(outgoing, "node", "left").select("node", F.lit(hub), unpassed / nodes.count)
+    links = along_edges.union(to_hub)
+    # Every node holds the common part, so the hub passes it on as all nodes together do.
+    from_hub = links.groupBy(F.lit(hub), "target").sum("share")
+    links = save(links.union(from_hub), "links")
+
+    received = nodes.rows.sparkSession.range(1).select(
+        F.lit(hub).alias("node"), F.lit(1 / max(nodes.count, 1)).alias("received")
+    )
     with SaltedFacts(links.rows, ["node"]) as by_node:
-        for _ in range(iterations):
+        for remaining in reversed(range(iterations)):
             received = (
-                by_node.join(state.rows, is_small=state.is_small)
+                by_node.join(received, is_small=nodes.is_small)
                 .groupBy(F.col("target").alias("node"))
-                .agg(F.sum((F.col("received") + common) * F.col("share")).alias("received"))
+                .agg(F.sum(F.col("received") * F.col("share")).alias("received"))
             )
-            previous, state = state, save(received, "ranks", total=F.sum("received"))
-            previous.release()
-            common = (1 - (state.measures["total"] or 0)) / size
+            if remaining % ITERATIONS_PER_SAVE == 0:
+                received = save(received, "ranks").rows
     links.release()
-    return state.rows.select("node", (F.col("received") + common).alias("score"))
+    common = received.where(F.col("node") == hub).agg(F.sum("received")).first()[0]
+    return nodes.rows.join(received, "node", "left").select(
+        "node", (F.coalesce("received", F.lit(0)) + common).alias("score")
+    )

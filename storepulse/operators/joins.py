@@ -10,6 +10,7 @@ from storepulse.functions.time import floor_div
 
 ROWS_PER_SALT = 500_000
 # The list of hot keys is broadcast. It holds two numbers for each of at most this many keys.
+# Any further keys are less hot than all of those, and are joined without salt.
 MAX_HOT_KEYS = 50_000
 
 

@@ -23,5 +23,5 @@ def percentiles(rows: DataFrame, groups: Sequence[str], value: str, count: str,
     total = reached + F.col("_above")
     return histogram.groupBy(*groups).agg(
         F.sum(COPIES).alias(count),
-        *(F.min(F.when(reached * 100 >= total * percent, F.col(value))).alias(name) for name, percent in wanted.items()),
+        *(F.min(F.when(reached * 100 >= total * p, F.col(value))).alias(name) for name, p in wanted.items()),
     )

@@ -65,7 +65,7 @@ def _scan(
         .agg(F.sort_array(F.collect_list(F.struct("_block", trials.alias("trials")))).alias("_blocks"))
         .where(F.size("_blocks") > 1)
     )
-    entries = _with_states(histories, keys, F.col("_blocks"), start, lambda state, block: skip_block(state, block.trials))
+    entries = _with_states(histories, keys, F.col("_blocks"), start, lambda state, each: skip_block(state, each.trials))
     entered = blocks.join(entries.select(*keys, "_step._block", "_state"), [*keys, "_block"], "left")
     return _with_states(entered, keys, steps, F.coalesce("_state", start), advance).select(*keys, "_step.*", "_state")
 

@@ -72,7 +72,8 @@ class Sliding:
         """Each event's keys, span and weight, as ``measure``. ``after`` leaves out windows that end by that second."""
         second = F.col("epoch_s")
         first = self.first(second if after is None else F.greatest(second, after))
-        return events.select(*keys, first.alias("first"), self.last(second).alias("last"), copies(events).alias(measure))
+        last = self.last(second)
+        return events.select(*keys, first.alias("first"), last.alias("last"), copies(events).alias(measure))
 
     def add_up(self, spans: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
         """Sum each key's overlapping spans into disjoint ones, within which the totals do not change."""
@@ -84,7 +85,8 @@ class Sliding:
             return F.struct(at.alias("first"), *((F.col(name) * sign).alias(name) for name in measures))
 
         # A span that crosses into the next block is added again there, as that block's total starts from zero.
-        changes = F.array(change(F.col("first"), 1), change(F.when(border > F.col("first"), border), 1), change(stop, -1))
+        crossing = F.when(border > F.col("first"), border)
+        changes = F.array(change(F.col("first"), 1), change(crossing, 1), change(stop, -1))
         in_order = Window.partitionBy(*keys, "_block").orderBy("first")
         next_change = F.coalesce(F.lead("first").over(in_order), F.col("_block") + block)
         return (

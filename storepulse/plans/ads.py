@@ -37,10 +37,11 @@ def numbered_clicks(clicks: DataFrame, up_to: int) -> DataFrame:
         return earliest.withColumnRenamed("rank", "ordinal")
     so_far = Window.partitionBy(*LIMITED_BY).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     first_ordinal = F.col("_through") - F.col(COPIES) + 1
+    last_ordinal = F.least("_through", F.lit(up_to))
     return (
         earliest.withColumn("_through", F.sum(COPIES).over(so_far))
         .where(first_ordinal <= up_to)
-        .withColumn("ordinal", F.explode(F.sequence(first_ordinal, F.least("_through", F.lit(up_to))).cast("array<int>")))
+        .withColumn("ordinal", F.explode(F.sequence(first_ordinal, last_ordinal).cast("array<int>")))
         .drop("rank", "_through", COPIES)
     )
 

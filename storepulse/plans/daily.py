@@ -20,7 +20,7 @@ def _metrics(rows: DataFrame, day: Column, **totals: Column) -> DataFrame:
 def daily_figures(
     behavior: DataFrame, app_events: DataFrame, clicks: DataFrame, logins: DataFrame, order_events: DataFrame
 ) -> DataFrame:
-    """The ``total`` of each ``metric`` on each ``day``, where it is above 0. An order belongs to the day of its create."""
+    """The ``total`` of each ``metric`` per ``day``, where it is above 0. Orders count on the day of their create."""
     installs = app_events.where(is_time_ms() & (F.col("behavior") == "INSTALL"))
     parts = [
         _metrics(

@@ -38,7 +38,8 @@ def with_front(records: DataFrame, time: str, keys: Sequence[str] = ()) -> DataF
         .orderBy(F.asc_nulls_first("arrival_ms"), "_is_mark")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    return merged.withColumn("front", F.max("front").over(so_far)).where("NOT _is_mark").select(*records.columns, "front")
+    fronted = merged.withColumn("front", F.max("front").over(so_far))
+    return fronted.where("NOT _is_mark").select(*records.columns, "front")
 
 
 def disorder_audit(logs: Mapping[str, DataFrame]) -> DataFrame:

@@ -17,7 +17,7 @@ LATER_STAGES = {"downloaded": "DOWNLOAD", "installed": "INSTALL", "uninstalled":
 
 
 def counted_events(app_events: DataFrame, excluded: str = EXCLUDED) -> DataFrame:
-    """The ``behavior``, ``channel`` and ``epoch_s`` of events that have a time and a behavior other than ``excluded``."""
+    """The ``behavior``, ``channel`` and ``epoch_s`` of events with a time and a behavior other than ``excluded``."""
     return app_events.where(is_time_ms() & (F.col("behavior") != excluded)).select(
         "behavior", "channel", floor_div("epoch_ms", 1000).alias("epoch_s")
     )

@@ -93,7 +93,7 @@ def pay_latency_percentiles(order_events: DataFrame, size_s: int = HOUR) -> Data
 def order_timeout_spikes(
     order_events: DataFrame, timeout_s: int = TIMEOUT_S, baseline_s: int = DAY, factor: int = 2
 ) -> DataFrame:
-    """Per hour, whether the share of orders that time out is over ``factor`` times that of the ``baseline_s`` before."""
+    """Per hour, whether the share of timed-out orders is over ``factor`` times that of the ``baseline_s`` before."""
     hours = (
         created_orders(order_events)
         .groupBy(floor_to("create_s", HOUR).alias("epoch_s"))

@@ -113,6 +113,7 @@ def page_importance(
         .groupBy(F.col("url").alias("node"), F.col("next.url").alias("target"))
         .agg(F.count("*").alias("weight"))
     )
-    scores = page_rank(visits.rows.select(F.col("url").alias("node")).distinct(), moves, iterations, damping)
+    urls = visits.rows.select(F.col("url").alias("node")).distinct()
+    scores = page_rank(urls, moves, iterations, damping, hub="")
     visits.release()
     return scores.withColumnRenamed("node", "url")

@@ -21,7 +21,9 @@ def cap_ad_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.billable_clicks(spark, AD_CLICKS.path(data_dir), scratch_folder(spark, "billable-clicks"))["clicks"]
 
 
-AD_BLACKLIST_SQL = f"SELECT user_id, ad_id, day, {sql.ts()} AS flagged_at FROM {sql.NUMBERED_CLICKS} WHERE ordinal = 101"
+AD_BLACKLIST_SQL = f"""
+    SELECT user_id, ad_id, day, {sql.ts()} AS flagged_at FROM {sql.NUMBERED_CLICKS} WHERE ordinal = 101
+"""
 
 
 def ad_blacklist(spark: SparkSession, data_dir: str) -> DataFrame:

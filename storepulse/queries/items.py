@@ -114,7 +114,9 @@ def hot_items_without_fraud(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 RISING_ITEMS_SQL = f"""
-    WITH counts AS (SELECT {sql.hour_end()} AS window_end, item_id, count(*) AS views FROM {sql.ITEM_VIEWS} GROUP BY ALL)
+    WITH counts AS (
+        SELECT {sql.hour_end()} AS window_end, item_id, count(*) AS views FROM {sql.ITEM_VIEWS} GROUP BY ALL
+    )
     SELECT now.*, coalesce(earlier.views, 0) AS previous_views, now.views - previous_views AS gain,
         CAST(row_number() OVER (PARTITION BY now.window_end ORDER BY gain DESC, now.item_id) AS INT) AS rank
     FROM counts now

@@ -92,7 +92,8 @@ def password_spray_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 ACCOUNT_TAKEOVER_SUSPECTS_SQL = f"""
     WITH runs AS MATERIALIZED (
-        SELECT *, count(*) FILTER (NOT failed) OVER ({IN_ORDER} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS run,
+        SELECT *,
+            count(*) FILTER (NOT failed) OVER ({IN_ORDER} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS run,
             min(epoch_s) FILTER (NOT failed) OVER (PARTITION BY user_id, ip) AS known_since_s
         FROM {ATTEMPTS}
         WHERE event_type IN ('fail', 'success')

@@ -49,6 +49,8 @@ def alert_feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 TYPED_LOGS = (USER_BEHAVIOR, APP_EVENTS, AD_CLICKS, LOGINS, ORDER_EVENTS, RECEIPTS)
+MILLISECONDS = f"if({sql.TIMED_MS}, epoch_ms, NULL)"
+SECONDS_AS_MILLISECONDS = f"if({sql.TIMED}, epoch_s, NULL) * 1000"
 
 DISORDER_AUDIT_SQL = " UNION ALL ".join(
     f"""
@@ -57,8 +59,7 @@ DISORDER_AUDIT_SQL = " UNION ALL ".join(
         count(*) FILTER (lag_ms > 10000) AS over_10s, count(*) FILTER (lag_ms > 60000) AS over_60s,
         max(lag_ms) AS max_lag_ms
     FROM (
-        SELECT {f"if({sql.TIMED_MS}, epoch_ms, NULL)" if log is APP_EVENTS else f"if({sql.TIMED}, epoch_s, NULL) * 1000"}
-                AS event_ms,
+        SELECT {MILLISECONDS if log is APP_EVENTS else SECONDS_AS_MILLISECONDS} AS event_ms,
             max(event_ms) OVER (ORDER BY arrival_ms RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS front,
             greatest(front, event_ms) - event_ms AS lag_ms
         FROM {log.name}

@@ -39,7 +39,8 @@ def order_deadline_verdicts_stream(spark: SparkSession, data_dir: str) -> DataFr
 
 
 ORDER_PAYMENT_MATCHES_SQL = f"""
-    SELECT order_id, {sql.ts()} AS create_ts, {sql.ts("pay_s")} AS pay_ts, if(pay_s IS NULL, 'timeout', 'paid') AS status
+    SELECT order_id, {sql.ts()} AS create_ts, {sql.ts("pay_s")} AS pay_ts,
+        if(pay_s IS NULL, 'timeout', 'paid') AS status
     FROM {sql.ORDER_STEPS} step, (
         SELECT min(epoch_s) AS pay_s FROM {sql.ORDER_STEPS}
         WHERE event_type = 'pay' AND order_id = step.order_id AND epoch_s BETWEEN step.epoch_s AND step.epoch_s + 899

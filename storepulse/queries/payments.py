@@ -59,7 +59,8 @@ def reconcile_one_to_one(spark: SparkSession, data_dir: str) -> DataFrame:
 
 UNMATCHED_PAYS_SQL = f"""
     SELECT tx_id, order_id, {sql.ts("pay_s")} AS pay_ts,
-        (SELECT receipt_s - pay_s AS gap FROM {BOOKINGS} WHERE {SAME_ID} ORDER BY abs(gap), gap LIMIT 1) AS nearest_gap_s
+        (SELECT receipt_s - pay_s AS gap FROM {BOOKINGS} WHERE {SAME_ID} ORDER BY abs(gap), gap LIMIT 1)
+            AS nearest_gap_s
     FROM {PAYMENTS} ANTI JOIN {BOOKINGS} ON {MATCH}
 """
 

@@ -18,7 +18,8 @@ QUICK_PURCHASES_SQL = f"""
     SELECT user_id, item_id, {sql.ts("times[1]")} AS view_ts, {sql.ts("times[2]")} AS cart_ts,
         {sql.ts("times[3]")} AS buy_ts
     FROM (
-        SELECT *, list(behavior) OVER three AS kinds, list(item_id) OVER three AS items, list(epoch_s) OVER three AS times
+        SELECT *, list(behavior) OVER three AS kinds, list(item_id) OVER three AS items,
+            list(epoch_s) OVER three AS times
         FROM {ACTIONS}
         WINDOW three AS (PARTITION BY user_id ORDER BY epoch_s, stage, item_id ROWS 2 PRECEDING)
     )

@@ -111,7 +111,9 @@ def item_view_counts(
     return job
 
 
-def _write_changelog(job: StreamJob, counts: DataFrame, windows: Sliding, rank: Callable[[DataFrame], DataFrame]) -> None:
+def _write_changelog(
+    job: StreamJob, counts: DataFrame, windows: Sliding, rank: Callable[[DataFrame], DataFrame]
+) -> None:
     """After every batch, ``rank`` all open windows and append to ``changelog`` how their boards changed.
 
     ``counts`` is a streaming count of ``copies`` per pane and ``item_id``. A batch holds only the counts that it

@@ -35,8 +35,9 @@ def one_to_one(payments: list[tuple], receipts: list[tuple], tolerance_s: int) -
             outcomes.append((tx_id, order_id, second, *taken[1:], "matched"))
         else:
             outcomes.append((tx_id, order_id, second, None, None, "unmatched_pay"))
-    left_over = (receipt for waiting in unused.values() for receipt in waiting)
-    return outcomes + [(tx_id, None, None, channel, second, "unmatched_receipt") for tx_id, channel, second in left_over]
+    for waiting in unused.values():
+        outcomes += [(tx_id, None, None, channel, second, "unmatched_receipt") for tx_id, channel, second in waiting]
+    return outcomes
 
 
 def window_counts(events: list[tuple], size_s: int, slide_s: int) -> Counter:

@@ -6,6 +6,7 @@ from pyspark.sql import SparkSession
 
 from storepulse.operators import coincidences, copies, joins, ranking, scans, sequences, windows
 from storepulse.plans import disorder
+from storepulse.session import session_builder
 from storepulse.storage import scratch
 from tests.odd_logs import OddLogs, write_logs
 
@@ -14,9 +15,12 @@ from tests.odd_logs import OddLogs, write_logs
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     """A session in an awkward time zone, since no result may depend on the zone."""
     session = (
-        SparkSession.builder.master("local[*]")
+        session_builder()
+        .master("local[*]")
+        # The tests run thousands of tiny jobs, which the JVM's optimising compiler only slows down.
+        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
         .config("spark.driver.memory", "6g")
-        .config("spark.sql.shuffle.partitions", "4")
+        .config("spark.sql.shuffle.partitions", "3")
         .config("spark.sql.session.timeZone", "America/St_Johns")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         .config("spark.ui.enabled", "false")

@@ -1,4 +1,4 @@
-"""Small, dense logs full of ties, repeats, nulls, extreme values and broken text. All of it is made up for the tests."""
+"""Small, dense logs full of ties, repeats, nulls, extreme values and broken text, all made up for the tests."""
 
 import random
 from datetime import UTC, datetime

@@ -72,8 +72,8 @@ def fetch(data_dir: str, statement: str) -> list[tuple]:
 def register(connection: duckdb.DuckDBPyConnection, result: DataFrame, name: str = "actual") -> None:
     """Make a result queryable in DuckDB, with its timestamps in UTC."""
     table = result.toArrow()
-    types = [(field.name, pa.timestamp("us") if pa.types.is_timestamp(field.type) else field.type) for field in table.schema]
-    connection.register(name, table.cast(pa.schema(types)))
+    types = [pa.timestamp("us") if pa.types.is_timestamp(kind) else kind for kind in table.schema.types]
+    connection.register(name, table.cast(pa.schema(zip(table.column_names, types))))
 
 
 def assert_matches_sql(result: DataFrame, statement: str, data_dir: str | Path) -> int:

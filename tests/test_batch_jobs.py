@@ -94,7 +94,8 @@ def test_the_work_list_holds_the_orders_that_are_neither_settled_nor_unpaid(spar
 
 
 def test_a_late_record_corrects_a_stored_verdict(spark, tmp_path):
-    create, late_pay = (1, "create", "", MIDNIGHT, MIDNIGHT * 1000), (1, "pay", "a", MIDNIGHT + 9, (MIDNIGHT + DAY) * 1000)
+    create = (1, "create", "", MIDNIGHT, MIDNIGHT * 1000)
+    late_pay = (1, "pay", "a", MIDNIGHT + 9, (MIDNIGHT + DAY) * 1000)
     source = deliver(tmp_path / "all", ORDER_EVENTS, [create, late_pay])
     state = incremental.upsert_order_state(spark, source, str(tmp_path), through=FIRST)
     assert_rows(state, [(1, 0, None, "timeout", "timeout", FIRST, FIRST)], MIDNIGHT)

@@ -58,6 +58,7 @@ def test_reconcile_one_to_one(spark, data_dir):
     assert_rows(payments.reconcile_one_to_one(spark, data_dir), brute_force.one_to_one(*sides, tolerance_s=5))
 
 
+@pytest.mark.exhaustive
 def test_live_rankings_are_right_after_every_batch(spark, data_dir):
     views = fetch(data_dir, f"SELECT item_id, epoch_s, arrival_ms // 86400000 FROM {sql.ITEM_VIEWS}")
     changelog = rows_of(items.live_ranking_retractions(spark, data_dir))
@@ -127,7 +128,8 @@ def test_dominant_items(spark, data_dir):
 
 def test_category_audience_overlap(spark, data_dir):
     viewers = "user_behavior WHERE behavior = 'pv' AND user_id NOTNULL AND category_id NOTNULL"
-    audiences = {c: set(users) for c, users in fetch(data_dir, f"SELECT category_id, list(user_id) FROM {viewers} GROUP BY 1")}
+    by_category = fetch(data_dir, f"SELECT category_id, list(user_id) FROM {viewers} GROUP BY 1")
+    audiences = {category: set(users) for category, users in by_category}
     overlaps = rows_of(traffic.category_audience_overlap(spark, data_dir))
     assert sorted(row[:2] for row in overlaps) == sorted((a, b) for a in audiences for b in audiences if a < b)
     for a, b, shared, combined in overlaps:
@@ -136,8 +138,7 @@ def test_category_audience_overlap(spark, data_dir):
 
 
 def test_unknown_receipts(spark, data_dir):
-    unknown = fetch(
-        data_dir, "SELECT tx_id, count(*) FROM receipts ANTI JOIN order_events USING (tx_id) WHERE tx_id != '' GROUP BY 1"
-    )
+    never_paid = "receipts ANTI JOIN order_events USING (tx_id) WHERE tx_id != ''"
+    unknown = fetch(data_dir, f"SELECT tx_id, count(*) FROM {never_paid} GROUP BY 1")
     found = Counter(rows_of(payments.unknown_receipts_approx(spark, data_dir)))
     assert found and found <= Counter(unknown) and len(unknown) - len(found) <= max(0.02 * len(unknown), 3)

@@ -7,7 +7,19 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from storepulse.functions.time import DAY, HOUR
-from storepulse.queries import ads, ingest, items, logins, marketing, operations, orders, pages, payments, shopping, traffic
+from storepulse.queries import (
+    ads,
+    ingest,
+    items,
+    logins,
+    marketing,
+    operations,
+    orders,
+    pages,
+    payments,
+    shopping,
+    traffic,
+)
 from storepulse.sources import csv_lines
 from storepulse.sources.logs import (
     ACCESS_LOG,
@@ -146,6 +158,13 @@ def test_a_ranking_is_written_when_its_window_closes_and_late_views_are_dropped(
     assert_rows(job.result("set_aside").select("item_id", "epoch_s"), [(None, MIDNIGHT + 5), (7, None)])
 
 
+def test_a_provisional_leader_is_retracted_when_overtaken(live):
+    for views in ([(1, 7, 1, "pv", 0)], [(1, 8, 1, "pv", 1)] * 2):
+        job = live(live_items.provisional_hot_items, USER_BEHAVIOR, views, size_s=300, places=1)
+    changelog = [(300, 7, 1, 1, True, 0), (300, 7, 1, 1, False, 1), (300, 8, 2, 1, True, 1)]
+    assert_rows(job.result("changelog"), changelog, MIDNIGHT)
+
+
 def test_the_published_view_follows_the_counts(spark, live):
     live(live_items.item_view_counts, USER_BEHAVIOR, [(1, 7, 1, "pv", 0), (1, 7, 1, "pv", 310)], view="counts")
     assert_rows(spark.sql("SELECT * FROM counts"), [(300, 7, 1)], MIDNIGHT)
@@ -157,7 +176,8 @@ def test_a_silent_order_times_out_and_a_late_pay_earns_no_second_verdict(live):
     def run(*events):
         return live(live_orders.order_status, ORDER_EVENTS, list(events))
 
-    job = run((1, "create", "", 0), (2, "create", "", 0), (2, "pay", "b", 30), (3, "pay", "c", 0), (4, "create", "", 909))
+    creates = [(1, "create", "", 0), (2, "create", "", 0), (4, "create", "", 909)]
+    job = run(*creates, (2, "pay", "b", 30), (3, "pay", "c", 0))
     assert_rows(job.result("paid"), [(2, "paid")])
     assert_rows(job.result("warnings"), [(3, "pay_without_create")])
     warnings = [(1, "timeout"), (3, "pay_without_create")]
@@ -176,7 +196,8 @@ def test_a_deadline_verdict_waits_for_the_deadline(live):
 def test_a_click_warning_comes_at_once_and_the_day_is_forgotten_when_over(spark, tmp_path, live):
     def run(*clicks):
         rows = [(user, 1, "north", "a", second) for user, second in clicks]
-        return live(live_ads.ad_blacklist, AD_CLICKS, rows, max_clicks=2).result("blacklist").select("user_id", "flagged_at")
+        job = live(live_ads.ad_blacklist, AD_CLICKS, rows, max_clicks=2)
+        return job.result("blacklist").select("user_id", "flagged_at")
 
     assert_rows(run((1, 10), (1, 20), (2, 100)), [])
     assert_rows(run((1, 205), (1, 200), (2, 300)), [(1, 200)], MIDNIGHT)

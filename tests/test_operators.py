@@ -84,7 +84,8 @@ def test_expanding_undoes_a_tally_and_shares_out_a_large_group(spark):
 
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
 def test_a_salted_lookup_equals_a_plain_join(spark, how):
-    facts = frame(spark, "key bigint, fact bigint", [(1, 0)] * 30 + [(2, n) for n in range(20)] + [(None, 1), (3, 1)] * 2)
+    rows = [(1, 0)] * 30 + [(2, n) for n in range(20)] + [(None, 1), (3, 1)] * 2
+    facts = frame(spark, "key bigint, fact bigint", rows)
     dimension = frame(spark, "key int, name string", [(1, "a"), (3, "c"), (4, "d"), (None, "e")])
     assert_rows(lookup(facts, dimension, ["key"], how), rows_of(facts.join(dimension, "key", how)))
 
@@ -113,14 +114,12 @@ def test_running_totals_reach_across_empty_blocks_and_null_keys(spark):
     assert_rows(totals, [(key, *row) for key in ("a", None) for row in per_key])
 
 
+mostly_failures = st.sampled_from(["fail"] * 12 + ["success", None])
+
+
 @pytest.mark.parametrize("within_s", [2, 9])
 @a_few_examples
-@given(
-    st.lists(
-        st.tuples(st.integers(1, 2), st.none(), st.sampled_from(["fail"] * 12 + ["success", None]), st.integers(-40, 40)),
-        min_size=120,
-    )
-)
+@given(st.lists(st.tuples(st.integers(1, 2), st.none(), mostly_failures, st.integers(-40, 40)), min_size=120))
 def test_bursts_of_an_account_attacked_without_pause(spark, within_s, logins):
     assert_rows(login_fail_bursts(frame(spark, LOGINS, logins), 2, within_s), brute_force.bursts(logins, within_s, 2))
 
