@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from storepulse.functions.columns import present
 from storepulse.operators.copies import COPIES, tally
 from storepulse.sources.logs import USER_BEHAVIOR, Source
-from storepulse.storage.scratch import cached, save, scratch_scope
+from storepulse.storage.scratch import save, scratch_scope
 from storepulse.storage.tables import replace_tables
 
 COUNTED = {"views": "pv", "favs": "fav", "carts": "cart", "buys": "buy"}
@@ -29,12 +29,12 @@ def _centres(users: DataFrame, segments: int) -> list[list[float]]:
     A user's point is the logarithm of one plus each count. Many users share a point, so the model is fitted to the
     distinct points, each weighted by its users.
     """
-    distinct = tally(users, *COUNTED).select(array_to_vector(F.array(*map(F.log1p, COUNTED))).alias("features"), COPIES)
-    with cached(distinct) as points:
-        if points.count() <= segments:
-            centres = [point.features.toArray() for point in points.take(segments)]
-        else:
-            centres = KMeans(k=segments, seed=1, weightCol=COPIES, maxIter=100, tol=5e-3).fit(points).clusterCenters()
+    distinct = save(tally(users, *COUNTED), "points")
+    points = distinct.rows.select(array_to_vector(F.array(*map(F.log1p, COUNTED))).alias("features"), COPIES)
+    if distinct.count <= segments:
+        centres = [point.features.toArray() for point in points.take(segments)]
+    else:
+        centres = KMeans(k=segments, seed=1, weightCol=COPIES, maxIter=100, tol=5e-3).fit(points).clusterCenters()
     return sorted((centre.tolist() for centre in centres), key=sum)
 
 

@@ -39,7 +39,8 @@ def alert_feed(
 
     def deliver(alerts: DataFrame, batch: str, *kinds: str) -> None:
         job.append("feed", alerts.toDF(*feed.schema().names).distinct(), batch)
-        job.route(feed.read_batch(batch), batch, {kind: F.col("kind") == kind for kind in kinds})
+        for kind in kinds:
+            job.append(kind, feed.read_batch(batch).where(F.col("kind") == kind), batch)
 
     def on_clicks(warnings: DataFrame, batch_id: int) -> None:
         deliver(warnings.select(F.lit("click_limit"), "user_id", "flagged_at"), f"clicks-{batch_id}", "click_limit")

@@ -102,7 +102,7 @@ def item_view_counts(
 
     def publish(rows: DataFrame, stretch: Stretch) -> None:
         closed = windows.ending_between(stretch.start_s, stretch.end_s)
-        counts.append(closed.count(rows, ["item_id"], "views"), stretch.batch_id)
+        job.append("counts", closed.count(rows, ["item_id"], "views"), stretch.batch_id)
         counts.expose(view)
         job.append("rankings", rank_counts_sql(counts.read_batch(stretch.batch_id), places), stretch.batch_id)
 

@@ -17,7 +17,7 @@ from storepulse.session import is_local
 from storepulse.sources.logs import Log, Source
 from storepulse.storage.console import print_rows
 from storepulse.storage.paths import SharedPath
-from storepulse.storage.scratch import cached, scratch_scope
+from storepulse.storage.scratch import save, scratch_scope
 from storepulse.storage.tables import AppendTable
 
 DELAY_S = 10
@@ -28,7 +28,8 @@ START_OF_TIME_S = 1
 FOREVER_S = 2 * (LAST_SECOND - FIRST_SECOND)
 END_OF_INPUT_S = 3 * FOREVER_S
 
-# State is kept on disk rather than on the heap, unless the session says otherwise.
+# Unless the session says otherwise, state is kept on disk rather than on the heap, only its changes are uploaded, and
+# its rows are not counted, which would cost a lookup for every write.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -139,9 +140,9 @@ class StreamJob:
 
     def route(self, rows: DataFrame, batch: int | str, outputs: Mapping[str, Column]) -> None:
         """Append a micro-batch's ``rows`` to each named output whose condition they meet."""
-        with cached(rows):
-            for name, belongs in outputs.items():
-                self.append(name, rows.where(belongs), batch)
+        computed = save(rows, "routed").rows
+        for name, belongs in outputs.items():
+            self.append(name, computed.where(belongs), batch)
 
     def table(self, name: str) -> AppendTable:
         """The output ``name``."""

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storepulse.functions.columns import has_text, timed
-from storepulse.operators.copies import expand
 from storepulse.operators.joins import interval_join
 from storepulse.plans import payments
 from storepulse.sources.logs import ORDER_EVENTS, RECEIPTS, Log, Source
@@ -58,8 +57,7 @@ def reconcile_transactions(
     entries = paid.unionByName(booked, allowMissingColumns=True)
 
     def publish(rows: DataFrame, stretch: Stretch) -> None:
-        both = expand(rows)
-        outcomes = payments.reconcile_transactions(both.where("is_payment"), both.where("NOT is_payment"), tolerance_s)
+        outcomes = payments.reconcile_transactions(rows.where("is_payment"), rows.where("NOT is_payment"), tolerance_s)
         last_chance = F.unix_seconds(F.coalesce("pay_ts", "receipt_ts")) + tolerance_s
         outputs = {status: F.col("status") == status for status in payments.OUTCOMES}
         job.route(outcomes.where(stretch.decides(last_chance)), stretch.batch_id, outputs)
