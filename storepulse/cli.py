@@ -7,6 +7,7 @@ import argparse
 import inspect
 import pkgutil
 from collections.abc import Callable, Sequence
+from contextlib import suppress
 from datetime import date, datetime
 from importlib import import_module
 from typing import get_args
@@ -133,7 +134,8 @@ def _call_job(spark: SparkSession, options: argparse.Namespace, max_files_per_ba
 def _run_live(spark: SparkSession, options: argparse.Namespace) -> None:
     job = _call_job(spark, options, options.max_files_per_batch).print(*options.print)
     if options.until == "stopped":
-        job.run(options.interval_s)
+        with suppress(KeyboardInterrupt):
+            job.run(options.interval_s)
     elif options.until == "caught-up":
         job.catch_up()
     else:

@@ -41,8 +41,8 @@ def _apply_loads(
     if through:
         log = log.where(F.col("arrival_ms") < (epoch_second(through) + DAY) * 1000)
     summaries = summarise(log.withColumn("load", arrival_day()))
-    pending = save(summaries, "loads", partition_by=["load"], loads=F.collect_set("load"))
-    for load in sorted(day.isoformat() for day in pending.measures["loads"]):
+    pending = save(summaries, "loads", partition_by=["load"])
+    for load in sorted(pending.folder.partition_values("load")):
         table.replace_partitions(merge(pending.rows.where(F.col("load") == load)), load)
     return table.read()
 

@@ -27,10 +27,10 @@ def load_csv_logs(spark: SparkSession, source: Source | str, output: str, strict
     """
     lines = CSV_LINES.read(spark, source)
     only_if_rejected = F.when(F.col("reason").isNotNull(), F.col("line"))
-    parsed = save(csv_lines.parse_lines(lines).withColumn("line", only_if_rejected), "lines", bad=F.count("reason"))
+    parsed = save(csv_lines.parse_lines(lines).withColumn("line", only_if_rejected), "lines")
     quarantine = csv_lines.rejected(parsed.rows)
-    if strict and parsed.measures["bad"]:
-        raise MalformedInput(f"{parsed.measures['bad']} malformed lines, such as {quarantine.first()}")
+    if strict and (malformed := quarantine.count()):
+        raise MalformedInput(f"{malformed} malformed lines, such as {quarantine.first()}")
     feeds = {feed: csv_lines.feed_table(parsed.rows, feed) for feed in csv_lines.LAYOUTS}
     written = replace_tables(output, **feeds, quarantine=quarantine)
     lines_read, rows_written = lines.count(), sum(table.count() for table in written.values())

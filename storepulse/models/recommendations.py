@@ -66,12 +66,27 @@ def _shelves(catalogue: DataFrame) -> DataFrame:
     )
 
 
+def _offers(visits: DataFrame, shelves: DataFrame) -> DataFrame:
+    """The ``score`` of the items down to each visit's ``depth``, without those that cannot be among the user's best."""
+    deepest = save(visits.groupBy("shelf").agg(F.max("depth").alias("deepest")), "depths")
+    shelves = lookup(shelves, deepest.rows, ["shelf"], is_small=deepest.is_small)
+    fronts = save(shelves.where("position < deepest").drop("deepest"), "shelves")
+
+    def scored(positions: DataFrame) -> DataFrame:
+        found = lookup(positions, fronts.rows, ["shelf", "position"], is_small=fronts.is_small)
+        return found.withColumn("score", F.col("pull") * F.col("share"))
+
+    # A shelf that reaches the depth has enough new items on its own, so the score at that depth is a bar for the rest.
+    bars = scored(visits.withColumn("position", F.col("depth") - 1)).groupBy("user_id").agg(F.max("score").alias("bar"))
+    barred = visits.join(bars, "user_id", "left").withColumnRenamed("depth", COPIES)
+    return scored(expand(barred, index="position")).where("score >= coalesce(bar, 0)")
+
+
 def recommendations(behavior: DataFrame, cutoff_s: int, places: int = 10) -> DataFrame:
     """``places`` new items for each user seen before the cut-off, best first. Fewer only if no more exist."""
     history = behavior.where(timed("user_id", "item_id") & (F.col("epoch_s") < cutoff_s))
     known = save(history.groupBy("user_id", "item_id").agg(F.min("category_id").alias("category_id")), "known").rows
     catalogue = save(_catalogue(known), "catalogue")
-    shelves = save(_shelves(catalogue.rows), "shelves")
 
     knows = F.col("count")
     pull = F.when(F.col("shelf") == WHOLE_SHOP, SHOP_PULL_BASE + SHOP_PULL_SHARE * knows).otherwise(knows)
@@ -80,12 +95,12 @@ def recommendations(behavior: DataFrame, cutoff_s: int, places: int = 10) -> Dat
         .select("user_id", _shelf())
         .groupBy("user_id", "shelf")
         .count()
-        .select("user_id", "shelf", pull.alias("pull"), (knows + places).alias(COPIES))
+        .select("user_id", "shelf", pull.alias("pull"), (knows + places).alias("depth"))
     )
     new_items = (
-        lookup(expand(visits, index="position"), shelves.rows, ["shelf", "position"], is_small=shelves.is_small)
+        _offers(save(visits, "shelf-visits").rows, _shelves(catalogue.rows))
         .groupBy("user_id", "item_id")
-        .agg(F.max(F.col("pull") * F.col("share")).alias("score"))
+        .agg(F.max("score").alias("score"))
         .join(known, ["user_id", "item_id"], "anti")
     )
     return top_n(new_items, ["user_id"], [F.desc("score"), "item_id"], places).select("user_id", "rank", "item_id")

@@ -82,7 +82,7 @@ def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
                 reached = reached.join(seen.rows, "node", "anti")
             layers.append(save(reached.select("node", F.lit(hops).alias("hops"), "source"), "layer"))
     members.release()
-    return sources.sparkSession.read.schema(layers[0].rows.schema).parquet(*(layer.path for layer in layers))
+    return sources.sparkSession.read.schema(layers[0].rows.schema).parquet(*(str(layer.folder) for layer in layers))
 
 
 def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float, hub: object) -> DataFrame:

@@ -34,6 +34,11 @@ class SharedPath:
         file_system, path = self._resolve()
         return file_system.isFile(path)
 
+    def size_bytes(self) -> int:
+        """The total size of the files at and below this path."""
+        file_system, path = self._resolve()
+        return file_system.getContentSummary(path).getLength()
+
     def partition_values(self, column: str) -> list[str]:
         """The values in the names of the ``column=value`` folders directly below this one."""
         file_system, path = self._resolve()

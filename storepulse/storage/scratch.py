@@ -5,9 +5,10 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass
+from functools import cached_property
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storepulse.session import is_local
@@ -30,45 +31,41 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{root.rstrip('/')}/{purpose}-{uuid4().hex}"
 
 
-@dataclass(frozen=True)
+@dataclass
 class Saved:
-    """A written intermediate table and what was measured while writing it."""
+    """A written intermediate table."""
 
     rows: DataFrame
-    path: str
-    count: int
-    size_bytes: int
-    measures: dict
+    folder: SharedPath
 
-    @property
+    @cached_property
+    def count(self) -> int:
+        return self.rows.count()
+
+    @cached_property
     def is_small(self) -> bool:
         """Whether the table, uncompressed, is small enough to send to every executor."""
-        return self.size_bytes <= BROADCAST_BYTES
+        if self.folder.size_bytes() > BROADCAST_BYTES:
+            return False
+        fixed_bytes = 8 * (len(self.rows.columns) + 1)
+        texts = [F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in self.rows.dtypes if kind == "string"]
+        if not texts:
+            return self.count * fixed_bytes <= BROADCAST_BYTES
+        return (self.rows.agg(F.sum(sum(texts) + fixed_bytes)).first()[0] or 0) <= BROADCAST_BYTES
 
     def release(self) -> None:
         """Remove the files, once nothing will read them again."""
-        _saved.release(SharedPath(self.rows.sparkSession, self.path))
+        _saved.release(self.folder)
 
 
-def save(rows: DataFrame, purpose: str, partition_by: Sequence[str] = (), **measures: Column) -> Saved:
-    """Compute ``rows`` once and cut their lineage. ``measures`` are aggregates to take on the way."""
+def save(rows: DataFrame, purpose: str, partition_by: Sequence[str] = ()) -> Saved:
+    """Compute ``rows``, which have no nested columns, once and cut their lineage."""
     spark = rows.sparkSession
-    path = scratch_folder(spark, purpose)
-    row_bytes = sum(
-        (F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in rows.dtypes if kind in ("string", "binary")),
-        F.lit(8 * (len(rows.columns) + 1)),
-    )
-    _saved.add(SharedPath(spark, path))
-    _saved_in_scope.get([]).append(SharedPath(spark, path))
-    observation = Observation()
-    rows.observe(
-        observation,
-        F.count("*").alias("_count"),
-        F.sum(row_bytes).alias("_bytes"),
-        *(measure.alias(name) for name, measure in measures.items()),
-    ).write.partitionBy(*partition_by).parquet(path)
-    seen = dict(observation.get)
-    return Saved(spark.read.schema(rows.schema).parquet(path), path, seen.pop("_count"), seen.pop("_bytes") or 0, seen)
+    folder = SharedPath(spark, scratch_folder(spark, purpose))
+    _saved.add(folder)
+    _saved_in_scope.get([]).append(folder)
+    rows.write.partitionBy(*partition_by).parquet(str(folder))
+    return Saved(spark.read.schema(rows.schema).parquet(str(folder)), folder)
 
 
 @contextmanager

@@ -4,6 +4,7 @@ Each output is a folder below the job's. Checkpoints lie in ``state``, so a job
 output folder resumes where it stopped.
 """
 
+import time
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from uuid import uuid4
@@ -21,6 +22,7 @@ from storepulse.storage.scratch import save, scratch_scope
 from storepulse.storage.tables import AppendTable
 
 DELAY_S = 10
+POLL_S = 0.05
 
 # Spark's watermark starts at 1970. Older events wait under this time, so that they are not late from the outset.
 START_OF_TIME_S = 1
@@ -167,8 +169,12 @@ class StreamJob:
 
     def _await_queries(self) -> None:
         """Wait until every query has ended, and raise as soon as one fails."""
-        while not all([query.awaitTermination(1) for query in self.queries.values()]):
-            continue
+        running = list(self.queries.values())
+        while running:
+            time.sleep(POLL_S)
+            for ended in [query for query in running if not query.isActive]:
+                ended.awaitTermination()
+                running.remove(ended)
 
     def run(self, interval_s: int = 5) -> None:
         """Process new input every ``interval_s`` seconds, until interrupted or until a query fails."""

@@ -79,9 +79,10 @@ def page_counts(
     )
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        revised = save(batch, "revised-counts", periods=F.collect_set("period_s"))
-        if revised.count and table.last_label() != str(batch_id):
-            unchanged = table.read(revised.measures["periods"]).join(revised.rows, ["window_end", "url"], "anti")
+        revised = save(batch, "revised-counts", partition_by=["period_s"])
+        periods = revised.folder.partition_values("period_s")
+        if periods and table.last_label() != str(batch_id):
+            unchanged = table.read(periods).join(revised.rows, ["window_end", "url"], "anti")
             table.replace_partitions(unchanged.unionByName(revised.rows).hint("rebalance", "period_s"), str(batch_id))
 
     job.for_each_batch("counts", counts, upsert, mode="update")
