@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from storepulse.functions.columns import timed
-from storepulse.functions.time import is_time, is_time_ms
+from storepulse.functions.time import floor_div, is_time, is_time_ms
 from storepulse.operators.joins import SaltedFacts
+from storepulse.operators.quantiles import percentiles
 from storepulse.operators.sequences import running
 
 ARRIVAL_BLOCK_MS = 10_000
@@ -42,8 +43,8 @@ def with_front(records: DataFrame, time: str, keys: Sequence[str] = ()) -> DataF
     return fronted.where("NOT _is_mark").select(*records.columns, "front")
 
 
-def disorder_audit(logs: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per named log: how many records lag behind the front by more than each limit, and the greatest lag."""
+def _lags(logs: Mapping[str, DataFrame]) -> DataFrame:
+    """For every record, the position of its ``log`` and ``lag_ms`` behind that log's front, null if it has no time."""
 
     def event_times(position: int, log: DataFrame) -> DataFrame:
         if "epoch_ms" in log.columns:
@@ -54,18 +55,35 @@ def disorder_audit(logs: Mapping[str, DataFrame]) -> DataFrame:
 
     records = reduce(DataFrame.unionByName, (event_times(*numbered) for numbered in enumerate(logs.values())))
     lag = F.greatest("front", "event_ms") - F.col("event_ms")
+    return with_front(records, "event_ms", ["log"]).select("log", lag.alias("lag_ms"))
+
+
+def _for_each_log(logs: Mapping[str, DataFrame], figures: DataFrame) -> DataFrame:
+    names = figures.sparkSession.range(1).select(F.posexplode(F.lit(list(logs))).alias("log", "log_name"))
+    return names.join(figures, "log", "left").drop("log")
+
+
+def disorder_audit(logs: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per named log: how many records lag behind the front by more than each limit, and the greatest lag."""
+    lag = F.col("lag_ms")
     figures = (
-        with_front(records, "event_ms", ["log"])
+        _lags(logs)
         .groupBy("log")
         .agg(
             F.count("*").alias("records"),
-            F.count_if(F.col("event_ms").isNull()).alias("untimed"),
+            F.count_if(lag.isNull()).alias("untimed"),
             *(F.count_if(lag > limit).alias(name) for name, limit in LAG_LIMITS_MS.items()),
             F.max(lag).alias("max_lag_ms"),
         )
     )
-    names = records.sparkSession.range(1).select(F.posexplode(F.lit(list(logs))).alias("log", "log_name"))
-    return names.join(figures, "log", "left").drop("log").fillna(0, ["records", "untimed", *LAG_LIMITS_MS])
+    return _for_each_log(logs, figures).fillna(0, ["records", "untimed", *LAG_LIMITS_MS])
+
+
+def delays_needed(logs: Mapping[str, DataFrame], percents: Sequence[int] = (95, 98, 99, 100)) -> DataFrame:
+    """One row per named log: the shortest delay, in seconds, within which each percentage of its records arrives."""
+    lags = _lags(logs).dropna().select("log", floor_div(F.col("lag_ms") + 999, 1000).alias("lag_s"))
+    figures = percentiles(lags, ["log"], "lag_s", "records", {f"p{percent}_s": percent for percent in percents})
+    return _for_each_log(logs, figures).fillna(0, ["records"])
 
 
 def late_logins(logins: DataFrame, delay_s: int = 5) -> DataFrame:

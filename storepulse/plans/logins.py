@@ -6,14 +6,17 @@ A user's logins are taken in time order. Within a second, failures come first, a
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from storepulse.functions.columns import count_where, timed
+from storepulse.functions.columns import count_where, has_text, timed
 from storepulse.functions.time import MINUTE
 from storepulse.operators.copies import COPIES, copies, expand, tally
 from storepulse.operators.scans import first_come_intervals
 from storepulse.operators.sequences import look_around, running, with_next
+from storepulse.operators.windows import Sliding
 
 WITHIN_S = 2
 MIN_FAILS = 2
+SPRAY_WINDOWS = Sliding(10 * MINUTE, MINUTE)
+SPRAY_USERS = 10
 
 
 def failed() -> Column:
@@ -111,6 +114,17 @@ def login_fail_pairs(logins: DataFrame, within_s: int = WITHIN_S) -> DataFrame:
     )
 
 
+def traceable_failures(logins: DataFrame) -> DataFrame:
+    """The failed logins that have a user, an address and a time."""
+    return logins.where(failed() & timed("user_id") & has_text("ip"))
+
+
+def password_spray(failures: DataFrame, windows: Sliding = SPRAY_WINDOWS, min_users: int = SPRAY_USERS) -> DataFrame:
+    """Each sliding window and address whose :func:`traceable_failures` concern at least ``min_users`` accounts."""
+    counts = windows.count_distinct(failures, ["ip"], "user_id").toDF("window_end", "ip", "users", "fails")
+    return counts.where(F.col("users") >= min_users)
+
+
 def account_takeover_suspects(logins: DataFrame, min_fails: int = 5, within_s: int = MINUTE) -> DataFrame:
     """Successes that end an unbroken run of at least ``min_fails`` failures, at most ``within_s`` after the last.
 

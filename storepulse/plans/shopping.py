@@ -4,14 +4,15 @@ from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from storepulse.functions.columns import timed
-from storepulse.functions.time import HOUR, MINUTE
+from storepulse.functions.time import HOUR, MINUTE, floor_div
 from storepulse.operators.ranking import top_n
-from storepulse.operators.sequences import as_of, look_around, with_next
+from storepulse.operators.sequences import as_of, look_around, running, with_next
 from storepulse.plans.items import views
 
 # What a shopper can do, in the order in which things done in the same second are taken to have happened.
 BEHAVIORS = ("pv", "fav", "cart", "buy")
 CART_WAIT_S = HOUR
+IDLE_S = 30 * MINUTE
 
 
 def actions(behavior: DataFrame, *kinds: str) -> DataFrame:
@@ -86,6 +87,34 @@ def cart_outcomes(behavior: DataFrame, within_s: int = CART_WAIT_S) -> DataFrame
     )
 
 
+def session_counts() -> dict[str, Column]:
+    """The aggregates that say how much happened in a visit."""
+    behavior = F.col("behavior")
+    return {"events": F.count("*"), "views": F.count_if(behavior == "pv"), "buys": F.count_if(behavior == "buy")}
+
+
+def user_sessions(behavior: DataFrame, idle_s: int = IDLE_S) -> DataFrame:
+    """Summarise each user's visits. A pause of more than ``idle_s`` ends a visit, and nothing else does."""
+    counts, second = session_counts(), F.col("epoch_s")
+    # No visit can end inside a stretch of idle_s seconds, so each such stretch is summarised before anything is sorted.
+    stretches = (
+        behavior.where(timed("user_id"))
+        .groupBy("user_id", floor_div(second, idle_s).alias("stretch"))
+        .agg(F.min(second).alias("epoch_s"), F.max(second).alias("last_s"), *(counts[n].alias(n) for n in counts))
+    )
+
+    def start_of_visit(nearby: WindowSpec) -> dict[str, Column]:
+        continues = second - F.lag("last_s").over(nearby.orderBy(second)) <= idle_s
+        return {"start_s": F.when(continues, None).otherwise(second)}
+
+    marked = look_around(stretches, ["user_id"], start_of_visit, before_s=2 * idle_s)
+    return (
+        running(marked, ["user_id"], before={"earlier_start_s": (F.max, F.col("start_s"))})
+        .groupBy("user_id", F.timestamp_seconds(F.coalesce("start_s", "earlier_start_s")).alias("first_ts"))
+        .agg(F.timestamp_seconds(F.max("last_s")).alias("last_ts"), *(F.sum(name).alias(name) for name in counts))
+    )
+
+
 def purchase_funnel(behavior: DataFrame) -> DataFrame:
     """Per item, how many users viewed it, how many of those then carted it, and how many of those then bought it."""
     shoppers = (
@@ -110,7 +139,7 @@ def purchase_funnel(behavior: DataFrame) -> DataFrame:
     )
 
 
-def next_viewed_items(behavior: DataFrame, within_s: int = 30 * MINUTE, places: int = 5) -> DataFrame:
+def next_viewed_items(behavior: DataFrame, within_s: int = IDLE_S, places: int = 5) -> DataFrame:
     """For every item, the items that the most ``users`` viewed directly afterwards, at most ``within_s`` later."""
     seen = views(behavior, "user_id", "item_id").select("user_id", "epoch_s", "item_id").distinct()
     moves = (

@@ -85,8 +85,13 @@ PASSWORD_SPRAY_SQL = f"""
 """
 
 
+def password_spray(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Addresses whose logins fail on ten or more accounts within ten minutes."""
+    return logins.password_spray(logins.traceable_failures(LOGINS.load(spark, data_dir)))
+
+
 def password_spray_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Live alerts on addresses whose logins fail on ten or more accounts within ten minutes."""
+    """:func:`password_spray` as alerted by the live job."""
     return replay(live.password_spray, spark, data_dir, LOGINS).result("alerts")
 
 

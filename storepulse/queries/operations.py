@@ -52,20 +52,25 @@ TYPED_LOGS = (USER_BEHAVIOR, APP_EVENTS, AD_CLICKS, LOGINS, ORDER_EVENTS, RECEIP
 MILLISECONDS = f"if({sql.TIMED_MS}, epoch_ms, NULL)"
 SECONDS_AS_MILLISECONDS = f"if({sql.TIMED}, epoch_s, NULL) * 1000"
 
+LAGS = {
+    log.name: f"""(
+        SELECT {MILLISECONDS if log is APP_EVENTS else SECONDS_AS_MILLISECONDS} AS event_ms,
+            max(event_ms) OVER (ORDER BY arrival_ms RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS front,
+            greatest(front, event_ms) - event_ms AS lag_ms
+        FROM {log.name}
+    )"""
+    for log in TYPED_LOGS
+}
+
 DISORDER_AUDIT_SQL = " UNION ALL ".join(
     f"""
-    SELECT '{log.name}' AS log_name, count(*) AS records, count(*) - count(event_ms) AS untimed,
+    SELECT '{name}' AS log_name, count(*) AS records, count(*) - count(event_ms) AS untimed,
         count(*) FILTER (lag_ms > 0) AS behind, count(*) FILTER (lag_ms > 5000) AS over_5s,
         count(*) FILTER (lag_ms > 10000) AS over_10s, count(*) FILTER (lag_ms > 60000) AS over_60s,
         max(lag_ms) AS max_lag_ms
-    FROM (
-        SELECT {MILLISECONDS if log is APP_EVENTS else SECONDS_AS_MILLISECONDS} AS event_ms,
-            max(event_ms) OVER (ORDER BY arrival_ms RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS front,
-            greatest(front, event_ms) - event_ms AS lag_ms
-        FROM {log.name}
-    )
+    FROM {lags}
     """
-    for log in TYPED_LOGS
+    for name, lags in LAGS.items()
 )
 
 
@@ -74,6 +79,20 @@ def disorder_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return disorder.disorder_audit({log.name: log.load(spark, data_dir) for log in TYPED_LOGS})
 
 
+DELAYS_NEEDED_SQL = " UNION ALL ".join(
+    f"""
+    SELECT '{name}' AS log_name, len(delays) AS records, {sql.percentiles("delays", 95, 98, 99, 100)}
+    FROM (SELECT list_sort(list((lag_ms + 999) // 1000)) AS delays FROM {lags} WHERE lag_ms IS NOT NULL)
+    """
+    for name, lags in LAGS.items()
+)
+
+
+def delays_needed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each log, the allowed disorder with which a live job would keep 95%, 98%, 99% or all of its records."""
+    return disorder.delays_needed({log.name: log.load(spark, data_dir) for log in TYPED_LOGS})
+
+
 LATE_LOGINS_SQL = f"""
     SELECT user_id, ip, event_type, {sql.ts()} AS ts, arrival_ms,
         max(epoch_s) OVER (ORDER BY arrival_ms RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - epoch_s AS behind_s

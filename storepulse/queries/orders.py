@@ -73,8 +73,7 @@ def open_order_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 PAY_LATENCY_PERCENTILES_SQL = f"""
-    SELECT window_end, len(waits) AS orders, waits[(50 * len(waits) + 99) // 100] AS p50_s,
-        waits[(90 * len(waits) + 99) // 100] AS p90_s, waits[(99 * len(waits) + 99) // 100] AS p99_s, waits[-1] AS max_s
+    SELECT window_end, len(waits) AS orders, {sql.percentiles("waits", 50, 90, 99)}, waits[-1] AS max_s
     FROM (
         SELECT {sql.hour_end("create_s")} AS window_end, list_sort(list(pay_s - create_s)) AS waits
         FROM {sql.ORDERS} WHERE pay_s >= create_s GROUP BY ALL

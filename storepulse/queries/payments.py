@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from storepulse.jobs import payments as jobs
-from storepulse.plans import payments
+from storepulse.plans import one_to_one, payments
 from storepulse.queries import sql
 from storepulse.sources.logs import CSV_LINES, ORDER_EVENTS, RECEIPTS
 from storepulse.storage.scratch import scratch_folder
@@ -54,7 +54,7 @@ def match_transactions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_one_to_one(spark: SparkSession, data_dir: str) -> DataFrame:
     """A reconciliation in which each receipt settles at most one payment."""
-    return payments.reconcile_one_to_one(*_both_logs(spark, data_dir))
+    return one_to_one.reconcile_one_to_one(*_both_logs(spark, data_dir))
 
 
 UNMATCHED_PAYS_SQL = f"""
@@ -87,8 +87,7 @@ def unmatched_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 RECEIPT_LAG_QUANTILES_SQL = f"""
-    SELECT pay_channel, len(lags) AS receipts, lags[(50 * len(lags) + 99) // 100] AS p50_s,
-        lags[(90 * len(lags) + 99) // 100] AS p90_s, lags[(99 * len(lags) + 99) // 100] AS p99_s
+    SELECT pay_channel, len(lags) AS receipts, {sql.percentiles("lags", 50, 90, 99)}
     FROM (
         SELECT pay_channel, list_sort(list(receipt_s - first_s)) AS lags
         FROM {BOOKINGS} JOIN (SELECT tx_id, min(pay_s) AS first_s FROM {PAYMENTS} GROUP BY tx_id) USING (tx_id)

@@ -43,8 +43,13 @@ CART_OUTCOMES_SQL = f"""
 """
 
 
+def cart_abandonment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every cart addition as bought within an hour, or abandoned."""
+    return shopping.cart_outcomes(USER_BEHAVIOR.load(spark, data_dir))
+
+
 def cart_abandonment_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every cart addition as reported by the live job: bought within an hour, or abandoned."""
+    """:func:`cart_abandonment` as reported by the live job."""
     return replay(live.cart_abandonment, spark, data_dir, USER_BEHAVIOR).result("bought", "abandoned")
 
 
@@ -83,8 +88,13 @@ USER_SESSIONS_SQL = f"""
 """
 
 
+def user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A summary of every visit, where a visit ends after 30 idle minutes."""
+    return shopping.user_sessions(USER_BEHAVIOR.load(spark, data_dir))
+
+
 def user_sessions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Visits that end after 30 idle minutes, as summarised by the live job."""
+    """:func:`user_sessions` as summarised by the live job."""
     return replay(live.user_sessions, spark, data_dir, USER_BEHAVIOR).result("sessions")
 
 

@@ -44,6 +44,11 @@ def top_five(windowed: str, key: str, *groups: str) -> str:
     """
 
 
+def percentiles(values: str, *percents: int) -> str:
+    """A column ``p<percent>_s`` for each percentile of a sorted list, without interpolation."""
+    return ", ".join(f"{values}[({percent} * len({values}) + 99) // 100] AS p{percent}_s" for percent in percents)
+
+
 def csv_id(position: int, kind: str = "BIGINT") -> str:
     """Whether the field at ``position``, from 1, of the list ``f`` is an id of the given type."""
     return f"(regexp_full_match(f[{position}], '[+-]?[0-9]+') AND TRY_CAST(f[{position}] AS {kind}) IS NOT NULL)"

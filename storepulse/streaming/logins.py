@@ -6,8 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storepulse.functions.columns import has_text, timed
-from storepulse.functions.time import MINUTE
+from storepulse.functions.columns import timed
 from storepulse.operators.windows import Sliding
 from storepulse.plans import logins
 from storepulse.sources.logs import LOGINS, Source
@@ -77,18 +76,14 @@ def password_spray(
     spark: SparkSession,
     source: Source | str,
     output: str,
-    min_users: int = 10,
-    size_s: int = 10 * MINUTE,
-    slide_s: int = MINUTE,
+    min_users: int = logins.SPRAY_USERS,
+    size_s: int = logins.SPRAY_WINDOWS.size_s,
+    slide_s: int = logins.SPRAY_WINDOWS.slide_s,
     delay_s: int | None = DELAY_S,
 ) -> StreamJob:
     """Append to ``alerts`` each closed window in which one address failed on at least ``min_users`` accounts."""
     job = StreamJob(spark, output, delay_s)
-
-    def alerts(rows: DataFrame, closed: Sliding) -> DataFrame:
-        counts = closed.count_distinct(rows, ["ip"], "user_id").where(F.col("members") >= min_users)
-        return counts.withColumnsRenamed({"members": "users", "events": "fails"})
-
-    failures = job.read(LOGINS, source).where(logins.failed() & timed("user_id") & has_text("ip"))
+    failures = logins.traceable_failures(job.read(LOGINS, source))
+    alerts = partial(logins.password_spray, min_users=min_users)
     write_closed_windows(job, "alerts", failures, ["ip", "user_id"], Sliding(size_s, slide_s), alerts)
     return job

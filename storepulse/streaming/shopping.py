@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storepulse.functions.columns import timed
-from storepulse.functions.time import FIRST_SECOND, MINUTE
-from storepulse.plans.shopping import CART_WAIT_S, actions, cart_outcomes
+from storepulse.functions.time import FIRST_SECOND
+from storepulse.plans.shopping import CART_WAIT_S, IDLE_S, actions, cart_outcomes, session_counts
 from storepulse.sources.logs import USER_BEHAVIOR, Source
 from storepulse.streaming.job import DELAY_S, START_OF_TIME_S, StreamJob
 from storepulse.streaming.settling import Stretch, on_settled, recent
@@ -28,7 +28,7 @@ def cart_abandonment(
 
 
 def user_sessions(
-    spark: SparkSession, source: Source | str, output: str, idle_s: int = 30 * MINUTE, delay_s: int | None = DELAY_S
+    spark: SparkSession, source: Source | str, output: str, idle_s: int = IDLE_S, delay_s: int | None = DELAY_S
 ) -> StreamJob:
     """Append a summary of each visit to ``sessions`` once its user has been idle for more than ``idle_s``."""
     job = StreamJob(spark, output, delay_s)
@@ -43,9 +43,7 @@ def user_sessions(
         .agg(
             F.min("ts").alias("first_ts"),
             F.max("ts").alias("last_ts"),
-            F.count("*").alias("events"),
-            F.count_if(F.col("behavior") == "pv").alias("views"),
-            F.count_if(F.col("behavior") == "buy").alias("buys"),
+            *(count.alias(name) for name, count in session_counts().items()),
         )
     )
     job.write("sessions", sessions.drop("session_window"))

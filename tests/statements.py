@@ -56,6 +56,7 @@ STATEMENTS = {
     logins.login_fail_bursts_stream: logins.BURST_ALERTS_SQL,
     logins.login_fail_pairs: logins.LOGIN_FAIL_PAIRS_SQL,
     logins.login_fail_pairs_stream: logins.PAIR_ALERTS_SQL,
+    logins.password_spray: logins.PASSWORD_SPRAY_SQL,
     logins.password_spray_stream: logins.PASSWORD_SPRAY_SQL,
     logins.account_takeover_suspects: logins.ACCOUNT_TAKEOVER_SUSPECTS_SQL,
     orders.order_status: orders.ORDER_STATUS_SQL,
@@ -78,8 +79,10 @@ STATEMENTS = {
     payments.duplicate_payments: payments.DUPLICATE_PAYMENTS_SQL,
     payments.reconcile_csv_files: payments.CONTROL_TOTALS_SQL,
     shopping.quick_purchases: shopping.QUICK_PURCHASES_SQL,
+    shopping.cart_abandonment: shopping.CART_OUTCOMES_SQL,
     shopping.cart_abandonment_stream: shopping.CART_OUTCOMES_SQL,
     shopping.purchase_funnel: shopping.PURCHASE_FUNNEL_SQL,
+    shopping.user_sessions: shopping.USER_SESSIONS_SQL,
     shopping.user_sessions_stream: shopping.USER_SESSIONS_SQL,
     shopping.next_viewed_items: shopping.NEXT_VIEWED_ITEMS_SQL,
     ingest.read_csv_logs: ingest.ACCEPTED_LINES_SQL,
@@ -92,5 +95,6 @@ STATEMENTS = {
     operations.daily_report_backfill: operations.DAILY_REPORT_SQL,
     operations.alert_feed_stream: operations.ALERT_FEED_SQL,
     operations.disorder_audit: operations.DISORDER_AUDIT_SQL,
+    operations.delays_needed: operations.DELAYS_NEEDED_SQL,
     operations.late_logins: operations.LATE_LOGINS_SQL,
 }

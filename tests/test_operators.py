@@ -17,7 +17,7 @@ from storepulse.operators.ranking import leaders, top_n
 from storepulse.operators.sequences import running
 from storepulse.operators.windows import Sliding
 from storepulse.plans.logins import login_fail_bursts
-from storepulse.plans.payments import reconcile_one_to_one
+from storepulse.plans.one_to_one import reconcile_one_to_one
 from storepulse.sources.logs import LOGINS, ORDER_EVENTS, RECEIPTS
 from tests import brute_force
 from tests.support import assert_rows, frame, rows_of

@@ -3,6 +3,7 @@
 import pytest
 
 from storepulse.cli import find_queries
+from storepulse.queries.operations import TYPED_LOGS
 from tests.statements import STATEMENTS
 from tests.support import assert_matches_sql
 
@@ -23,5 +24,5 @@ def test_query_matches_its_sql_on_the_sample_logs(spark, sample_dir, query):
 @pytest.mark.exhaustive
 @pytest.mark.parametrize("name", find_queries())
 def test_query_runs_on_empty_logs(spark, empty_dir, name):
-    one_row_per_log = 6
-    assert len(find_queries()[name](spark, empty_dir).collect()) == (one_row_per_log if name == "disorder_audit" else 0)
+    has_a_row_per_log = name in ("disorder_audit", "delays_needed")
+    assert len(find_queries()[name](spark, empty_dir).collect()) == (len(TYPED_LOGS) if has_a_row_per_log else 0)
