@@ -41,10 +41,10 @@ def leaders(
     Ties go to the smaller key. ``after`` is as in :meth:`Sliding.spans`. The events are read more than once.
     """
     spans = windows.spans(events, [*groups, key], "views", after)
-    if events.count() * windows.fan_out > PRUNE_ABOVE_ROWS:
-        totals = _totals_of_contenders(spans, windows, key, n, groups)
-    else:
+    if windows.are_few or events.count() * windows.overlap <= PRUNE_ABOVE_ROWS:
         totals = windows.add_up(spans, [*groups, key], ["views"])
+    else:
+        totals = _totals_of_contenders(spans, windows, key, n, groups)
     return top_n(windows.each_window(totals), ["window_end", *groups], [F.desc("views"), key], n)
 
 

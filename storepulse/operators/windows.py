@@ -48,9 +48,9 @@ class Sliding:
         return -(-self.size_s // self.slide_s)
 
     @property
-    def fan_out(self) -> int:
-        """The most windows that hold one event, counting only those that :meth:`ending_between` has left."""
-        return min(self.overlap, (self.ends[1] - self.ends[0]) // self.slide_s + 1) if self.ends else self.overlap
+    def are_few(self) -> bool:
+        """Whether :meth:`ending_between` has left less than one length's worth of windows, as for a live batch."""
+        return self.ends is not None and self.ends[1] - self.ends[0] < self.size_s
 
     def ending_between(self, after_s: int, until_s: int) -> "Sliding":
         """Only those windows that end after ``after_s`` and no later than ``until_s``."""

@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from storepulse.functions.time import DAY, FIRST_SECOND, LAST_SECOND, window_end
-from storepulse.session import is_local
 from storepulse.sources.logs import Log, Source
 from storepulse.storage.console import print_rows
 from storepulse.storage.paths import SharedPath
 from storepulse.storage.scratch import save, scratch_scope
 from storepulse.storage.tables import AppendTable
+from storepulse.streaming.settings import BATCHES_WITHOUT_DATA, starting_queries
 
 DELAY_S = 10
 POLL_S = 0.05
@@ -30,24 +30,6 @@ START_OF_TIME_S = 1
 FOREVER_S = 2 * (LAST_SECOND - FIRST_SECOND)
 END_OF_INPUT_S = 3 * FOREVER_S
 
-# Unless the session says otherwise, state is kept on disk rather than on the heap, only its changes are uploaded, and
-# its rows are not counted, which would cost a lookup for every write.
-STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
-# On a local disk Hadoop starts several processes for each checkpoint file, and keeps checksums of its own.
-LOCAL_SETTINGS = {
-    "spark.sql.streaming.checkpointFileManagerClass": (
-        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
-    ),
-    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
-}
-
 
 class StreamJob:
     """A live job. The functions of this package build one; :meth:`run`, :meth:`catch_up` or :meth:`finish` runs it.
@@ -61,10 +43,7 @@ class StreamJob:
         self.output = SharedPath(spark, output)
         self.state = self.output / "state"
         self.queries: dict[str, StreamingQuery] = {}
-        self.settings = dict(STATE_SETTINGS)
-        if is_local(spark):
-            self.settings |= LOCAL_SETTINGS
-            self.settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+        self.settings = {BATCHES_WITHOUT_DATA: "true"}
         self._delay_s = FOREVER_S if delay_s is None else delay_s
         self._printed: set[str] = set()
         self._writers: dict[str, DataStreamWriter] = {}
@@ -124,7 +103,7 @@ class StreamJob:
         """Call ``handle`` with every micro-batch of a stream. After a stop it may be given a batch again."""
         if mode == "update":
             # Without new input nothing is updated, and old state can just as well be dropped with the next batch.
-            self.settings["spark.sql.streaming.noDataMicroBatches.enabled"] = "false"
+            self.settings[BATCHES_WITHOUT_DATA] = "false"
         self.add(name, rows.writeStream.outputMode(mode).foreachBatch(scratch_scope()(handle)))
 
     def append(self, name: str, rows: DataFrame, batch: int | str, partition_by: Sequence[str] = ()) -> bool:
@@ -159,7 +138,7 @@ class StreamJob:
     def running(self, **trigger: object) -> Iterator["StreamJob"]:
         """Run all queries for the duration of a block. ``trigger`` is passed to ``DataStreamWriter.trigger``."""
         try:
-            with _defaults(self.spark, self.settings):
+            with starting_queries(self.spark, self.settings):
                 for name, writer in self._writers.items():
                     self.queries[name] = writer.trigger(**(trigger or {"processingTime": "0 seconds"})).start()
             yield self
@@ -207,16 +186,3 @@ def tumbling(size_s: int) -> list[Column]:
 def consume(batch: DataFrame) -> None:
     """Run a micro-batch whose rows are not needed. Spark saves a stateful query's state only as its rows are read."""
     batch.write.format("noop").mode("append").save()
-
-
-@contextmanager
-def _defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """Fill in the settings that the session leaves open, just while queries start and take their copy of them."""
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    try:
-        for key in unset:
-            spark.conf.set(key, defaults[key])
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)

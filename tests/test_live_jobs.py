@@ -44,6 +44,7 @@ from storepulse.streaming import pages as live_pages
 from storepulse.streaming import payments as live_payments
 from storepulse.streaming import shopping as live_shopping
 from storepulse.streaming import traffic as live_traffic
+from storepulse.streaming.settings import BATCHES_WITHOUT_DATA
 from tests.odd_logs import OddLogs
 from tests.support import MIDNIGHT, assert_matches_sql, assert_rows, deliver, rows_of
 
@@ -221,6 +222,15 @@ def test_a_replay_in_small_batches_loses_nothing(spark, tmp_path, odd_dir):
     assert_matches_sql(job.result("alerts"), logins.PAIR_ALERTS_SQL, odd_dir)
 
 
+def test_a_job_neither_depends_on_nor_changes_the_sessions_settings(spark, tmp_path, odd_dir):
+    session = spark.newSession()
+    session.conf.set(BATCHES_WITHOUT_DATA, "false")
+    before = session.conf.getAll
+    job = live_traffic.page_views(session, USER_BEHAVIOR.path(odd_dir), str(tmp_path)).finish()
+    assert_matches_sql(job.result("views"), traffic.PAGE_VIEWS_SQL, odd_dir)
+    assert session.conf.getAll == before
+
+
 def test_a_failure_between_two_writes_puts_every_line_in_exactly_one_output(spark, tmp_path, odd_dir, fail_once):
     fail_once("logins")
     with pytest.raises(StreamingQueryException, match="the job was killed"):
