@@ -10,23 +10,36 @@ from storepulse.operators.ranking import leaders, net_changes, top_n
 from storepulse.operators.sequences import look_around
 from storepulse.operators.windows import Sliding
 from storepulse.plans.ads import MAX_CLICKS, over_limit
-from storepulse.session import full_parallelism
 from storepulse.storage.scratch import save
 
 WINDOWS = Sliding(HOUR, 5 * MINUTE)
 PLACES = 5
 
-# Sliding view counts from counts per item and pane. An item's panes are brought together before they are repeated
-# for their windows, so the repeats are added up without a shuffle.
-SUM_PANES = """
-    SELECT timestamp_seconds(end_s) AS window_end, item_id, sum(copies) AS views
-    FROM (
-        SELECT *, epoch_s - pmod(epoch_s, :slide_s) + :size_s - slides_back * :slide_s AS end_s
-        FROM (SELECT /*+ REPARTITION({tasks}, item_id) */ * FROM {panes})
-        LATERAL VIEW explode(sequence(0, :overlap - 1)) AS slides_back
+# The sliding view counts that can reach a board, from counts per item and pane. A pane raises its item's count in its
+# first window and lowers it after its last, which gives an item two rows per pane at most. Of the counts that hold
+# for exactly the same run of windows, only the best need a row for each window.
+COUNT_CONTENDERS = """
+    WITH changes AS (
+        SELECT item_id, stack(
+            2,
+            epoch_s - pmod(epoch_s - :size_s, :slide_s) + :slide_s, copies,
+            epoch_s - pmod(epoch_s, :slide_s) + :size_s + :slide_s, -copies
+        ) AS (from_s, change)
+        FROM {panes}
+    ),
+    runs AS (
+        SELECT item_id, from_s, lead(from_s) OVER in_order AS until_s, sum(change) OVER in_order AS views
+        FROM changes
+        WINDOW in_order AS (PARTITION BY item_id ORDER BY from_s)
+    ),
+    placed AS (
+        SELECT *, row_number() OVER (PARTITION BY from_s, until_s ORDER BY views DESC, item_id) AS place
+        FROM runs
+        WHERE views > 0 AND from_s < until_s
     )
-    WHERE end_s > epoch_s
-    GROUP BY end_s, item_id
+    SELECT timestamp_seconds(end_s) AS window_end, item_id, views
+    FROM placed LATERAL VIEW explode(sequence(from_s, until_s - 1, :slide_s)) AS end_s
+    WHERE place <= :places
 """
 
 RANK_COUNTS = """
@@ -61,13 +74,12 @@ def rank_counts_sql(counts: DataFrame, places: int = PLACES) -> DataFrame:
 
 def rank_panes_sql(panes: DataFrame, windows: Sliding = WINDOWS, places: int = PLACES) -> DataFrame:
     """Count and rank in SQL, from the ``copies`` of each ``item_id`` in the pane that starts at ``epoch_s``."""
-    spark = panes.sparkSession
-    lengths = {"size_s": windows.size_s, "slide_s": windows.slide_s, "overlap": windows.overlap}
-    return rank_counts_sql(spark.sql(SUM_PANES, args=lengths, panes=panes, tasks=full_parallelism(spark)), places)
+    arguments = {"size_s": windows.size_s, "slide_s": windows.slide_s, "places": places}
+    return rank_counts_sql(panes.sparkSession.sql(COUNT_CONTENDERS, args=arguments, panes=panes), places)
 
 
 def hot_items_sql(behavior: DataFrame, windows: Sliding = WINDOWS, places: int = PLACES) -> DataFrame:
-    """:func:`hot_items` in plain SQL, as a starting point for analysts. It ranks every item, and so is slower."""
+    """:func:`hot_items` in plain SQL, as a starting point for analysts."""
     panes = behavior.sparkSession.sql(
         """
         SELECT item_id, epoch_s - pmod(epoch_s, :pane_s) AS epoch_s, count(*) AS copies

@@ -16,9 +16,10 @@ from storepulse.operators.joins import SaltedFacts, interval_join, lookup
 from storepulse.operators.ranking import leaders, top_n
 from storepulse.operators.sequences import running
 from storepulse.operators.windows import Sliding
+from storepulse.plans.items import hot_items_sql
 from storepulse.plans.logins import login_fail_bursts
 from storepulse.plans.one_to_one import reconcile_one_to_one
-from storepulse.sources.logs import LOGINS, ORDER_EVENTS, RECEIPTS
+from storepulse.sources.logs import LOGINS, ORDER_EVENTS, RECEIPTS, USER_BEHAVIOR
 from tests import brute_force
 from tests.support import assert_rows, frame, rows_of
 
@@ -65,6 +66,14 @@ def test_pruning_never_changes_a_ranking(spark, size_s, slide_s):
     assert_rows(result, brute_force.rankings(brute_force.window_counts(events, size_s, slide_s), 3))
 
 
+@window_shapes
+def test_the_ranking_in_sql(spark, size_s, slide_s):
+    events = trending_events(800)
+    behavior = frame(spark, USER_BEHAVIOR, [(1, item, 1, "pv", second) for item, second in events])
+    expected = brute_force.rankings(brute_force.window_counts(events, size_s, slide_s), 3)
+    assert_rows(hot_items_sql(behavior, Sliding(size_s, slide_s), 3), expected)
+
+
 def test_a_range_of_windows_excludes_its_start_and_includes_its_end(spark):
     counts = Sliding(40, 10).ending_between(10, 30).count(frame(spark, "epoch_s bigint", [(0,)]), [], "n")
     assert_rows(counts, [(20, 1), (30, 1)])
