@@ -84,8 +84,8 @@ def page_counts_late_drop_stream(spark: SparkSession, data_dir: str) -> DataFram
     """Requests per ten minutes and URL as kept by the live job, when it is fed six hours of arrivals at a time."""
     arrivals = ArrivalReplay(ACCESS_LOG.load(spark, data_dir), 6 * HOUR)
     output = scratch_folder(spark, "page-counts")
-    arrivals.feed(live.page_counts(spark, arrivals.source, output))
-    return live.page_counts_table(spark, output).read().drop("period_s")
+    arrivals.feed(live.page_counts(spark, arrivals.source, output, period_s=6 * HOUR))
+    return live.page_counts_table(spark, output).read().drop("period")
 
 
 REQUEST_FLOODS_SQL = f"""

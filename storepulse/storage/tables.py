@@ -1,7 +1,7 @@
 """Output tables as Parquet folders that a failed or repeated run cannot damage.
 
-Rows are written to a hidden folder, which is renamed once it is complete. Nothing published is ever changed or
-removed. This needs a file system that renames folders atomically, and one writer per table at a time.
+Rows are written to a hidden folder, which is renamed once it is complete. What an earlier run published is never
+changed or removed. This needs a file system that renames folders atomically, and one writer per table at a time.
 """
 
 import json
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from storepulse.storage.paths import SharedPath
+from storepulse.storage.paths import OwnFolders, SharedPath
 
 
 @contextmanager
@@ -76,9 +76,12 @@ class Versions:
     def __init__(self, spark: SparkSession, path: str):
         self.folder = SharedPath(spark, path)
 
+    def numbers(self) -> list[int]:
+        return list(map(int, self.folder.partition_values("version")))
+
     def latest(self) -> int:
         """The current version, or 0 if there is none."""
-        return max(map(int, self.folder.partition_values("version")), default=0)
+        return max(self.numbers(), default=0)
 
     def path(self, version: int) -> SharedPath:
         return self.folder / f"version={version}"
@@ -135,6 +138,7 @@ class PartitionedTable:
         self._versions = Versions(spark, path)
         self._schema = StructType.fromDDL(schema)
         self._column = partition_by
+        self._written = OwnFolders()
 
     def _manifest(self, version: int) -> dict:
         if not version:
@@ -171,3 +175,12 @@ class PartitionedTable:
             for value in draft.partition_values(self._column):
                 partitions[value] = {"version": version, "label": label}
             (draft / self.MANIFEST).write_text(json.dumps({"label": label, "partitions": partitions}))
+        self._written.add(self._versions.path(version))
+
+    def prune(self, keep: int) -> None:
+        """Remove the versions that this object wrote and that none of the ``keep`` latest versions draws on."""
+        oldest_kept = max(self._versions.latest() - keep + 1, 0)
+        needed = {origin["version"] for origin in self._manifest(oldest_kept)["partitions"].values()}
+        for version in self._versions.numbers():
+            if version < oldest_kept and version not in needed:
+                self._written.release(self._versions.path(version))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storepulse.functions.time import HOUR, floor_to
+from storepulse.functions.time import floor_to
 from storepulse.operators.ranking import leaders
 from storepulse.operators.windows import Sliding
 from storepulse.plans import pages
@@ -16,7 +16,8 @@ from storepulse.streaming.settling import write_closed_windows
 
 # A minute for ordinary disorder, and a minute more for late requests.
 DELAY_S = pages.DELAY_S + pages.LATENESS_S
-COUNTS_PARTITION_S = 6 * HOUR
+# Readers of the counts table have this many micro-batches to finish before their files may be removed.
+VERSIONS_KEPT = 100
 
 
 def _requests(job: StreamJob, source: Source | str) -> DataFrame:
@@ -52,9 +53,9 @@ def hot_pages(
 
 
 def page_counts_table(spark: SparkSession, output: str) -> PartitionedTable:
-    """The table that :func:`page_counts` keeps, divided into periods of a few hours."""
-    schema = "window_end timestamp, url string, views bigint, period_s bigint"
-    return PartitionedTable(spark, f"{output}/counts", schema, "period_s")
+    """The table that :func:`page_counts` keeps, divided into periods of event time."""
+    schema = "window_end timestamp, url string, views bigint, period bigint"
+    return PartitionedTable(spark, f"{output}/counts", schema, "period")
 
 
 def page_counts(
@@ -62,11 +63,13 @@ def page_counts(
     source: Source | str,
     output: str,
     size_s: int = pages.WINDOWS.size_s,
+    period_s: int | None = None,
     delay_s: int | None = DELAY_S,
 ) -> StreamJob:
     """Keep the table ``counts`` of requests per tumbling window and URL, replacing counts that late requests revise.
 
-    ``delay_s`` after its end a window is forgotten, and further requests for it are dropped.
+    ``delay_s`` after its end a window is forgotten, and further requests for it are dropped. A batch rewrites the
+    periods that it touches. A period is one window, unless batches cover so many that a longer ``period_s`` is better.
     """
     job = StreamJob(spark, output, delay_s)
     table = page_counts_table(spark, output)
@@ -75,15 +78,16 @@ def page_counts(
         .groupBy(*tumbling(size_s), "url")
         .agg(F.count("*").alias("views"))
         .drop("window")
-        .withColumn("period_s", floor_to(F.unix_seconds("window_end") - 1, COUNTS_PARTITION_S))
+        .withColumn("period", floor_to(F.unix_seconds("window_end") - 1, period_s or size_s))
     )
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        revised = save(batch, "revised-counts", partition_by=["period_s"])
-        periods = revised.folder.partition_values("period_s")
+        revised = save(batch, "revised-counts", partition_by=["period"])
+        periods = revised.folder.partition_values("period")
         if periods and table.last_label() != str(batch_id):
             unchanged = table.read(periods).join(revised.rows, ["window_end", "url"], "anti")
-            table.replace_partitions(unchanged.unionByName(revised.rows).hint("rebalance", "period_s"), str(batch_id))
+            table.replace_partitions(unchanged.unionByName(revised.rows).hint("rebalance", "period"), str(batch_id))
+            table.prune(VERSIONS_KEPT)
 
     job.for_each_batch("counts", counts, upsert, mode="update")
     return job

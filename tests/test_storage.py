@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from storepulse.storage import scratch
 from storepulse.storage.paths import OwnFolders, SharedPath
-from storepulse.storage.tables import AppendTable, Table
+from storepulse.storage.tables import AppendTable, PartitionedTable, Table
 from tests.support import assert_rows
 
 
@@ -33,6 +33,23 @@ def test_only_folders_that_this_run_made_are_removed(spark, tmp_path):
     assert not ours.exists() and theirs.exists()
 
 
+def test_pruning_spares_needed_versions_and_those_of_other_runs(spark, tmp_path):
+    earlier_run, this_run = (PartitionedTable(spark, str(tmp_path), "id bigint, part string", "part") for _ in "12")
+    writes = [(earlier_run, "a"), (this_run, "a"), (this_run, "b"), (this_run, "a"), (this_run, "a")]
+    for version, (table, part) in enumerate(writes, start=1):
+        table.replace_partitions(spark.range(version, version + 1).withColumn("part", F.lit(part)), "label")
+        table.prune(keep=2)
+    assert sorted(path.name for path in tmp_path.iterdir()) == [f"version={version}" for version in (1, 3, 4, 5)]
+    assert_rows(this_run.read(), [(3, "b"), (5, "a")])
+
+
+def test_a_scope_removes_only_what_was_saved_inside_it(spark):
+    outside = scratch.save(spark.range(1), "outside")
+    with scratch.scratch_scope():
+        inside = scratch.save(spark.range(1), "inside")
+    assert outside.folder.exists() and not inside.folder.exists()
+
+
 def test_a_saved_table_is_measured_uncompressed(spark):
     assert scratch.save(spark.range(1000), "narrow").is_small
     assert not scratch.save(spark.range(1000).withColumn("text", F.lit("x" * 50_000)), "wide").is_small
