@@ -86,7 +86,7 @@ def summarise_transactions(spark: SparkSession, source: Source | str, output: st
 def screen_receipts(spark: SparkSession, source: Source | str, output: str) -> DataFrame:
     """Count the receipts of each transaction id that the stored filter shows was never paid.
 
-    The order log is not read. A known id is never reported, and about one unknown id in 400 is missed.
+    The order log is not read. A known id is never reported, and fewer than one unknown id in 400 is missed.
     """
     booked = RECEIPTS.read(spark, source).where(has_text("tx_id")).groupBy("tx_id").agg(F.count("*").alias("receipts"))
     return certainly_absent(booked, "tx_id", Table(spark, f"{output}/transaction_ids").read())

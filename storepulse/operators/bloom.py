@@ -2,7 +2,7 @@
 
 All bits of a value lie in one 64-bit word (a blocked filter; Putze, Sanders and Singler, 2007), and each word is a
 row. Building is an aggregation and probing is a join on the word's number. With the settings below a value takes
-about 21 bits, and about one absent value in 400 passes for present.
+about 21 bits, and fewer than one absent value in 400 passes for present.
 """
 
 from functools import reduce

@@ -6,13 +6,14 @@ from there. Joins on a node are salted, since some nodes have very many edges.
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storepulse.operators.joins import SaltedFacts, lookup
 from storepulse.storage.scratch import save
 
-SHORTCUTS = 2
+# Further steps along the nodes' choices save iterations, and need no shuffle once the choices can be broadcast.
+STEPS_IF_SMALL = 4
 ITERATIONS_PER_SAVE = 5
 
 
@@ -27,27 +28,34 @@ def _relabel(rows: DataFrame, column: str, labels: DataFrame, is_small: bool) ->
     return relabelled.withColumn(column, F.coalesce("_label", column)).select(rows.columns)
 
 
+def _merges(edges: DataFrame, seed: int) -> tuple[DataFrame, bool]:
+    """A nearby node, as ``label``, for every ``node`` to merge into, and whether that table is small."""
+
+    def priority(node: str) -> Column:
+        return F.xxhash64(F.lit(seed), node)
+
+    both_ways = edges.select(F.stack(F.lit(2), "a", "b", "b", "a").alias("node", "label"))
+    choices = save(both_ways.groupBy("node").agg(F.min_by("label", priority("label")).alias("label")), "choices")
+    walks = choices.rows
+    for _ in range(STEPS_IF_SMALL if choices.is_small else 1):
+        walks = _relabel(walks.withColumn("previous", F.col("label")), "label", choices.rows, choices.is_small)
+    # A walk ends up alternating between two nodes that chose each other. Taking the better of them unites both sides.
+    better = F.when(priority("previous") < priority("label"), F.col("previous")).otherwise(F.col("label"))
+    merges = walks.select("node", better.alias("label"))
+    return (merges, True) if choices.is_small else (save(merges, "merges").rows, False)
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """A ``label`` for each ``node`` that shares an edge ``(a, b)`` with another. Connected nodes get equal labels.
 
-    In each iteration every node merges into the neighbour, or stays the node, with the lowest hash. The graph shrinks
-    by a constant factor on average, so even a long chain takes logarithmically many iterations (randomised
-    contraction; Bögeholz, Brand and Todor, 2020).
+    In each iteration every node chooses its neighbour with the lowest hash, follows such choices for a few steps, and
+    merges into the node that it finds. A star collapses at once and a chain shrinks by a constant factor on average,
+    so logarithmically many iterations suffice (after randomised contraction; Bögeholz, Brand and Todor, 2020).
     """
     remaining = save(_distinct_edges(edges), "edges")
     merges: list[tuple[DataFrame, bool]] = []
     while remaining.count or not merges:
-        priority_a, priority_b = (F.xxhash64(F.lit(len(merges)), end) for end in "ab")
-        offers = remaining.rows.select(
-            F.explode(F.array("a", "b")).alias("node"),
-            F.when(priority_a < priority_b, F.col("a")).otherwise(F.col("b")).alias("label"),
-            F.least(priority_a, priority_b).alias("priority"),
-        )
-        choices = save(offers.groupBy("node").agg(F.min_by("label", "priority").alias("label")), "merges")
-        merge, is_small = choices.rows, choices.is_small
-        # Following a neighbour on to its own choice saves iterations, and needs no shuffle once the table is small.
-        for _ in range(SHORTCUTS if is_small else 0):
-            merge = _relabel(merge, "label", choices.rows, is_small)
+        merge, is_small = _merges(remaining.rows, seed=len(merges))
         merges.append((merge, is_small))
         contracted = _relabel(_relabel(remaining.rows, "a", merge, is_small), "b", merge, is_small)
         previous, remaining = remaining, save(_distinct_edges(contracted), "edges")

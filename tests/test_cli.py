@@ -6,6 +6,14 @@ from storepulse import cli
 from tests.support import MIDNIGHT, assert_rows
 
 
+@pytest.fixture(autouse=True)
+def keep_the_time_zone(spark):
+    """The command line switches the session to UTC, which the other tests must not inherit."""
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    yield
+    spark.conf.set("spark.sql.session.timeZone", zone)
+
+
 @pytest.mark.parametrize(("command", "jobs"), [("live", cli.LIVE_JOBS), ("batch", cli.BATCH_JOBS)])
 def test_every_job_explains_its_options(capsys, command, jobs):
     parser = cli.build_parser()

@@ -175,4 +175,4 @@ def test_a_bloom_filter_never_denies_a_member_and_seldom_admits_a_stranger(spark
     ids = spark.range(40_000).select("id", F.col("id").cast("string").alias("value"))
     absent = certainly_absent(ids, "value", build_filter(ids.where("id < 20000"), "value"))
     lowest, found = absent.agg(F.min("id"), F.count("*")).first()
-    assert lowest >= 20_000 and found > 0.99 * 20_000
+    assert lowest >= 20_000 and 20_000 - found < 20_000 / 400
