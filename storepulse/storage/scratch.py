@@ -44,7 +44,7 @@ class Saved:
 
     @cached_property
     def is_small(self) -> bool:
-        """Whether the table, uncompressed, is small enough to send to every executor."""
+        """Whether the table, which has no nested columns, is small enough uncompressed to send to every executor."""
         if self.folder.size_bytes() > BROADCAST_BYTES:
             return False
         fixed_bytes = 8 * (len(self.rows.columns) + 1)
@@ -59,7 +59,7 @@ class Saved:
 
 
 def save(rows: DataFrame, purpose: str, partition_by: Sequence[str] = ()) -> Saved:
-    """Compute ``rows``, which have no nested columns, once and cut their lineage."""
+    """Compute ``rows`` once and cut their lineage."""
     spark = rows.sparkSession
     folder = SharedPath(spark, scratch_folder(spark, purpose))
     _saved.add(folder)
@@ -69,11 +69,14 @@ def save(rows: DataFrame, purpose: str, partition_by: Sequence[str] = ()) -> Sav
 
 
 @contextmanager
-def scratch_scope() -> Iterator[None]:
-    """Remove whatever is saved inside a block or a decorated function when it ends. Its results must be written."""
+def scratch_scope() -> Iterator[list[SharedPath]]:
+    """Remove whatever is saved inside a block or a decorated function when it ends.
+
+    Its results must be written elsewhere, or be taken off the list of folders that this yields.
+    """
     token = _saved_in_scope.set([])
     try:
-        yield
+        yield _saved_in_scope.get()
     finally:
         for folder in _saved_in_scope.get():
             _saved.release(folder)
