@@ -54,7 +54,7 @@ def _count(texts: Texts) -> list[np.ndarray]:
         _repeated_words(words),
         texts.count(b"\n") + 1,
         texts.count(string.ascii_uppercase.encode()),
-        texts.count((string.punctuation + string.digits).encode()),
+        texts.count(string.punctuation.encode()),
     ]
 
 
@@ -63,7 +63,7 @@ def text_statistics(docs: DataFrame) -> DataFrame:
 
     ``n_words``; ``word_chars``, the code points in words; ``n_symbols``, those among ``SYMBOLS``; ``n_dup_lines``, the
     lines with a word that equal an earlier one; ``n_repeat_words``, the words in five-word windows that occur more than
-    once; ``n_lines``; ``n_capitals``, A to Z; and ``n_marks``, ASCII digits and punctuation.
+    once; ``n_lines``; ``n_capitals``, A to Z; and ``n_marks``, ASCII punctuation.
     """
     docs = docs.select("doc_id", "text", F.col("lang").cast("string"), F.col("source").cast("string"))
     return map_texts(docs, _count, ", ".join(f"{name} long" for name in COUNTS), ["doc_id", "lang", "source"])
