@@ -1,5 +1,6 @@
 """Language identification by compression: a text is shortest when the compressor has seen its language before."""
 
+import string
 from collections.abc import Mapping
 
 import numpy as np
@@ -13,6 +14,7 @@ from storepulse.storage.scratch import save
 
 UNDETERMINED = "und"
 LETTER = r"\p{L}"
+NO_EVIDENCE = (string.digits + string.punctuation).encode()
 MAX_LANGUAGES = 500
 COMPRESSION_LEVEL = 5
 # A long text would soon serve as its own dictionary, so it is compressed in pieces of this size.
@@ -21,6 +23,11 @@ PIECE_BYTES = 4096
 BYTES_PER_LOGIT = 2.0
 
 
+def _normalised(text: bytes) -> bytes:
+    """Lower case, without ASCII digits and punctuation. Shouting or markup would otherwise outweigh the language."""
+    return text.translate(None, NO_EVIDENCE).decode(errors="ignore").lower().encode()
+
+
 def learn_dictionaries(
     labelled: DataFrame, dictionary_bytes: int = 64 * 1024, sample_size: int = 256, passage_chars: int = 512
 ) -> dict[str, bytes]:
@@ -49,10 +56,10 @@ def learn_dictionaries(
     in_order = F.sort_array(F.collect_list(F.struct("place", "passage")))["passage"]
     content = F.aggregate(in_order, F.lit(b""), lambda joined, passage: F.concat(joined, passage, F.lit(b"\n")))
     dictionaries = passages.groupBy("lang").agg(F.substring(content, 1, dictionary_bytes))
-    return {lang: bytes(content) for lang, content in dictionaries.collect()}
+    return {lang: _normalised(bytes(content)) for lang, content in dictionaries.collect()}
 
 
-def _compressed_sizes(texts: Texts, dictionary: bytes) -> list[int]:
+def _compressed_sizes(texts: list[bytes], dictionary: bytes) -> list[int]:
     content = zstandard.ZstdCompressionDict(dictionary, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     content.precompute_compress(level=COMPRESSION_LEVEL)
     compress = zstandard.ZstdCompressor(level=COMPRESSION_LEVEL, dict_data=content).compress
@@ -77,7 +84,8 @@ def identify_languages(docs: DataFrame, dictionaries: Mapping[str, bytes], min_m
     def compute(texts: Texts) -> list[np.ndarray]:
         if not languages:
             return [np.full(len(texts), UNDETERMINED), np.zeros(len(texts)), np.zeros(len(texts))]
-        sizes = np.array([_compressed_sizes(texts, dictionaries[language]) for language in languages])
+        plain = list(map(_normalised, texts))
+        sizes = np.array([_compressed_sizes(plain, dictionaries[language]) for language in languages])
         ranked = np.sort(sizes, axis=0)
         score = 1 / np.exp((ranked[0] - ranked) / BYTES_PER_LOGIT).sum(axis=0)
         margin = 1 - ranked[0] / np.maximum(ranked[1], 1) if len(languages) > 1 else 1.0
