@@ -8,7 +8,7 @@ HIDDEN_UNITS = 32
 STEPS = 3000
 BATCH_ROWS = 128
 LEARNING_RATE = 0.003
-WEIGHT_DECAY = 0.01
+WEIGHT_DECAY = 0.003
 # Adam's rates of forgetting for the gradient and for its square.
 MOMENTUM, SQUARE_MOMENTUM = 0.9, 0.999
 # One row in this many is kept from training, to set the temperature on.

@@ -38,20 +38,19 @@ class WordVectors:
 
     @property
     def pooled_size(self) -> int:
-        return self.table.shape[1] + 2
+        return 2 * self.table.shape[1]
 
     def pool(self, texts: Texts) -> np.ndarray:
-        """For each whole text: the mean of its word vectors, their spread, and how alike neighbouring ones are."""
+        """For each whole text: the mean of its word vectors, and the mean product of neighbouring ones."""
         words, rows = _words(texts, len(self.table))
-        pooled = np.zeros((len(texts), self.pooled_size), np.float32)
-        for features, (start, end) in zip(pooled, pairwise(words.offsets)):
+        pooled = np.zeros((len(texts), 2, self.table.shape[1]), np.float32)
+        for (sums, products), (start, end) in zip(pooled, pairwise(words.offsets)):
             for first in range(start, end, WORDS_AT_ONCE):
                 vectors = self.table.take(rows[first : min(first + WORDS_AT_ONCE + 1, end)], axis=0)
-                features[:-2] += vectors[:WORDS_AT_ONCE].sum(axis=0)
-                features[-1] += np.einsum("ij,ij->", vectors[1:], vectors[:-1])
-        pooled /= np.maximum(words.counts(), 1)[:, None]
-        pooled[:, -2] = np.sqrt(np.maximum(1 - np.square(pooled[:, :-2]).sum(axis=1), 0))
-        return pooled
+                sums += vectors[:WORDS_AT_ONCE].sum(axis=0)
+                products += np.einsum("ij,ij->j", vectors[1:], vectors[:-1])
+        pooled /= np.maximum(words.counts(), 1)[:, None, None]
+        return pooled.reshape(len(texts), -1)
 
 
 def learn_word_vectors(docs: DataFrame, table_rows: int = 2**15, dimensions: int = 64, seed: int = 0) -> WordVectors:
