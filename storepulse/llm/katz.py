@@ -12,6 +12,7 @@ import json
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
+from functools import partial
 from itertools import chain
 
 import numpy as np
@@ -263,7 +264,7 @@ class KatzModel:
                 yield exchange.send(WORDS, summary.shards_of(rare[:1]), rare)
                 yield from _ask(summary, grams, owners)
 
-        def answer(table: NgramTable, kind: int, records: np.ndarray) -> Packets:
+        def answer(n: int, table: NgramTable, kind: int, records: np.ndarray) -> Packets:
             grams, owners = records[:-1], records[-1]
             if kind == NGRAMS:
                 factors = table.probabilities(grams)
@@ -271,6 +272,8 @@ class KatzModel:
                 factors[unseen] = table.backoff_weights(grams.take(unseen, axis=1))
                 yield _credit(summary, owners, score=np.log10(factors))
                 yield from _ask(summary, grams[1:].take(unseen, axis=1), owners[unseen])
+            elif kind == WORDS and n > 1:
+                yield exchange.send(WORDS, summary.shards_of(grams), records)
             elif kind == WORDS:
                 counts = table.counts(grams)
                 yield _credit(summary, owners, n_known=counts > 0, log_counts=np.log10(counts + 1))
@@ -283,7 +286,7 @@ class KatzModel:
 
         sent = docs.select(F.col("doc_id").cast("long"), text_bytes()).mapInArrow(read, PACKETS)
         for n in range(len(summary.frequent), 0, -1):
-            sent = self._consult(n, sent, answer)
+            sent = self._consult(n, sent, partial(answer, n))
         return exchange.receive(sent, finish, schema="doc_id long" + "".join(f", {name} double" for name in TALLIES))
 
     def score(self, docs: DataFrame) -> DataFrame:
