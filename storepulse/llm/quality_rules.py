@@ -59,14 +59,15 @@ def _count(texts: Texts) -> list[np.ndarray]:
 
 
 def text_statistics(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``lang``, ``source`` and these counts over each whole text, in which white space separates words.
+    """``doc_id``, ``lang``, ``source``, ``text_hash`` and these counts over each whole text, split at white space.
 
     ``n_words``; ``word_chars``, the code points in words; ``n_symbols``, those among ``SYMBOLS``; ``n_dup_lines``, the
     lines with a word that equal an earlier one; ``n_repeat_words``, the words in five-word windows that occur more than
     once; ``n_lines``; ``n_capitals``, A to Z; and ``n_marks``, ASCII punctuation.
     """
-    docs = docs.select("doc_id", "text", F.col("lang").cast("string"), F.col("source").cast("string"))
-    return map_texts(docs, _count, ", ".join(f"{name} long" for name in COUNTS), ["doc_id", "lang", "source"])
+    about = ["doc_id", "string(lang) AS lang", "string(source) AS source", "xxhash64(text) AS text_hash"]
+    docs = docs.selectExpr(*about, "text")
+    return map_texts(docs, _count, ", ".join(f"{name} long" for name in COUNTS), docs.columns[:-1])
 
 
 def _transformed() -> dict[str, Column]:
@@ -106,7 +107,8 @@ def judge_quality(docs: DataFrame, tail: float = 1e-5, min_cohort: int = 50, ste
     base_failed = F.expr(f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words")
     counted = save(text_statistics(docs), "statistics").rows
     counted = counted.withColumns({"base_failed": base_failed, **_transformed()})
-    vectors = save(counted.where("NOT base_failed").select("lang", "source", *FLOORS).distinct(), "vectors").rows
+    originals = counted.where("NOT base_failed").select("lang", "source", "text_hash", *FLOORS).distinct()
+    vectors = save(originals.drop("text_hash"), "vectors").rows
     estimator = RobustCovariance(FLOORS)
     estimates = estimator.fit(vectors.select(F.explode(_cohorts()).alias("cohort"), *FLOORS))
 
