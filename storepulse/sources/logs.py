@@ -10,6 +10,9 @@ from pyspark.sql.types import StructType
 from storepulse.sources import csv_lines
 from storepulse.storage.paths import SharedPath
 
+# By default a file stream skips files that were modified more than a week before the newest.
+EVERY_FILE = {"maxFileAge": f"{2**62}ms"}
+
 
 @dataclass(frozen=True)
 class Source:
@@ -51,7 +54,7 @@ class Log:
     def stream(self, spark: SparkSession, source: Source | str) -> DataFrame:
         """Follow the log as files are added to it."""
         source = Source.of(source)
-        reader = spark.readStream
+        reader = spark.readStream.options(**EVERY_FILE)
         if source.max_files_per_batch:
             reader = reader.option("maxFilesPerTrigger", source.max_files_per_batch)
         path = source.path

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
+from storepulse.sources.logs import EVERY_FILE
 from storepulse.storage.paths import SharedPath
 
 KAFKA = "kafka://"
@@ -48,6 +49,6 @@ class Topic:
             reader = reader.options(subscribe=self.name, startingOffsets="earliest")
         else:
             SharedPath(spark, options["path"]).make_folder()
-            reader = reader.schema(MESSAGE_SCHEMA)
+            reader = reader.schema(MESSAGE_SCHEMA).options(**EVERY_FILE)
         messages = reader.format(connector).options(**options).load()
         return messages.select("topic", F.col("key").cast("string"), F.col("value").cast("string"))
