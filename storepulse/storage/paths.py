@@ -22,6 +22,10 @@ class SharedPath:
     def name(self) -> str:
         return self._location.rpartition("/")[2]
 
+    @property
+    def parent(self) -> "SharedPath":
+        return SharedPath(self.spark, self._location.rpartition("/")[0] if "/" in self._location else ".")
+
     def _resolve(self):
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self._location)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
@@ -57,6 +61,7 @@ class SharedPath:
         _, target_path = target._resolve()
         if file_system.exists(target_path):
             raise FileExistsError(str(target))
+        file_system.mkdirs(target_path.getParent())
         if not file_system.rename(path, target_path):
             raise OSError(f"could not rename {self} to {target}")
 
@@ -71,7 +76,7 @@ class SharedPath:
 
     def write_text(self, text: str) -> None:
         """Create a small file. Readers see all of it or nothing."""
-        draft = SharedPath(self.spark, self._location.removesuffix(self.name) + f"_draft-{uuid4().hex}")
+        draft = self.parent / f"_draft-{uuid4().hex}"
         file_system, path = draft._resolve()
         stream = file_system.create(path, False)
         try:

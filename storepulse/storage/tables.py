@@ -1,7 +1,8 @@
 """Output tables as Parquet folders that a failed or repeated run cannot damage.
 
 Rows are written to a hidden folder, which is renamed once it is complete. What an earlier run published is never
-changed or removed. This needs a file system that renames folders atomically, and one writer per table at a time.
+removed: once superseded it is kept in ``_history`` beside the table, where readers of the table do not meet it. This
+needs a file system that renames folders atomically, and one writer per table at a time.
 """
 
 import json
@@ -15,6 +16,9 @@ from pyspark.sql.types import StructField, StructType
 
 from storepulse.storage.paths import OwnFolders, SharedPath
 
+COMPACTED = "compacted-"
+REPLACES = "_replaces.json"
+
 
 @contextmanager
 def publishing(parent: SharedPath, name: str) -> Iterator[SharedPath]:
@@ -24,9 +28,15 @@ def publishing(parent: SharedPath, name: str) -> Iterator[SharedPath]:
     draft.rename(parent / name)
 
 
-def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty."""
-    return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema)).limit(0)
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in fields)).limit(0)
+
+
+def history_of(table: SharedPath) -> SharedPath:
+    """Where the superseded files of a table are kept."""
+    return table.parent / "_history" / table.name
 
 
 class AppendTable:
@@ -44,25 +54,54 @@ class AppendTable:
 
     def append(self, rows: DataFrame, batch: int | str, partition_by: Sequence[str] = ()) -> bool:
         """Add ``rows`` unless ``batch`` was added before, and say whether they were written."""
-        if (self.folder / f"batch={batch}").exists():
+        if self.batch_folder(batch).exists():
             return False
         self.declare(rows.schema)
         with publishing(self.folder, f"batch={batch}") as draft:
             rows.write.partitionBy(*partition_by).parquet(str(draft))
         return True
 
+    def batch_folder(self, batch: int | str) -> SharedPath:
+        return self.folder / f"batch={batch}"
+
     def batches(self) -> list[str]:
         return self.folder.partition_values("batch")
 
     def schema(self) -> StructType:
         return StructType.fromJson(json.loads(self._schema_file.read_text()))
 
-    def read(self) -> DataFrame:
+    def compactions(self) -> int:
+        """How often the table was compacted. Each time added a batch of merged files."""
+        return sum(batch.startswith(COMPACTED) for batch in self.batches())
+
+    def superseded(self) -> list[str]:
+        """The ``batch=<id>/day=<day>`` folders that a compaction has merged, but was stopped from taking away."""
+        count = self.compactions()
+        listed = json.loads((self.batch_folder(f"{COMPACTED}{count}") / REPLACES).read_text()) if count else []
+        return [part for part in listed if (self.folder / part).exists()]
+
+    def read_parts(self) -> DataFrame:
+        """All rows, with the ``_part`` of the table's folder and the ``_file`` that each lies in."""
         schema = self.schema()
-        return self.folder.spark.read.schema(schema).parquet(str(self.folder)).select(schema.names)
+        part = F.regexp_extract("_metadata.file_path", r".*/(batch=.*)/[^/]+$", 1).alias("_part")
+        file = F.struct("_metadata.file_name", "_metadata.file_size").alias("_file")
+        rows = self.folder.spark.read.schema(schema).parquet(str(self.folder)).select(*schema.names, part, file)
+        superseded = self.superseded()
+        return rows.where(~F.col("_part").isin(superseded)) if superseded else rows
+
+    def read(self) -> DataFrame:
+        return self.read_parts().drop("_part", "_file")
+
+    def read_without(self, withdrawn: "AppendTable") -> DataFrame:
+        """The rows, except those that agree with a row of ``withdrawn`` whose batch has a higher number."""
+        number = F.regexp_extract("_part", r"^batch=\D*(\d+)", 1).cast("bigint")
+        keys = withdrawn.schema().names
+        latest = withdrawn.read_parts().groupBy(keys).agg(F.max(number).alias("_withdrawn_in"))
+        rows = self.read_parts().join(latest, keys, "left")
+        return rows.where(number >= F.coalesce("_withdrawn_in", F.lit(0))).select(self.schema().names)
 
     def read_batch(self, batch: int | str) -> DataFrame:
-        return self.folder.spark.read.schema(self.schema()).parquet(str(self.folder / f"batch={batch}"))
+        return self.folder.spark.read.schema(self.schema()).parquet(str(self.batch_folder(batch)))
 
     def expose(self, view: str) -> None:
         """Let SQL query the table by name. The view lists the folder when queried, so it sees later batches too."""
@@ -98,22 +137,35 @@ class Versions:
             yield draft
 
 
+@contextmanager
+def replacing(folder: SharedPath) -> Iterator[SharedPath]:
+    """Yield a hidden path to write to, which takes the place of ``folder`` if the block succeeds."""
+    with publishing(folder.parent, folder.name) as draft:
+        yield draft
+        if folder.exists():
+            history = Versions(folder.spark, str(history_of(folder)))
+            folder.rename(history.path(history.latest() + 1))
+
+
 class Table:
-    """A table that is replaced as a whole."""
+    """A table that is replaced as a whole. Its folder holds the current rows and nothing else."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
-        self._versions = Versions(spark, path)
+        self._folder = SharedPath(spark, path)
 
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Make ``rows`` the table's content, and return them as stored."""
-        with self._versions.publishing_next() as draft:
+        with replacing(self._folder) as draft:
             rows.write.partitionBy(*partition_by).parquet(str(draft))
             AppendTable(self._spark, str(draft)).declare(rows.schema)
         return self.read()
 
     def read(self) -> DataFrame:
-        return AppendTable(self._spark, str(self._versions.current())).read()
+        """The current rows, or the last ones if a replacement was stopped between its two renames."""
+        folder = self._folder if self._folder.exists() else Versions(self._spark, str(history_of(self._folder))).current()
+        schema = AppendTable(self._spark, str(folder)).schema()
+        return self._spark.read.schema(schema).parquet(str(folder)).select(schema.names)
 
 
 def replace_tables(output: str, **tables: DataFrame) -> dict[str, DataFrame]:
@@ -145,18 +197,22 @@ class PartitionedTable:
             return {"label": None, "partitions": {}}
         return json.loads((self._versions.path(version) / self.MANIFEST).read_text())
 
+    def _base(self, undo_last: bool) -> int:
+        latest = self._versions.latest()
+        return self._manifest(latest)["base"] if undo_last else latest
+
     def last_label(self) -> str | None:
         """The label of the latest write."""
         return self._manifest(self._versions.latest())["label"]
 
-    def labels(self) -> dict[str, str]:
+    def labels(self, undo_last: bool = False) -> dict[str, str]:
         """For each partition, the label of the write that it comes from."""
-        partitions = self._manifest(self._versions.latest())["partitions"]
+        partitions = self._manifest(self._base(undo_last))["partitions"]
         return {value: origin["label"] for value, origin in partitions.items()}
 
-    def read(self, partitions: Iterable | None = None) -> DataFrame:
-        """The current rows of the given partitions, or of all."""
-        stored = self._manifest(self._versions.latest())["partitions"]
+    def read(self, partitions: Iterable | None = None, undo_last: bool = False) -> DataFrame:
+        """The current rows of the given partitions or of all, or with ``undo_last`` those before the latest write."""
+        stored = self._manifest(self._base(undo_last))["partitions"]
         wanted = stored.keys() if partitions is None else stored.keys() & set(map(str, partitions))
         folders = [str(self._versions.path(stored[value]["version"]) / f"{self._column}={value}") for value in wanted]
         if not folders:
@@ -164,17 +220,20 @@ class PartitionedTable:
         reader = self._spark.read.schema(self._schema).option("basePath", str(self._versions.folder))
         return reader.parquet(*folders).select(self._schema.names)
 
-    def replace_partitions(self, rows: DataFrame, label: str, covering: Iterable = ()) -> None:
-        """Replace the partitions that ``rows`` fall in. Those in ``covering`` that get no rows become empty."""
-        version = self._versions.latest() + 1
-        partitions = self._manifest(version - 1)["partitions"]
+    def replace_partitions(self, rows: DataFrame, label: str, covering: Iterable = (), undo_last: bool = False) -> None:
+        """Replace the partitions that ``rows`` fall in. Those in ``covering`` that get no rows become empty.
+
+        With ``undo_last`` this write takes the place of the latest one, instead of following it.
+        """
+        version, base = self._versions.latest() + 1, self._base(undo_last)
+        partitions = self._manifest(base)["partitions"]
         with publishing(self._versions.folder, self._versions.path(version).name) as draft:
             rows.select(self._schema.names).write.partitionBy(self._column).parquet(str(draft))
             for value in covering:
                 (draft / f"{self._column}={value}").make_folder()
             for value in draft.partition_values(self._column):
                 partitions[value] = {"version": version, "label": label}
-            (draft / self.MANIFEST).write_text(json.dumps({"label": label, "partitions": partitions}))
+            (draft / self.MANIFEST).write_text(json.dumps({"label": label, "base": base, "partitions": partitions}))
         self._written.add(self._versions.path(version))
 
     def prune(self, keep: int) -> None:
