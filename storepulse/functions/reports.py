@@ -1,4 +1,4 @@
-"""Leaderboards as the text blocks that operators read."""
+"""Leaderboards and warnings as the text that operators read."""
 
 from dataclasses import dataclass
 
@@ -18,9 +18,10 @@ class BoardLayout:
     footer: str
 
 
-# The wording of the item report and of the page report.
+# The wording of the item report, of the page report and of the login warning.
 ITEM_BOARD = BoardLayout("item_id", "时间:", "No.%d: 商品id=%d 浏览量=%d", "-" * 29)
 PAGE_BOARD = BoardLayout("url", "时间：", "NO.%d: URL=%s 访问量=%d", "-" * 28)
+LOGIN_WARNING = "Warning(%d,%d,%d,%d秒内登录失败次数为%d)"
 
 
 def render_boards(rankings: DataFrame, layout: BoardLayout) -> DataFrame:
@@ -33,3 +34,10 @@ def render_boards(rankings: DataFrame, layout: BoardLayout) -> DataFrame:
         .agg(entries.alias("entries"))
         .select("window_end", F.concat_ws("\n", heading, "entries.line", F.lit(layout.footer)).alias("report"))
     )
+
+
+def render_login_warnings(bursts: DataFrame, within_s: int) -> DataFrame:
+    """One ``line`` per burst: the user, the seconds of its first and last failure, the time limit and the failures."""
+    times = (F.unix_seconds(name) for name in ("first_fail_ts", "last_fail_ts"))
+    line = F.format_string(LOGIN_WARNING, "user_id", *times, F.lit(within_s), "fails")
+    return bursts.select("user_id", "first_fail_ts", line.alias("line"))

@@ -20,7 +20,7 @@ LOWEST, HIGHEST = -(2**63), 2**63 - 1
 Transition = Callable[[Column, Column], Column]
 
 
-def _with_states(rows: DataFrame, keys: Sequence[str], steps: Column, start: Column, advance: Transition) -> DataFrame:
+def with_states(rows: DataFrame, keys: Sequence[str], steps: Column, start: Column, advance: Transition) -> DataFrame:
     """One row per element of the array ``steps``, as ``_step``, with the ``_state`` in which it is reached."""
 
     def unfold(elements: Column, entry: Column, move: Transition) -> Column:
@@ -65,9 +65,9 @@ def _scan(
         .agg(F.sort_array(F.collect_list(F.struct("_block", trials.alias("trials")))).alias("_blocks"))
         .where(F.size("_blocks") > 1)
     )
-    entries = _with_states(histories, keys, F.col("_blocks"), start, lambda state, each: skip_block(state, each.trials))
+    entries = with_states(histories, keys, F.col("_blocks"), start, lambda state, each: skip_block(state, each.trials))
     entered = blocks.join(entries.select(*keys, "_step._block", "_state"), [*keys, "_block"], "left")
-    return _with_states(entered, keys, steps, F.coalesce("_state", start), advance).select(*keys, "_step.*", "_state")
+    return with_states(entered, keys, steps, F.coalesce("_state", start), advance).select(*keys, "_step.*", "_state")
 
 
 def first_come_intervals(intervals: DataFrame, keys: Sequence[str], end: str, longest_s: int) -> DataFrame:

@@ -60,20 +60,21 @@ def opened_bursts(logins: DataFrame, within_s: int = WITHIN_S) -> DataFrame:
     return first_come_intervals(possible, ["user_id"], "closed_s", within_s)
 
 
-def login_fail_bursts(logins: DataFrame, min_fails: int = MIN_FAILS, within_s: int = WITHIN_S) -> DataFrame:
+def burst_alerts(bursts: DataFrame, min_fails: int = MIN_FAILS) -> DataFrame:
     """An alert for each of the :func:`opened_bursts` that reaches its deadline with at least ``min_fails``."""
-    return (
-        opened_bursts(logins, within_s)
-        .where(~F.col("cancelled") & (F.col("fails") >= min_fails))
-        .select(
-            "user_id",
-            F.timestamp_seconds("epoch_s").alias("first_fail_ts"),
-            F.timestamp_seconds("last_fail_s").alias("last_fail_ts"),
-            "fails",
-        )
+    return bursts.where(~F.col("cancelled") & (F.col("fails") >= min_fails)).select(
+        "user_id",
+        F.timestamp_seconds("epoch_s").alias("first_fail_ts"),
+        F.timestamp_seconds("last_fail_s").alias("last_fail_ts"),
+        "fails",
     )
 
 
+def login_fail_bursts(logins: DataFrame, min_fails: int = MIN_FAILS, within_s: int = WITHIN_S) -> DataFrame:
+    """The :func:`burst_alerts` of a login log."""
+    return burst_alerts(opened_bursts(logins, within_s), min_fails)
+
+
 def with_address_counts(bursts: DataFrame, logins: DataFrame) -> DataFrame:
     """Add ``ips`` to :func:`login_fail_bursts`: the number of distinct addresses that a burst came from."""
     failures = logins.where(failed() & timed("user_id")).select("user_id", "epoch_s", "ip").distinct()

@@ -1,12 +1,13 @@
 """Popular pages, late requests and request floods. The input is the parsed web server log."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storepulse.functions.time import MINUTE, utc_day
 from storepulse.operators.copies import COPIES, tally
 from storepulse.operators.graphs import page_rank
-from storepulse.operators.ranking import leaders
+from storepulse.operators.ranking import leaders, top_n
+from storepulse.operators.scans import with_states
 from storepulse.operators.sequences import look_around, with_next
 from storepulse.operators.windows import Sliding
 from storepulse.plans.disorder import with_front
@@ -48,18 +49,12 @@ def hot_pages_allowed_lateness(
     return leaders(arrived, windows, "url", places, after=F.col("front") - delay_s - lateness_s)
 
 
-def page_count_revisions(
-    requests: DataFrame, windows: Sliding = WINDOWS, delay_s: int = DELAY_S, lateness_s: int = LATENESS_S
-) -> DataFrame:
-    """The counts that late requests revised or missed, under the rules of :func:`hot_pages_allowed_lateness`.
-
-    ``first_views`` is the count as first published, ``final_views`` the count after all revisions, and ``dropped``
-    the number of requests that came too late even for that.
-    """
+def _fates(arrived: DataFrame, windows: Sliding, delay_s: int, lateness_s: int) -> DataFrame:
+    """Spans of each URL's requests that were ``dropped``, ``accepted`` late, or among a window's ``first_views``."""
     second, front = F.col("epoch_s"), F.col("front")
     # A request is too late for its oldest windows, revises the next ones, and is on time for the newest.
     bounds = tally(
-        _as_they_arrived(requests),
+        arrived,
         "url",
         windows.first(second).alias("oldest"),
         windows.first(F.greatest(second, front - delay_s - lateness_s)).alias("revisable"),
@@ -77,12 +72,78 @@ def page_count_revisions(
         counts = ((F.col(COPIES) * int(name == fate)).alias(name) for name in fates)
         return F.struct(F.col(start).alias("first"), (F.least(stop, "beyond") - 1).alias("last"), *counts)
 
-    totals = windows.add_up(bounds.select("url", F.inline(F.array(*map(span, fates)))), ["url"], list(fates))
+    return windows.add_up(bounds.select("url", F.inline(F.array(*map(span, fates)))), ["url"], list(fates))
+
+
+def page_count_revisions(
+    requests: DataFrame, windows: Sliding = WINDOWS, delay_s: int = DELAY_S, lateness_s: int = LATENESS_S
+) -> DataFrame:
+    """The counts that late requests revised or missed, under the rules of :func:`hot_pages_allowed_lateness`.
+
+    ``first_views`` is the count as first published, ``final_views`` the count after all revisions, and ``dropped``
+    the number of requests that came too late even for that.
+    """
+    totals = _fates(_as_they_arrived(requests), windows, delay_s, lateness_s)
     return windows.each_window(totals.where("accepted + dropped > 0")).select(
         "window_end", "url", "first_views", F.expr("first_views + accepted AS final_views"), "dropped"
     )
 
 
+def _late_raises(arrived: DataFrame, windows: Sliding, delay_s: int, lateness_s: int) -> DataFrame:
+    """The ``views`` that a ``url`` reaches in a published window with each ``step`` that brings it late requests."""
+    late, front = arrived.dropna(subset=["step"]), F.col("front")
+    spans = windows.spans(late, ["url", "step", "front"], "views", after=front - delay_s - lateness_s)
+    spans = spans.withColumn("last", F.least("last", windows.first(front - delay_s) - 1)).where("first <= last")
+    added = windows.each_window(spans).groupBy("window_end", "url", "step").agg(F.sum("views").alias("views"))
+    revised = windows.each_window(_fates(arrived, windows, delay_s, lateness_s).where("accepted > 0"))
+    so_far = F.sum("views").over(Window.partitionBy("window_end", "url").orderBy("step"))
+    return added.join(revised, ["window_end", "url"]).select(
+        "window_end", "step", "url", (F.col("first_views") + so_far).alias("views")
+    )
+
+
+def ranking_revisions(
+    arrived: DataFrame,
+    windows: Sliding = WINDOWS,
+    places: int = PLACES,
+    delay_s: int = DELAY_S,
+    lateness_s: int = LATENESS_S,
+) -> DataFrame:
+    """Each window's ranking as first published, ``revision`` 0, and after every ``step`` that changes it.
+
+    ``arrived`` has ``url``, ``epoch_s``, ``front``, and a ``step`` that orders arrivals. The last two may be null for a
+    request that is in time for all its windows. Counts never fall, so a step's ranking is the best of the ranking
+    before it and of the best counts that the step raises.
+    """
+
+    def advance(board: Column, step: Column) -> Column:
+        unraised = F.filter(board, lambda entry: ~F.array_contains(step["entries"]["url"], entry["url"]))
+        return F.slice(F.sort_array(F.concat(unraised, step["entries"])), 1, places)
+
+    first = leaders(arrived, windows, "url", places, after=F.col("front") - delay_s)
+    raises = _late_raises(arrived, windows, delay_s, lateness_s)
+    entry = F.struct((-F.col("views")).alias("minus_views"), "url")
+    # A window has a step for each millisecond of its lateness at most. The first ranking has none, and sorts first.
+    histories = (
+        top_n(raises, ["window_end", "step"], [F.desc("views"), "url"], places)
+        .unionByName(first, allowMissingColumns=True)
+        .groupBy("window_end", "step")
+        .agg(F.collect_list(entry).alias("entries"))
+        .groupBy("window_end")
+        .agg(F.sort_array(F.collect_list(F.struct("step", "entries"))).alias("steps"))
+    )
+    empty = F.array().cast("array<struct<minus_views: bigint, url: string>>")
+    revision = F.count("step").over(Window.partitionBy("window_end").orderBy("step")).cast("int")
+    return (
+        with_states(histories, ["window_end"], F.col("steps"), empty, advance)
+        .select("window_end", "_step.step", "_state", advance(F.col("_state"), F.col("_step")).alias("board"))
+        .where("board != _state")
+        .withColumn("revision", revision)
+        .select("window_end", "revision", "step", F.posexplode("board").alias("place", "entry"))
+        .selectExpr("window_end", "revision", "place + 1 AS rank", "entry.url", "-entry.minus_views AS views", "step")
+    )
+
+
 def request_floods(requests: DataFrame, max_requests: int = 30, within_s: int = MINUTE) -> DataFrame:
     """Per day, the addresses that sent more than ``max_requests`` within any ``within_s`` seconds."""
     loads = look_around(

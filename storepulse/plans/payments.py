@@ -66,11 +66,16 @@ def outcomes(pairs: DataFrame) -> DataFrame:
     )
 
 
+def matching_pairs(order_events: DataFrame, receipts: DataFrame, lower_s: int, upper_s: int) -> DataFrame:
+    """The distinct pairs of :func:`match_transactions`, each with its number of ``copies``."""
+    return _pairs(payments(order_events), bookings(receipts), lower_s, upper_s, "inner")
+
+
 def match_transactions(
     order_events: DataFrame, receipts: DataFrame, lower_s: int = -TOLERANCE_S, upper_s: int = TOLERANCE_S
 ) -> DataFrame:
     """Every payment with every receipt of its transaction that is from ``lower_s`` to ``upper_s`` seconds later."""
-    return outcomes(_pairs(payments(order_events), bookings(receipts), lower_s, upper_s, "inner")).drop("status")
+    return outcomes(matching_pairs(order_events, receipts, lower_s, upper_s)).drop("status")
 
 
 def reconcile_transactions(order_events: DataFrame, receipts: DataFrame, tolerance_s: int = TOLERANCE_S) -> DataFrame:

@@ -1,5 +1,7 @@
 """Results on the console, for an operator to read."""
 
+import sys
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -8,8 +10,9 @@ def print_lines(rows: DataFrame, text: Column | str) -> None:
     """Print ``text`` for every row. Rows are fetched a partition at a time."""
     for (line,) in rows.select(text).toLocalIterator():
         print(line)
+    sys.stdout.flush()
 
 
-def print_rows(rows: DataFrame, label: str) -> None:
-    """Print every row as a line of JSON behind a label."""
-    print_lines(rows, F.concat(F.lit(f"{label}> "), F.to_json(F.struct("*"), {"timeZone": "UTC"})))
+def labelled_json(label: str) -> Column:
+    """A row as a line of JSON behind a label."""
+    return F.concat(F.lit(f"{label}> "), F.to_json(F.struct("*"), {"timeZone": "UTC"}))

@@ -1,65 +1,102 @@
-"""The daily click limit and ad clicks per province, live."""
+"""The daily click limit and ad clicks per province, live.
+
+Each user's count for an ad and day lies in Spark's state store, where a batch touches only the keys that it has clicks
+for, and which drops a day once it is over. Clicks wait outside it just until the allowed disorder has passed.
+"""
 
 from collections.abc import Callable
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storepulse.functions.columns import timed
-from storepulse.functions.time import DAY
-from storepulse.operators.copies import tally
+from storepulse.functions.time import DAY, floor_to, utc_day
+from storepulse.operators.copies import COPIES, tally
 from storepulse.operators.windows import Sliding
 from storepulse.plans import ads
 from storepulse.sources.logs import AD_CLICKS, Source
-from storepulse.storage.scratch import cached
+from storepulse.storage.journal import Journal
+from storepulse.storage.scratch import save
 from storepulse.streaming.job import DELAY_S, StreamJob
-from storepulse.streaming.settling import Keep, Stretch, on_settled
-
+from storepulse.streaming.settling import Stretch, count_panes, follow, screened
 
-def _clicks(job: StreamJob, source: Source | str) -> DataFrame:
-    return job.watermark(job.set_aside(job.read(AD_CLICKS, source), timed("user_id", "ad_id"), "set_aside_clicks"))
+PLACE = ["province", "city"]
 
 
-def _daily_counts(reach_s: int) -> Keep:
-    """Keep the clicks of the last ``reach_s`` seconds, and one count per user and ad for their day until then.
+def number_clicks(
+    job: StreamJob, source: Source | str, up_to: int, publish: Callable[[DataFrame, Stretch], object]
+) -> None:
+    """Call ``publish(numbered, stretch)`` with the clicks that each batch settles, as far as they are among the first
+    ``up_to`` of their user, ad and day.
 
-    The count is dated at midnight, so it takes the first places of its day. Earlier days are forgotten.
+    A late click is listed in ``late_clicks``. It takes the next free ``ordinal`` unless its day is over.
     """
+    clicks, usable = job.read(AD_CLICKS, source), timed("user_id", "ad_id")
+    totals = (
+        job.expiring(clicks.where(usable))
+        .groupBy(F.window("event_time", "1 day"), utc_day(), "user_id", "ad_id")
+        .agg(F.max("epoch_s").alias("epoch_s"), F.count("*").alias("day_total"))
+        .select("user_id", "ad_id", "epoch_s", "day_total")
+    )
+    stream = screened(clicks, usable, "set_aside_clicks").unionByName(totals, allowMissingColumns=True)
+    is_click, second = F.col("day_total").isNull(), F.col("epoch_s")
+
+    def settle(arrived: DataFrame, stretch: Stretch) -> DataFrame:
+        has_late = not arrived.where(second < stretch.start_s).isEmpty()
+        if has_late:
+            late = arrived.where(is_click & (second < stretch.start_s))
+            job.append("late_clicks", late.drop("day_total"), stretch.batch_id)
+        if has_late or not stretch.is_empty:
+            rows = arrived.where(second >= stretch.start_s // DAY * DAY).union(stretch.earlier(arrived.schema))
+            # Whatever part of a day's total is not waiting here was numbered by earlier batches.
+            taken = F.max("day_total") - F.sum(F.when(is_click, F.col(COPIES)))
+            before = rows.withColumn("day", utc_day()).groupBy(*ads.LIMITED_BY).agg(taken.alias("taken"))
+            numbered = ads.numbered_clicks(rows.where(is_click & (second < stretch.end_s)).drop("day_total"), up_to)
+            ordinal = F.col("ordinal") + F.col("taken")
+            numbered = numbered.join(before, list(ads.LIMITED_BY)).where(ordinal <= up_to)
+            publish(numbered.withColumn("ordinal", ordinal.cast("int")).drop("taken"), stretch)
+        return arrived
+
+    def condense(batch: DataFrame, _: int) -> DataFrame:
+        return count_panes(batch, ["user_id", "ad_id", *PLACE, "day_total"])
+
+    job.table("late_clicks").declare(tally(clicks, "user_id", "ad_id", *PLACE, "epoch_s").schema)
+    follow(job, "click_limit", stream, condense, settle)
 
-    def keep(rows: DataFrame, now_s: int) -> DataFrame:
-        cut_s = now_s - reach_s
-        midnight_s = cut_s // DAY * DAY
-        counts = tally(rows.where(F.col("epoch_s").between(midnight_s, cut_s - 1)), "user_id", "ad_id")
-        return rows.where(F.col("epoch_s") >= cut_s).unionByName(
-            counts.withColumn("epoch_s", F.lit(midnight_s)), allowMissingColumns=True
-        )
 
-    return keep
-
-
-def watch_click_limit(
-    job: StreamJob, source: Source | str, max_clicks: int, report: Callable[[DataFrame, int], object]
-) -> None:
-    """Call ``report(warnings, batch_id)`` with the users that each batch takes over the daily limit on an ad."""
+def ad_blacklist(
+    spark: SparkSession,
+    source: Source | str,
+    output: str,
+    max_clicks: int = ads.MAX_CLICKS,
+    delay_s: int | None = DELAY_S,
+) -> StreamJob:
+    """Append a warning to ``blacklist`` when a user clicks one ad more than ``max_clicks`` times in a UTC day."""
+    job = StreamJob(spark, output, delay_s)
 
-    def publish(rows: DataFrame, stretch: Stretch) -> None:
-        warnings = ads.ad_blacklist(rows, max_clicks)
-        report(warnings.where(stretch.decides(F.unix_seconds("flagged_at"))), stretch.batch_id)
+    def publish(numbered: DataFrame, stretch: Stretch) -> None:
+        job.append("blacklist", ads.warnings(numbered, max_clicks), stretch.batch_id)
 
-    on_settled(job, "click_limit", _clicks(job, source), ["user_id", "ad_id"], _daily_counts(0), publish)
+    number_clicks(job, source, max_clicks + 1, publish)
+    return job
 
 
-def ad_blacklist(
+def cap_ad_clicks(
     spark: SparkSession,
     source: Source | str,
     output: str,
     max_clicks: int = ads.MAX_CLICKS,
     delay_s: int | None = DELAY_S,
 ) -> StreamJob:
-    """Append a warning to ``blacklist`` when a user clicks one ad more than ``max_clicks`` times in a UTC day."""
+    """Append each user's first ``max_clicks`` on an ad per day to ``clicks``, and a warning beyond to ``blacklist``."""
     job = StreamJob(spark, output, delay_s)
-    watch_click_limit(job, source, max_clicks, partial(job.append, "blacklist"))
+
+    def publish(numbered: DataFrame, stretch: Stretch) -> None:
+        numbered = save(numbered, "clicks").rows
+        job.append("clicks", ads.billable(numbered, max_clicks), stretch.batch_id)
+        job.append("blacklist", ads.warnings(numbered, max_clicks), stretch.batch_id)
+
+    number_clicks(job, source, max_clicks + 1, publish)
     return job
 
 
@@ -74,15 +111,17 @@ def ad_clicks_by_province(
 ) -> StreamJob:
     """Append each closed window's billable clicks per province to ``counts``, and warnings to ``blacklist``."""
     job = StreamJob(spark, output, delay_s)
-
-    def publish(rows: DataFrame, stretch: Stretch) -> None:
-        closed = Sliding(size_s, slide_s).ending_between(stretch.start_s, stretch.end_s)
-        with cached(ads.numbered_clicks(rows, max_clicks + 1)) as numbered:
-            warnings = ads.warnings(numbered.where(stretch.decides(F.col("epoch_s"))), max_clicks)
-            job.append("blacklist", warnings, stretch.batch_id)
-            kept = numbered.where(F.col("ordinal") <= max_clicks)
-            job.append("counts", closed.count(kept, ["province"], "clicks"), stretch.batch_id)
-
-    keys = ["user_id", "ad_id", "province", "city"]
-    on_settled(job, "counts", _clicks(job, source), keys, _daily_counts(size_s), publish)
+    windows, recent = Sliding(size_s, slide_s), Journal(job.state / "recent" / "provinces")
+
+    def publish(numbered: DataFrame, stretch: Stretch) -> None:
+        numbered, batch_id = save(numbered, "clicks").rows, stretch.batch_id
+        job.append("blacklist", ads.warnings(numbered, max_clicks), batch_id)
+        pane = floor_to("epoch_s", windows.pane_s).alias("epoch_s")
+        panes = tally(numbered.where(F.col("ordinal") <= max_clicks), "province", pane)
+        known = panes.union(recent.read(batch_id, panes.schema, stretch.start_s - size_s))
+        closed = windows.ending_between(stretch.start_s, stretch.end_s)
+        job.append("counts", closed.count(known, ["province"], "clicks"), batch_id)
+        recent.append(batch_id, panes, stretch.end_s - size_s, stretch.newest_s)
+
+    number_clicks(job, source, max_clicks + 1, publish)
     return job

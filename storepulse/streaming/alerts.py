@@ -3,16 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storepulse.plans.ads import MAX_CLICKS
+from storepulse.plans.ads import MAX_CLICKS, warnings
 from storepulse.plans.logins import WITHIN_S
-from storepulse.plans.orders import TIMEOUT_S
+from storepulse.plans.orders import TIMEOUT_S, status
 from storepulse.sources.logs import Source
-from storepulse.streaming.ads import watch_click_limit
-from storepulse.streaming.job import DELAY_S, StreamJob
+from storepulse.streaming.ads import number_clicks
+from storepulse.streaming.job import DELAY_S, WITHDRAWN, StreamJob
 from storepulse.streaming.logins import watch_fail_pairs
-from storepulse.streaming.orders import CREATE_WAIT_S, MEMORY_S, watch_order_status
+from storepulse.streaming.orders import CREATE_WAIT_S, status_ruling, watch_orders
+from storepulse.streaming.settling import Stretch
 
-KINDS = ("click_limit", "login_failures", "order_timeout", "pay_without_create")
+ORDER_KINDS = ("order_timeout", "pay_without_create")
+KINDS = ("click_limit", "login_failures", *ORDER_KINDS)
 
 
 def alert_feed(
@@ -31,9 +33,10 @@ def alert_feed(
     """Append every alert, as ``kind``, ``subject_id`` and ``alert_ts``, to ``feed`` and to the output of its kind.
 
     With ``console`` the alerts are printed too, labelled by kind. Each detector is a query of its own, so a quiet log
-    does not hold up the others.
+    does not hold up the others. Order alerts that a later record overturns are listed in ``withdrawn``.
     """
     job = StreamJob(spark, output, delay_s)
+    job.allow_withdrawals("feed", *ORDER_KINDS)
     feed = job.table("feed")
     feed.declare("kind string, subject_id bigint, alert_ts timestamp")
 
@@ -42,20 +45,23 @@ def alert_feed(
         for kind in kinds:
             job.append(kind, feed.read_batch(batch).where(F.col("kind") == kind), batch)
 
-    def on_clicks(warnings: DataFrame, batch_id: int) -> None:
-        deliver(warnings.select(F.lit("click_limit"), "user_id", "flagged_at"), f"clicks-{batch_id}", "click_limit")
+    def on_clicks(numbered: DataFrame, stretch: Stretch) -> None:
+        alerts = warnings(numbered, max_clicks).select(F.lit("click_limit"), "user_id", "flagged_at")
+        deliver(alerts, f"clicks-{stretch.batch_id}", "click_limit")
 
     def on_logins(pairs: DataFrame, batch_id: int) -> None:
         alerts = pairs.select(F.lit("login_failures"), "user_id", "last_fail_ts")
         deliver(alerts, f"logins-{batch_id}", "login_failures")
 
-    def on_orders(verdicts: DataFrame, batch_id: int) -> None:
-        kind = F.when(F.col("status") == "timeout", "order_timeout").otherwise(F.col("status"))
-        time = F.timestamp_seconds(F.coalesce(F.col("create_s") + timeout_s, "pay_s"))
-        alerts = verdicts.where("status != 'paid'").select(kind, "order_id", time)
-        deliver(alerts, f"orders-{batch_id}", "order_timeout", "pay_without_create")
+    def on_orders(decided: DataFrame, overturned: DataFrame, batch_id: int) -> None:
+        of_either_kind = overturned.select(F.explode(F.lit(list(ORDER_KINDS))), "order_id")
+        job.withdraw(of_either_kind.toDF("kind", "subject_id"), batch_id)
+        alerts = decided.where("verdict.kind != 'paid'").select("verdict.kind", "order_id", "verdict.time")
+        deliver(alerts, f"orders-{batch_id}", *ORDER_KINDS)
 
-    watch_click_limit(job, clicks_source, max_clicks, on_clicks)
+    kind = F.when(status(timeout_s) == "timeout", "order_timeout").otherwise(status(timeout_s)).alias("kind")
+    time = F.timestamp_seconds(F.coalesce(F.col("create_s") + timeout_s, "pay_s")).alias("time")
+    number_clicks(job, clicks_source, max_clicks + 1, on_clicks)
     watch_fail_pairs(job, logins_source, fails_within_s, on_logins)
-    watch_order_status(job, orders_source, timeout_s, create_wait_s, MEMORY_S, on_orders)
-    return job.print(*KINDS) if console else job
+    watch_orders(job, orders_source, status_ruling(F.struct(kind, time), timeout_s, create_wait_s), on_orders)
+    return job.print(*KINDS, WITHDRAWN) if console else job

@@ -9,7 +9,8 @@ from storepulse.sources import csv_lines
 from storepulse.sources.logs import CSV_LINES, USER_BEHAVIOR, Source
 from storepulse.sources.topics import Topic
 from storepulse.storage.scratch import cached
-from storepulse.streaming.job import StreamJob
+from storepulse.streaming.job import START_OF_TIME_S, StreamJob
+from storepulse.streaming.settling import NEWEST, Stretch, follow, screened
 
 BEHAVIOR_TOPIC = "hotItems"
 
@@ -54,19 +55,37 @@ def archive_behavior(
 ) -> StreamJob:
     """Append each behavior record to ``archive``, by event day, as soon as it is first delivered.
 
-    Records are remembered for ``delay_s`` of event time, so that is how late a record or a copy may come.
+    Spark's state remembers the records of the last ``delay_s`` of event time. Older ones are looked up in their days of
+    the archive instead, so no record or copy is ever too late.
     """
     job = StreamJob(spark, output, delay_s)
-    record = ["user_id", "item_id", "category_id", "behavior"]
+    records, record = job.read(USER_BEHAVIOR, source), ["user_id", "item_id", "category_id", "behavior"]
+    as_archived = [*record, F.timestamp_seconds("epoch_s").alias("ts"), utc_day().alias("day")]
     # Unlike dropDuplicates, an aggregation merges copies before the shuffle. A record is new in the only batch that
     # has delivered it, and the current timestamp tells batches apart because a retried batch keeps its own.
     new_records = (
-        job.watermark(job.set_aside(job.read(USER_BEHAVIOR, source), timed()))
+        job.expiring(records.where(timed()))
         .withColumn("batch_time", F.current_timestamp())
         .groupBy("event_time", "epoch_s", *record)
         .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
         .where("is_new")
-        .select(*record, F.timestamp_seconds("epoch_s").alias("ts"), utc_day().alias("day"))
+        .drop("event_time")
     )
-    job.write("archive", new_records, mode="update", partition_by=["day"])
+    state_s = F.greatest("epoch_s", F.lit(START_OF_TIME_S))
+
+    def condense(batch: DataFrame, front_s: int) -> DataFrame:
+        """The state's word on recent records, and the raw deliveries of those that it may have forgotten."""
+        is_recent = state_s > front_s - job.delay_s
+        wanted = batch.where(F.col("epoch_s").isNull() | (F.col("is_new").isNotNull() == is_recent))
+        return wanted.withColumn(NEWEST, state_s)
+
+    def archive(arrived: DataFrame, stretch: Stretch) -> None:
+        fresh, old = (arrived.where(kind).select(as_archived) for kind in ("is_new", "is_new IS NULL"))
+        if days := old.agg(F.collect_set(F.unix_date("day"))).first()[0]:
+            fresh = fresh.union(old.subtract(job.result("archive").where(F.unix_date("day").isin(days))))
+        job.append("archive", fresh, stretch.batch_id, partition_by=["day"])
+
+    job.table("archive").declare(records.select(as_archived).schema)
+    deliveries = screened(records, timed()).drop("arrival_ms")
+    follow(job, "archive", new_records.unionByName(deliveries, allowMissingColumns=True), condense, archive)
     return job

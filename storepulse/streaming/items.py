@@ -1,49 +1,45 @@
 """Trending items, live."""
 
-from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from storepulse.functions.columns import timed
-from storepulse.operators.copies import COPIES
+from storepulse.functions.reports import ITEM_BOARD, render_boards
 from storepulse.operators.ranking import changes, leaders, net_changes
 from storepulse.operators.windows import Sliding
-from storepulse.plans.items import PLACES, WINDOWS, rank_counts_sql, rank_panes_sql
+from storepulse.plans.items import PLACES, WINDOWS, rank_counts_sql
 from storepulse.sources import csv_lines
 from storepulse.sources.logs import USER_BEHAVIOR, Source
 from storepulse.sources.topics import Topic
 from storepulse.streaming.ingest import BEHAVIOR_TOPIC
 from storepulse.streaming.job import DELAY_S, StreamJob
 from storepulse.streaming.settling import (
-    CarriedRows,
+    NEWEST,
     Stretch,
-    count_panes,
-    on_settled,
-    recent,
-    settled_until,
+    follow,
+    on_closed_windows,
+    screened,
     write_closed_windows,
 )
 
-COUNT_PANES = """
-    SELECT epoch_s - pmod(epoch_s, :pane_s) AS pane_start_s, item_id, count(*) AS copies
-    FROM IDENTIFIER(:view)
-    WHERE behavior = 'pv'
-    GROUP BY window(event_time, :pane), pane_start_s, item_id
+# In both statements epoch_s is the end of a window.
+VIEWS_IN_WINDOWS = """
+    SELECT item_id, end_s AS epoch_s
+    FROM {events}
+    LATERAL VIEW explode(sequence(epoch_s - pmod(epoch_s, :slide_s) + :size_s, epoch_s + 1, -:slide_s)) AS end_s
+    WHERE behavior = 'pv' AND pmod(epoch_s, :slide_s) < :size_s
 """
-
-BOARD = "window_end timestamp, item_id bigint, views bigint, rank int"
+COUNT_VIEWS = "SELECT epoch_s, item_id, count(*) AS views FROM {views} GROUP BY event_time, epoch_s, item_id"
 
 
 def _item_views(job: StreamJob, source: Source | str) -> DataFrame:
-    return job.set_aside(job.read(USER_BEHAVIOR, source).where(F.col("behavior") == "pv"), timed("item_id"))
+    return screened(job.read(USER_BEHAVIOR, source).where(F.col("behavior") == "pv"), timed("item_id"))
 
 
 def _write_rankings(job: StreamJob, views: DataFrame, windows: Sliding, places: int) -> None:
-    write_closed_windows(
-        job, "rankings", views, ["item_id"], windows, lambda rows, closed: leaders(rows, closed, "item_id", places)
-    )
+    write_closed_windows(job, "rankings", views, ["item_id"], windows, partial(leaders, key="item_id", n=places))
 
 
 def hot_items(
@@ -61,6 +57,26 @@ def hot_items(
     return job
 
 
+def leaderboard_text(
+    spark: SparkSession,
+    source: Source | str,
+    output: str,
+    size_s: int = WINDOWS.size_s,
+    slide_s: int = WINDOWS.slide_s,
+    places: int = PLACES,
+    console: bool = False,
+    delay_s: int | None = DELAY_S,
+) -> StreamJob:
+    """Append each closed window's most viewed items to ``reports`` as a text block, and with ``console`` print it."""
+    job = StreamJob(spark, output, delay_s)
+
+    def render(rows: DataFrame, closed: Sliding) -> DataFrame:
+        return render_boards(leaders(rows, closed, "item_id", places), ITEM_BOARD)
+
+    write_closed_windows(job, "reports", _item_views(job, source), ["item_id"], Sliding(size_s, slide_s), render)
+    return job.print_text("reports", "report") if console else job
+
+
 def hot_items_from_topic(
     spark: SparkSession,
     destination: str,
@@ -75,8 +91,8 @@ def hot_items_from_topic(
     job = StreamJob(spark, output, delay_s)
     lines = Topic(destination, topic).stream(spark).select(F.col("value").alias("line"))
     parsed = csv_lines.parse_lines(lines.withColumn("feed", F.lit(USER_BEHAVIOR.name)))
-    job.write("quarantine", parsed.where("reason IS NOT NULL").select("line", "reason"))
-    _write_rankings(job, parsed.where("reason IS NULL AND behavior = 'pv'"), Sliding(size_s, slide_s), places)
+    checked = screened(parsed, F.col("reason").isNull(), "quarantine", shown=["line", "reason"])
+    _write_rankings(job, checked.where("behavior = 'pv' OR epoch_s IS NULL"), Sliding(size_s, slide_s), places)
     return job
 
 
@@ -100,38 +116,46 @@ def item_view_counts(
     if counts.batches():
         counts.expose(view)
 
-    def publish(rows: DataFrame, stretch: Stretch) -> None:
-        closed = windows.ending_between(stretch.start_s, stretch.end_s)
-        job.append("counts", closed.count(rows, ["item_id"], "views"), stretch.batch_id)
+    def publish(rows: DataFrame, closed: Sliding, batch_id: int) -> None:
+        job.append("counts", closed.count(rows, ["item_id"], "views"), batch_id)
         counts.expose(view)
-        job.append("rankings", rank_counts_sql(counts.read_batch(stretch.batch_id), places), stretch.batch_id)
+        job.append("rankings", rank_counts_sql(counts.read_batch(batch_id), places), batch_id)
 
-    views = job.watermark(_item_views(job, source))
-    on_settled(job, "counts", views, ["item_id"], recent(size_s), publish, windows.pane_s)
+    on_closed_windows(job, "counts", _item_views(job, source), ["item_id"], windows, publish)
     return job
 
 
-def _write_changelog(
-    job: StreamJob, counts: DataFrame, windows: Sliding, rank: Callable[[DataFrame], DataFrame]
-) -> None:
-    """After every batch, ``rank`` all open windows and append to ``changelog`` how their boards changed.
+def _write_changelog(job: StreamJob, events: DataFrame, windows: Sliding, places: int) -> None:
+    """After every batch, append to ``changelog`` how the boards of the open windows changed.
 
-    ``counts`` is a streaming count of ``copies`` per pane and ``item_id``. A batch holds only the counts that it
-    raised, so the latest count of every pane that still matters is carried along, as are the boards last published.
+    Every item's count in every open window lies in Spark's state store, which hands over only those that a batch
+    raised. Counts never fall, so a new board is the best of the old board and of the raised counts.
     """
-    latest_counts = CarriedRows(job, "panes", counts.schema)
-    boards = CarriedRows(job, "boards", StructType.fromDDL(BOARD))
+    spark, end_s = job.spark, F.col("epoch_s")
+    views = spark.sql(VIEWS_IN_WINDOWS, args={"size_s": windows.size_s, "slide_s": windows.slide_s}, events=events)
+    raised = spark.sql(COUNT_VIEWS, views=job.expiring(views, more_s=windows.size_s))
 
-    def revise(raised: DataFrame, batch_id: int) -> None:
-        closed_s = settled_until(job, "changelog", batch_id - 1, windows.pane_s)
-        is_open = F.unix_seconds("window_end") > closed_s
-        known = recent(windows.size_s)(latest_counts.before(batch_id), closed_s).unionByName(raised)
-        latest = latest_counts.store(known.groupBy("item_id", "epoch_s").agg(F.max(COPIES).alias(COPIES)), batch_id)
-        changed = changes(boards.before(batch_id).where(is_open), boards.store(rank(latest).where(is_open), batch_id))
-        job.append("changelog", changed.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
+    def best(counts: DataFrame) -> DataFrame:
+        return rank_counts_sql(counts.withColumn("window_end", F.timestamp_seconds(end_s)), places)
 
-    job.table("changelog").declare(f"{BOARD}, is_add boolean, batch_id bigint")
-    job.for_each_batch("changelog", counts, revise, mode="update")
+    def condense(batch: DataFrame, _: int) -> DataFrame:
+        contenders = best(batch).select(F.unix_seconds("window_end").alias("epoch_s"), "item_id", "views")
+        return contenders.withColumns({NEWEST: end_s - windows.size_s, "is_end": end_s.isNull()})
+
+    def revise(contenders: DataFrame, stretch: Stretch) -> DataFrame:
+        contenders, earlier = contenders.where(end_s > stretch.start_s), stretch.earlier(contenders.schema)
+        touched = earlier.join(contenders.select("epoch_s"), "epoch_s", "semi")
+        old, new = (
+            best(known.groupBy("epoch_s", "item_id").agg(F.max("views").alias("views")))
+            for known in (touched, contenders.union(touched))
+        )
+        batch_id = F.lit(stretch.batch_id).cast("bigint")
+        job.append("changelog", changes(old, new).withColumn("batch_id", batch_id), stretch.batch_id)
+        return contenders
+
+    board = "window_end timestamp, item_id bigint, views bigint, rank int"
+    job.table("changelog").declare(f"{board}, is_add boolean, batch_id bigint")
+    follow(job, "changelog", raised, condense, revise, lead_s=windows.size_s)
 
 
 def provisional_hot_items(
@@ -148,9 +172,8 @@ def provisional_hot_items(
     A row adds an entry to a window's board or, if ``is_add`` is false, retracts one that an earlier batch added.
     """
     job = StreamJob(spark, output, delay_s)
-    windows = Sliding(size_s, slide_s)
-    panes = count_panes(job.watermark(_item_views(job, source)), ["item_id"], windows.pane_s)
-    _write_changelog(job, panes, windows, lambda counts: leaders(counts, windows, "item_id", places))
+    views = job.set_aside(job.read(USER_BEHAVIOR, source).where(F.col("behavior") == "pv"), timed("item_id"))
+    _write_changelog(job, views, Sliding(size_s, slide_s), places)
     return job
 
 
@@ -169,12 +192,10 @@ def hot_items_sql(
     The changelog is that of :func:`provisional_hot_items`.
     """
     job = StreamJob(spark, output, delay_s)
-    windows = Sliding(size_s, slide_s)
     events = job.set_aside(job.read(USER_BEHAVIOR, source), timed("item_id"))
-    job.watermark(events.select("item_id", "behavior", "epoch_s"), behavior="pv").createOrReplaceTempView(view)
-    arguments = {"view": view, "pane_s": windows.pane_s, "pane": f"{windows.pane_s} seconds"}
-    panes = spark.sql(COUNT_PANES, args=arguments).withColumnRenamed("pane_start_s", "epoch_s")
-    _write_changelog(job, panes, windows, lambda counts: rank_panes_sql(counts, windows, places))
+    event_time = F.timestamp_seconds("epoch_s").alias("event_time")
+    events.select("item_id", "behavior", "epoch_s", event_time).createOrReplaceTempView(view)
+    _write_changelog(job, spark.table(view), Sliding(size_s, slide_s), places)
     return job
 
 

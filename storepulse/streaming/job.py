@@ -15,7 +15,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from storepulse.functions.time import DAY, FIRST_SECOND, LAST_SECOND, window_end
 from storepulse.sources.logs import Log, Source
-from storepulse.storage.console import print_rows
+from storepulse.storage.console import labelled_json, print_lines
 from storepulse.storage.paths import SharedPath
 from storepulse.storage.scratch import save, scratch_scope
 from storepulse.storage.tables import AppendTable
@@ -23,6 +23,7 @@ from storepulse.streaming.settings import BATCHES_WITHOUT_DATA, starting_queries
 
 DELAY_S = 10
 POLL_S = 0.05
+WITHDRAWN = "withdrawn"
 
 # Spark's watermark starts at 1970. Older events wait under this time, so that they are not late from the outset.
 START_OF_TIME_S = 1
@@ -44,8 +45,9 @@ class StreamJob:
         self.state = self.output / "state"
         self.queries: dict[str, StreamingQuery] = {}
         self.settings = {BATCHES_WITHOUT_DATA: "true"}
-        self._delay_s = FOREVER_S if delay_s is None else delay_s
-        self._printed: set[str] = set()
+        self.delay_s = FOREVER_S if delay_s is None else delay_s
+        self._printed: dict[str, Column] = {}
+        self._withdrawable: set[str] = set()
         self._writers: dict[str, DataStreamWriter] = {}
         self._end_marks = self.state / "end_of_input"
         self._batches_are_bounded = False
@@ -56,29 +58,36 @@ class StreamJob:
         return log.stream(self.spark, source)
 
     def set_aside(self, records: DataFrame, usable: Column, name: str = "set_aside") -> DataFrame:
-        """Return the ``usable`` records, and write all others to the output ``name``."""
+        """Return the ``usable`` records. A query of its own writes all others to the output ``name``."""
         self.write(name, records.where(~usable.eqNullSafe(True)))
         return records.where(usable)
 
-    def watermark(self, events: DataFrame, **passing: object) -> DataFrame:
-        """Add the watermarked column ``event_time`` to events that have an ``epoch_s``.
+    def _marks(self) -> DataFrame:
+        """A stream cannot tell that its input has ended, so :meth:`finish` sends a row to this one."""
+        self._end_marks.make_folder()
+        return self.spark.readStream.text(str(self._end_marks))
+
+    def _with_delay(self, events: DataFrame, more_s: int = 0) -> DataFrame:
+        days, seconds = divmod(self.delay_s + more_s, DAY)
+        return events.withWatermark("event_time", f"{days} days {seconds} seconds")
+
+    def with_end_mark(self, rows: DataFrame) -> DataFrame:
+        """Add the column ``is_end``, and once the input has ended a row that has only this set."""
+        return rows.unionByName(self._marks().select(F.lit(True).alias("is_end")), allowMissingColumns=True)
+
+    def expiring(self, events: DataFrame, more_s: int = 0) -> DataFrame:
+        """Add ``event_time``, by which Spark drops state once it is ``more_s`` older than the allowed disorder."""
+        return self._with_delay(events.withColumn("event_time", _event_time()), more_s)
 
-        A stream cannot tell that its input has ended, so :meth:`finish` sends a mark from the far future, which moves
-        the watermark and is then discarded. Spark applies later filters ahead of the watermark, so ``passing`` must
-        give the mark values that get through them.
+    def watermark(self, events: DataFrame) -> DataFrame:
+        """Add ``event_time``, by which Spark closes windows, to events that have an ``epoch_s``.
+
+        The end of the input is a mark from the far future, which moves the watermark and is then discarded.
         """
         end = F.timestamp_seconds(F.lit(END_OF_INPUT_S))
-        self._end_marks.make_folder()
-        marks = self.spark.readStream.text(str(self._end_marks)).select(
-            end.alias("event_time"), *(F.lit(value).alias(name) for name, value in passing.items())
-        )
-        days, seconds = divmod(self._delay_s, DAY)
-        return (
-            events.withColumn("event_time", F.timestamp_seconds(F.greatest("epoch_s", F.lit(START_OF_TIME_S))))
-            .unionByName(marks, allowMissingColumns=True)
-            .withWatermark("event_time", f"{days} days {seconds} seconds")
-            .where(F.col("event_time") < end)
-        )
+        marks = self._marks().select(end.alias("event_time"))
+        marked = events.withColumn("event_time", _event_time()).unionByName(marks, allowMissingColumns=True)
+        return self._with_delay(marked).where(F.col("event_time") < end)
 
     def checkpoint(self, name: str) -> SharedPath:
         return self.state / "checkpoints" / name
@@ -87,15 +96,15 @@ class StreamJob:
         """Make a query part of the job."""
         self._writers[name] = writer.option("checkpointLocation", str(self.checkpoint(name)))
 
-    def write(self, name: str, rows: DataFrame, mode: str = "append", partition_by: Sequence[str] = ()) -> None:
+    def write(self, name: str, rows: DataFrame) -> None:
         """Append a stream to the output ``name``."""
 
         def handle(batch: DataFrame, batch_id: int) -> None:
-            if not self.append(name, batch, batch_id, partition_by):
+            if not self.append(name, batch, batch_id):
                 consume(batch)
 
         self.table(name).declare(rows.schema)
-        self.for_each_batch(name, rows, handle, mode)
+        self.for_each_batch(name, rows, handle)
 
     def for_each_batch(
         self, name: str, rows: DataFrame, handle: Callable[[DataFrame, int], None], mode: str = "append"
@@ -110,15 +119,35 @@ class StreamJob:
         """Append a micro-batch's ``rows`` to the output ``name`` unless they are there, and say whether it did."""
         table = self.table(name)
         is_new = table.append(rows, batch, partition_by)
-        if is_new and name in self._printed:
-            print_rows(table.read_batch(batch), label=name)
+        # Printing has a mark of its own, as a stop may come between writing and printing.
+        printed = table.batch_folder(batch) / "_printed"
+        if name in self._printed and not printed.exists():
+            print_lines(table.read_batch(batch).orderBy(table.schema().names[0]), self._printed[name])
+            printed.write_text("")
         return is_new
 
     def print(self, *names: str) -> "StreamJob":
-        """Also print the rows of the named outputs to the console as they are written, labelled with the name."""
-        self._printed.update(names)
+        """Also print the rows of the named outputs to the console as they are written, labelled with the name.
+
+        No row is left unprinted, but one may be printed again if the job is stopped just then.
+        """
+        self._printed = {name: labelled_json(name) for name in names} | self._printed
+        return self
+
+    def print_text(self, name: str, column: str) -> "StreamJob":
+        """Like :meth:`print`, for an output that has its rows as readable text in ``column``."""
+        self._printed[name] = F.col(column)
         return self
 
+    def allow_withdrawals(self, *names: str) -> None:
+        """Let :meth:`withdraw` apply to the named outputs."""
+        self._withdrawable.update(names)
+
+    def withdraw(self, keys: DataFrame, batch_id: int) -> None:
+        """Take back the rows with these ``keys`` that earlier batches wrote, by listing the keys in ``withdrawn``."""
+        if not keys.isEmpty():
+            self.append(WITHDRAWN, keys, batch_id)
+
     def route(self, rows: DataFrame, batch: int | str, outputs: Mapping[str, Column]) -> None:
         """Append a micro-batch's ``rows`` to each named output whose condition they meet."""
         computed = save(rows, "routed").rows
@@ -130,8 +159,9 @@ class StreamJob:
         return AppendTable(self.spark, str(self.output / name))
 
     def result(self, name: str, *more: str) -> DataFrame:
-        """Everything written so far to the named outputs."""
-        rows = self.table(name).read()
+        """Everything written so far to the named outputs, less what was withdrawn."""
+        table, withdrawn = self.table(name), self.table(WITHDRAWN)
+        rows = table.read_without(withdrawn) if name in self._withdrawable and withdrawn.batches() else table.read()
         return rows.unionByName(self.result(*more)) if more else rows
 
     @contextmanager
@@ -178,6 +208,10 @@ class StreamJob:
         return self.catch_up()
 
 
+def _event_time() -> Column:
+    return F.timestamp_seconds(F.greatest("epoch_s", F.lit(START_OF_TIME_S)))
+
+
 def tumbling(size_s: int) -> list[Column]:
     """The grouping keys of a tumbling window: ``window``, by which Spark closes it, and its ``window_end``."""
     return [F.window("event_time", f"{size_s} seconds"), window_end(size_s)]

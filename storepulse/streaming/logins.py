@@ -7,18 +7,42 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storepulse.functions.columns import timed
+from storepulse.functions.reports import render_login_warnings
 from storepulse.operators.windows import Sliding
 from storepulse.plans import logins
 from storepulse.sources.logs import LOGINS, Source
+from storepulse.storage.journal import Journal
 from storepulse.streaming.job import StreamJob
-from storepulse.streaming.settling import Stretch, on_settled, recent, write_closed_windows
+from storepulse.streaming.settling import Stretch, on_settled, screened, write_closed_windows
 
 DELAY_S = 5
-ATTEMPT = ["user_id", "event_type"]
 
 
-def _attempts(job: StreamJob, source: Source | str) -> DataFrame:
-    return job.watermark(job.set_aside(job.read(LOGINS, source), timed("user_id"), "set_aside_logins"))
+def _watch_attempts(
+    job: StreamJob, query: str, source: Source | str, within_s: int, publish: Callable[[DataFrame, Stretch], None]
+) -> None:
+    attempts = screened(job.read(LOGINS, source), timed("user_id"), "set_aside_logins")
+    on_settled(job, query, attempts, ["user_id", "event_type"], within_s, publish, late="late_logins")
+
+
+def _watch_bursts(
+    job: StreamJob, source: Source | str, min_fails: int, within_s: int, report: Callable[[DataFrame, int], object]
+) -> None:
+    """Call ``report(bursts, batch_id)`` with the bursts whose deadline each batch settles."""
+    # Where a burst opens depends on the one before it, so each stretch notes the bursts that it leaves open.
+    left_open = Journal(job.state / "recent" / "open_bursts")
+
+    def publish(rows: DataFrame, stretch: Stretch) -> None:
+        second, batch_id = F.col("epoch_s"), stretch.batch_id
+        openings = left_open.read(batch_id, "user_id bigint, opened_s bigint, epoch_s bigint", stretch.start_s)
+        continued = rows.where(second < stretch.start_s).join(openings.drop("epoch_s"), "user_id")
+        current = rows.where(second >= stretch.start_s).union(continued.where("epoch_s >= opened_s").select(rows.columns))
+        bursts = logins.opened_bursts(current, within_s)
+        report(logins.burst_alerts(bursts.where(stretch.decides(F.col("closed_s"))), min_fails), batch_id)
+        noted = bursts.selectExpr("user_id", "epoch_s AS opened_s", "closed_s AS epoch_s")
+        left_open.append(batch_id, noted, stretch.end_s, stretch.newest_s + within_s)
+
+    _watch_attempts(job, "bursts", source, within_s, publish)
 
 
 def login_fail_bursts(
@@ -31,19 +55,27 @@ def login_fail_bursts(
 ) -> StreamJob:
     """Append to ``alerts`` each burst of failed logins that reaches its deadline without being cancelled."""
     job = StreamJob(spark, output, delay_s)
+    _watch_bursts(job, source, min_fails, within_s, partial(job.append, "alerts"))
+    return job
 
-    def keep_open_bursts(rows: DataFrame, now_s: int) -> DataFrame:
-        still_open = logins.opened_bursts(rows, within_s).where(F.col("closed_s") >= now_s)
-        openings = still_open.select("user_id", F.col("epoch_s").alias("opened_s"))
-        return recent(within_s)(rows, now_s).join(openings, "user_id").where("epoch_s >= opened_s").select(rows.columns)
 
-    def publish(rows: DataFrame, stretch: Stretch) -> None:
-        deadline = F.unix_seconds("first_fail_ts") + within_s
-        bursts = logins.login_fail_bursts(rows, min_fails, within_s)
-        job.append("alerts", bursts.where(stretch.decides(deadline)), stretch.batch_id)
+def login_alert_text(
+    spark: SparkSession,
+    source: Source | str,
+    output: str,
+    min_fails: int = logins.MIN_FAILS,
+    within_s: int = logins.WITHIN_S,
+    console: bool = False,
+    delay_s: int | None = DELAY_S,
+) -> StreamJob:
+    """Append a readable warning to ``lines`` for each burst of failed logins, and with ``console`` print it."""
+    job = StreamJob(spark, output, delay_s)
 
-    on_settled(job, "bursts", _attempts(job, source), ATTEMPT, keep_open_bursts, publish)
-    return job
+    def report(bursts: DataFrame, batch_id: int) -> None:
+        job.append("lines", render_login_warnings(bursts, within_s), batch_id)
+
+    _watch_bursts(job, source, min_fails, within_s, report)
+    return job.print_text("lines", "line") if console else job
 
 
 def watch_fail_pairs(
@@ -56,7 +88,7 @@ def watch_fail_pairs(
         completed = pairs.where(stretch.decides(F.unix_seconds("last_fail_ts")))
         report(completed.drop("first_ip", "last_ip"), stretch.batch_id)
 
-    on_settled(job, "fail_pairs", _attempts(job, source), ATTEMPT, recent(within_s), publish)
+    _watch_attempts(job, "fail_pairs", source, within_s, publish)
 
 
 def login_fail_pairs(

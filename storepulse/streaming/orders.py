@@ -1,70 +1,103 @@
 """Order timeouts, live.
 
-An order is remembered for ``memory_s`` of event time beyond its deadline, so that a late pay or a create that is
-sent again does not earn it a second verdict. Events that come later than that look like a new order.
+Every order's earliest create and earliest pay lie in Spark's state store and never expire, so no record, however late,
+looks like a new order. A batch handles only the orders whose times it changes and those whose verdict falls due.
+
+A verdict cannot wait for ever, so a later record may overturn it: the create of a pay that seemed to have none, or a
+pay that was made in time but delivered late. The verdict is then withdrawn and the right one written.
 """
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storepulse.functions.columns import present, timed
-from storepulse.functions.time import DAY, MINUTE
-from storepulse.operators.copies import COPIES
+from storepulse.functions.time import MINUTE
 from storepulse.plans import orders
 from storepulse.sources.logs import ORDER_EVENTS, Source
 from storepulse.streaming.job import DELAY_S, StreamJob
-from storepulse.streaming.settling import Keep, Stretch, on_settled, recent
+from storepulse.streaming.settling import NEWEST, Stretch, follow, on_settled, screened, unusable
 
 CREATE_WAIT_S = 5 * MINUTE
-MEMORY_S = DAY
-STEP = ["order_id", "event_type"]
+KINDS = ("create", "pay")
 
 
-def _steps(job: StreamJob, source: Source | str) -> DataFrame:
-    usable = job.set_aside(job.read(ORDER_EVENTS, source), timed("order_id"), "set_aside_orders")
-    return job.watermark(orders.order_steps(usable, "create", "pay"))
+@dataclass(frozen=True)
+class Ruling:
+    """From an order's ``create_s`` and ``pay_s``: its ``verdict``, and the second that must be settled to give it.
 
+    That second is null while there is nothing to judge, and at most ``patience_s`` after the order's latest time.
+    """
 
-def _earliest_steps(reach_s: int) -> Keep:
-    """Keep the earliest create and the earliest pay of each order, until both are more than ``reach_s`` old."""
+    verdict: Column
+    due_s: Column
+    patience_s: int
 
-    def keep(rows: DataFrame, now_s: int) -> DataFrame:
-        return (
-            orders.order_times(rows)
-            .where(F.greatest("create_s", "pay_s") >= now_s - reach_s)
-            .toDF("order_id", "create", "pay")
-            .unpivot("order_id", ["create", "pay"], "event_type", "epoch_s")
-            .dropna(subset=["epoch_s"])
-            .withColumn(COPIES, F.lit(1).cast("bigint"))
-        )
 
-    return keep
+def status_ruling(verdict: Column, timeout_s: int, create_wait_s: int) -> Ruling:
+    """Due with both a create and a pay, ``timeout_s`` after a lone create, or ``create_wait_s`` after a lone pay."""
+    complete_s = F.when(present("pay_s"), F.greatest("create_s", "pay_s"))
+    created_s = F.least(complete_s, F.col("create_s") + (timeout_s - 1))
+    due_s = F.when(present("create_s"), created_s).otherwise(F.col("pay_s") + create_wait_s)
+    return Ruling(verdict, due_s, max(timeout_s, create_wait_s))
 
 
-def watch_order_status(
-    job: StreamJob,
-    source: Source | str,
-    timeout_s: int,
-    create_wait_s: int,
-    memory_s: int,
-    report: Callable[[DataFrame, int], object],
+def _changed_times(events: DataFrame) -> DataFrame:
+    """The orders whose earliest create or pay a batch sets, and for each time whether it is ``new`` or ``moved``."""
+    # The current timestamp tells batches apart, and a retried batch keeps its own.
+    now = F.current_timestamp()
+    stamped = orders.order_steps(events, *KINDS).withColumn("batch_time", now)
+    remembered, derived = [F.max("epoch_s").alias("epoch_s")], {}
+    for kind in KINDS:
+        is_kind = F.col("event_type") == kind
+        remembered.append(F.min(F.when(is_kind, F.struct("epoch_s", "batch_time"))).alias(kind))
+        remembered.append((F.min(F.when(is_kind, F.col("batch_time"))).eqNullSafe(now)).alias(f"{kind}_is_new"))
+        derived[f"{kind}_s"] = F.col(f"{kind}.epoch_s")
+        derived[f"{kind}_moved"] = F.col(f"{kind}.batch_time").eqNullSafe(now) & ~F.col(f"{kind}_is_new")
+    return stamped.groupBy("order_id").agg(*remembered).withColumns(derived).drop(*KINDS)
+
+
+def watch_orders(
+    job: StreamJob, source: Source | str, ruling: Ruling, report: Callable[[DataFrame, DataFrame, int], object]
 ) -> None:
-    """Call ``report(verdicts, batch_id)`` with the orders that each batch decides, as order times with a ``status``.
+    """Call ``report(decided, overturned, batch_id)`` for each batch.
 
-    An order is decided when it has both a create and a pay, ``timeout_s`` after a create that has no pay, or
-    ``create_wait_s`` after a pay that has no create.
+    ``decided`` has the ``order_id`` and ``verdict`` of the orders that fall due. ``overturned`` has the ``order_id`` of
+    those whose verdict from an earlier batch no longer holds.
     """
+    events, second = job.read(ORDER_EVENTS, source), F.col("epoch_s")
+    rejected = unusable(events, timed("order_id"), "set_aside_orders")
+
+    def decide(arrived: DataFrame, stretch: Stretch) -> DataFrame:
+        def as_before(kind: str) -> Column:
+            return F.when(~F.col(f"{kind}_is_new"), F.col(f"{kind}_s"))
+
+        # A time that moved was later before, so its order can only have been due later than this says.
+        changed = (
+            arrived.withColumn("moved", F.expr("create_moved OR pay_moved"))
+            .where("create_is_new OR pay_is_new OR moved")
+            .withColumns({"times": F.struct("create_s", "pay_s"), "verdict": ruling.verdict})
+            .withColumns({f"{kind}_s": as_before(kind) for kind in KINDS})
+            .withColumn("was_due", F.coalesce(ruling.due_s < stretch.start_s, F.lit(False)))
+            .where(~F.col("was_due") | F.col("moved") | ~F.col("verdict").eqNullSafe(ruling.verdict))
+        )
+        waiting = changed.select("order_id", "times.*", (second + ruling.patience_s).alias("epoch_s"))
 
-    def publish(rows: DataFrame, stretch: Stretch) -> None:
-        complete_at = F.when(present("create_s", "pay_s"), F.greatest("create_s", "pay_s"))
-        given_up_at = F.least(F.col("create_s") + (timeout_s - 1), F.col("pay_s") + create_wait_s)
-        decided = orders.order_times(rows).where(stretch.decides(F.least(complete_at, given_up_at)))
-        report(decided.withColumn("status", orders.status(timeout_s)), stretch.batch_id)
+        earlier = stretch.earlier(waiting.schema)
+        ripe = earlier.where(stretch.decides(ruling.due_s)).join(waiting, "order_id", "anti")
+        # An order may have changed since the entry that is now ripe. Its times only ever fall, so the least hold.
+        latest = earlier.join(ripe.select("order_id"), "order_id", "semi").groupBy("order_id")
+        timed_out = latest.agg(*(F.min(name).alias(name) for name in ("create_s", "pay_s")))
+        due = waiting.drop("epoch_s").where(ruling.due_s < stretch.end_s)
+        decided = due.union(timed_out.where(stretch.decides(ruling.due_s)))
+        overturned = changed.where("was_due").select("order_id")
+        report(decided.select("order_id", ruling.verdict.alias("verdict")), overturned, stretch.batch_id)
+        return waiting
 
-    keep = _earliest_steps(max(timeout_s, create_wait_s) + memory_s)
-    on_settled(job, "order_status", _steps(job, source), STEP, keep, publish)
+    stream = _changed_times(events).unionByName(rejected, allowMissingColumns=True)
+    follow(job, "orders", stream, lambda batch, _: batch.withColumn(NEWEST, second), decide, lead_s=ruling.patience_s)
 
 
 def order_status(
@@ -73,17 +106,21 @@ def order_status(
     output: str,
     timeout_s: int = orders.TIMEOUT_S,
     create_wait_s: int = CREATE_WAIT_S,
-    memory_s: int = MEMORY_S,
     delay_s: int | None = DELAY_S,
 ) -> StreamJob:
-    """Append orders paid in time to ``paid``, and timeouts and pays without a create to ``warnings``."""
+    """Append orders paid in time to ``paid``, and timeouts and pays without a create to ``warnings``.
+
+    ``create_wait_s`` only says how soon a lone pay is warned about. Overturned verdicts are listed in ``withdrawn``.
+    """
     job = StreamJob(spark, output, delay_s)
+    job.allow_withdrawals("paid", "warnings")
     is_paid = F.col("status") == "paid"
 
-    def report(verdicts: DataFrame, batch_id: int) -> None:
-        job.route(verdicts.select("order_id", "status"), batch_id, {"paid": is_paid, "warnings": ~is_paid})
+    def report(decided: DataFrame, overturned: DataFrame, batch_id: int) -> None:
+        job.withdraw(overturned, batch_id)
+        job.route(decided.toDF("order_id", "status"), batch_id, {"paid": is_paid, "warnings": ~is_paid})
 
-    watch_order_status(job, source, timeout_s, create_wait_s, memory_s, report)
+    watch_orders(job, source, status_ruling(orders.status(timeout_s), timeout_s, create_wait_s), report)
     return job
 
 
@@ -92,17 +129,22 @@ def order_deadline_verdicts(
     source: Source | str,
     output: str,
     timeout_s: int = orders.TIMEOUT_S,
-    memory_s: int = MEMORY_S,
     delay_s: int | None = DELAY_S,
 ) -> StreamJob:
-    """Append one verdict for each created order to ``verdicts`` when its deadline has passed, and not before."""
+    """Append one verdict for each created order to ``verdicts`` when its deadline has passed, and not before.
+
+    Verdicts that a late record overturns are listed in ``withdrawn``.
+    """
     job = StreamJob(spark, output, delay_s)
+    job.allow_withdrawals("verdicts")
+    deadline_s = F.col("create_s") + timeout_s
+    verdict = F.struct(F.timestamp_seconds(deadline_s).alias("decided_at"), orders.status(timeout_s + 1).alias("status"))
 
-    def publish(rows: DataFrame, stretch: Stretch) -> None:
-        verdicts = orders.order_deadline_verdicts(rows, timeout_s)
-        job.append("verdicts", verdicts.where(stretch.decides(F.unix_seconds("decided_at"))), stretch.batch_id)
+    def report(decided: DataFrame, overturned: DataFrame, batch_id: int) -> None:
+        job.withdraw(overturned, batch_id)
+        job.append("verdicts", decided.select("order_id", "verdict.*"), batch_id)
 
-    on_settled(job, "verdicts", _steps(job, source), STEP, _earliest_steps(timeout_s + memory_s), publish)
+    watch_orders(job, source, Ruling(verdict, deadline_s, timeout_s), report)
     return job
 
 
@@ -121,5 +163,7 @@ def order_payment_matches(
         decided = orders.order_payment_matches(rows, within_s).where(stretch.decides(known_at))
         job.route(decided, stretch.batch_id, {status: F.col("status") == status for status in ("paid", "timeout")})
 
-    on_settled(job, "matches", _steps(job, source), STEP, recent(within_s), publish)
+    events = screened(job.read(ORDER_EVENTS, source), timed("order_id"), "set_aside_orders")
+    steps = events.where(F.col("event_type").isin(*KINDS) | F.col("order_id").isNull())
+    on_settled(job, "matches", steps, ["order_id", "event_type"], within_s, publish)
     return job

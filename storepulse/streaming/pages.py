@@ -1,18 +1,23 @@
 """Popular pages, live from the raw web server log."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from storepulse.functions.reports import PAGE_BOARD, render_boards
 from storepulse.functions.time import floor_to
+from storepulse.operators.copies import tally
 from storepulse.operators.ranking import leaders
 from storepulse.operators.windows import Sliding
 from storepulse.plans import pages
+from storepulse.plans.disorder import with_front
 from storepulse.sources.access_log import parse_requests
 from storepulse.sources.logs import ACCESS_LOG, Source
 from storepulse.storage.scratch import save
 from storepulse.storage.tables import PartitionedTable
 from storepulse.streaming.job import StreamJob, tumbling
-from storepulse.streaming.settling import write_closed_windows
+from storepulse.streaming.settling import NEWEST, Stretch, asides, follow, screened, write_closed_windows
 
 # A minute for ordinary disorder, and a minute more for late requests.
 DELAY_S = pages.DELAY_S + pages.LATENESS_S
@@ -22,9 +27,8 @@ VERSIONS_KEPT = 100
 
 def _requests(job: StreamJob, source: Source | str) -> DataFrame:
     lines = job.read(ACCESS_LOG, source)
-    parsed = parse_requests(lines)
-    job.write("quarantine", parsed.where("NOT is_valid").select(lines.columns))
-    return parsed.where("is_valid").select("url", "epoch_s")
+    requests = screened(parse_requests(lines), F.col("is_valid"), "quarantine", shown=lines.columns)
+    return requests.select("url", "epoch_s", "arrival_ms", *asides(requests))
 
 
 def hot_pages(
@@ -41,14 +45,69 @@ def hot_pages(
     Lines that are no request go to ``quarantine``.
     """
     job = StreamJob(spark, output, delay_s)
-    write_closed_windows(
-        job,
-        "rankings",
-        _requests(job, source),
-        ["url"],
-        Sliding(size_s, slide_s),
-        lambda rows, closed: leaders(rows, closed, "url", places),
-    )
+    rank = partial(leaders, key="url", n=places)
+    write_closed_windows(job, "rankings", _requests(job, source), ["url"], Sliding(size_s, slide_s), rank)
+    return job
+
+
+def page_leaderboard_text(
+    spark: SparkSession,
+    source: Source | str,
+    output: str,
+    size_s: int = pages.WINDOWS.size_s,
+    slide_s: int = pages.WINDOWS.slide_s,
+    places: int = pages.PLACES,
+    console: bool = False,
+    delay_s: int | None = DELAY_S,
+) -> StreamJob:
+    """Append each closed window's most requested URLs to ``reports`` as a text block, and with ``console`` print it."""
+    job = StreamJob(spark, output, delay_s)
+
+    def render(rows: DataFrame, closed: Sliding) -> DataFrame:
+        return render_boards(leaders(rows, closed, "url", places), PAGE_BOARD)
+
+    write_closed_windows(job, "reports", _requests(job, source), ["url"], Sliding(size_s, slide_s), render)
+    return job.print_text("reports", "report") if console else job
+
+
+def hot_pages_revisions(
+    spark: SparkSession,
+    source: Source | str,
+    output: str,
+    size_s: int = pages.WINDOWS.size_s,
+    slide_s: int = pages.WINDOWS.slide_s,
+    places: int = pages.PLACES,
+    delay_s: int = pages.DELAY_S,
+    lateness_s: int = pages.LATENESS_S,
+) -> StreamJob:
+    """Append each URL ranking to ``rankings`` after ``delay_s``, and anew when late requests change it in ``lateness_s``.
+
+    Lateness is judged request by request, by ``arrival_ms``. The result is thus the same however the log is cut into
+    batches, provided that they come in order of arrival. Requests that missed any of their windows go to ``late``.
+    """
+    job = StreamJob(spark, output, delay_s)
+    windows, second = Sliding(size_s, slide_s), F.col("epoch_s")
+
+    def condense(batch: DataFrame, front_s: int) -> DataFrame:
+        fronted = with_front(save(batch, "requests").rows, "epoch_s")
+        return fronted.withColumns({"front": F.greatest("front", F.lit(front_s)), NEWEST: second})
+
+    def revise(arrived: DataFrame, stretch: Stretch) -> DataFrame:
+        overdue_s = F.col("front") - delay_s - (windows.first(second) * slide_s + size_s)
+        job.append("late", arrived.where(overdue_s >= lateness_s), stretch.batch_id)
+        # A request that came in time for all its windows needs no note of when it came.
+        step = F.struct(F.lit(stretch.batch_id).cast("bigint").alias("batch_id"), "arrival_ms")
+        when = (F.when(overdue_s >= 0, value).alias(name) for name, value in (("front", F.col("front")), ("step", step)))
+        panes = save(tally(arrived, "url", floor_to(second, windows.pane_s).alias("epoch_s"), *when), "panes").rows
+
+        revisable = windows.ending_between(stretch.start_s - lateness_s, stretch.end_s)
+        known = panes.union(stretch.earlier(panes.schema))
+        rankings = pages.ranking_revisions(known, revisable, places, delay_s, lateness_s)
+        is_news = F.coalesce(F.col("step.batch_id") == stretch.batch_id, F.unix_seconds("window_end") > stretch.start_s)
+        job.append("rankings", rankings.where(is_news).drop("step"), stretch.batch_id)
+        return panes
+
+    follow(job, "revisions", _requests(job, source), condense, revise, reach_s=size_s + lateness_s)
     return job
 
 
@@ -73,8 +132,11 @@ def page_counts(
     """
     job = StreamJob(spark, output, delay_s)
     table = page_counts_table(spark, output)
+    lines = job.read(ACCESS_LOG, source)
+    parsed = parse_requests(lines)
+    job.write("quarantine", parsed.where("NOT is_valid").select(lines.columns))
     counts = (
-        job.watermark(_requests(job, source))
+        job.watermark(parsed.where("is_valid").select("url", "epoch_s"))
         .groupBy(*tumbling(size_s), "url")
         .agg(F.count("*").alias("views"))
         .drop("window")

@@ -1,14 +1,23 @@
-"""Reconciling payments with receipts, live. Each log has its own watermark, and the slower one sets the pace."""
+"""Reconciling payments with receipts, live. Each log has its own clock, and the slower one sets the pace."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storepulse.functions.columns import has_text, timed
-from storepulse.operators.joins import interval_join
 from storepulse.plans import payments
-from storepulse.sources.logs import ORDER_EVENTS, RECEIPTS, Log, Source
+from storepulse.sources.logs import ORDER_EVENTS, RECEIPTS, Source
 from storepulse.streaming.job import DELAY_S, StreamJob
-from storepulse.streaming.settling import Stretch, on_settled, recent
+from storepulse.streaming.settling import Stretch, count_panes, follow, on_settled, screened
+
+ENTRY = ["is_payment", "tx_id", "order_id", "pay_channel"]
+PAYMENT, RECEIPT = SIDES = ("is_payment", "NOT is_payment")
+
+
+def _entries(job: StreamJob, orders_source: Source | str, receipts_source: Source | str) -> DataFrame:
+    events = screened(job.read(ORDER_EVENTS, orders_source), timed(), "set_aside_orders")
+    paid = events.where(has_text("tx_id") | F.col("epoch_s").isNull()).withColumn("is_payment", F.lit(True))
+    booked = screened(job.read(RECEIPTS, receipts_source), timed(), "set_aside_receipts")
+    return paid.unionByName(booked.withColumn("is_payment", F.lit(False)), allowMissingColumns=True)
 
 
 def match_transactions(
@@ -20,20 +29,24 @@ def match_transactions(
     upper_s: int = payments.TOLERANCE_S,
     delay_s: int | None = DELAY_S,
 ) -> StreamJob:
-    """Append a pair to ``matches`` as soon as a payment and a receipt from ``lower_s`` to ``upper_s`` later are in."""
+    """Append a pair to ``matches`` as soon as a payment and a receipt from ``lower_s`` to ``upper_s`` later are in.
+
+    Equal rows are joined once, and their pairs are written out by many tasks. A late row is listed in ``late``, and
+    still meets the partners that are waiting.
+    """
     job = StreamJob(spark, output, delay_s)
 
-    def side(log: Log, source: Source | str, kind: str, detail: str) -> DataFrame:
-        events = job.read(log, source).where(has_text("tx_id") & timed()).select("tx_id", detail, "epoch_s")
-        return job.watermark(events, tx_id="end of input", epoch_s=0).toDF("tx_id", detail, f"{kind}_s", f"{kind}_time")
+    def match(arrived: DataFrame, stretch: Stretch) -> DataFrame:
+        waiting = stretch.earlier(arrived.schema)
+        pairs = (
+            payments.matching_pairs(paid.where(PAYMENT), booked.where(RECEIPT), lower_s, upper_s)
+            for paid, booked in ((arrived, arrived.union(waiting)), (waiting, arrived))
+        )
+        job.append("matches", payments.outcomes(DataFrame.union(*pairs)).drop("status"), stretch.batch_id)
+        return arrived
 
-    paid = side(ORDER_EVENTS, orders_source, "pay", "order_id")
-    booked = side(RECEIPTS, receipts_source, "receipt", "pay_channel")
-    # Bounds on the watermarked columns tell Spark when a waiting row can be dropped from the state.
-    reach = F.expr(f"INTERVAL {max(-lower_s, upper_s)} SECONDS")
-    in_reach = F.col("receipt_time").between(F.col("pay_time") - reach, F.col("pay_time") + reach)
-    pairs = interval_join(paid, booked, ["tx_id"], payments.TIMES, lower_s, upper_s).where(in_reach)
-    job.write("matches", payments.outcomes(pairs).drop("status"))
+    entries, reach_s = _entries(job, orders_source, receipts_source), max(-lower_s, upper_s)
+    follow(job, "matches", entries, lambda batch, _: count_panes(batch, ENTRY), match, reach_s, sides=SIDES, late="late")
     return job
 
 
@@ -47,21 +60,13 @@ def reconcile_transactions(
 ) -> StreamJob:
     """Append to ``matched``, ``unmatched_pay`` and ``unmatched_receipt`` once a row's time for partners is over."""
     job = StreamJob(spark, output, delay_s)
-    paid = job.set_aside(job.read(ORDER_EVENTS, orders_source), timed(), "set_aside_orders").where(has_text("tx_id"))
-    booked = job.set_aside(job.read(RECEIPTS, receipts_source), timed(), "set_aside_receipts")
-    # Spark refuses to resume if a state key's nullability changes, as a constant's would with the sources in a batch.
-    paid, booked = (
-        job.watermark(rows.withColumn("is_payment", F.when(timed(), is_payment)))
-        for rows, is_payment in ((paid, True), (booked, False))
-    )
-    entries = paid.unionByName(booked, allowMissingColumns=True)
 
     def publish(rows: DataFrame, stretch: Stretch) -> None:
-        outcomes = payments.reconcile_transactions(rows.where("is_payment"), rows.where("NOT is_payment"), tolerance_s)
+        outcomes = payments.reconcile_transactions(rows.where(PAYMENT), rows.where(RECEIPT), tolerance_s)
         last_chance = F.unix_seconds(F.coalesce("pay_ts", "receipt_ts")) + tolerance_s
         outputs = {status: F.col("status") == status for status in payments.OUTCOMES}
         job.route(outcomes.where(stretch.decides(last_chance)), stretch.batch_id, outputs)
 
-    keys = ["is_payment", "tx_id", "order_id", "pay_channel"]
-    on_settled(job, "reconciliation", entries, keys, recent(2 * tolerance_s), publish)
+    entries = _entries(job, orders_source, receipts_source)
+    on_settled(job, "reconciliation", entries, ENTRY, 2 * tolerance_s, publish, SIDES)
     return job

@@ -1,17 +1,16 @@
 """Running a batch analysis over a stream, one settled stretch of event time after the other.
 
 Streams have no ranking, no ordered window functions and no as-of join. Keyed state in Python could stand in for them,
-but it costs about a millisecond per key and sends all of a hot key's rows to one worker. Instead:
+but it costs about a millisecond per key and sends all of a hot key's rows to one worker. Instead, for each micro-batch:
 
-1. A watermarked aggregation counts equal events. It absorbs disorder and hot keys, and hands over each second once
-   the watermark has passed it.
-2. In ``foreachBatch`` those rows join the earlier ones that still matter, kept in a table beside the checkpoint.
-3. The same plan as for stored logs runs over them, and the results that this stretch of time decides are appended.
+1. Equal events are counted, which absorbs hot keys and floods.
+2. Time counts as settled up to the newest event so far, less the allowed disorder.
+3. The same plan as for stored logs runs over the new and the recent rows, and the results that the newly settled
+   stretch of time decides are appended.
 
 All steps are repeatable per batch id, so a stop at any point loses and repeats nothing.
 """
 
-import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -20,11 +19,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from storepulse.functions.time import floor_to
-from storepulse.operators.copies import tally
+from storepulse.operators.copies import COPIES, expand, tally
 from storepulse.operators.windows import Sliding
-from storepulse.storage.paths import OwnFolders
-from storepulse.storage.tables import AppendTable, no_rows
-from storepulse.streaming.job import FOREVER_S, START_OF_TIME_S, StreamJob, consume
+from storepulse.storage.journal import Journal
+from storepulse.storage.scratch import save
+from storepulse.streaming.job import FOREVER_S, StreamJob
+
+# The start of the name of a column that holds unusable records. The rest names their output.
+ASIDE = "_aside_"
+# The column whose greatest value is the time of the newest event.
+NEWEST = "_newest_s"
 
 
 @dataclass(frozen=True)
@@ -34,63 +38,100 @@ class Stretch:
     batch_id: int
     start_s: int
     end_s: int
+    newest_s: int
+    reach_s: int
+    journal: Journal
+
+    @property
+    def is_empty(self) -> bool:
+        return self.start_s == self.end_s
 
     def decides(self, second: Column) -> Column:
         """Whether this batch is the one to publish a result that depends on the events up to ``second``."""
         return (second >= self.start_s) & (second < self.end_s)
 
+    def earlier(self, schema: StructType | str) -> DataFrame:
+        """The rows that earlier batches left, as far as they are within reach of this stretch or beyond it."""
+        return self.journal.read(self.batch_id, schema, self.start_s - self.reach_s)
 
-def settled_until(job: StreamJob, query: str, batch_id: int, pane_s: int) -> int:
-    """The end of the last pane that the watermark of a micro-batch has passed.
-
-    ``foreachBatch`` is not told the watermark. The checkpoint has it, and has the same value when a batch is retried.
-    """
-    if batch_id < 0:
-        return -FOREVER_S
-    header = (job.checkpoint(query) / "offsets" / str(batch_id)).read_text().splitlines()[1]
-    end_s = json.loads(header)["batchWatermarkMs"] // 1000 // pane_s * pane_s
-    return end_s if end_s > START_OF_TIME_S else -FOREVER_S
 
+def screened(
+    records: DataFrame, usable: Column, output: str = "set_aside", shown: Sequence[str] | None = None
+) -> DataFrame:
+    """Mark the records that are not ``usable``, so that :func:`follow` writes their ``shown`` columns to ``output``."""
+    is_usable = usable.eqNullSafe(True)
+    return records.select(
+        *(F.when(is_usable, F.col(name)).alias(name) for name in records.columns),
+        F.when(~is_usable, F.struct(*(shown or records.columns))).alias(ASIDE + output),
+    )
 
-class CarriedRows:
-    """Rows that each micro-batch hands to the next, stored per batch so that a retry starts from the same rows."""
 
-    def __init__(self, job: StreamJob, name: str, schema: StructType):
-        self._table = AppendTable(job.spark, str(job.state / "carried" / name))
-        self._nothing = no_rows(job.spark, schema)
-        self._written = OwnFolders()
+def unusable(records: DataFrame, usable: Column, output: str = "set_aside") -> DataFrame:
+    """Only the marks of :func:`screened`, to be united with a stream that aggregates the usable records."""
+    return records.where(~usable.eqNullSafe(True)).select(F.struct(*records.columns).alias(ASIDE + output))
 
-    def _batches_before(self, batch_id: int) -> list[int]:
-        return sorted(stored for stored in map(int, self._table.batches()) if stored < batch_id)
 
-    def before(self, batch_id: int) -> DataFrame:
-        """The rows as a batch finds them."""
-        earlier = self._batches_before(batch_id)
-        return self._table.read_batch(earlier[-1]) if earlier else self._nothing
+def asides(rows: DataFrame) -> list[str]:
+    return [name for name in rows.columns if name.startswith(ASIDE)]
 
-    def store(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Store the rows as a batch leaves them, running the batch that they come from, and return them as stored."""
-        if self._table.append(rows, batch_id):
-            self._written.add(self._table.folder / f"batch={batch_id}")
-        else:
-            consume(rows)
-        for outdated in self._batches_before(batch_id)[:-1]:
-            self._written.release(self._table.folder / f"batch={outdated}")
-        return self._table.read_batch(batch_id)
 
+def count_panes(events: DataFrame, keys: Sequence[Column | str], pane_s: int = 1) -> DataFrame:
+    """A batch's ``copies`` per key and pane, as :func:`follow` needs them. ``epoch_s`` is the start of the pane."""
+    panes = events.groupBy(*keys, floor_to("epoch_s", pane_s).alias("epoch_s"), *asides(events), "is_end")
+    return panes.agg(F.count("*").alias(COPIES), F.max("epoch_s").alias(NEWEST))
 
-def count_panes(events: DataFrame, keys: Sequence[str], pane_s: int) -> DataFrame:
-    """A streaming count of ``copies`` per key and pane. ``epoch_s`` is the start of the pane."""
-    pane = [F.window("event_time", f"{pane_s} seconds"), floor_to("epoch_s", pane_s).alias("epoch_s")]
-    return tally(events, *pane, *keys).drop("window")
 
+def follow(
+    job: StreamJob,
+    query: str,
+    stream: DataFrame,
+    condense: Callable[[DataFrame, int], DataFrame],
+    publish: Callable[[DataFrame, Stretch], DataFrame | None],
+    reach_s: int = 0,
+    lead_s: int = 0,
+    pane_s: int = 1,
+    sides: Sequence[str] = ("true",),
+    late: str | None = None,
+) -> None:
+    """Keep a stream's clock, and call ``publish(arrived, stretch)`` with every micro-batch.
 
-Keep = Callable[[DataFrame, int], DataFrame]
+    ``condense(batch, front_s)`` reduces a batch to the ``arrived`` rows, given the newest event time before it. They
+    have ``epoch_s``, ``NEWEST``, ``is_end`` and any marks of unusable records. ``publish`` returns the rows that later
+    batches need, until they are ``reach_s`` behind the settled time. They are at most ``lead_s`` ahead of the newest.
 
+    Time settles in whole panes, at the pace of the slowest of the ``sides``, which are conditions on the rows. Rows
+    that arrive behind the settled time are also written to the output ``late``.
+    """
+    journal = Journal(job.state / "recent" / query)
+    rejects = {name: name.removeprefix(ASIDE) for name in asides(stream)}
+    for name, output in rejects.items():
+        job.table(output).declare(stream.schema[name].dataType)
 
-def recent(reach_s: int) -> Keep:
-    """Keep the rows of the last ``reach_s`` seconds."""
-    return lambda rows, now_s: rows.where(F.col("epoch_s") >= now_s - reach_s)
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        before = journal.progress(batch_id)
+        fronts, start_s = before.get("fronts", [-FOREVER_S] * len(sides)), before.get("settled_s", -FOREVER_S)
+        condensed = save(condense(batch, min(fronts)), "arrived").rows
+        summary = condensed.agg(
+            F.array(*(F.max(F.when(F.expr(side), F.col(NEWEST))) for side in sides)).alias("newest"),
+            F.bool_or("is_end").alias("is_end"),
+            F.bool_or(F.col("epoch_s") < start_s).alias("has_late"),
+            *(F.count(name).alias(output) for name, output in rejects.items()),
+        ).first()
+        fronts = [front if new is None else max(front, new) for front, new in zip(fronts, summary.newest)]
+        end_s = FOREVER_S if summary.is_end else max(start_s, (min(fronts) - job.delay_s) // pane_s * pane_s)
+
+        for name, output in rejects.items():
+            if summary[output]:
+                job.append(output, expand(tally(condensed.dropna(subset=[name]), name)).select(f"{name}.*"), batch_id)
+        arrived = condensed.dropna(subset=["epoch_s"]).drop(*rejects, "is_end", NEWEST)
+        if late:
+            job.table(late).declare(arrived.schema)
+            if summary.has_late:
+                job.append(late, arrived.where(F.col("epoch_s") < start_s), batch_id)
+        needed = publish(arrived, Stretch(batch_id, start_s, end_s, max(fronts), reach_s, journal))
+        journal.append(batch_id, needed, end_s - reach_s, max(fronts) + lead_s, fronts=fronts, settled_s=end_s)
+
+    job.for_each_batch(query, job.with_end_mark(stream), handle, mode="update")
 
 
 def on_settled(
@@ -98,27 +139,50 @@ def on_settled(
     query: str,
     events: DataFrame,
     keys: Sequence[str],
-    keep: Keep,
+    reach_s: int,
     publish: Callable[[DataFrame, Stretch], None],
-    pane_s: int = 1,
+    sides: Sequence[str] = ("true",),
+    late: str = "late",
 ) -> None:
-    """Call ``publish(rows, stretch)`` whenever the watermark of ``events`` settles a further stretch of time.
+    """Call ``publish(rows, stretch)`` whenever a further stretch of time is settled.
 
-    ``rows`` has ``epoch_s`` (floored to ``pane_s``), the ``keys`` and ``copies``. It holds the stretch's events and
-    whatever ``keep(earlier_rows, stretch.start_s)`` retains of the rows that the previous call was given.
+    ``rows`` has the ``keys``, ``epoch_s`` and ``copies`` of the events in the stretch and in the ``reach_s`` before it.
+    An event whose second is already settled can no longer take its place in the order, and goes to ``late`` instead.
     """
-    settled = count_panes(events, keys, pane_s)
-    carried = CarriedRows(job, query, settled.schema)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        start_s, end_s = (settled_until(job, query, number, pane_s) for number in (batch_id - 1, batch_id))
-        if start_s == end_s:
-            consume(batch)
-            return
-        rows = carried.store(keep(carried.before(batch_id), start_s).unionByName(batch), batch_id)
-        publish(rows, Stretch(batch_id, start_s, end_s))
+    def settle(arrived: DataFrame, stretch: Stretch) -> DataFrame:
+        in_time = arrived.where(F.col("epoch_s") >= stretch.start_s)
+        if not stretch.is_empty:
+            publish(in_time.union(stretch.earlier(arrived.schema)).where(F.col("epoch_s") < stretch.end_s), stretch)
+        return in_time
 
-    job.for_each_batch(query, settled, handle)
+    follow(job, query, events, lambda batch, _: count_panes(batch, keys), settle, reach_s, sides=sides, late=late)
+
+
+def on_closed_windows(
+    job: StreamJob,
+    query: str,
+    events: DataFrame,
+    keys: Sequence[str],
+    windows: Sliding,
+    publish: Callable[[DataFrame, Sliding, int], None],
+) -> None:
+    """Call ``publish(rows, closed, batch_id)`` with the sliding windows that a batch closes, and their panes.
+
+    One count per key and pane is kept, not one for every window that overlaps the pane. A late event counts in all of
+    its windows that are still open, and is listed in the output ``late``.
+    """
+
+    def close(arrived: DataFrame, stretch: Stretch) -> DataFrame:
+        if not stretch.is_empty:
+            closed = windows.ending_between(stretch.start_s, stretch.end_s)
+            publish(arrived.union(stretch.earlier(arrived.schema)), closed, stretch.batch_id)
+        return arrived
+
+    def condense(batch: DataFrame, _: int) -> DataFrame:
+        return count_panes(batch, keys, windows.pane_s)
+
+    follow(job, query, events, condense, close, windows.size_s, pane_s=windows.pane_s, late="late")
 
 
 def write_closed_windows(
@@ -129,13 +193,9 @@ def write_closed_windows(
     windows: Sliding,
     analyse: Callable[[DataFrame, Sliding], DataFrame],
 ) -> None:
-    """Append ``analyse(rows, windows)`` to an output for the sliding windows that each batch closes.
-
-    State holds one count per key and pane, not one for every window that overlaps the pane.
-    """
+    """Append ``analyse(rows, closed)`` to an output for the sliding windows that each batch closes."""
 
-    def publish(rows: DataFrame, stretch: Stretch) -> None:
-        closed = windows.ending_between(stretch.start_s, stretch.end_s)
-        job.append(output, analyse(rows, closed), stretch.batch_id)
+    def publish(rows: DataFrame, closed: Sliding, batch_id: int) -> None:
+        job.append(output, analyse(rows, closed), batch_id)
 
-    on_settled(job, output, job.watermark(events), keys, recent(windows.size_s), publish, windows.pane_s)
+    on_closed_windows(job, output, events, keys, windows, publish)

@@ -8,7 +8,7 @@ from storepulse.functions.time import FIRST_SECOND
 from storepulse.plans.shopping import CART_WAIT_S, IDLE_S, actions, cart_outcomes, session_counts
 from storepulse.sources.logs import USER_BEHAVIOR, Source
 from storepulse.streaming.job import DELAY_S, START_OF_TIME_S, StreamJob
-from storepulse.streaming.settling import Stretch, on_settled, recent
+from storepulse.streaming.settling import Stretch, on_settled
 
 
 def cart_abandonment(
@@ -22,8 +22,8 @@ def cart_abandonment(
         outputs = {status: F.col("status") == status for status in ("bought", "abandoned")}
         job.route(cart_outcomes(rows, within_s).where(stretch.decides(known_at)), stretch.batch_id, outputs)
 
-    events = job.watermark(actions(job.read(USER_BEHAVIOR, source), "cart", "buy"))
-    on_settled(job, "carts", events, ["user_id", "item_id", "behavior"], recent(within_s), publish)
+    events = actions(job.read(USER_BEHAVIOR, source), "cart", "buy")
+    on_settled(job, "carts", events, ["user_id", "item_id", "behavior"], within_s, publish)
     return job
 
 

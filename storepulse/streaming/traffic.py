@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storepulse.functions.columns import present, timed
-from storepulse.functions.time import HOUR, is_time_ms
+from storepulse.functions.time import HOUR, floor_div, is_time_ms
 from storepulse.operators.windows import Sliding
 from storepulse.plans import marketing
 from storepulse.plans.traffic import VISITOR_SKETCH_BITS
 from storepulse.sources.logs import APP_EVENTS, USER_BEHAVIOR, Source
 from storepulse.streaming.job import DELAY_S, StreamJob, tumbling
-from storepulse.streaming.settling import write_closed_windows
+from storepulse.streaming.settling import screened, write_closed_windows
 
 
 def _views(job: StreamJob, source: Source | str, *required: str) -> DataFrame:
@@ -66,8 +66,8 @@ def channel_counts(
     A window's rows are added as it closes, which is once per slide, so the newest rows are the running totals.
     """
     job = StreamJob(spark, output, delay_s)
-    usable = job.set_aside(job.read(APP_EVENTS, source), is_time_ms() & present("behavior"))
-    events = marketing.counted_events(usable, excluded)
+    records = screened(job.read(APP_EVENTS, source), is_time_ms() & present("behavior"))
+    events = records.where(~F.col("behavior").eqNullSafe(excluded)).withColumn("epoch_s", floor_div("epoch_ms", 1000))
     windows = Sliding(size_s, slide_s)
     write_closed_windows(job, "counts", events, ["behavior", "channel"], windows, marketing.channel_counts)
     return job
