@@ -1,7 +1,8 @@
 """Tables that are kept up to date by merging in one load after the other. A load is a UTC day's arrivals.
 
 A load and the note that it was applied are published in one step. So a stop leaves the previous state readable, a
-restart continues with the first unfinished load, and a load that is offered again is skipped.
+restart continues with the first unfinished load, and a load that is offered again is skipped. The newest load may still
+be growing: if the log has more of it by the next run, it is applied again in place of the first attempt.
 """
 
 from collections.abc import Callable
@@ -16,9 +17,8 @@ from storepulse.sources.logs import ORDER_EVENTS, USER_BEHAVIOR, Source
 from storepulse.storage.scratch import save, scratch_scope
 from storepulse.storage.tables import PartitionedTable
 
-ORDER_STATE = (
-    "order_id bigint, create_ts timestamp, pay_ts timestamp, status string, first_status string, "
-    "first_load date, last_load date"
+ORDER_CHANGES = (
+    "order_id bigint, create_s bigint, pay_s bigint, first_status string, first_load date, last_load date, load date"
 )
 ITEM_DAILY_VIEWS = "day date, item_id bigint, views bigint, late_views bigint, last_load date"
 
@@ -29,26 +29,49 @@ def _apply_loads(
     log: DataFrame,
     through: date | None,
     summarise: Callable[[DataFrame], DataFrame],
-    merge: Callable[[DataFrame], DataFrame],
-) -> DataFrame:
-    """Apply the loads of ``log`` that are newer than the table, up to the day ``through``, and return the table.
+    merge: Callable[[DataFrame, bool], tuple[DataFrame, list[str]]],
+) -> None:
+    """Apply the loads of ``log`` that the table lacks in whole or in part, up to the day ``through``.
 
-    The new records are read once, and ``summarise`` reduces them per ``load``. ``merge`` is given one load's summary
-    and returns the new content of the partitions that it touches.
+    The records are read once, and ``summarise`` reduces them per ``load``. ``merge`` is given one load's summary and
+    whether it replaces the latest write. It returns the new content of the partitions, and those that become empty.
     """
-    if applied := table.last_label():
-        log = log.where(F.col("arrival_ms") >= (epoch_second(date.fromisoformat(applied)) + DAY) * 1000)
+    applied = table.last_label() or ""
+    newest = applied.partition(" ")[0]
+    if newest:
+        log = log.where(F.col("arrival_ms") >= epoch_second(date.fromisoformat(newest)) * 1000)
     if through:
         log = log.where(F.col("arrival_ms") < (epoch_second(through) + DAY) * 1000)
-    summaries = summarise(log.withColumn("load", arrival_day()))
-    pending = save(summaries, "loads", partition_by=["load"])
-    for load in sorted(pending.folder.partition_values("load")):
-        table.replace_partitions(merge(pending.rows.where(F.col("load") == load)), load)
-    return table.read()
+    pending = save(summarise(log.withColumn("load", arrival_day())), "loads", partition_by=["load"]).rows
+    digests = pending.groupBy(F.col("load").cast("string")).agg(F.bit_xor(F.xxhash64(F.to_json(F.struct("*")))))
+    for load, digest in sorted(digests.collect()):
+        if (label := f"{load} {digest}") != applied:
+            rows, emptied = merge(pending.where(F.col("load") == load), load == newest)
+            table.replace_partitions(rows, label, emptied, undo_last=load == newest)
+
+
+def _order_changes(spark: SparkSession, output: str) -> PartitionedTable:
+    return PartitionedTable(spark, f"{output}/order_state", ORDER_CHANGES, "load")
+
 
+def _merged_orders(changes: DataFrame) -> DataFrame:
+    return changes.groupBy("order_id").agg(
+        *(F.min(name).alias(name) for name in ("create_s", "pay_s", "first_load")),
+        F.min_by("first_status", "first_load").alias("first_status"),
+        F.max("last_load").alias("last_load"),
+    )
 
-def _days(rows: DataFrame, column: str) -> list[date]:
-    return rows.agg(F.collect_set(column)).first()[0]
+
+def read_order_state(spark: SparkSession, output: str, timeout_s: int = orders.TIMEOUT_S) -> DataFrame:
+    """Every order's current state, from the table that :func:`upsert_order_state` keeps."""
+    return _merged_orders(_order_changes(spark, output).read()).select(
+        "order_id",
+        *(F.timestamp_seconds(f"{kind}_s").alias(f"{kind}_ts") for kind in ("create", "pay")),
+        orders.status(timeout_s).alias("status"),
+        "first_status",
+        "first_load",
+        "last_load",
+    )
 
 
 def upsert_order_state(
@@ -57,39 +80,26 @@ def upsert_order_state(
     output: str,
     through: date | None = None,
     timeout_s: int = orders.TIMEOUT_S,
+    compact_after: int = 30,
 ) -> DataFrame:
     """Bring ``order_state`` up to date, so that late records correct earlier verdicts.
 
-    Name the last complete day as ``through`` while the log is still growing. The table is divided by the load that
-    first brought an order, and a load rewrites only the parts that hold orders it mentions.
+    A load writes one row for each order that it mentions and reads nothing, as rows of one order are merged when the
+    table is read. Whenever ``compact_after`` loads have piled up, the next merges them for good.
     """
-    table = PartitionedTable(spark, f"{output}/order_state", ORDER_STATE, "first_load")
-
-    def merge(load: DataFrame) -> DataFrame:
-        arrived = load.select(
-            "order_id",
-            "create_s",
-            "pay_s",
-            orders.status(timeout_s).alias("first_status"),
-            F.col("load").alias("first_load"),
-            F.col("load").alias("last_load"),
-        )
-        known = table.read(_days(table.read().join(load, "order_id", "semi"), "first_load"))
-        known = known.withColumns({"create_s": F.unix_seconds("create_ts"), "pay_s": F.unix_seconds("pay_ts")})
-        return (
-            arrived.unionByName(known.select(arrived.columns))
-            .groupBy("order_id")
-            .agg(
-                *(F.min(name).alias(name) for name in ("create_s", "pay_s", "first_load")),
-                F.min_by("first_status", "first_load").alias("first_status"),
-                F.max("last_load").alias("last_load"),
-            )
-            .withColumns({"create_ts": F.timestamp_seconds("create_s"), "pay_ts": F.timestamp_seconds("pay_s")})
-            .withColumn("status", orders.status(timeout_s))
-        )
-
-    log = ORDER_EVENTS.read(spark, source)
-    return _apply_loads(table, log, through, lambda records: orders.order_times(records, "load"), merge)
+    table = _order_changes(spark, output)
+
+    def merge(load: DataFrame, is_repeat: bool) -> tuple[DataFrame, list[str]]:
+        day = F.col("load")
+        changes = load.withColumns({"first_status": orders.status(timeout_s), "first_load": day, "last_load": day})
+        piled_up = [part for part, label in table.labels(is_repeat).items() if label.startswith(part)]
+        if len(piled_up) < compact_after:
+            return changes, []
+        merged = _merged_orders(changes.unionByName(table.read(piled_up, is_repeat)))
+        return merged.withColumn("load", F.lit(load.first().load)), piled_up
+
+    _apply_loads(table, ORDER_EVENTS.read(spark, source), through, lambda log: orders.order_times(log, "load"), merge)
+    return read_order_state(spark, output, timeout_s)
 
 
 def merge_item_daily_views(
@@ -97,7 +107,7 @@ def merge_item_daily_views(
 ) -> DataFrame:
     """Bring ``item_daily_views`` up to date, restating earlier days when their views come late.
 
-    Name the last complete day as ``through`` while the log is still growing. A load rewrites only the days it touches.
+    A load rewrites only the days that it touches.
     """
     table = PartitionedTable(spark, f"{output}/item_daily_views", ITEM_DAILY_VIEWS, "day")
 
@@ -105,13 +115,13 @@ def merge_item_daily_views(
         views = items.views(records, "item_id")
         return views.groupBy("load", utc_day().alias("day"), "item_id").agg(F.count("*").alias("views"))
 
-    def merge(load: DataFrame) -> DataFrame:
+    def merge(load: DataFrame, is_repeat: bool) -> tuple[DataFrame, list[str]]:
         late_views = F.when(F.col("load") > F.col("day"), F.col("views")).otherwise(0)
         arrived = load.withColumn("late_views", late_views).withColumnRenamed("load", "last_load")
-        return (
-            arrived.unionByName(table.read(_days(load, "day")))
-            .groupBy("day", "item_id")
-            .agg(*(F.sum(name).alias(name) for name in ("views", "late_views")), F.max("last_load").alias("last_load"))
-        )
+        known = table.read(load.agg(F.collect_set("day")).first()[0], is_repeat)
+        totals = (F.sum(name).alias(name) for name in ("views", "late_views"))
+        by_item = arrived.unionByName(known).groupBy("day", "item_id")
+        return by_item.agg(*totals, F.max("last_load").alias("last_load")), []
 
-    return _apply_loads(table, USER_BEHAVIOR.read(spark, source), through, summarise, merge)
+    _apply_loads(table, USER_BEHAVIOR.read(spark, source), through, summarise, merge)
+    return table.read()
