@@ -1,11 +1,12 @@
 """Forecasting the next day's page views per category and hour."""
 
 from collections import Counter
+from math import fsum
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storepulse.functions.columns import count_where, present
+from storepulse.functions.columns import count_where
 from storepulse.functions.time import HOUR, floor_div
 from storepulse.plans.items import views
 from storepulse.storage.scratch import save
@@ -16,36 +17,33 @@ OWN_RHYTHM_VIEWS = 10_000
 MEDIAN_BELOW_MEAN = 0.5
 
 
-def traffic_forecast(behavior: DataFrame, cutoff_s: int, history_days: int = 7) -> DataFrame:
+def traffic_forecast(behavior: DataFrame, cutoff_s: int, half_weight_days: float = 7) -> DataFrame:
     """A ``forecast`` for each of the 24 hours from the cut-off, for every category viewed before it.
 
     The forecast is the category's views on an ordinary day times the share of a day that falls in that hour. The
-    share blends the category's own rhythm with the shop's, which is all that a small category has to go on.
+    share blends the category's own rhythm with the shop's, which is all that a small category has to go on. The whole
+    history counts: a day that lies ``half_weight_days`` back half as much as the last, and older ones ever less.
     """
-    hour = floor_div(F.col("epoch_s") - cutoff_s, HOUR)
-    counts = save(
-        views(behavior, "category_id")
-        .where(F.col("epoch_s") < cutoff_s)
-        .groupBy("category_id", F.when(hour >= -24 * history_days, hour).alias("hour"))
-        .count(),
-        "hourly-views",
-    ).rows
-
-    by_hour, by_day = Counter(), Counter()
-    # At most 24 * history_days rows.
-    for offset, total in counts.where(present("hour")).groupBy("hour").sum("count").collect():
-        by_hour[offset % 24] += total
-        by_day[offset // 24] += total
-    shop_views = max(by_day.total(), 1)
-    # The number of days' worth of traffic. Days before the log began, which hold only stray records, add nearly 0.
-    days = shop_views**2 / max(sum(total**2 for total in by_day.values()), 1)
-
-    own_hours = F.array(*(count_where(F.pmod("hour", F.lit(24)) == each, F.col("count")) for each in range(24)))
+    hour = floor_div(F.col("epoch_s") - cutoff_s, HOUR).alias("hour")
+    counts = views(behavior, "category_id").where(F.col("epoch_s") < cutoff_s).groupBy("category_id", hour).count()
+    age = (-1 - floor_div("hour", 24)).alias("age")
+    # Sums of decimals do not depend on the order in which they are taken.
+    weight = (1 / (1 + F.pow(age / half_weight_days, 2))).cast("decimal(13, 12)")
+    counts = save(counts.withColumn("weighted", weight * F.col("count").cast("decimal(15)")), "hourly-views").rows
+
+    by_hour = Counter(dict(counts.groupBy(F.pmod("hour", F.lit(24))).agg(F.sum("weighted").cast("double")).collect()))
+    shop_views = fsum(by_hour.values()) or 1
+    by_day = counts.groupBy(age).agg((F.sum("weighted").cast("double") * F.sum("count")).alias("square"))
+    squares = by_day.agg(F.sum(F.col("square").cast("decimal(38, 12)")).cast("double")).first()[0]
+    # The weight of so many days' worth of traffic. Days before the log began, with only stray records, add nearly 0.
+    days = shop_views**2 / (squares or 1)
+
+    own_hours = F.array(*(count_where(F.pmod("hour", F.lit(24)) == each, F.col("weighted")) for each in range(24)))
     shop_share = F.lit([by_hour[each] / shop_views for each in range(24)])[F.col("hour")]
     share = (F.col("in_hour") + OWN_RHYTHM_VIEWS * shop_share) / (F.col("views") + OWN_RHYTHM_VIEWS)
     return (
         counts.groupBy("category_id")
-        .agg(own_hours.alias("hours"), count_where(present("hour"), F.col("count")).alias("views"))
+        .agg(own_hours.cast("array<double>").alias("hours"), F.sum("weighted").cast("double").alias("views"))
         .select("category_id", "views", F.posexplode("hours").alias("hour", "in_hour"))
         .select(
             "category_id",
