@@ -7,11 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storepulse.functions.time import floor_div
+from storepulse.storage.scratch import Saved, save
 
 ROWS_PER_SALT = 500_000
-# The list of hot keys is broadcast. It holds two numbers for each of at most this many keys.
-# Any further keys are less hot than all of those, and are joined without salt.
-MAX_HOT_KEYS = 50_000
 
 
 class SaltedFacts:
@@ -44,22 +42,19 @@ class SaltedFacts:
         return rows
 
     @cached_property
-    def _hot_keys(self) -> DataFrame:
-        hot = (
-            self._like.groupBy(F.xxhash64(*self._keys).alias("_key"))
-            .count()
-            .where(F.col("count") > ROWS_PER_SALT)
-            .orderBy(F.desc("count"), "_key")
-            .limit(MAX_HOT_KEYS)
-            .select("_key", F.ceil(F.col("count") / ROWS_PER_SALT).alias("_salts"))
-        )
-        return self._keep(hot) if self._is_reused else hot
+    def _hot_keys(self) -> Saved:
+        sizes = self._like.groupBy(F.xxhash64(*self._keys).alias("_key")).count().where(F.col("count") > ROWS_PER_SALT)
+        return save(sizes.select("_key", F.ceil(F.col("count") / ROWS_PER_SALT).alias("_salts")), "hot-keys")
 
     def _with_salt(self, rows: DataFrame, salt: Callable[[Column], Column]) -> DataFrame:
+        hot = self._hot_keys
+        if not hot.count:
+            return rows.withColumn("_salt", F.lit(0).cast("bigint"))
         key = F.xxhash64(*(F.col(name).cast(self._facts.schema[name].dataType) for name in self._keys))
+        # A list too long to broadcast comes straight from its files, so adaptive execution can split this join.
         return (
             rows.withColumn("_key", key)
-            .join(F.broadcast(self._hot_keys), "_key", "left")
+            .join(F.broadcast(hot.rows) if hot.is_small else hot.rows, "_key", "left")
             .withColumn("_salt", salt(F.coalesce("_salts", F.lit(1))))
             .drop("_key", "_salts")
         )
