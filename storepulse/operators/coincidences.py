@@ -9,6 +9,9 @@ none that matter:
 * Anyone else meets in a crowd at one place at most, which matters only if the direct meetings are at most one short.
   Those few pairs are looked up.
 
+An actor may be so busy that its signatures would outnumber its meetings. It has none, and defers only its most crowded
+places, one fewer than a pair needs. Any partner that matters thus meets it directly somewhere, and is looked up too.
+
 The thresholds below only choose among these ways. They never change the result.
 """
 
@@ -17,6 +20,7 @@ from pyspark.sql import functions as F
 
 from storepulse.functions.time import floor_div
 from storepulse.operators.joins import interval_join, lookup
+from storepulse.operators.ranking import top_n
 from storepulse.operators.sequences import look_around
 from storepulse.storage.scratch import Saved, save
 
@@ -32,14 +36,16 @@ def coinciding_pairs(moments: DataFrame, within_s: int, min_places: int) -> Data
     """
     if min_places < 2:
         raise ValueError("a single meeting says nothing: min_places must be at least 2")
-    moments = save(moments.select(MOMENT).distinct(), "moments").rows
-    deferred = _deferred(moments, within_s)
+    distinct = save(moments.select(MOMENT).distinct(), "moments")
+    places = distinct.rows.groupBy("actor").agg(F.count_distinct("place").alias("places"))
+    eligible = places.where(F.col("places") >= min_places).select("actor")
+    moments = save(lookup(distinct.rows, eligible, ["actor"], "semi", distinct.is_small), "eligible").rows
+    deferred = _deferred(moments, within_s, min_places - 1)
     if deferred.count:
         undeferred = lookup(moments, deferred.rows, MOMENT, "anti", deferred.is_small)
         direct = save(_meetings(undeferred, moments, within_s).distinct(), "meetings").rows
-        nearly_enough = _count_places(direct).where(F.col("places") >= min_places - 1)
-        in_crowds = _by_signature(deferred.rows, within_s).union(_looked_up(nearly_enough, deferred, within_s))
-        meetings = direct.union(in_crowds)
+        looked_up = _looked_up(_count_places(direct), deferred, within_s, min_places)
+        meetings = direct.union(_by_signature(deferred.rows.where("signs"), within_s)).union(looked_up)
     else:
         meetings = _meetings(moments, moments, within_s)
     return _count_places(meetings).where(F.col("places") >= min_places)
@@ -49,8 +55,8 @@ def _count_places(meetings: DataFrame) -> DataFrame:
     return meetings.groupBy("a", "b").agg(F.count_distinct("place").alias("places"))
 
 
-def _deferred(moments: DataFrame, within_s: int) -> Saved:
-    """The moments in a crowd, except those of actors so busy that their signatures would outnumber their meetings."""
+def _deferred(moments: DataFrame, within_s: int, places_if_busy: int) -> Saved:
+    """The moments in a crowd and whether their actor ``signs``. One who does not defers ``places_if_busy`` places."""
     crowds = look_around(
         moments.groupBy("place", "epoch_s").count(),
         ["place"],
@@ -63,14 +69,12 @@ def _deferred(moments: DataFrame, within_s: int) -> Saved:
     if not crowded.count:
         return crowded
     signatures = (F.pow(F.sum("moments"), 2) - F.sum(F.pow("moments", 2))) / 2
-    signing = (
-        crowded.rows.groupBy("actor", "place")
-        .agg(F.count("*").alias("moments"), F.sum("crowd").alias("meetings"))
-        .groupBy("actor")
-        .agg((signatures <= F.least(F.sum("meetings"), F.lit(MAX_SIGNATURES_PER_ACTOR))).alias("is_cheaper"))
-        .where("is_cheaper")
-    )
-    return save(lookup(crowded.rows.select(MOMENT), signing, ["actor"], "semi", crowded.is_small), "deferred")
+    visits = crowded.rows.groupBy("actor", "place").agg(F.count("*").alias("moments"), F.sum("crowd").alias("meetings"))
+    signs = signatures <= F.least(F.sum("meetings"), F.lit(MAX_SIGNATURES_PER_ACTOR))
+    visits = lookup(visits, visits.groupBy("actor").agg(signs.alias("signs")), ["actor"], is_small=crowded.is_small)
+    most_crowded = top_n(visits.where("NOT signs"), ["actor"], [F.desc("meetings"), "place"], places_if_busy)
+    chosen = visits.where("signs").union(most_crowded.drop("rank")).select("actor", "place", "signs")
+    return save(lookup(crowded.rows.select(MOMENT), chosen, ["actor", "place"], is_small=crowded.is_small), "deferred")
 
 
 def _meetings(moments: DataFrame, others: DataFrame, within_s: int) -> DataFrame:
@@ -103,11 +107,16 @@ def _by_signature(deferred: DataFrame, within_s: int) -> DataFrame:
     )
 
 
-def _looked_up(pairs: DataFrame, deferred: Saved, within_s: int) -> DataFrame:
-    """The given pairs' meetings in crowds. Whoever has fewer deferred moments seeks the other at each of them."""
-    counts = deferred.rows.groupBy("actor").count()
+def _looked_up(pairs: DataFrame, deferred: Saved, within_s: int, min_places: int) -> DataFrame:
+    """The meetings in crowds of those ``pairs`` that they could take to ``min_places`` without a shared signature.
+
+    Whoever has fewer deferred moments seeks the other at each of them.
+    """
+    counts = deferred.rows.groupBy("actor", "signs").count()
     for actor in "ab":
-        pairs = lookup(pairs, counts.toDF(actor, f"{actor}_moments"), [actor], is_small=deferred.is_small)
+        of_actor = counts.toDF(actor, f"{actor}_signs", f"{actor}_moments")
+        pairs = lookup(pairs, of_actor, [actor], is_small=deferred.is_small)
+    pairs = pairs.where((F.col("places") >= min_places - 1) | F.expr("NOT (a_signs AND b_signs)"))
     roles = {"seeker": F.expr("if(a_moments <= b_moments, a, b)"), "sought": F.expr("if(a_moments <= b_moments, b, a)")}
     of_seeker, of_sought = (deferred.rows.select(MOMENT).toDF(role, "place", f"{role}_s") for role in roles)
     searches = pairs.withColumns(roles).join(of_seeker, "seeker")
