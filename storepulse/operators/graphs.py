@@ -4,17 +4,21 @@ Progress is saved to the shared checkpoint folder, which keeps plans short and l
 from there. Joins on a node are salted, since some nodes have very many edges.
 """
 
-from itertools import count
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storepulse.operators.joins import SaltedFacts, lookup
-from storepulse.storage.scratch import save
+from storepulse.operators.ranking import top_n
+from storepulse.storage.scratch import Saved, save
 
 # Further steps along the nodes' choices save iterations, and need no shuffle once the choices can be broadcast.
 STEPS_IF_SMALL = 4
 ITERATIONS_PER_SAVE = 5
+# Most searches end within this many hops. Whatever lies beyond is mostly chains, which get shortcuts.
+SINGLE_HOPS = 8
+# Shortcuts lead through groups of at most this many nodes, and each node has at most so many of each length.
+NARROW_GROUP = 4
+SHORTCUTS_PER_NODE = 6
 
 
 def _distinct_edges(edges: DataFrame) -> DataFrame:
@@ -68,29 +72,82 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
+def _few_per_node(walks: DataFrame) -> DataFrame:
+    chosen = top_n(walks.distinct(), ["node"], [F.xxhash64(*walks.columns)], SHORTCUTS_PER_NODE)
+    return save(chosen.drop("rank"), "shortcuts").rows
+
+
+def _single_steps(members: DataFrame) -> DataFrame:
+    """Walks from a ``node`` to a ``target``: their ``length``, and the ``first`` and ``last`` group on the way."""
+    narrow = save(members.groupBy("group").count().where(F.col("count").between(2, NARROW_GROUP)), "narrow")
+    inside = lookup(members, narrow.rows, ["group"], "semi", narrow.is_small)
+    steps = inside.join(inside.withColumnRenamed("node", "target"), "group").where("node != target")
+    steps = steps.groupBy("node", "target").agg(F.min("group").alias("first"))
+    return _few_per_node(steps.selectExpr("node", "target", "1 AS length", "first", "first AS last"))
+
+
+def _doubled(walks: DataFrame) -> DataFrame:
+    """Two walks in a row, unless the second turns straight back."""
+    goes_on = F.expr("one.target = two.node AND one.last != two.first AND one.node != two.target")
+    joined = walks.alias("one").join(walks.alias("two"), goes_on)
+    longer = joined.selectExpr("one.node", "two.target", "2 * one.length AS length", "one.first", "two.last")
+    return _few_per_node(longer)
+
+
+def _search_with_shortcuts(members: Saved, frontier: Saved) -> DataFrame:
+    """Improve every node's ``hops`` and ``source`` until none changes, by one hop and by shortcuts that keep doubling.
+
+    A shortcut is a real walk, so it never gives a wrong distance. Which ones are kept decides only how soon this ends.
+    """
+    best, longest = frontier, _single_steps(members.rows)
+    shortcuts, length = longest, 1
+    with SaltedFacts(members.rows, ["node"]) as by_node, SaltedFacts(members.rows, ["group"]) as by_group:
+        while True:
+            entered = by_node.join(best.rows, is_small=best.is_small).groupBy("group")
+            groups = entered.agg(F.min(F.struct("hops", "source")).alias("best")).select("group", "best.*")
+            neighbours = by_group.join(groups, is_small=members.is_small)
+            offers = (
+                best.rows.selectExpr("node", "hops", "source", "false AS is_better")
+                .union(neighbours.selectExpr("node", "hops + 1", "source", "true"))
+                .union(shortcuts.join(best.rows, "node").selectExpr("target", "hops + length", "source", "true"))
+            )
+            least = offers.groupBy("node").agg(F.min(F.struct("hops", "source", "is_better")).alias("best"))
+            best = save(least.select("node", "best.*"), "distances")
+            if best.rows.where("is_better").isEmpty():
+                return best.rows.drop("is_better")
+            if (length := 2 * length) < members.count:
+                longest = _doubled(longest)
+                shortcuts = shortcuts.union(longest)
+
+
 def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
     """For each ``node`` that a source reaches: the least ``hops`` to one, and the smallest ``source`` that near.
 
     ``memberships`` has distinct ``(node, group)`` rows. All nodes of a group are one hop apart, but the search goes
-    through the group and never pairs them up. ``sources`` has distinct ``node`` rows.
+    through the group and never pairs them up. ``sources`` has distinct ``node`` rows. The search goes a hop at a time
+    at first. If it has not ended by then, it goes on among the nodes that are left, where a chain of ``n`` nodes takes
+    about ``log2(n)`` steps.
     """
     members = save(memberships, "memberships")
     layers = [save(sources.select("node", F.lit(0).alias("hops"), F.col("node").alias("source")), "layer")]
     smallest_source = F.min("source").alias("source")
+
+    def read(parts: list[Saved]) -> DataFrame:
+        return sources.sparkSession.read.schema(layers[0].rows.schema).parquet(*(str(part.folder) for part in parts))
+
     with SaltedFacts(members.rows, ["node"]) as by_node, SaltedFacts(members.rows, ["group"]) as by_group:
-        for hops in count(1):
-            frontier = layers[-1]
-            if not frontier.count:
-                break
+        while (frontier := layers[-1]).count and len(layers) <= SINGLE_HOPS:
             groups = by_node.join(frontier.rows, is_small=frontier.is_small).groupBy("group").agg(smallest_source)
             # The groups are a subset of the memberships, so they are small if those are.
             reached = by_group.join(groups, is_small=members.is_small).groupBy("node").agg(smallest_source)
             # Links go both ways, so a neighbour that was seen before lies in one of the last two layers.
             for seen in layers[-2:]:
                 reached = reached.join(seen.rows, "node", "anti")
-            layers.append(save(reached.select("node", F.lit(hops).alias("hops"), "source"), "layer"))
-    members.release()
-    return sources.sparkSession.read.schema(layers[0].rows.schema).parquet(*(str(layer.folder) for layer in layers))
+            layers.append(save(reached.select("node", F.lit(len(layers)).alias("hops"), "source"), "layer"))
+    if not frontier.count:
+        return read(layers)
+    left = save(members.rows.join(read(layers[:-1]), "node", "anti"), "unreached")
+    return read(layers[:-1]).union(_search_with_shortcuts(left, frontier))
 
 
 def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float, hub: object) -> DataFrame:
