@@ -15,7 +15,7 @@ from typing import get_args
 from pyspark.sql import DataFrame, SparkSession
 
 from storepulse import queries
-from storepulse.jobs import backfill, incremental, reports
+from storepulse.jobs import backfill, compaction, incremental, reports
 from storepulse.jobs import ingest as loads
 from storepulse.jobs import payments as accounts
 from storepulse.models import click_fraud, propensity, recommendations, segments
@@ -25,19 +25,24 @@ from storepulse.streaming import ads, alerts, ingest, items, logins, orders, pag
 
 LIVE_JOBS = (
     items.hot_items,
+    items.leaderboard_text,
     items.hot_items_sql,
     items.provisional_hot_items,
     items.hot_items_from_topic,
     items.item_view_counts,
     pages.hot_pages,
+    pages.page_leaderboard_text,
+    pages.hot_pages_revisions,
     pages.page_counts,
     traffic.page_views,
     traffic.unique_visitors,
     traffic.unique_visitors_approx,
     traffic.channel_counts,
+    ads.cap_ad_clicks,
     ads.ad_blacklist,
     ads.ad_clicks_by_province,
     logins.login_fail_bursts,
+    logins.login_alert_text,
     logins.login_fail_pairs,
     logins.password_spray,
     orders.order_status,
@@ -60,6 +65,7 @@ BATCH_JOBS = (
     reports.page_leaderboards,
     reports.channel_report,
     reports.billable_clicks,
+    reports.account_profiles,
     reports.visitor_summaries,
     reports.visitor_estimates,
     accounts.reconcile_csv_files,
@@ -67,8 +73,10 @@ BATCH_JOBS = (
     accounts.summarise_transactions,
     accounts.screen_receipts,
     incremental.upsert_order_state,
+    incremental.read_order_state,
     incremental.merge_item_daily_views,
     backfill.backfill_daily_report,
+    compaction.compact_output,
     click_fraud.train_click_fraud,
     click_fraud.score_click_fraud,
     propensity.train_purchase_propensity,

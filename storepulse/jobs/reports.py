@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from storepulse.functions.reports import ITEM_BOARD, PAGE_BOARD, render_boards
 from storepulse.operators.windows import Sliding
-from storepulse.plans import ads, items, marketing, pages, traffic
+from storepulse.plans import accounts, ads, items, marketing, pages, traffic
 from storepulse.sources.access_log import valid_requests
-from storepulse.sources.logs import ACCESS_LOG, AD_CLICKS, APP_EVENTS, USER_BEHAVIOR, Source
+from storepulse.sources.logs import ACCESS_LOG, AD_CLICKS, APP_EVENTS, LOGINS, USER_BEHAVIOR, Source
 from storepulse.storage.console import print_lines
+from storepulse.storage.paths import SharedPath
 from storepulse.storage.scratch import save, scratch_scope
-from storepulse.storage.tables import Table, Versions, replace_tables
+from storepulse.storage.tables import Table, replace_tables, replacing
 
 
 def channel_report(
@@ -32,16 +33,29 @@ def billable_clicks(
 ) -> dict[str, DataFrame]:
     """Write the ad ``clicks`` within the daily limit, and a ``blacklist`` of those who exceeded it, both by day."""
     numbered = save(ads.numbered_clicks(AD_CLICKS.read(spark, source).drop("arrival_ms"), max_clicks + 1), "clicks")
-    written = replace_tables(
+    return replace_tables(
         output, clicks=ads.billable(numbered.rows, max_clicks), blacklist=ads.warnings(numbered.rows, max_clicks)
     )
-    return written
+
+
+def account_profiles(
+    spark: SparkSession,
+    behavior_source: Source | str,
+    clicks_source: Source | str,
+    logins_source: Source | str,
+    output: str,
+    max_clicks: int = ads.MAX_CLICKS,
+) -> DataFrame:
+    """Write ``profiles``: one row per account that any of the three logs knows."""
+    sources = {USER_BEHAVIOR: behavior_source, AD_CLICKS: clicks_source, LOGINS: logins_source}
+    logs = (log.read(spark, source) for log, source in sources.items())
+    return replace_tables(output, profiles=accounts.account_profiles(*logs, max_clicks))["profiles"]
 
 
 def _publish_boards(boards: DataFrame, output: str, console: bool) -> DataFrame:
     stored = replace_tables(output, boards=boards)["boards"]
     in_order = stored.orderBy("window_end")
-    with Versions(boards.sparkSession, f"{output}/text").publishing_next() as draft:
+    with replacing(SharedPath(boards.sparkSession, output) / "text") as draft:
         in_order.select("report").write.text(str(draft))
     if console:
         print_lines(in_order, "report")

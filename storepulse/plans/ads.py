@@ -7,7 +7,7 @@ from storepulse.functions.columns import timed
 from storepulse.functions.time import DAY, HOUR, utc_day, window_end
 from storepulse.operators.copies import COPIES, copies, tally
 from storepulse.operators.ranking import top_n
-from storepulse.operators.sequences import as_of
+from storepulse.operators.sequences import as_of, running
 from storepulse.operators.windows import Sliding
 
 MAX_CLICKS = 100
@@ -102,6 +102,37 @@ def ad_region_rollup(clicks: DataFrame, max_clicks: int = MAX_CLICKS) -> DataFra
     )
 
 
+def click_limit_backtest(clicks: DataFrame, labels: DataFrame, in_use: int = MAX_CLICKS) -> DataFrame:
+    """What each daily limit would have done: the one ``in_use``, and every number of clicks that someone reached.
+
+    ``warnings`` and ``blocked_clicks`` count what exceeds ``max_clicks``. Of the ``flagged_users``, those labelled as
+    frauds are ``caught`` and those labelled as honest are ``wronged``. Frauds who stay within the limit are ``missed``.
+    """
+    tallies = tally(usable_clicks(clicks), *LIMITED_BY).withColumnRenamed(COPIES, "max_clicks")
+    peaks = tallies.groupBy("user_id").agg(F.max("max_clicks").alias("max_clicks")).join(labels, "user_id", "left")
+    marks = (
+        tallies.selectExpr("max_clicks", "1 AS tallies", "0 AS users", "boolean(NULL) AS is_fraud")
+        .union(peaks.selectExpr("max_clicks", "0", "1", "is_fraud"))
+        .union(clicks.sparkSession.range(in_use, in_use + 1).selectExpr("id", "0", "0", "NULL"))
+    )
+    histogram = marks.groupBy("max_clicks").agg(
+        *(F.sum(name).alias(name) for name in ("tallies", "users")),
+        F.count_if("is_fraud").alias("frauds"),
+        F.count_if(~F.col("is_fraud")).alias("honest"),
+    )
+    above = {
+        "warnings": "tallies",
+        "blocked_clicks": "tallies * max_clicks",
+        "flagged_users": "users",
+        "caught": "frauds",
+        "wronged": "honest",
+    }
+    after = {name: (F.sum, F.expr(value)) for name, value in above.items()}
+    totals = running(histogram, [], before={"missed": (F.sum, F.col("frauds"))}, after=after, position="max_clicks")
+    at_limit = {"blocked_clicks": F.expr("blocked_clicks - warnings * max_clicks"), "missed": F.expr("missed + frauds")}
+    return totals.fillna(0).withColumns(at_limit).select("max_clicks", *above, "missed")
+
+
 def attribute_purchases(
     purchases: DataFrame, clicks: DataFrame, within_s: int = DAY, max_clicks: int = MAX_CLICKS
 ) -> DataFrame:

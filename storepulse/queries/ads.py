@@ -6,7 +6,7 @@ from storepulse.jobs import reports
 from storepulse.plans import ads, fraud
 from storepulse.plans.shopping import distinct_actions
 from storepulse.queries import sql
-from storepulse.sources.logs import AD_CLICKS, LOGINS, USER_BEHAVIOR
+from storepulse.sources.logs import AD_CLICKS, CLICK_LABELS, LOGINS, USER_BEHAVIOR
 from storepulse.storage.scratch import scratch_folder
 from storepulse.streaming import ads as live
 from storepulse.streaming.replay import replay
@@ -21,6 +21,31 @@ def cap_ad_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.billable_clicks(spark, AD_CLICKS.path(data_dir), scratch_folder(spark, "billable-clicks"))["clicks"]
 
 
+def cap_ad_clicks_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """:func:`cap_ad_clicks` as passed on by the live job."""
+    return replay(live.cap_ad_clicks, spark, data_dir, AD_CLICKS).result("clicks")
+
+
+CLICK_LIMIT_BACKTEST_SQL = f"""
+    WITH tallies AS (
+        SELECT user_id, is_fraud, count(*) AS clicks FROM {sql.NUMBERED_CLICKS} LEFT JOIN click_labels USING (user_id)
+        GROUP BY user_id, is_fraud, ad_id, day
+    )
+    SELECT max_clicks, count(clicks) AS warnings,
+        CAST(coalesce(sum(clicks - max_clicks), 0) AS BIGINT) AS blocked_clicks,
+        count(DISTINCT user_id) AS flagged_users, count(DISTINCT user_id) FILTER (is_fraud) AS caught,
+        count(DISTINCT user_id) FILTER (NOT is_fraud) AS wronged,
+        (SELECT count(DISTINCT user_id) FROM tallies WHERE is_fraud) - caught AS missed
+    FROM (SELECT clicks AS max_clicks FROM tallies UNION SELECT 100) LEFT JOIN tallies ON clicks > max_clicks
+    GROUP BY max_clicks
+"""
+
+
+def click_limit_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every possible daily limit: the clicks that it blocks, and the frauds and honest users that it flags."""
+    return ads.click_limit_backtest(AD_CLICKS.load(spark, data_dir), CLICK_LABELS.load(spark, data_dir))
+
+
 AD_BLACKLIST_SQL = f"""
     SELECT user_id, ad_id, day, {sql.ts()} AS flagged_at FROM {sql.NUMBERED_CLICKS} WHERE ordinal = 101
 """

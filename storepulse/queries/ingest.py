@@ -1,16 +1,21 @@
 """Loading, archiving and merging raw records."""
 
 from functools import reduce
+from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from storepulse.functions.time import HOUR, floor_div, is_time, utc_day
 from storepulse.jobs import incremental, ingest
+from storepulse.jobs.compaction import compact_output
 from storepulse.queries import sql
 from storepulse.sources import csv_lines
 from storepulse.sources.logs import ACCESS_LOG, CSV_LINES, ORDER_EVENTS, USER_BEHAVIOR
 from storepulse.sources.topics import Topic
+from storepulse.storage.paths import SharedPath
 from storepulse.storage.scratch import scratch_folder
+from storepulse.storage.tables import AppendTable
 from storepulse.streaming import ingest as live
 from storepulse.streaming.replay import replay
 
@@ -89,6 +94,36 @@ def behavior_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay(live.archive_behavior, spark, data_dir, USER_BEHAVIOR).result("archive").drop("day")
 
 
+ARCHIVED_BEHAVIOR_SQL = f"""
+    SELECT {sql.day("second")} AS day, user_id, item_id, category_id, behavior, {sql.ts("second")} AS ts, arrival_ms
+    FROM (SELECT *, if({sql.TIMED}, epoch_s, NULL) AS second FROM user_behavior)
+"""
+
+
+def archive_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The behavior log as read back from an archive that gets hourly loads and is compacted after each day's last."""
+    folder = SharedPath(spark, scratch_folder(spark, "compaction"))
+    second = F.when(is_time(), F.col("epoch_s"))
+    loads = USER_BEHAVIOR.load(spark, data_dir).select(
+        utc_day(second).alias("day"),
+        "user_id",
+        "item_id",
+        "category_id",
+        "behavior",
+        F.timestamp_seconds(second).alias("ts"),
+        "arrival_ms",
+        floor_div("arrival_ms", HOUR * 1000).alias("batch"),
+    )
+    waiting, archive = AppendTable(spark, str(folder / "waiting")), AppendTable(spark, str(folder / "archive"))
+    loads.hint("rebalance", "batch", "day").write.partitionBy("batch", "day").parquet(str(waiting.folder))
+    archive.declare(loads.drop("batch").schema)
+    for _, hours in groupby(sorted(map(int, waiting.batches())), lambda hour: hour // 24):
+        for hour in hours:
+            waiting.batch_folder(hour).rename(archive.batch_folder(hour))
+        compact_output(spark, str(archive.folder))
+    return archive.read()
+
+
 ARRIVAL_DAY = sql.day("arrival_ms / 1000")
 
 ORDER_STATE_SQL = f"""

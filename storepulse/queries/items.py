@@ -165,3 +165,8 @@ LEADERBOARD_TEXT_SQL = f"""
 def leaderboard_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every :func:`hot_items` board as the text block that operators read."""
     return reports.item_leaderboards(spark, USER_BEHAVIOR.path(data_dir), scratch_folder(spark, "item-boards"))
+
+
+def leaderboard_text_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """:func:`leaderboard_text` as published by the live job."""
+    return replay(live.leaderboard_text, spark, data_dir, USER_BEHAVIOR).result("reports")

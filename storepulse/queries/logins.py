@@ -54,6 +54,20 @@ def login_fail_bursts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay(live.login_fail_bursts, spark, data_dir, LOGINS).result("alerts")
 
 
+LOGIN_WARNINGS_SQL = f"""
+    SELECT user_id, first_fail_ts, printf(
+        'Warning(%d,%d,%d,2秒内登录失败次数为%d)',
+        user_id, CAST(epoch(first_fail_ts) AS BIGINT), CAST(epoch(last_fail_ts) AS BIGINT), fails
+    ) AS line
+    FROM ({LOGIN_FAIL_BURSTS_SQL})
+"""
+
+
+def login_alert_text_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A readable warning line for each of the :func:`login_fail_bursts`, as published by the live job."""
+    return replay(live.login_alert_text, spark, data_dir, LOGINS).result("lines")
+
+
 LOGIN_FAIL_PAIRS_SQL = f"""
     SELECT user_id, {sql.ts()} AS first_fail_ts, ip AS first_ip,
         {sql.ts("lead(epoch_s) OVER in_order")} AS last_fail_ts, lead(ip) OVER in_order AS last_ip

@@ -1,7 +1,8 @@
-"""Views across several logs: the daily report, the alert feed, and how late records arrive."""
+"""Views across several logs: the daily report, account profiles, the alert feed, and how late records arrive."""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from storepulse.jobs import reports
 from storepulse.jobs.backfill import backfill_daily_report
 from storepulse.plans import disorder
 from storepulse.queries import sql
@@ -35,6 +36,37 @@ def daily_report_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return backfill_daily_report(spark, *sources, scratch_folder(spark, "daily-report"))
 
 
+ACCOUNT_PROFILES_SQL = f"""
+    WITH events AS (
+            FROM (FROM user_behavior UNION ALL BY NAME FROM ad_clicks UNION ALL BY NAME FROM logins)
+            WHERE user_id IS NOT NULL AND {sql.TIMED}
+        ),
+        favourites AS (
+            SELECT user_id, category_id AS favourite FROM events WHERE behavior = 'pv' AND category_id IS NOT NULL
+            GROUP BY user_id, category_id
+            QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY count(*) DESC, category_id) = 1
+        ),
+        clicks AS (
+            SELECT user_id, count(*) FILTER (ordinal <= 100) AS kept, count(*) FILTER (ordinal > 100) AS blocked
+            FROM {sql.NUMBERED_CLICKS} GROUP BY user_id
+        )
+    SELECT user_id, {sql.ts("min(epoch_s)")} AS first_seen, {sql.ts("max(epoch_s)")} AS last_seen,
+        count(DISTINCT {sql.day()}) AS active_days, count(*) FILTER (behavior = 'pv') AS views,
+        count(*) FILTER (behavior = 'cart') AS carts, count(*) FILTER (behavior = 'buy') AS buys,
+        min(favourite) AS top_category_id, coalesce(min(kept), 0) AS kept_clicks,
+        coalesce(min(blocked), 0) AS blocked_clicks, count(*) FILTER (event_type = 'fail') AS failed_logins,
+        first(ip ORDER BY epoch_s DESC, ip) FILTER (event_type = 'success' AND ip != '') AS last_ip
+    FROM events LEFT JOIN favourites USING (user_id) LEFT JOIN clicks USING (user_id)
+    GROUP BY user_id
+"""
+
+
+def account_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One stored profile per account, from the behavior, ad click and login logs."""
+    sources = (log.path(data_dir) for log in (USER_BEHAVIOR, AD_CLICKS, LOGINS))
+    return reports.account_profiles(spark, *sources, scratch_folder(spark, "profiles"))
+
+
 ALERT_FEED_SQL = f"""
     SELECT 'click_limit' AS kind, user_id AS subject_id, flagged_at AS alert_ts FROM ({AD_BLACKLIST_SQL})
     UNION SELECT 'login_failures', user_id, last_fail_ts FROM ({LOGIN_FAIL_PAIRS_SQL})

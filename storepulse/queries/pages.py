@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from storepulse.functions.time import HOUR
+from storepulse.functions.time import DAY, HOUR
 from storepulse.jobs import reports
 from storepulse.plans import pages
 from storepulse.queries import sql
@@ -47,8 +47,13 @@ def page_leaderboard_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.page_leaderboards(spark, ACCESS_LOG.path(data_dir), scratch_folder(spark, "page-boards"))
 
 
+def page_leaderboard_text_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """:func:`page_leaderboard_text` as published by the live job."""
+    return replay(live.page_leaderboard_text, spark, data_dir, ACCESS_LOG).result("reports")
+
+
 REQUESTS_WITH_FRONT = f"""(
-    SELECT url, epoch_s, greatest(
+    SELECT url, epoch_s, arrival_ms, greatest(
         epoch_s, max(epoch_s) OVER (ORDER BY arrival_ms RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
     ) AS front
     FROM {sql.REQUESTS}
@@ -64,6 +69,37 @@ def hot_pages_allowed_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     return pages.hot_pages_allowed_lateness(_requests(spark, data_dir))
 
 
+RANKING_REVISIONS_SQL = f"""
+    WITH counted AS (
+            SELECT end_s, url, if(front < end_s + 60, '-infinity'::DOUBLE, arrival_ms) AS step, count(*) AS added
+            FROM {sql.in_windows(REQUESTS_WITH_FRONT, 600, 5)} WHERE front < end_s + 120 GROUP BY ALL
+        ),
+        totals AS (
+            SELECT end_s, steps.step, url, CAST(sum(added) AS BIGINT) AS views
+            FROM (SELECT DISTINCT end_s, step FROM counted) steps JOIN counted USING (end_s)
+            WHERE counted.step <= steps.step GROUP BY ALL
+        ),
+        boards AS (
+            SELECT end_s, step, list(struct_pack(url, views) ORDER BY views DESC, url)[1:5] AS board
+            FROM totals GROUP BY ALL
+        ),
+        changed AS (FROM boards QUALIFY board IS DISTINCT FROM lag(board) OVER (PARTITION BY end_s ORDER BY step))
+    SELECT {sql.ts("end_s")} AS window_end, revision, CAST(generate_subscripts(board, 1) AS INT) AS rank,
+        unnest(board, recursive := true)
+    FROM (
+        SELECT *, CAST(count(*) FILTER (isfinite(step)) OVER (PARTITION BY end_s ORDER BY step) AS INT) AS revision
+        FROM changed
+    )
+"""
+
+
+def hot_pages_revisions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every URL ranking that the live job publishes or revises, when it is fed a day's arrivals at a time."""
+    arrivals = ArrivalReplay(ACCESS_LOG.load(spark, data_dir), DAY)
+    job = live.hot_pages_revisions(spark, arrivals.source, scratch_folder(spark, "page-revisions"))
+    return arrivals.feed(job).finish().result("rankings")
+
+
 PAGE_COUNT_REVISIONS_SQL = f"""
     SELECT {sql.ts("end_s")} AS window_end, url,
         count(*) FILTER (front < end_s + 60) AS first_views,
