@@ -4,11 +4,9 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from storepulse.operators import coincidences, copies, joins, ranking, scans, sequences, windows
-from storepulse.plans import disorder
 from storepulse.session import session_builder
-from storepulse.storage import scratch
 from tests.odd_logs import OddLogs, write_logs
+from tests.support import tiny_thresholds
 
 
 @pytest.fixture(scope="session")
@@ -20,6 +18,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         # The tests run thousands of tiny jobs, which the JVM's optimising compiler only slows down.
         .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
         .config("spark.driver.memory", "6g")
+        .config("spark.executorEnv.OMP_NUM_THREADS", "1")
         .config("spark.sql.shuffle.partitions", "3")
         .config("spark.sql.session.timeZone", "America/St_Johns")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
@@ -34,6 +33,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 @pytest.fixture(scope="session")
 def data_root() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return os.environ["TEST_DATA_DIR"]
 
 
@@ -53,18 +54,6 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 
 
 @pytest.fixture
-def as_if_huge(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
-    """Shrink every block and threshold, so that a few rows take the paths meant for hot keys and large tables."""
-    monkeypatch.setattr(sequences, "BLOCK_S", 7)
-    monkeypatch.setattr(scans, "BLOCK_S", 4)
-    monkeypatch.setattr(scans, "CHUNK", 3)
-    monkeypatch.setattr(ranking, "PRUNE_ABOVE_ROWS", 0)
-    monkeypatch.setattr(windows, "WINDOW_LENGTHS_PER_BLOCK", 1)
-    monkeypatch.setattr(copies, "COPIES_PER_CHUNK", 2)
-    monkeypatch.setattr(joins, "ROWS_PER_SALT", 3)
-    monkeypatch.setattr(coincidences, "CROWD", 3)
-    monkeypatch.setattr(disorder, "ARRIVAL_BLOCK_MS", 5_000)
-    monkeypatch.setattr(scratch, "BROADCAST_BYTES", -1)
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+def as_if_huge(spark: SparkSession) -> Iterator[None]:
+    with tiny_thresholds(spark):
+        yield

@@ -27,10 +27,13 @@ STATEMENTS = {
     items.rising_items: items.RISING_ITEMS_SQL,
     items.ranking_changelog: items.RANKING_CHANGELOG_SQL,
     items.leaderboard_text: items.LEADERBOARD_TEXT_SQL,
+    items.leaderboard_text_stream: items.LEADERBOARD_TEXT_SQL,
     pages.hot_pages: pages.HOT_PAGES_SQL,
     pages.hot_pages_stream: pages.HOT_PAGES_SQL,
     pages.page_leaderboard_text: pages.PAGE_LEADERBOARD_TEXT_SQL,
+    pages.page_leaderboard_text_stream: pages.PAGE_LEADERBOARD_TEXT_SQL,
     pages.hot_pages_allowed_lateness: pages.HOT_PAGES_ALLOWED_LATENESS_SQL,
+    pages.hot_pages_revisions_stream: pages.RANKING_REVISIONS_SQL,
     pages.page_count_revisions: pages.PAGE_COUNT_REVISIONS_SQL,
     pages.request_floods: pages.REQUEST_FLOODS_SQL,
     traffic.page_views: traffic.PAGE_VIEWS_SQL,
@@ -44,6 +47,8 @@ STATEMENTS = {
     marketing.channel_counts: marketing.CHANNEL_REPORT_SQL,
     marketing.channel_funnel: marketing.CHANNEL_FUNNEL_SQL,
     ads.cap_ad_clicks: ads.BILLABLE_CLICKS_SQL,
+    ads.cap_ad_clicks_stream: ads.BILLABLE_CLICKS_SQL,
+    ads.click_limit_backtest: ads.CLICK_LIMIT_BACKTEST_SQL,
     ads.ad_blacklist: ads.AD_BLACKLIST_SQL,
     ads.ad_blacklist_stream: ads.AD_BLACKLIST_SQL,
     ads.ad_clicks_by_province: ads.AD_CLICKS_BY_PROVINCE_SQL,
@@ -54,6 +59,7 @@ STATEMENTS = {
     ads.lockstep_clickers: ads.LOCKSTEP_CLICKERS_SQL,
     logins.login_fail_bursts: logins.LOGIN_FAIL_BURSTS_SQL,
     logins.login_fail_bursts_stream: logins.BURST_ALERTS_SQL,
+    logins.login_alert_text_stream: logins.LOGIN_WARNINGS_SQL,
     logins.login_fail_pairs: logins.LOGIN_FAIL_PAIRS_SQL,
     logins.login_fail_pairs_stream: logins.PAIR_ALERTS_SQL,
     logins.password_spray: logins.PASSWORD_SPRAY_SQL,
@@ -90,9 +96,11 @@ STATEMENTS = {
     ingest.parse_access_log: ingest.PARSED_ACCESS_LOG_SQL,
     ingest.topic_messages: ingest.TOPIC_MESSAGES_SQL,
     ingest.behavior_dedup_stream: ingest.DISTINCT_BEHAVIOR_SQL,
+    ingest.archive_compaction: ingest.ARCHIVED_BEHAVIOR_SQL,
     ingest.order_state_upsert: ingest.ORDER_STATE_SQL,
     ingest.item_daily_views_merge: ingest.ITEM_DAILY_VIEWS_SQL,
     operations.daily_report_backfill: operations.DAILY_REPORT_SQL,
+    operations.account_profiles: operations.ACCOUNT_PROFILES_SQL,
     operations.alert_feed_stream: operations.ALERT_FEED_SQL,
     operations.disorder_audit: operations.DISORDER_AUDIT_SQL,
     operations.delays_needed: operations.DELAYS_NEEDED_SQL,

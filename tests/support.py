@@ -1,7 +1,9 @@
 """Building small logs and comparing results."""
 
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
 from uuid import uuid4
@@ -9,10 +11,14 @@ from uuid import uuid4
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from storepulse.operators import coincidences, copies, graphs, joins, ranking, scans, sequences, windows
+from storepulse.plans import disorder
 from storepulse.sources.logs import Log
+from storepulse.storage import scratch
 
 # 2024-02-29 00:00:00 UTC
 MIDNIGHT = 1_709_164_800
@@ -20,6 +26,35 @@ MIDNIGHT = 1_709_164_800
 ARROW_TYPES = {"bigint": pa.int64(), "int": pa.int32(), "string": pa.string(), "boolean": pa.bool_()}
 
 
+@contextmanager
+def tiny_thresholds(spark: SparkSession) -> Iterator[None]:
+    """Shrink every block and threshold, so that a few rows take the paths meant for hot keys and large tables."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(sequences, "BLOCK_S", 7)
+        patch.setattr(scans, "BLOCK_S", 4)
+        patch.setattr(scans, "CHUNK", 3)
+        patch.setattr(ranking, "PRUNE_ABOVE_ROWS", 0)
+        patch.setattr(windows, "WINDOW_LENGTHS_PER_BLOCK", 1)
+        patch.setattr(copies, "COPIES_PER_CHUNK", 2)
+        patch.setattr(joins, "ROWS_PER_SALT", 3)
+        patch.setattr(coincidences, "CROWD", 3)
+        patch.setattr(graphs, "SINGLE_HOPS", 2)
+        patch.setattr(disorder, "ARRIVAL_BLOCK_MS", 5_000)
+        patch.setattr(scratch, "BROADCAST_BYTES", -1)
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        try:
+            yield
+        finally:
+            spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def side_by_side(request: pytest.FixtureRequest, parameter: str, work: Callable) -> dict[object, Future]:
+    """Do the ``work`` for every selected test of a fixture, several at a time, as tiny jobs leave most cores idle."""
+    tests = (item for item in request.session.items if request.fixturename in item.fixturenames)
+    with ThreadPoolExecutor(4) as pool:
+        return {value: pool.submit(work, value) for value in (test.callspec.params[parameter] for test in tests)}
+
+
 def arrow_table(schema: str, rows: Iterable[tuple]) -> pa.Table:
     """Rows as a table. A log's last column, its arrival time, is 0 where a row leaves it out."""
     fields = pa.schema((name, ARROW_TYPES[kind]) for name, kind in map(str.split, schema.split(",")))
@@ -51,7 +86,8 @@ def rows_of(result: DataFrame, origin: int = 0) -> list[tuple]:
 
 
 def assert_rows(result: DataFrame, expected: Iterable[tuple], origin: int = 0) -> None:
-    assert Counter(rows_of(result, origin)) == Counter(expected)
+    actual, expected = Counter(rows_of(result, origin)), Counter(expected)
+    assert actual == expected, f"surplus: {str(actual - expected)[:500]}\nmissing: {str(expected - actual)[:500]}"
 
 
 def database(data_dir: str | Path) -> duckdb.DuckDBPyConnection:

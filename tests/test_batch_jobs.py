@@ -11,9 +11,18 @@ from storepulse.jobs import incremental, ingest, payments, reports
 from storepulse.jobs.backfill import backfill_daily_report
 from storepulse.queries.ads import AD_BLACKLIST_SQL
 from storepulse.queries.ingest import REJECTED_LINES_SQL
-from storepulse.sources.logs import AD_CLICKS, APP_EVENTS, CSV_LINES, LOGINS, ORDER_EVENTS, RECEIPTS, USER_BEHAVIOR
+from storepulse.sources.logs import (
+    ACCESS_LOG,
+    AD_CLICKS,
+    APP_EVENTS,
+    CSV_LINES,
+    LOGINS,
+    ORDER_EVENTS,
+    RECEIPTS,
+    USER_BEHAVIOR,
+)
 from storepulse.storage.tables import PartitionedTable, Table
-from tests.support import MIDNIGHT, assert_matches_sql, assert_rows, deliver, rows_of
+from tests.support import MIDNIGHT, assert_matches_sql, assert_rows, deliver, fetch, rows_of
 
 FIRST, SECOND, THIRD = date(2024, 2, 29), date(2024, 3, 1), date(2024, 3, 2)
 
@@ -47,10 +56,30 @@ def test_a_strict_load_publishes_nothing_if_a_line_is_malformed(spark, tmp_path,
 
 
 def test_a_lenient_load_quarantines_and_can_be_repeated(spark, tmp_path, odd_dir):
-    first, second = (ingest.load_csv_logs(spark, CSV_LINES.path(odd_dir), str(tmp_path), strict=False) for _ in "12")
+    first = rows_of(ingest.load_csv_logs(spark, CSV_LINES.path(odd_dir), str(tmp_path), strict=False)["logins"])
+    second = ingest.load_csv_logs(spark, CSV_LINES.path(odd_dir), str(tmp_path), strict=False)
     assert_matches_sql(second["quarantine"], REJECTED_LINES_SQL, odd_dir)
-    assert_rows(Table(spark, str(tmp_path / "logins")).read(), rows_of(first["logins"]))
-    assert str(FIRST) in days_written(tmp_path / "logins", 2)
+    assert_rows(spark.read.parquet(str(tmp_path / "logins")).select(second["logins"].columns), first)
+    assert (tmp_path / "logins" / f"day={FIRST}").is_dir()
+
+
+@pytest.mark.parametrize(
+    ("job", "logs", "table"),
+    [
+        (ingest.load_access_log, [ACCESS_LOG], "requests"),
+        (reports.channel_report, [APP_EVENTS], "report"),
+        (payments.reconcile_csv_files, [CSV_LINES], "matched"),
+        (reports.account_profiles, [USER_BEHAVIOR, AD_CLICKS, LOGINS], "profiles"),
+    ],
+)
+def test_any_parquet_reader_sees_the_same_rows_after_a_rerun(spark, tmp_path, odd_dir, job, logs, table):
+    def run():
+        job(spark, *(log.path(odd_dir) for log in logs), str(tmp_path))
+        return spark.read.parquet(str(tmp_path / table))
+
+    first = rows_of(run())
+    assert_rows(run(), first)
+    assert fetch(odd_dir, f"SELECT count(*) FROM '{tmp_path / table}/**/*.parquet'") == [(len(first),)] != [(0,)]
 
 
 def test_billable_clicks_come_with_a_blacklist(spark, tmp_path, odd_dir):
@@ -72,7 +101,7 @@ def test_leaderboards_are_written_as_text_and_printed_on_request(spark, tmp_path
     source = deliver(tmp_path, USER_BEHAVIOR, [view(0, 0)] * 2)
     reports.item_leaderboards(spark, source, str(tmp_path), size_s=300, console=True)
     block = "时间:2024-02-29 00:05:00.0\nNo.1: 商品id=7 浏览量=2\n" + "-" * 29 + "\n"
-    assert "".join(path.read_text() for path in tmp_path.glob("text/version=1/part-*")) == block
+    assert "".join(path.read_text() for path in tmp_path.glob("text/part-*")) == block
     assert capsys.readouterr().out == block
 
 
@@ -104,6 +133,27 @@ def test_a_late_record_corrects_a_stored_verdict(spark, tmp_path):
     assert_rows(state, [(1, 0, 9, "paid", "timeout", FIRST, SECOND)], MIDNIGHT)
 
 
+def test_a_day_that_is_delivered_in_parts_counts_in_full(spark, tmp_path):
+    for views in ([view(0, 0), view(0, 1)], [view(0, 1)], [view(1, 1), view(0, 2)]):
+        merged = incremental.merge_item_daily_views(spark, deliver(tmp_path, USER_BEHAVIOR, views), str(tmp_path))
+    assert_rows(merged, [(FIRST, 7, 4, 3, THIRD), (SECOND, 7, 1, 0, SECOND)])
+
+
+def test_a_load_writes_only_its_own_orders_until_the_loads_are_compacted(spark, tmp_path):
+    def run(day, *steps):
+        events = [(order, kind, "", MIDNIGHT, (MIDNIGHT + day * DAY) * 1000) for order, kind in steps]
+        source = deliver(tmp_path, ORDER_EVENTS, events)
+        return incremental.upsert_order_state(spark, source, str(tmp_path), compact_after=2)
+
+    run(0, (1, "create"), (2, "create"))
+    run(1, (1, "pay"))
+    assert spark.read.parquet(str(tmp_path / "order_state/version=2")).count() == 1
+    run(2, (3, "create"))
+    state = run(2, (3, "pay")).select("order_id", "status", "first_status", "last_load")
+    assert_rows(state, [(1, "paid", "timeout", SECOND), (2, "timeout", "timeout", FIRST), (3, "paid", "paid", THIRD)])
+    assert all("version=4" in path for path in state.inputFiles())
+
+
 def test_merging_survives_a_stop_counts_a_load_once_and_spares_untouched_days(spark, tmp_path, fail_at_second_write):
     source = deliver(tmp_path, USER_BEHAVIOR, [view(0, 0), view(1, 1), view(0, 2), view(2, 2)])
     table = PartitionedTable(spark, str(tmp_path / "item_daily_views"), incremental.ITEM_DAILY_VIEWS, "day")

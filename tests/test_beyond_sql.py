@@ -58,7 +58,6 @@ def test_reconcile_one_to_one(spark, data_dir):
     assert_rows(payments.reconcile_one_to_one(spark, data_dir), brute_force.one_to_one(*sides, tolerance_s=5))
 
 
-@pytest.mark.exhaustive
 def test_live_rankings_are_right_after_every_batch(spark, data_dir):
     views = fetch(data_dir, f"SELECT item_id, epoch_s, arrival_ms // 86400000 FROM {sql.ITEM_VIEWS}")
     changelog = rows_of(items.live_ranking_retractions(spark, data_dir))

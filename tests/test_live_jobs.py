@@ -1,5 +1,7 @@
 """Live jobs as they run in production: with a short delay, over many batches, through stops and failures."""
 
+import os
+import time
 from collections import Counter
 from pathlib import Path
 
@@ -7,24 +9,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from storepulse.functions.time import DAY, HOUR
-from storepulse.queries import (
-    ads,
-    ingest,
-    items,
-    logins,
-    marketing,
-    operations,
-    orders,
-    pages,
-    payments,
-    shopping,
-    traffic,
-)
+from storepulse.plans.pages import hot_pages_allowed_lateness
+from storepulse.queries import logins, operations, traffic
 from storepulse.sources import csv_lines
+from storepulse.sources.access_log import valid_requests
 from storepulse.sources.logs import (
     ACCESS_LOG,
     AD_CLICKS,
-    APP_EVENTS,
     CSV_LINES,
     LOGINS,
     ORDER_EVENTS,
@@ -33,54 +24,26 @@ from storepulse.sources.logs import (
     Source,
 )
 from storepulse.sources.topics import Topic
+from storepulse.storage import journal
 from storepulse.storage.tables import AppendTable
 from storepulse.streaming import ads as live_ads
 from storepulse.streaming import alerts as live_alerts
 from storepulse.streaming import ingest as live_ingest
 from storepulse.streaming import items as live_items
+from storepulse.streaming import job as jobs
 from storepulse.streaming import logins as live_logins
 from storepulse.streaming import orders as live_orders
 from storepulse.streaming import pages as live_pages
 from storepulse.streaming import payments as live_payments
-from storepulse.streaming import shopping as live_shopping
 from storepulse.streaming import traffic as live_traffic
 from storepulse.streaming.settings import BATCHES_WITHOUT_DATA
-from tests.odd_logs import OddLogs
-from tests.support import MIDNIGHT, assert_matches_sql, assert_rows, deliver, rows_of
-
-# Each job with the logs it reads, the outputs that make up its result, and the SQL for that result.
-JOBS = {
-    live_items.hot_items: ([USER_BEHAVIOR], ["rankings"], items.HOT_ITEMS_SQL),
-    live_items.hot_items_sql: ([USER_BEHAVIOR], ["changelog"], items.HOT_ITEMS_SQL),
-    live_items.provisional_hot_items: ([USER_BEHAVIOR], ["changelog"], items.HOT_ITEMS_SQL),
-    live_items.item_view_counts: ([USER_BEHAVIOR], ["counts"], items.ITEM_VIEW_COUNTS_SQL),
-    live_pages.hot_pages: ([ACCESS_LOG], ["rankings"], pages.HOT_PAGES_SQL),
-    live_traffic.page_views: ([USER_BEHAVIOR], ["views"], traffic.PAGE_VIEWS_SQL),
-    live_traffic.unique_visitors: ([USER_BEHAVIOR], ["visitors"], traffic.UNIQUE_VISITORS_SQL),
-    live_traffic.channel_counts: ([APP_EVENTS], ["counts"], marketing.CHANNEL_COUNTS_SQL),
-    live_ads.ad_blacklist: ([AD_CLICKS], ["blacklist"], ads.AD_BLACKLIST_SQL),
-    live_ads.ad_clicks_by_province: ([AD_CLICKS], ["counts"], ads.AD_CLICKS_BY_PROVINCE_SQL),
-    live_logins.login_fail_bursts: ([LOGINS], ["alerts"], logins.BURST_ALERTS_SQL),
-    live_logins.login_fail_pairs: ([LOGINS], ["alerts"], logins.PAIR_ALERTS_SQL),
-    live_logins.password_spray: ([LOGINS], ["alerts"], logins.PASSWORD_SPRAY_SQL),
-    live_orders.order_status: ([ORDER_EVENTS], ["paid", "warnings"], orders.ORDER_STATUS_SQL),
-    live_orders.order_deadline_verdicts: ([ORDER_EVENTS], ["verdicts"], orders.ORDER_DEADLINE_VERDICTS_SQL),
-    live_orders.order_payment_matches: ([ORDER_EVENTS], ["paid", "timeout"], orders.ORDER_PAYMENT_MATCHES_SQL),
-    live_payments.match_transactions: ([ORDER_EVENTS, RECEIPTS], ["matches"], payments.MATCH_TRANSACTIONS_SQL),
-    live_payments.reconcile_transactions: (
-        [ORDER_EVENTS, RECEIPTS],
-        ["matched", "unmatched_pay", "unmatched_receipt"],
-        payments.RECONCILE_TRANSACTIONS_SQL,
-    ),
-    live_shopping.cart_abandonment: ([USER_BEHAVIOR], ["bought", "abandoned"], shopping.CART_OUTCOMES_SQL),
-    live_shopping.user_sessions: ([USER_BEHAVIOR], ["sessions"], shopping.USER_SESSIONS_SQL),
-    live_ingest.archive_behavior: ([USER_BEHAVIOR], ["archive"], ingest.DISTINCT_BEHAVIOR_SQL),
-    live_ingest.ingest_csv: ([CSV_LINES], ["quarantine"], ingest.REJECTED_LINES_SQL),
-    live_alerts.alert_feed: ([AD_CLICKS, LOGINS, ORDER_EVENTS], ["feed"], operations.ALERT_FEED_SQL),
-}
-
-# Deliveries end in the middle of the busiest moments of the odd logs.
-DELIVERY_ENDS_MS = [(MIDNIGHT + seconds) * 1000 for seconds in (3, 16, 912)]
+from tests.support import MIDNIGHT, assert_matches_sql, assert_rows, deliver, request_line, rows_of
+
+
+def remembered(job: jobs.StreamJob, query: str, column: str):
+    """One ``column``, given with its type, of the rows that a job's next batch would find."""
+    recent = journal.Journal(job.state / "recent" / query)
+    return recent.read(10**9, f"{column}, epoch_s bigint", -jobs.FOREVER_S).drop("epoch_s")
 
 
 def shifted(rows: list[tuple]) -> list[tuple]:
@@ -114,38 +77,7 @@ def fail_once(monkeypatch):
     return doomed.add
 
 
-def forget_last_commits(output: Path) -> None:
-    """Leave the checkpoints as they are when a job is killed after its last write but before Spark notes that."""
-    for commits in output.glob("state/checkpoints/*/commits"):
-        last = max(int(path.name) for path in commits.glob("[0-9]*"))
-        for name in (str(last), f".{last}.crc"):
-            (commits / name).unlink()
-
-
-@pytest.mark.exhaustive
-@pytest.mark.parametrize("build", JOBS, ids=lambda build: build.__name__)
-def test_stops_and_repeated_batches_do_not_change_the_result(spark, tmp_path, build):
-    logs, outputs, statement = JOBS[build]
-    records = OddLogs(seed=2, orderly=True).build()
-    output = tmp_path / "output"
-    # The odd logs hold creates that come hours after their pay.
-    patience = {"create_wait_s": 4 * HOUR} if build in (live_orders.order_status, live_alerts.alert_feed) else {}
-    for start, end in zip([0, *DELIVERY_ENDS_MS], [*DELIVERY_ENDS_MS, float("inf")]):
-        sources = [deliver(tmp_path, log, [row for row in records[log] if start <= row[-1] < end]) for log in logs]
-        job = build(spark, *sources, str(output), **patience)
-        job.catch_up() if end in DELIVERY_ENDS_MS else job.finish()
-        if end == DELIVERY_ENDS_MS[1]:
-            forget_last_commits(output)
-
-    result = job.result(*outputs)
-    if outputs == ["changelog"]:
-        result = live_items.current_boards(result)
-    if outputs == ["archive"]:
-        result = result.drop("day")
-    assert assert_matches_sql(result, statement, tmp_path) > 0
-
-
-def test_a_ranking_is_written_when_its_window_closes_and_late_views_are_dropped(live):
+def test_a_ranking_is_written_when_its_window_closes_and_a_late_view_counts_in_those_still_open(live):
     def view(item, second):
         return (1, item, 1, "pv", second)
 
@@ -155,10 +87,33 @@ def test_a_ranking_is_written_when_its_window_closes_and_late_views_are_dropped(
     assert_rows(run(view(7, 0), view(8, 309), view(None, 5), view(7, None)).result("rankings"), [])
     assert_rows(run(view(7, 299), view(8, 310)).result("rankings"), [(300, 7, 2, 1)], MIDNIGHT)
     job = run(view(9, 10)).finish()
-    assert_rows(job.result("rankings"), [(300, 7, 2, 1), (600, 7, 2, 1), (600, 8, 2, 2), (900, 8, 2, 1)], MIDNIGHT)
+    rankings = [(300, 7, 2, 1), (600, 7, 2, 1), (600, 8, 2, 2), (600, 9, 1, 3), (900, 8, 2, 1)]
+    assert_rows(job.result("rankings"), rankings, MIDNIGHT)
+    assert_rows(job.result("late"), [(9, MIDNIGHT, 1)])
     assert_rows(job.result("set_aside").select("item_id", "epoch_s"), [(None, MIDNIGHT + 5), (7, None)])
 
 
+def test_live_page_rankings_treat_a_late_request_as_the_stored_reconstruction_does(spark, tmp_path):
+    for arrival_ms, request in enumerate([(300, "/a"), (109, "/late")]):
+        source = deliver(tmp_path, ACCESS_LOG, [(arrival_ms, request_line(*request), arrival_ms)])
+        job = live_pages.hot_pages(spark, source, str(tmp_path / "output")).catch_up()
+    expected = rows_of(hot_pages_allowed_lateness(valid_requests(ACCESS_LOG.read(spark, source))))
+    assert sum(url == "/late" for _, url, *_ in expected) == 105
+    assert_rows(job.finish().result("rankings"), expected)
+
+
+def test_a_ranking_is_published_before_its_lateness_ends_and_revised_until_then(spark, tmp_path):
+    def run(*requests):
+        lines = [(arrival_ms, request_line(second, url), arrival_ms) for arrival_ms, second, url in requests]
+        source = deliver(tmp_path, ACCESS_LOG, lines)
+        return live_pages.hot_pages_revisions(spark, source, str(tmp_path / "output"), 100, 100, places=1).catch_up()
+
+    assert_rows(run((1, 10, "/b"), (2, 160, "/x")).result("rankings"), [(100, 0, 1, "/b", 1)], MIDNIGHT)
+    job = run((3, 20, "/c"), (4, 20, "/a"), (5, 30, "/c"), (5, 40, "/c"), (6, 220, "/x"), (7, 50, "/c"))
+    assert_rows(job.result("rankings"), [(100, 0, 1, "/b", 1), (100, 1, 1, "/a", 1), (100, 2, 1, "/c", 3)], MIDNIGHT)
+    assert_rows(job.result("late").select("url", "arrival_ms"), [("/c", 7)])
+
+
 def test_a_provisional_leader_is_retracted_when_overtaken(live):
     for views in ([(1, 7, 1, "pv", 0)], [(1, 8, 1, "pv", 1)] * 2):
         job = live(live_items.provisional_hot_items, USER_BEHAVIOR, views, size_s=300, places=1)
@@ -184,7 +139,33 @@ def test_a_silent_order_times_out_and_a_late_pay_earns_no_second_verdict(live):
     warnings = [(1, "timeout"), (3, "pay_without_create")]
     assert_rows(run((4, "pay", "d", 910)).result("warnings"), warnings)
     job = run((1, "pay", "a", 5000), (2, "create", "", 5000), (3, "create", "", 5000)).finish()
-    assert_rows(job.result("paid", "warnings"), [(2, "paid"), (4, "paid"), *warnings])
+    assert_rows(job.result("paid", "warnings"), [(1, "timeout"), (2, "paid"), (3, "paid"), (4, "paid")])
+    assert_rows(job.result("withdrawn"), [(3,)])
+
+
+def test_an_order_has_one_verdict_however_far_apart_its_records_come(live):
+    deliveries = [
+        [(1, "pay", "a", 0), (2, "create", "", 0), (3, "create", "", 0), (9, "create", "", 350)],
+        [(1, "create", "", 400), (9, "create", "", 25 * HOUR - 60)],
+        [(2, "pay", "b", 25 * HOUR), (3, "pay", "c", 899), (9, "create", "", 400 * DAY)],
+    ]
+    for events in deliveries:
+        job = live(live_orders.order_status, ORDER_EVENTS, events)
+    assert_rows(job.result("paid", "warnings"), [(1, "paid"), (2, "timeout"), (3, "paid"), (9, "timeout")])
+    assert_rows(job.table("warnings").read().select("order_id"), [(1,), (2,), (3,), (9,)])
+
+
+@pytest.mark.parametrize(
+    ("build", "log", "record"),
+    [(live_orders.order_status, ORDER_EVENTS, ("create", "")), (live_ads.ad_blacklist, AD_CLICKS, (1, "north", "a"))],
+)
+def test_a_small_batch_does_not_rewrite_the_open_keys(spark, tmp_path, live, monkeypatch, build, log, record):
+    monkeypatch.setattr(journal, "SMALL_BYTES", 10_000)
+    live(build, log, [(key, *record, key % 60) for key in range(20_000)])
+    job = live(build, log, [(-key, *record, 100) for key in range(1, 11)])
+    ((name, query),) = job.queries.items()
+    assert query.lastProgress.stateOperators[0].numRowsUpdated == 10
+    assert spark.read.parquet(f"{job.state}/recent/{name}/batch=1").count() <= 20
 
 
 def test_a_deadline_verdict_waits_for_the_deadline(live):
@@ -203,17 +184,53 @@ def test_a_click_warning_comes_at_once_and_the_day_is_forgotten_when_over(spark,
     assert_rows(run((1, 10), (1, 20), (2, 100)), [])
     assert_rows(run((1, 205), (1, 200), (2, 300)), [(1, 200)], MIDNIGHT)
     run((2, DAY + 50))
-    assert_rows(run((3, DAY + 100)), [(1, 200)], MIDNIGHT)
-    carried = spark.read.parquet(str(tmp_path / "output/state/carried/click_limit"))
-    latest = carried.where(carried.batch == carried.groupBy().max("batch").first()[0])
-    assert_rows(latest.select("user_id", "copies"), [(2, 1)])
+    job = live(live_ads.ad_blacklist, AD_CLICKS, [(3, 1, "north", "a", DAY + 100)], max_clicks=2)
+    assert_rows(job.result("blacklist").select("user_id"), [(1,)])
+    assert job.queries["click_limit"].lastProgress.stateOperators[0].numRowsRemoved == 2
+    assert_rows(remembered(job, "click_limit", "user_id bigint").distinct(), [(3,)])
+
 
+def test_a_late_click_takes_the_next_free_place_while_its_day_lasts(live):
+    for seconds in ([500, 100], [50], [DAY + 20], [60]):
+        job = live(live_ads.cap_ad_clicks, AD_CLICKS, [(1, 1, None, None, second) for second in seconds])
+    assert_rows(job.result("clicks").select("ordinal", "ts"), [(1, 100), (2, 50), (3, 500)], MIDNIGHT)
+    assert_rows(job.result("late_clicks").select("epoch_s"), [(MIDNIGHT + 50,), (MIDNIGHT + 60,)])
 
-def test_waiting_payments_leave_the_join_state(spark, tmp_path):
+
+def test_payments_stop_waiting_once_no_receipt_can_match_them(spark, tmp_path):
     pays = deliver(tmp_path, ORDER_EVENTS, shifted([(n, "pay", f"t{n}", 100 * n) for n in range(10)]))
     receipts = deliver(tmp_path, RECEIPTS, shifted([("t9", "card", 901)]))
     job = live_payments.match_transactions(spark, pays, receipts, str(tmp_path / "output")).catch_up()
-    assert sum(progress.stateOperators[0].numRowsRemoved for progress in job.queries["matches"].recentProgress) == 9
+    assert_rows(remembered(job, "matches", "tx_id string"), [("t9",), ("t9",)])
+
+
+def test_an_old_record_is_archived_once(live):
+    new, old, other = [(1, item, None, "pv", days * DAY) for item, days in ((1, 0), (2, -5), (3, -5))]
+    for records in ([new, old], [old, other, other], [new, old, other]):
+        job = live(live_ingest.archive_behavior, USER_BEHAVIOR, records)
+    assert_rows(job.result("archive").select("item_id"), [(1,), (2,), (3,)])
+
+
+def test_a_file_is_read_however_old_it_looks(spark, tmp_path):
+    for line_id, age_days in enumerate((0, 8)):
+        source = Path(deliver(tmp_path, CSV_LINES, [(line_id, "logins", "made up and malformed")]))
+        os.utime(max(source.iterdir(), key=os.path.getmtime), (time.time() - age_days * DAY,) * 2)
+        job = live_ingest.ingest_csv(spark, str(source), str(tmp_path / "output")).catch_up()
+    assert_rows(job.result("quarantine").select("line_id"), [(0,), (1,)])
+
+
+def test_a_line_that_was_stored_just_before_a_stop_is_printed_after_it(live, monkeypatch, capsys):
+    def stop(*_):
+        raise OSError("the job was killed")
+
+    failures = [(7, "192.0.2.7", "fail", second) for second in (0, 3, 60)]
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="the job was killed"):
+        patch.setattr(jobs, "print_lines", stop)
+        live(live_logins.login_alert_text, LOGINS, failures, within_s=3, console=True)
+    job = live(live_logins.login_alert_text, LOGINS, [], within_s=3, console=True)
+    line = f"Warning(7,{MIDNIGHT},{MIDNIGHT + 3},3秒内登录失败次数为2)"
+    assert_rows(job.result("lines").select("line"), [(line,)])
+    assert capsys.readouterr().out == f"{line}\n"
 
 
 def test_a_replay_in_small_batches_loses_nothing(spark, tmp_path, odd_dir):

@@ -120,6 +120,15 @@ def test_the_forecast_beats_a_flat_average(spark, data_root, sample, share_of_fl
     assert error <= share_of_flat_error * flat_error
 
 
+def test_views_of_any_age_enter_the_forecast(spark, tmp_path):
+    days_ago = {1: 1, 2: 10}
+    views = [(1, 1, category, "pv", CUTOFF_S - days * DAY) for category, days in days_ago.items()] * 1000
+    deliver(tmp_path, USER_BEHAVIOR, views)
+    first_hour = predictions.traffic_forecast(spark, str(tmp_path)).where(f"unix_seconds(window_end) = {CUTOFF_S + HOUR}")
+    forecasts = dict(rows_of(first_hour.drop("window_end")))
+    assert forecasts[1] > forecasts[2] > 100
+
+
 def test_a_login_is_scored_against_its_own_accounts_earlier_days(spark, as_if_huge):
     evening, night = MIDNIGHT + 21 * HOUR, MIDNIGHT + 2 * HOUR
     habit = [(1, "home", "success", evening - day * DAY) for day in range(1, 10)]

@@ -8,7 +8,7 @@ from hypothesis import HealthCheck, Phase, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from storepulse.operators import coincidences
+from storepulse.operators import coincidences, graphs
 from storepulse.operators.bloom import build_filter, certainly_absent
 from storepulse.operators.copies import expand, tally
 from storepulse.operators.graphs import connected_components, nearest_sources
@@ -20,6 +20,7 @@ from storepulse.plans.items import hot_items_sql
 from storepulse.plans.logins import login_fail_bursts
 from storepulse.plans.one_to_one import reconcile_one_to_one
 from storepulse.sources.logs import LOGINS, ORDER_EVENTS, RECEIPTS, USER_BEHAVIOR
+from storepulse.storage import scratch
 from tests import brute_force
 from tests.support import assert_rows, frame, rows_of
 
@@ -157,6 +158,29 @@ def test_coinciding_pairs_do_not_depend_on_what_counts_as_a_crowd(spark, monkeyp
     assert_rows(coincidences.coinciding_pairs(rows, 2, min_places), expected)
 
 
+def test_busy_actors_are_not_paired_on_their_most_crowded_places(spark, monkeypatch):
+    met, meetings = [], coincidences._meetings
+    monkeypatch.setattr(coincidences, "MAX_SIGNATURES_PER_ACTOR", 10)
+    monkeypatch.setattr(coincidences, "_meetings", lambda *sides: met.append(meetings(*sides)) or met[-1])
+    moments = [(actor, place, second) for actor in range(30) for place in (-1, -2) for second in range(20)]
+    moments += [(actor, max(actor, 1), 0) for actor in range(30)]
+    rows = frame(spark, "actor bigint, place bigint, epoch_s bigint", moments)
+    assert_rows(coincidences.coinciding_pairs(rows, 2, 3), [(0, 1, 3)])
+    assert_rows(met[0].distinct(), [(0, 1, 1)])
+
+
+def test_a_long_chain_is_searched_in_few_steps(spark, monkeypatch):
+    saved, save = Counter(), graphs.save
+    monkeypatch.setattr(scratch, "BROADCAST_BYTES", 2**20)
+    monkeypatch.setattr(graphs, "save", lambda rows, purpose: saved.update([purpose]) or save(rows, purpose))
+    chain = [(node, f"{kind}{node + side}") for node in range(1000) for side in (0, 1) for kind in "ab"]
+    twigs = [(-node, f"a{node}") for node in range(10, 1000, 10)]
+    memberships = frame(spark, "node bigint, group string", chain + twigs)
+    reached = nearest_sources(memberships, frame(spark, "node bigint", [(0,)]))
+    assert_rows(reached, {(node, abs(node), 0) for node, _ in chain + twigs})
+    assert saved["distances"] < 20
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     edges = [(node, node + 1) for node in range(60)] + [(-1, leaf) for leaf in range(1000, 1040)] + [(5000, 5000)]
     components = connected_components(frame(spark, "a bigint, b bigint", edges))

@@ -5,24 +5,44 @@ import pytest
 from storepulse.cli import find_queries
 from storepulse.queries.operations import TYPED_LOGS
 from tests.statements import STATEMENTS
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, side_by_side, tiny_thresholds
 
 each_statement = pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
 
 
+def rows_checked(spark, query, data_dir: str) -> int:
+    return assert_matches_sql(query(spark, data_dir), STATEMENTS[query], data_dir)
+
+
+@pytest.fixture(scope="module")
+def on_odd_logs(request, spark, odd_dir):
+    with tiny_thresholds(spark):
+        return side_by_side(request, "query", lambda query: rows_checked(spark, query, odd_dir))
+
+
+@pytest.fixture(scope="module")
+def on_sample_logs(request, spark, sample_dir):
+    return side_by_side(request, "query", lambda query: rows_checked(spark, query, sample_dir))
+
+
+@pytest.fixture(scope="module")
+def on_empty_logs(request, spark, empty_dir):
+    return side_by_side(request, "name", lambda name: find_queries()[name](spark, empty_dir).collect())
+
+
 @each_statement
-def test_query_matches_its_sql_on_odd_logs(spark, odd_dir, as_if_huge, query):
-    assert assert_matches_sql(query(spark, odd_dir), STATEMENTS[query], odd_dir) > 0
+def test_query_matches_its_sql_on_odd_logs(on_odd_logs, query):
+    assert on_odd_logs[query].result() > 0
 
 
 @pytest.mark.exhaustive
 @each_statement
-def test_query_matches_its_sql_on_the_sample_logs(spark, sample_dir, query):
-    assert assert_matches_sql(query(spark, sample_dir), STATEMENTS[query], sample_dir) > 0
+def test_query_matches_its_sql_on_the_sample_logs(on_sample_logs, query):
+    assert on_sample_logs[query].result() > 0
 
 
 @pytest.mark.exhaustive
 @pytest.mark.parametrize("name", find_queries())
-def test_query_runs_on_empty_logs(spark, empty_dir, name):
-    has_a_row_per_log = name in ("disorder_audit", "delays_needed")
-    assert len(find_queries()[name](spark, empty_dir).collect()) == (len(TYPED_LOGS) if has_a_row_per_log else 0)
+def test_query_runs_on_empty_logs(on_empty_logs, name):
+    rows_without_input = {"disorder_audit": len(TYPED_LOGS), "delays_needed": len(TYPED_LOGS), "click_limit_backtest": 1}
+    assert len(on_empty_logs[name].result()) == rows_without_input.get(name, 0)

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from storepulse.storage import scratch
+from storepulse.storage import journal, scratch
 from storepulse.storage.paths import OwnFolders, SharedPath
 from storepulse.storage.tables import AppendTable, PartitionedTable, Table
 from tests.support import assert_rows
@@ -16,13 +16,30 @@ def test_a_batch_is_appended_once_and_any_parquet_reader_sees_it(spark, tmp_path
 
 
 def test_a_failed_replacement_leaves_the_table_as_it_was(spark, tmp_path):
-    table = Table(spark, str(tmp_path))
+    table = Table(spark, str(tmp_path / "table"))
     table.replace(spark.range(1))
     with pytest.raises(Exception, match="broken"):
         table.replace(spark.range(9).where(F.assert_true(F.col("id") < 8, "broken").isNull()))
     assert_rows(table.read(), [(0,)])
 
 
+def test_a_table_is_readable_if_a_replacement_stops_between_its_renames(spark, tmp_path, monkeypatch):
+    table, rename = Table(spark, str(tmp_path / "table")), SharedPath.rename
+    table.replace(spark.range(1))
+    monkeypatch.setattr(SharedPath, "rename", lambda path, target: target.name == "table" or rename(path, target))
+    assert_rows(table.replace(spark.range(5)), [(0,)])
+
+
+def test_a_journal_stores_each_row_once_and_lets_go_of_what_is_out_of_reach(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(journal, "SMALL_BYTES", 0)
+    recent = journal.Journal(SharedPath(spark, str(tmp_path)))
+    for batch in (0, 1, 2, 3, 4, 4):
+        assert_rows(recent.read(batch, "epoch_s bigint", -9), [(second,) for second in range(max(batch - 2, 0), batch)])
+        recent.append(batch, spark.range(batch, batch + 1).toDF("epoch_s"), batch - 1, batch, step=batch)
+    assert recent.progress(5) == {"step": 4}
+    assert_rows(spark.read.parquet(str(tmp_path)), [(2, 2), (3, 3), (4, 4)])
+
+
 def test_only_folders_that_this_run_made_are_removed(spark, tmp_path):
     ours, theirs = (SharedPath(spark, str(tmp_path)) / name for name in ("ours", "theirs"))
     made = OwnFolders()
