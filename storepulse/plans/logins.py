@@ -24,8 +24,13 @@ def failed() -> Column:
     return F.col("event_type").eqNullSafe("fail")
 
 
-def opened_bursts(logins: DataFrame, within_s: int = WITHIN_S) -> DataFrame:
-    """Every burst that a failure opens, whatever becomes of it.
+def alarming(min_fails: int) -> Column:
+    """Whether one of the :func:`opened_bursts` reaches its deadline with at least ``min_fails``."""
+    return ~F.col("cancelled") & (F.col("fails") >= min_fails)
+
+
+def opened_bursts(logins: DataFrame, within_s: int, wanted: Column) -> DataFrame:
+    """The ``wanted`` ones of the bursts that failures open.
 
     A failure opens a burst if none is open. Failures join it up to and including its deadline, ``within_s`` later,
     which never moves. Any other event until then cancels it. Gives ``user_id``, ``epoch_s`` (the opening),
@@ -57,12 +62,14 @@ def opened_bursts(logins: DataFrame, within_s: int = WITHIN_S) -> DataFrame:
             F.col("_cancelled_s").isNotNull().alias("cancelled"),
         )
     )
-    return first_come_intervals(possible, ["user_id"], "closed_s", within_s)
+    # Most failures are followed by no other. Their bursts keep none from opening, so they need not be scanned.
+    relevant = possible.where(wanted | (F.col("last_fail_s") > F.col("epoch_s")))
+    return first_come_intervals(relevant, ["user_id"], "closed_s", within_s).where(wanted)
 
 
 def burst_alerts(bursts: DataFrame, min_fails: int = MIN_FAILS) -> DataFrame:
-    """An alert for each of the :func:`opened_bursts` that reaches its deadline with at least ``min_fails``."""
-    return bursts.where(~F.col("cancelled") & (F.col("fails") >= min_fails)).select(
+    """An alert for each of the :func:`opened_bursts` that is :func:`alarming`."""
+    return bursts.where(alarming(min_fails)).select(
         "user_id",
         F.timestamp_seconds("epoch_s").alias("first_fail_ts"),
         F.timestamp_seconds("last_fail_s").alias("last_fail_ts"),
@@ -72,7 +79,7 @@ def burst_alerts(bursts: DataFrame, min_fails: int = MIN_FAILS) -> DataFrame:
 
 def login_fail_bursts(logins: DataFrame, min_fails: int = MIN_FAILS, within_s: int = WITHIN_S) -> DataFrame:
     """The :func:`burst_alerts` of a login log."""
-    return burst_alerts(opened_bursts(logins, within_s), min_fails)
+    return burst_alerts(opened_bursts(logins, within_s, alarming(min_fails)), min_fails)
 
 
 def with_address_counts(bursts: DataFrame, logins: DataFrame) -> DataFrame:

@@ -36,8 +36,9 @@ def _watch_bursts(
         second, batch_id = F.col("epoch_s"), stretch.batch_id
         openings = left_open.read(batch_id, "user_id bigint, opened_s bigint, epoch_s bigint", stretch.start_s)
         continued = rows.where(second < stretch.start_s).join(openings.drop("epoch_s"), "user_id")
-        current = rows.where(second >= stretch.start_s).union(continued.where("epoch_s >= opened_s").select(rows.columns))
-        bursts = logins.opened_bursts(current, within_s)
+        continued = continued.where("epoch_s >= opened_s").select(rows.columns)
+        matters = logins.alarming(min_fails) | (F.col("closed_s") >= stretch.end_s)
+        bursts = logins.opened_bursts(rows.where(second >= stretch.start_s).union(continued), within_s, matters)
         report(logins.burst_alerts(bursts.where(stretch.decides(F.col("closed_s"))), min_fails), batch_id)
         noted = bursts.selectExpr("user_id", "epoch_s AS opened_s", "closed_s AS epoch_s")
         left_open.append(batch_id, noted, stretch.end_s, stretch.newest_s + within_s)
