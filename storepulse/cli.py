@@ -18,7 +18,7 @@ from storepulse import queries
 from storepulse.jobs import backfill, compaction, incremental, reports
 from storepulse.jobs import ingest as loads
 from storepulse.jobs import payments as accounts
-from storepulse.models import click_fraud, propensity, recommendations, segments
+from storepulse.models import click_fraud, propensity, recommendations, segments, takeovers
 from storepulse.session import session_builder
 from storepulse.sources.logs import Source
 from storepulse.streaming import ads, alerts, ingest, items, logins, orders, pages, payments, shopping, traffic
@@ -79,6 +79,7 @@ BATCH_JOBS = (
     compaction.compact_output,
     click_fraud.train_click_fraud,
     click_fraud.score_click_fraud,
+    takeovers.train_takeover_scores,
     propensity.train_purchase_propensity,
     propensity.score_purchase_propensity,
     recommendations.recommend_items,

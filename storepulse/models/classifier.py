@@ -1,4 +1,6 @@
-"""Logistic regression over a table of numeric features per user."""
+"""Logistic regression over a table of numeric features."""
+
+from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -10,10 +12,11 @@ from storepulse.storage.tables import Versions
 
 PRIOR_WEIGHT = 0.01
 SCORE_DIGITS = 8
+USER = ("user_id",)
 
 
-def _feature_names(features: DataFrame) -> list[str]:
-    return [name for name in features.columns if name not in ("user_id", "label")]
+def _feature_names(features: DataFrame, keys: Sequence[str] = USER) -> list[str]:
+    return [name for name in features.columns if name not in (*keys, "label")]
 
 
 def _vector(values: list[Column | str]) -> Column:
@@ -37,11 +40,11 @@ def load(spark: SparkSession, path: str) -> LogisticRegressionModel:
     return LogisticRegressionModel.load(str(Versions(spark, path).current()))
 
 
-def score(model: LogisticRegressionModel, features: DataFrame) -> DataFrame:
-    """Each ``user_id`` with its ``score``, the probability that its label is true."""
-    weighted = zip(_feature_names(features), model.coefficients.toArray().tolist(), strict=True)
+def score(model: LogisticRegressionModel, features: DataFrame, keys: Sequence[str] = USER) -> DataFrame:
+    """Each row's ``keys`` with its ``score``, the probability that its label is true."""
+    weighted = zip(_feature_names(features, keys), model.coefficients.toArray().tolist(), strict=True)
     log_odds = sum((F.col(name) * weight for name, weight in weighted), F.lit(model.intercept))
-    return features.select("user_id", F.round(1 / (1 + F.exp(-log_odds)), SCORE_DIGITS).alias("score"))
+    return features.select(*keys, F.round(1 / (1 + F.exp(-log_odds)), SCORE_DIGITS).alias("score"))
 
 
 def quality(scored: DataFrame) -> DataFrame:

@@ -5,8 +5,8 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from storepulse.functions.time import epoch_second
-from storepulse.models import click_fraud, forecast, login_anomalies, propensity, recommendations, segments
-from storepulse.sources.logs import AD_CLICKS, CLICK_LABELS, LOGINS, USER_BEHAVIOR
+from storepulse.models import click_fraud, forecast, login_anomalies, propensity, recommendations, segments, takeovers
+from storepulse.sources.logs import AD_CLICKS, CLICK_LABELS, LOGIN_LABELS, LOGINS, USER_BEHAVIOR
 from storepulse.storage.scratch import scratch_folder
 
 # Predictions use only the history before this moment, unless they are given another.
@@ -44,3 +44,9 @@ def traffic_forecast(spark: SparkSession, data_dir: str, cutoff: datetime = CUTO
 def login_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each login departs from its account's usual hours, addresses and failure rate."""
     return login_anomalies.login_anomaly_scores(LOGINS.load(spark, data_dir))
+
+
+def login_takeover_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every login's chance of being someone else's attempt, learned from labelled accounts that are not held out."""
+    sources = (log.path(data_dir) for log in (LOGINS, LOGIN_LABELS))
+    return takeovers.train_takeover_scores(spark, *sources, scratch_folder(spark, "takeovers"))["scores"]

@@ -111,3 +111,4 @@ ORDER_EVENTS = Log(
 RECEIPTS = Log("receipts", "tx_id string, pay_channel string, epoch_s bigint, arrival_ms bigint")
 CSV_LINES = Log("csv_lines", "line_id bigint, feed string, line string, arrival_ms bigint")
 CLICK_LABELS = Log("click_labels", "user_id bigint, is_fraud boolean")
+LOGIN_LABELS = Log("login_labels", "user_id bigint, ip string, event_type string, epoch_s bigint, is_takeover boolean")

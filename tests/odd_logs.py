@@ -110,6 +110,7 @@ class OddLogs:
             logs.ACCESS_LOG: self.access_lines(),
             logs.CSV_LINES: self.csv_lines(typed),
             logs.CLICK_LABELS: [(user, pick([user < 6], [None])) for user in range(30)],
+            logs.LOGIN_LABELS: [(*login[:4], pick([login[0] == 99], [None])) for login in typed[logs.LOGINS][::3]],
         }
 
 

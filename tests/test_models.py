@@ -10,8 +10,10 @@ from storepulse.functions.time import DAY, HOUR, epoch_second
 from storepulse.models import click_fraud, propensity, segments
 from storepulse.models.login_anomalies import login_anomaly_scores
 from storepulse.models.recommendations import recommendations
+from storepulse.models.takeovers import train_takeover_scores
 from storepulse.queries import predictions, sql
-from storepulse.sources.logs import AD_CLICKS, CLICK_LABELS, LOGINS, USER_BEHAVIOR
+from storepulse.queries.logins import ATTEMPTS
+from storepulse.sources.logs import AD_CLICKS, CLICK_LABELS, LOGIN_LABELS, LOGINS, USER_BEHAVIOR
 from tests.odd_logs import OddLogs, write_logs
 from tests.support import MIDNIGHT, assert_rows, deliver, fetch, frame, rows_of
 
@@ -124,8 +126,8 @@ def test_views_of_any_age_enter_the_forecast(spark, tmp_path):
     days_ago = {1: 1, 2: 10}
     views = [(1, 1, category, "pv", CUTOFF_S - days * DAY) for category, days in days_ago.items()] * 1000
     deliver(tmp_path, USER_BEHAVIOR, views)
-    first_hour = predictions.traffic_forecast(spark, str(tmp_path)).where(f"unix_seconds(window_end) = {CUTOFF_S + HOUR}")
-    forecasts = dict(rows_of(first_hour.drop("window_end")))
+    rows = rows_of(predictions.traffic_forecast(spark, str(tmp_path)), CUTOFF_S)
+    forecasts = {category: forecast for category, end, forecast in rows if end == HOUR}
     assert forecasts[1] > forecasts[2] > 100
 
 
@@ -139,3 +141,11 @@ def test_a_login_is_scored_against_its_own_accounts_earlier_days(spark, as_if_hu
     never_before = math.log(10)
     expected = {(1, "home"): 0, (1, "cafe"): never_before, (1, "abroad"): 3 * never_before, (2, None): 0}
     assert len(rows) == 13 and scores == pytest.approx(expected)
+
+
+def test_takeovers_are_told_from_honest_logins_on_held_out_accounts(spark, tmp_path, sample_dir):
+    sources = (log.path(sample_dir) for log in (LOGINS, LOGIN_LABELS))
+    written = train_takeover_scores(spark, *sources, str(tmp_path))
+    attempts = fetch(sample_dir, f"SELECT user_id, epoch_s, ip, event_type FROM {ATTEMPTS}")
+    assert_rows(written["scores"].where("score BETWEEN 0 AND 1").drop("held_out", "score"), attempts)
+    assert written["quality"].first().auc >= 0.9
