@@ -1,4 +1,4 @@
-"""Merging the small files that a live job leaves in an output that is divided by event day.
+"""Merging the small files that a live job leaves in an output.
 
 The merged files are added as one more batch, together with a list of the folders that they replace. That one rename is
 the commit: from then on the table's reader skips those folders, which are then moved to the table's history. Batches
@@ -13,23 +13,35 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from storepulse.jobs.ingest import ControlTotalMismatch
-from storepulse.storage.tables import COMPACTED, REPLACES, AppendTable, history_of, publishing
+from storepulse.storage.tables import COMPACTED, REPLACES, WITHDRAWN, AppendTable, history_of, publishing
 
 REPORT = "day string, rows_before bigint, files_before bigint, rows_after bigint, files_after bigint"
 
 
+def _is_merged(part: str) -> bool:
+    return part.startswith(f"batch={COMPACTED}")
+
+
+def _day_in(path: str) -> Column:
+    """The day that a file's folder is named for, or the empty text if the table is not divided by day."""
+    return F.regexp_extract(path, r"/day=([^/]+)/[^/]+$", 1).alias("day")
+
+
 def _retire_superseded(table: AppendTable) -> None:
-    history = history_of(table.folder) / f"{COMPACTED}{table.compactions()}"
-    for part in table.superseded():
-        (table.folder / part).rename(history / part)
+    if parts := table.superseded():
+        history, batch = history_of(table.folder), table.last_compaction()
+        # All days of a live batch are merged at once, so its folder goes as a whole.
+        for folder in {part if _is_merged(part) else part.partition("/")[0] for part in parts}:
+            if (table.folder / folder).exists():
+                (table.folder / folder).rename(history / folder)
+        (batch / REPLACES).rename(history / batch.name / REPLACES)
 
 
 def _inventory(table: AppendTable) -> list[Row]:
     """The ``day``, ``rows``, ``files`` and ``bytes`` of each ``part``, which is one batch's folder for one day."""
-    rows = table.read_parts().selectExpr("_part AS part", "string(day) AS day", "_file")
-    files = rows.groupBy(rows.columns).count()
+    files = table.read_parts().groupBy(F.col("_part").alias("part"), "_file").count()
     sizes = (F.sum("count").alias("rows"), F.count("*").alias("files"), F.sum("_file.file_size").alias("bytes"))
-    return files.groupBy("part", "day").agg(*sizes).collect()
+    return files.groupBy("part", _day_in("_file.file_path")).agg(*sizes).collect()
 
 
 def _by_day(parts: list[Row], measure: str) -> Counter:
@@ -43,21 +55,20 @@ def _merge(table: AppendTable, parts: list[Row], target_bytes: int) -> list[Row]
     """Replace ``parts`` by a batch with as few files as ``target_bytes`` allows. Returns its rows and files by day."""
     spark, schema, names = table.folder.spark, table.schema(), [part.part for part in parts]
     files = {day: -(-size // target_bytes) for day, size in _by_day(parts, "bytes").items()}
-    day = F.coalesce(F.col("day").cast("string"), F.lit(""))
+    day = _day_in("_metadata.file_path")
 
     def of_day(values: list[int]) -> Column:
-        return F.map_from_arrays(F.lit([each or "" for each in files]), F.lit(values))[day]
+        return F.map_from_arrays(F.lit(list(files)), F.lit(values))[day]
 
     folders = (str(table.folder / name) for name in names)
     rows = spark.read.schema(schema).option("basePath", str(table.folder)).parquet(*folders)
     choice = F.pmod(F.hash("_metadata.file_name", "_metadata.row_index"), of_day(list(files.values())))
     dealt = rows.withColumn("_file", of_day(list(accumulate(files.values()))) - 1 - choice)
     dealt = dealt.repartitionById(sum(files.values()), "_file").select(schema.names)
-    with publishing(table.folder, table.batch_folder(f"{COMPACTED}{table.compactions() + 1}").name) as draft:
-        dealt.write.partitionBy("day").parquet(str(draft))
-        written = spark.read.schema(schema).parquet(str(draft)).selectExpr("string(day) AS day", "_metadata.file_name")
-        measures = (F.count("*").alias("rows"), F.count_distinct("file_name").alias("files"))
-        sizes = written.groupBy("day").agg(*measures).collect()
+    with publishing(table.folder, f"batch={COMPACTED}{table.compactions() + 1}") as draft:
+        dealt.write.partitionBy([] if "" in files else ["day"]).parquet(str(draft))
+        measures = (F.count("*").alias("rows"), F.count_distinct("_metadata.file_name").alias("files"))
+        sizes = spark.read.schema(schema).parquet(str(draft)).groupBy(day).agg(*measures).collect()
         if _by_day(sizes, "rows") != _by_day(parts, "rows"):
             raise ControlTotalMismatch(f"the merged files of {table.folder} do not hold the rows of those they replace")
         (draft / REPLACES).write_text(json.dumps(names))
@@ -67,19 +78,19 @@ def _merge(table: AppendTable, parts: list[Row], target_bytes: int) -> list[Row]
 def compact_output(spark: SparkSession, output: str, target_bytes: int = 128 * 2**20) -> DataFrame:
     """Merge the small files of each event day in a live job's ``output``, such as ``<job folder>/archive``.
 
-    Days without new files are left alone, as are merged files of over half the target size. Returns each day's rows and
-    files before and after.
+    Days without new files are left alone, as are merged files of over half the target size. An output that is not
+    divided by day counts as one day without a date. Returns each day's rows and files before and after.
     """
     table = AppendTable(spark, output)
+    if (table.folder.parent / WITHDRAWN).exists():
+        raise ValueError(f"rows of {output} are withdrawn by batch number, which merging would lose")
     _retire_superseded(table)
-    parts = _inventory(table) if "day" in table.schema().names else None
-    if parts is None or not all("/day=" in part.part for part in parts):
-        raise ValueError(f"{output} is not divided by event day")
-    new = {part for part in parts if not part.part.startswith(f"batch={COMPACTED}")}
+    parts = _inventory(table)
+    new = {part for part in parts if not _is_merged(part.part)}
     days = {part.day for part in new}
     small = new | {part for part in parts if part.day in days and 2 * part.bytes <= part.files * target_bytes}
     after = [*set(parts) - small, *(_merge(table, list(small), target_bytes) if small else [])]
     _retire_superseded(table)
     totals = [_by_day(state, measure) for state in (parts, after) for measure in ("rows", "files")]
     report = spark.createDataFrame([(day, *(total[day] for total in totals)) for day in totals[0]], REPORT)
-    return report.withColumn("day", F.col("day").cast("date"))
+    return report.withColumn("day", F.col("day").try_cast("date"))

@@ -2,7 +2,8 @@
 
 A load and the note that it was applied are published in one step. So a stop leaves the previous state readable, a
 restart continues with the first unfinished load, and a load that is offered again is skipped. The newest load may still
-be growing: if the log has more of it by the next run, it is applied again in place of the first attempt.
+be growing: if the log has more of it by the next run, it is applied again in place of the first attempt. The log must
+therefore keep that day whole. Earlier days may be expired.
 """
 
 from collections.abc import Callable

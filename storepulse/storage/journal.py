@@ -16,7 +16,7 @@ from storepulse.storage.paths import OwnFolders, SharedPath
 from storepulse.storage.tables import no_rows, publishing
 
 NOTE = "_note.json"
-# The next batch takes over rows that make up less than this, so that a quiet log does not leave many tiny files.
+# Within a run, the next batch takes over rows that make up less than this, so that a quiet log leaves few files.
 SMALL_BYTES = 2**20
 
 
@@ -57,8 +57,8 @@ class Journal:
             parts = {batch: last_s for batch, last_s in found.items() if last_s >= since_s}
             with publishing(self._folder, self._part(batch_id).name) as draft:
                 if rows is not None and since_s <= until_s:
-                    latest = max(parts, key=int, default=None)
-                    if latest and self._part(latest).size_bytes() < SMALL_BYTES:
+                    latest = max(parts, key=int, default="")
+                    if self._part(latest) in self._written and self._part(latest).size_bytes() < SMALL_BYTES:
                         rows = rows.union(self._folder.spark.read.schema(rows.schema).parquet(str(self._part(latest))))
                         until_s = max(until_s, parts.pop(latest))
                     rows.where(F.col("epoch_s") >= since_s).hint("rebalance").write.parquet(str(draft))

@@ -92,12 +92,15 @@ class OwnFolders:
     def __init__(self) -> None:
         self._made: set[str] = set()
 
+    def __contains__(self, folder: SharedPath) -> bool:
+        return str(folder) in self._made
+
     def add(self, folder: SharedPath) -> None:
         self._made.add(str(folder))
 
     def release(self, folder: SharedPath) -> None:
         """Remove ``folder`` if this run made it."""
-        if str(folder) in self._made:
+        if folder in self:
             self._made.remove(str(folder))
             file_system, path = folder._resolve()
             file_system.delete(path, True)

@@ -18,6 +18,7 @@ from storepulse.storage.paths import OwnFolders, SharedPath
 
 COMPACTED = "compacted-"
 REPLACES = "_replaces.json"
+WITHDRAWN = "withdrawn"
 
 
 @contextmanager
@@ -62,7 +63,9 @@ class AppendTable:
         return True
 
     def batch_folder(self, batch: int | str) -> SharedPath:
-        return self.folder / f"batch={batch}"
+        """Where a batch lies or will lie. Once it has been compacted, that is in the table's history."""
+        retired = history_of(self.folder) / f"batch={batch}"
+        return retired if retired.exists() else self.folder / retired.name
 
     def batches(self) -> list[str]:
         return self.folder.partition_values("batch")
@@ -74,17 +77,19 @@ class AppendTable:
         """How often the table was compacted. Each time added a batch of merged files."""
         return sum(batch.startswith(COMPACTED) for batch in self.batches())
 
+    def last_compaction(self) -> SharedPath:
+        return self.folder / f"batch={COMPACTED}{self.compactions()}"
+
     def superseded(self) -> list[str]:
-        """The ``batch=<id>/day=<day>`` folders that a compaction has merged, but was stopped from taking away."""
-        count = self.compactions()
-        listed = json.loads((self.batch_folder(f"{COMPACTED}{count}") / REPLACES).read_text()) if count else []
-        return [part for part in listed if (self.folder / part).exists()]
+        """The folders that a compaction has merged, as long as it has not finished taking them away."""
+        listing = self.last_compaction() / REPLACES
+        return json.loads(listing.read_text()) if listing.exists() else []
 
     def read_parts(self) -> DataFrame:
         """All rows, with the ``_part`` of the table's folder and the ``_file`` that each lies in."""
         schema = self.schema()
         part = F.regexp_extract("_metadata.file_path", r".*/(batch=.*)/[^/]+$", 1).alias("_part")
-        file = F.struct("_metadata.file_name", "_metadata.file_size").alias("_file")
+        file = F.struct("_metadata.file_path", "_metadata.file_size").alias("_file")
         rows = self.folder.spark.read.schema(schema).parquet(str(self.folder)).select(*schema.names, part, file)
         superseded = self.superseded()
         return rows.where(~F.col("_part").isin(superseded)) if superseded else rows
@@ -163,7 +168,8 @@ class Table:
 
     def read(self) -> DataFrame:
         """The current rows, or the last ones if a replacement was stopped between its two renames."""
-        folder = self._folder if self._folder.exists() else Versions(self._spark, str(history_of(self._folder))).current()
+        history = Versions(self._spark, str(history_of(self._folder)))
+        folder = self._folder if self._folder.exists() else history.current()
         schema = AppendTable(self._spark, str(folder)).schema()
         return self._spark.read.schema(schema).parquet(str(folder)).select(schema.names)
 

@@ -7,8 +7,9 @@ from storepulse.plans.ads import MAX_CLICKS, warnings
 from storepulse.plans.logins import WITHIN_S
 from storepulse.plans.orders import TIMEOUT_S, status
 from storepulse.sources.logs import Source
+from storepulse.storage.tables import WITHDRAWN
 from storepulse.streaming.ads import number_clicks
-from storepulse.streaming.job import DELAY_S, WITHDRAWN, StreamJob
+from storepulse.streaming.job import DELAY_S, StreamJob
 from storepulse.streaming.logins import watch_fail_pairs
 from storepulse.streaming.orders import CREATE_WAIT_S, status_ruling, watch_orders
 from storepulse.streaming.settling import Stretch
@@ -36,7 +37,7 @@ def alert_feed(
     does not hold up the others. Order alerts that a later record overturns are listed in ``withdrawn``.
     """
     job = StreamJob(spark, output, delay_s)
-    job.allow_withdrawals("feed", *ORDER_KINDS)
+    job.allow_withdrawals("feed", *ORDER_KINDS, keys="kind string, subject_id bigint")
     feed = job.table("feed")
     feed.declare("kind string, subject_id bigint, alert_ts timestamp")
 

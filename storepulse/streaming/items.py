@@ -21,6 +21,7 @@ from storepulse.streaming.settling import (
     follow,
     on_closed_windows,
     screened,
+    usable_records,
     write_closed_windows,
 )
 
@@ -172,8 +173,8 @@ def provisional_hot_items(
     A row adds an entry to a window's board or, if ``is_add`` is false, retracts one that an earlier batch added.
     """
     job = StreamJob(spark, output, delay_s)
-    views = job.set_aside(job.read(USER_BEHAVIOR, source).where(F.col("behavior") == "pv"), timed("item_id"))
-    _write_changelog(job, views, Sliding(size_s, slide_s), places)
+    views = job.read(USER_BEHAVIOR, source).where(F.col("behavior") == "pv")
+    _write_changelog(job, usable_records(job, views, timed("item_id"), slide_s), Sliding(size_s, slide_s), places)
     return job
 
 
@@ -192,7 +193,7 @@ def hot_items_sql(
     The changelog is that of :func:`provisional_hot_items`.
     """
     job = StreamJob(spark, output, delay_s)
-    events = job.set_aside(job.read(USER_BEHAVIOR, source), timed("item_id"))
+    events = usable_records(job, job.read(USER_BEHAVIOR, source), timed("item_id"), slide_s)
     event_time = F.timestamp_seconds("epoch_s").alias("event_time")
     events.select("item_id", "behavior", "epoch_s", event_time).createOrReplaceTempView(view)
     _write_changelog(job, spark.table(view), Sliding(size_s, slide_s), places)

@@ -18,12 +18,11 @@ from storepulse.sources.logs import Log, Source
 from storepulse.storage.console import labelled_json, print_lines
 from storepulse.storage.paths import SharedPath
 from storepulse.storage.scratch import save, scratch_scope
-from storepulse.storage.tables import AppendTable
+from storepulse.storage.tables import WITHDRAWN, AppendTable
 from storepulse.streaming.settings import BATCHES_WITHOUT_DATA, starting_queries
 
 DELAY_S = 10
 POLL_S = 0.05
-WITHDRAWN = "withdrawn"
 
 # Spark's watermark starts at 1970. Older events wait under this time, so that they are not late from the outset.
 START_OF_TIME_S = 1
@@ -35,8 +34,8 @@ END_OF_INPUT_S = 3 * FOREVER_S
 class StreamJob:
     """A live job. The functions of this package build one; :meth:`run`, :meth:`catch_up` or :meth:`finish` runs it.
 
-    ``delay_s`` is the allowed disorder: a record further behind the newest one may be dropped as late. With ``None``
-    no record is ever late and nothing is decided before :meth:`finish`, which suits a replay of stored files.
+    ``delay_s`` is the allowed disorder: a record further behind the newest one is late. With ``None`` no record is
+    ever late and nothing is decided before :meth:`finish`, which suits a replay of stored files.
     """
 
     def __init__(self, spark: SparkSession, output: str, delay_s: int | None = DELAY_S):
@@ -44,7 +43,7 @@ class StreamJob:
         self.output = SharedPath(spark, output)
         self.state = self.output / "state"
         self.queries: dict[str, StreamingQuery] = {}
-        self.settings = {BATCHES_WITHOUT_DATA: "true"}
+        self.settings = {BATCHES_WITHOUT_DATA: "false"}
         self.delay_s = FOREVER_S if delay_s is None else delay_s
         self._printed: dict[str, Column] = {}
         self._withdrawable: set[str] = set()
@@ -57,11 +56,6 @@ class StreamJob:
         self._batches_are_bounded |= bool(Source.of(source).max_files_per_batch)
         return log.stream(self.spark, source)
 
-    def set_aside(self, records: DataFrame, usable: Column, name: str = "set_aside") -> DataFrame:
-        """Return the ``usable`` records. A query of its own writes all others to the output ``name``."""
-        self.write(name, records.where(~usable.eqNullSafe(True)))
-        return records.where(usable)
-
     def _marks(self) -> DataFrame:
         """A stream cannot tell that its input has ended, so :meth:`finish` sends a row to this one."""
         self._end_marks.make_folder()
@@ -89,12 +83,9 @@ class StreamJob:
         marked = events.withColumn("event_time", _event_time()).unionByName(marks, allowMissingColumns=True)
         return self._with_delay(marked).where(F.col("event_time") < end)
 
-    def checkpoint(self, name: str) -> SharedPath:
-        return self.state / "checkpoints" / name
-
     def add(self, name: str, writer: DataStreamWriter) -> None:
         """Make a query part of the job."""
-        self._writers[name] = writer.option("checkpointLocation", str(self.checkpoint(name)))
+        self._writers[name] = writer.option("checkpointLocation", str(self.state / "checkpoints" / name))
 
     def write(self, name: str, rows: DataFrame) -> None:
         """Append a stream to the output ``name``."""
@@ -110,9 +101,9 @@ class StreamJob:
         self, name: str, rows: DataFrame, handle: Callable[[DataFrame, int], None], mode: str = "append"
     ) -> None:
         """Call ``handle`` with every micro-batch of a stream. After a stop it may be given a batch again."""
-        if mode == "update":
-            # Without new input nothing is updated, and old state can just as well be dropped with the next batch.
-            self.settings[BATCHES_WITHOUT_DATA] = "false"
+        if mode == "append":
+            # Spark closes a window in the batch after the one that moved the watermark, which may have no input.
+            self.settings[BATCHES_WITHOUT_DATA] = "true"
         self.add(name, rows.writeStream.outputMode(mode).foreachBatch(scratch_scope()(handle)))
 
     def append(self, name: str, rows: DataFrame, batch: int | str, partition_by: Sequence[str] = ()) -> bool:
@@ -139,9 +130,10 @@ class StreamJob:
         self._printed[name] = F.col(column)
         return self
 
-    def allow_withdrawals(self, *names: str) -> None:
-        """Let :meth:`withdraw` apply to the named outputs."""
+    def allow_withdrawals(self, *names: str, keys: str) -> None:
+        """Let :meth:`withdraw` apply to the named outputs, by the columns that ``keys`` declares."""
         self._withdrawable.update(names)
+        self.table(WITHDRAWN).declare(keys)
 
     def withdraw(self, keys: DataFrame, batch_id: int) -> None:
         """Take back the rows with these ``keys`` that earlier batches wrote, by listing the keys in ``withdrawn``."""

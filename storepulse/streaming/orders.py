@@ -113,7 +113,7 @@ def order_status(
     ``create_wait_s`` only says how soon a lone pay is warned about. Overturned verdicts are listed in ``withdrawn``.
     """
     job = StreamJob(spark, output, delay_s)
-    job.allow_withdrawals("paid", "warnings")
+    job.allow_withdrawals("paid", "warnings", keys="order_id bigint")
     is_paid = F.col("status") == "paid"
 
     def report(decided: DataFrame, overturned: DataFrame, batch_id: int) -> None:
@@ -136,9 +136,10 @@ def order_deadline_verdicts(
     Verdicts that a late record overturns are listed in ``withdrawn``.
     """
     job = StreamJob(spark, output, delay_s)
-    job.allow_withdrawals("verdicts")
+    job.allow_withdrawals("verdicts", keys="order_id bigint")
     deadline_s = F.col("create_s") + timeout_s
-    verdict = F.struct(F.timestamp_seconds(deadline_s).alias("decided_at"), orders.status(timeout_s + 1).alias("status"))
+    decided_at = F.timestamp_seconds(deadline_s).alias("decided_at")
+    verdict = F.struct(decided_at, orders.status(timeout_s + 1).alias("status"))
 
     def report(decided: DataFrame, overturned: DataFrame, batch_id: int) -> None:
         job.withdraw(overturned, batch_id)

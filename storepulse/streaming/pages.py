@@ -17,7 +17,15 @@ from storepulse.sources.logs import ACCESS_LOG, Source
 from storepulse.storage.scratch import save
 from storepulse.storage.tables import PartitionedTable
 from storepulse.streaming.job import StreamJob, tumbling
-from storepulse.streaming.settling import NEWEST, Stretch, asides, follow, screened, write_closed_windows
+from storepulse.streaming.settling import (
+    NEWEST,
+    Stretch,
+    asides,
+    follow,
+    screened,
+    usable_records,
+    write_closed_windows,
+)
 
 # A minute for ordinary disorder, and a minute more for late requests.
 DELAY_S = pages.DELAY_S + pages.LATENESS_S
@@ -80,7 +88,7 @@ def hot_pages_revisions(
     delay_s: int = pages.DELAY_S,
     lateness_s: int = pages.LATENESS_S,
 ) -> StreamJob:
-    """Append each URL ranking to ``rankings`` after ``delay_s``, and anew when late requests change it in ``lateness_s``.
+    """Append each URL ranking to ``rankings`` after ``delay_s``, and anew if it changes in ``lateness_s`` more.
 
     Lateness is judged request by request, by ``arrival_ms``. The result is thus the same however the log is cut into
     batches, provided that they come in order of arrival. Requests that missed any of their windows go to ``late``.
@@ -97,7 +105,7 @@ def hot_pages_revisions(
         job.append("late", arrived.where(overdue_s >= lateness_s), stretch.batch_id)
         # A request that came in time for all its windows needs no note of when it came.
         step = F.struct(F.lit(stretch.batch_id).cast("bigint").alias("batch_id"), "arrival_ms")
-        when = (F.when(overdue_s >= 0, value).alias(name) for name, value in (("front", F.col("front")), ("step", step)))
+        when = (F.when(overdue_s >= 0, F.col("front")).alias("front"), F.when(overdue_s >= 0, step).alias("step"))
         panes = save(tally(arrived, "url", floor_to(second, windows.pane_s).alias("epoch_s"), *when), "panes").rows
 
         revisable = windows.ending_between(stretch.start_s - lateness_s, stretch.end_s)
@@ -133,10 +141,9 @@ def page_counts(
     job = StreamJob(spark, output, delay_s)
     table = page_counts_table(spark, output)
     lines = job.read(ACCESS_LOG, source)
-    parsed = parse_requests(lines)
-    job.write("quarantine", parsed.where("NOT is_valid").select(lines.columns))
+    requests = usable_records(job, parse_requests(lines), F.col("is_valid"), size_s, "quarantine", lines.columns)
     counts = (
-        job.watermark(parsed.where("is_valid").select("url", "epoch_s"))
+        job.watermark(requests.select("url", "epoch_s"))
         .groupBy(*tumbling(size_s), "url")
         .agg(F.count("*").alias("views"))
         .drop("window")

@@ -45,8 +45,11 @@ def match_transactions(
         job.append("matches", payments.outcomes(DataFrame.union(*pairs)).drop("status"), stretch.batch_id)
         return arrived
 
+    def condense(batch: DataFrame, _: int) -> DataFrame:
+        return count_panes(batch, ENTRY)
+
     entries, reach_s = _entries(job, orders_source, receipts_source), max(-lower_s, upper_s)
-    follow(job, "matches", entries, lambda batch, _: count_panes(batch, ENTRY), match, reach_s, sides=SIDES, late="late")
+    follow(job, "matches", entries, condense, match, reach_s, sides=SIDES, late="late")
     return job
 
 

@@ -72,13 +72,18 @@ def unusable(records: DataFrame, usable: Column, output: str = "set_aside") -> D
 
 
 def asides(rows: DataFrame) -> list[str]:
+    """The columns that mark unusable records."""
     return [name for name in rows.columns if name.startswith(ASIDE)]
 
 
+def _counted() -> list[Column]:
+    return [F.count("*").alias(COPIES), F.max("epoch_s").alias(NEWEST)]
+
+
 def count_panes(events: DataFrame, keys: Sequence[Column | str], pane_s: int = 1) -> DataFrame:
     """A batch's ``copies`` per key and pane, as :func:`follow` needs them. ``epoch_s`` is the start of the pane."""
     panes = events.groupBy(*keys, floor_to("epoch_s", pane_s).alias("epoch_s"), *asides(events), "is_end")
-    return panes.agg(F.count("*").alias(COPIES), F.max("epoch_s").alias(NEWEST))
+    return panes.agg(*_counted())
 
 
 def follow(
@@ -134,6 +139,28 @@ def follow(
     job.for_each_batch(query, job.with_end_mark(stream), handle, mode="update")
 
 
+def usable_records(
+    job: StreamJob,
+    records: DataFrame,
+    usable: Column,
+    pane_s: int = 1,
+    output: str = "set_aside",
+    shown: Sequence[str] | None = None,
+) -> DataFrame:
+    """The ``usable`` records, for one of Spark's own windowed aggregations, which drop late ones without a trace.
+
+    A query beside it writes the other records to ``output``, and lists those that come after their pane in ``late``.
+    """
+
+    def condense(batch: DataFrame, front_s: int) -> DataFrame:
+        is_late = floor_to("epoch_s", pane_s) + pane_s <= front_s - job.delay_s
+        if_late = (F.when(is_late, F.col(name)).alias(name) for name in records.columns)
+        return batch.groupBy(*if_late, *asides(batch), "is_end").agg(*_counted())
+
+    follow(job, output, screened(records, usable, output, shown), condense, lambda *_: None, pane_s=pane_s, late="late")
+    return records.where(usable)
+
+
 def on_settled(
     job: StreamJob,
     query: str,

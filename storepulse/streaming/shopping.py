@@ -8,7 +8,7 @@ from storepulse.functions.time import FIRST_SECOND
 from storepulse.plans.shopping import CART_WAIT_S, IDLE_S, actions, cart_outcomes, session_counts
 from storepulse.sources.logs import USER_BEHAVIOR, Source
 from storepulse.streaming.job import DELAY_S, START_OF_TIME_S, StreamJob
-from storepulse.streaming.settling import Stretch, on_settled
+from storepulse.streaming.settling import Stretch, on_settled, usable_records
 
 
 def cart_abandonment(
@@ -34,7 +34,8 @@ def user_sessions(
     job = StreamJob(spark, output, delay_s)
     # Each task merges its own rows into sessions first, so a crawler's rows do not all travel to one partition.
     job.settings["spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"] = "true"
-    events = job.read(USER_BEHAVIOR, source).where(timed("user_id")).withColumn("ts", F.timestamp_seconds("epoch_s"))
+    events = usable_records(job, job.read(USER_BEHAVIOR, source), timed("user_id"))
+    events = events.withColumn("ts", F.timestamp_seconds("epoch_s"))
     sessions = (
         # Pauses are measured on the watermarked time, so it counts from the year 1 to be true before 1970 as well.
         job.watermark(events.withColumn("epoch_s", F.col("epoch_s") - FIRST_SECOND + START_OF_TIME_S))

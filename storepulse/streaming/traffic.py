@@ -10,12 +10,12 @@ from storepulse.plans import marketing
 from storepulse.plans.traffic import VISITOR_SKETCH_BITS
 from storepulse.sources.logs import APP_EVENTS, USER_BEHAVIOR, Source
 from storepulse.streaming.job import DELAY_S, StreamJob, tumbling
-from storepulse.streaming.settling import screened, write_closed_windows
+from storepulse.streaming.settling import screened, usable_records, write_closed_windows
 
 
-def _views(job: StreamJob, source: Source | str, *required: str) -> DataFrame:
+def _views(job: StreamJob, source: Source | str, size_s: int, *required: str) -> DataFrame:
     views = job.read(USER_BEHAVIOR, source).where(F.col("behavior") == "pv")
-    return job.watermark(job.set_aside(views, timed(*required)))
+    return job.watermark(usable_records(job, views, timed(*required), size_s))
 
 
 def page_views(
@@ -23,7 +23,7 @@ def page_views(
 ) -> StreamJob:
     """Append each tumbling window's number of page views to ``views`` when the window closes."""
     job = StreamJob(spark, output, delay_s)
-    totals = _views(job, source).groupBy(*tumbling(size_s)).agg(F.count("*").alias("views"))
+    totals = _views(job, source, size_s).groupBy(*tumbling(size_s)).agg(F.count("*").alias("views"))
     job.write("views", totals.drop("window"))
     return job
 
@@ -36,7 +36,7 @@ def unique_visitors(
     State holds one row per open window and user, spread over all partitions, and never a window's set of users.
     """
     job = StreamJob(spark, output, delay_s)
-    visits = _views(job, source, "user_id").groupBy(*tumbling(size_s), "user_id").count()
+    visits = _views(job, source, size_s, "user_id").groupBy(*tumbling(size_s), "user_id").count()
     job.write("visitors", visits.groupBy("window", "window_end").agg(F.count("*").alias("visitors")).drop("window"))
     return job
 
@@ -47,7 +47,7 @@ def unique_visitors_approx(
     """Append an estimate of each window's visitors to ``visitors``, keeping only a HyperLogLog sketch per window."""
     job = StreamJob(spark, output, delay_s)
     estimate = F.hll_sketch_estimate(F.hll_sketch_agg("user_id", VISITOR_SKETCH_BITS))
-    totals = _views(job, source, "user_id").groupBy(*tumbling(size_s)).agg(estimate.alias("visitors"))
+    totals = _views(job, source, size_s, "user_id").groupBy(*tumbling(size_s)).agg(estimate.alias("visitors"))
     job.write("visitors", totals.drop("window"))
     return job
 

@@ -38,6 +38,16 @@ def test_days_are_merged_and_those_without_new_files_are_left_alone(spark, tmp_p
     assert_rows(spark.read.parquet(str(table.folder)).drop("batch"), rows + [(2, FIRST)] * 2)
 
 
+def test_an_output_without_days_is_merged_into_files_of_the_target_size(spark, tmp_path):
+    table = AppendTable(spark, str(tmp_path / "rankings"))
+    for batch in range(3):
+        table.append(spark.range(batch * 1000, (batch + 1) * 1000, numPartitions=2), batch)
+    size = sum(path.stat().st_size for path in tmp_path.glob("rankings/*/*.parquet"))
+    assert_rows(compact_output(spark, str(table.folder), target_bytes=size * 2 // 3), [(None, 3000, 6, 3000, 2)])
+    assert table.batches() == ["compacted-1"]
+    assert_rows(table.read(), [(number,) for number in range(3000)])
+
+
 def test_a_batch_that_arrives_meanwhile_is_kept(spark, table, monkeypatch):
     rows, merge = rows_of(table.read()), compaction._merge
     monkeypatch.setattr(compaction, "_merge", lambda *arguments: add(table, 2, FIRST) and merge(*arguments))
@@ -45,7 +55,7 @@ def test_a_batch_that_arrives_meanwhile_is_kept(spark, table, monkeypatch):
     assert_rows(table.read(), rows + [(2, FIRST)] * 2)
 
 
-@pytest.mark.parametrize("renames", [1, 2, 5])
+@pytest.mark.parametrize("renames", [1, 2, 3])
 def test_a_stop_at_any_rename_leaves_every_row_readable_once(spark, table, monkeypatch, renames):
     rows, rename, done = rows_of(table.read()), SharedPath.rename, []
 

@@ -114,6 +114,13 @@ def test_a_ranking_is_published_before_its_lateness_ends_and_revised_until_then(
     assert_rows(job.result("late").select("url", "arrival_ms"), [("/c", 7)])
 
 
+def test_a_view_that_misses_its_hour_is_listed_as_late(live):
+    for second in (HOUR + 10, HOUR - 1):
+        job = live(live_traffic.page_views, USER_BEHAVIOR, [(1, 7, 1, "pv", HOUR), (2, 7, 1, "pv", second)])
+    assert_rows(job.finish().result("views"), [(2 * HOUR, 3)], MIDNIGHT)
+    assert_rows(job.result("late").select("user_id", "epoch_s", "copies"), [(2, MIDNIGHT + HOUR - 1, 1)])
+
+
 def test_a_provisional_leader_is_retracted_when_overtaken(live):
     for views in ([(1, 7, 1, "pv", 0)], [(1, 8, 1, "pv", 1)] * 2):
         job = live(live_items.provisional_hot_items, USER_BEHAVIOR, views, size_s=300, places=1)
@@ -159,8 +166,7 @@ def test_an_order_has_one_verdict_however_far_apart_its_records_come(live):
     ("build", "log", "record"),
     [(live_orders.order_status, ORDER_EVENTS, ("create", "")), (live_ads.ad_blacklist, AD_CLICKS, (1, "north", "a"))],
 )
-def test_a_small_batch_does_not_rewrite_the_open_keys(spark, tmp_path, live, monkeypatch, build, log, record):
-    monkeypatch.setattr(journal, "SMALL_BYTES", 10_000)
+def test_a_small_batch_does_not_rewrite_the_open_keys(spark, live, build, log, record):
     live(build, log, [(key, *record, key % 60) for key in range(20_000)])
     job = live(build, log, [(-key, *record, 100) for key in range(1, 11)])
     ((name, query),) = job.queries.items()

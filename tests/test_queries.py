@@ -44,5 +44,6 @@ def test_query_matches_its_sql_on_the_sample_logs(on_sample_logs, query):
 @pytest.mark.exhaustive
 @pytest.mark.parametrize("name", find_queries())
 def test_query_runs_on_empty_logs(on_empty_logs, name):
-    rows_without_input = {"disorder_audit": len(TYPED_LOGS), "delays_needed": len(TYPED_LOGS), "click_limit_backtest": 1}
+    logs = len(TYPED_LOGS)
+    rows_without_input = {"disorder_audit": logs, "delays_needed": logs, "click_limit_backtest": 1}
     assert len(on_empty_logs[name].result()) == rows_without_input.get(name, 0)
