@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from storepulse.llm.ngrams import (
     MAX_DISCOUNTED,
+    Lookup,
     NgramTable,
     Summary,
     context_keys,
@@ -181,8 +182,9 @@ class KatzModel:
         )
         summary = self.summary
         if n == 1:
-            ranked = counts[0, np.lexsort(counts)[::-1]]
-            summary = replace(summary, tokens=tokens, vocabulary=distinct, ranked_words=ranked[ranked > 0])
+            words = counts[0, np.lexsort(counts)[::-1]]
+            ranks = np.where(words > 0, np.arange(len(words), dtype=np.uint64) + 1, 0)
+            summary = replace(summary, tokens=tokens, vocabulary=distinct, ranks=Lookup(words, ranks, 0))
             counts[0] = summary.codes(counts[0])
         frequent = (*summary.frequent, NgramTable(counts, contexts, discounts))
         return replace(self, summary=replace(summary, frequent=frequent))

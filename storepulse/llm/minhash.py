@@ -18,7 +18,7 @@ SHINGLES_AT_ONCE = 1024
 def shingle_hashes(texts: Texts, width: int) -> Iterator[np.ndarray]:
     """For each text, the sorted hashes of its distinct shingles."""
     words = texts.lower().split()
-    hashes = words.vocabulary_hashes()[words.ids]
+    hashes = words.hashes()
     windows = window_hashes(hashes, width)
     for start, end in pairwise(words.offsets):
         if end - start < width:

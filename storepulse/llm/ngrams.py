@@ -4,14 +4,12 @@ N-grams are the columns of a matrix with one row per word. A frequent word is co
 and any other as a 64-bit hash. Code 0 marks both the start and the end of a text.
 """
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 
 from storepulse.llm.packets import Exchange
-from storepulse.llm.texts import Texts, mix
+from storepulse.llm.texts import GOLDEN_RATIO, Texts, mix, offsets_of
 
 # Counts above this are taken to be reliable, and are not discounted.
 MAX_DISCOUNTED = 5
@@ -40,9 +38,26 @@ def totals_by(keys: np.ndarray, labels: np.ndarray, values: np.ndarray) -> np.nd
     return np.vstack([labels.take(order[starts], axis=1), sums.view(np.uint64)])
 
 
-def look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, default: int) -> np.ndarray:
-    places = pc.index_in(wanted, value_set=pa.array(keys)).fill_null(len(keys)).to_numpy()
-    return np.append(values, values.dtype.type(default))[places]
+class Lookup:
+    """A fixed map from 64-bit keys to numbers. Keys lie sorted by hash, and its top bits say where to start looking."""
+
+    def __init__(self, keys: np.ndarray, values: np.ndarray, default: int):
+        hashes = keys * GOLDEN_RATIO
+        order = np.argsort(hashes)
+        self._hashes = np.append(hashes[order], np.uint64(2**64 - 1))
+        self._values = np.append(values[order], values.dtype.type(default))
+        self._shift = 63 - len(keys).bit_length()
+        sizes = np.bincount((hashes >> self._shift).view(np.int64), minlength=2 ** (64 - self._shift))
+        self._starts = offsets_of(sizes).astype(np.int32)
+
+    def __getitem__(self, keys: np.ndarray) -> np.ndarray:
+        wanted = keys * GOLDEN_RATIO
+        places = self._starts.take((wanted >> self._shift).view(np.int64)).astype(np.int64)
+        behind = np.flatnonzero(self._hashes.take(places) < wanted)
+        while len(behind):
+            places[behind] += 1
+            behind = behind[self._hashes.take(places[behind]) < wanted[behind]]
+        return self._values.take(np.where(self._hashes.take(places) == wanted, places, -1))
 
 
 def good_turing_discounts(counts_of_counts: dict[int, int]) -> np.ndarray:
@@ -67,24 +82,24 @@ class NgramTable:
 
     def __init__(self, counts: np.ndarray, contexts: np.ndarray, discounts: np.ndarray):
         self.contexts, self.discounts = contexts, discounts
-        self._keys, self._counts = ngram_keys(counts[:-1]), counts[-1].copy()
-        self._context_keys = context_keys(contexts[:-2])
+        self._counts = Lookup(ngram_keys(counts[:-1]), counts[-1], 0)
+        self._totals, self._weights = (Lookup(context_keys(contexts[:-2]), row.view(float), 1) for row in contexts[-2:])
 
     def counts(self, grams: np.ndarray) -> np.ndarray:
-        return look_up(self._keys, self._counts, ngram_keys(grams), 0)
+        return self._counts[ngram_keys(grams)]
 
     def probabilities(self, grams: np.ndarray) -> np.ndarray:
         """The discounted probability of each n-gram's last word after the others, or 0 if it is not in the table."""
         counts = self.counts(grams)
         seen = np.flatnonzero(counts)
-        totals = look_up(self._context_keys, self.contexts[-2].view(float), context_keys(grams[:-1, seen]), 1)
+        totals = self._totals[context_keys(grams[:-1].take(seen, axis=1))]
         probabilities = np.zeros(len(counts))
         probabilities[seen] = discounted(counts[seen], self.discounts) / totals
         return probabilities
 
     def backoff_weights(self, grams: np.ndarray) -> np.ndarray:
         """The weight of each n-gram's context. One that was never seen passes everything on."""
-        return look_up(self._context_keys, self.contexts[-1].view(float), context_keys(grams[:-1]), 1)
+        return self._weights[context_keys(grams[:-1])]
 
 
 @dataclass(frozen=True)
@@ -94,17 +109,17 @@ class Summary:
     exchange: Exchange
     tokens: int = 0
     vocabulary: int = 0
-    ranked_words: np.ndarray = field(default_factory=lambda: np.zeros(0, np.uint64))
+    ranks: Lookup | None = None
     frequent: tuple[NgramTable, ...] = ()
 
     def codes(self, hashes: np.ndarray) -> np.ndarray:
-        ranks = look_up(self.ranked_words, np.arange(len(self.ranked_words), dtype=np.uint64) + 1, hashes, 0)
+        ranks = self.ranks[hashes] if self.ranks else hashes
         return np.where(ranks > 0, ranks, hashes)
 
     def ngrams(self, texts: Texts, order: int) -> tuple[np.ndarray, np.ndarray]:
         """The n-gram that ends at each word and at the end of each text, and the number of them in each text."""
         words = texts.lower().split()
-        grams = [np.insert(self.codes(words.vocabulary_hashes())[words.ids], words.offsets[1:], 0)]
+        grams = [np.insert(self.codes(words.hashes()), words.offsets[1:], 0)]
         starts = words.offsets[:-1] + np.arange(len(texts))
         for _ in range(order - 1):
             grams.insert(0, np.roll(grams[0], 1))

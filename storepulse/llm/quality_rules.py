@@ -22,19 +22,15 @@ COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
 FLOORS = {"word_length": 0.03, "symbols": 0.025, "capitals": 0.03, "marks": 0.04, "dup_lines": 0.2, "repeats": 0.15}
 
 
-def _duplicate_lines(texts: Texts) -> np.ndarray:
-    """For each text, how many of its lines hold a word and equal an earlier line."""
-    lines = texts.split(b"\n")
-    distinct = Texts.of(lines.vocabulary)
-    has_word = distinct.count(WHITESPACE) < np.diff(distinct.offsets)
-    keys = np.sort((lines.owners() << 32 | lines.ids)[has_word[lines.ids]])
-    return np.bincount(keys[1:][keys[1:] == keys[:-1]] >> 32, minlength=len(texts))
+def _duplicate_lines(text: bytes) -> int:
+    lines = [line for line in text.split(b"\n") if line.strip()]
+    return len(lines) - len(set(lines))
 
 
 def _repeated_words(words: Tokens) -> np.ndarray:
     """For each text, how many of its words lie in a window of words that it has more than once."""
     owners = words.owners()
-    windows = window_hashes(mix(owners << 32 | words.ids), REPEAT_WINDOW)
+    windows = window_hashes(words.hashes() ^ mix(owners), REPEAT_WINDOW)
     starts = np.flatnonzero(owners[: len(windows)] == owners[REPEAT_WINDOW - 1 :])
     starts = starts[np.argsort(windows[starts])]
     equals_next = np.flatnonzero(np.diff(windows[starts]) == 0)
@@ -50,7 +46,7 @@ def _count(texts: Texts) -> list[np.ndarray]:
         words.counts(),
         np.diff(texts.offsets) - texts.count(WHITESPACE + UTF8_CONTINUATIONS),
         texts.count(SYMBOLS),
-        _duplicate_lines(texts),
+        np.array(list(map(_duplicate_lines, texts))),
         _repeated_words(words),
         texts.count(b"\n") + 1,
         texts.count(string.ascii_uppercase.encode()),

@@ -23,7 +23,7 @@ def _words(texts: Texts, table_rows: int) -> tuple[Tokens, np.ndarray]:
     """The words, with runs of punctuation as words of their own, and the row of each."""
     is_space, is_mark = texts.among(WHITESPACE), texts.among(string.punctuation.encode())
     words = texts.cut((is_space[1:] != is_space[:-1]) | (is_mark[1:] != is_mark[:-1]), dropped=is_space)
-    return words, (words.vocabulary_hashes() % table_rows).astype(np.intp)[words.ids]
+    return words, (words.hashes() % table_rows).astype(np.intp)
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:

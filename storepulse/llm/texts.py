@@ -16,14 +16,18 @@ from pyspark.sql.types import StructType
 CHUNK_BYTES = 2 * 2**20
 WHITESPACE = b" \t\n\v\f\r"
 GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
+LONG_TOKEN_BYTES = 32
+LOW_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
 
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit numbers one to one, with the finaliser of SplitMix64."""
-    mixed = values.astype(np.uint64) + GOLDEN_RATIO
-    mixed = (mixed ^ (mixed >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
-    mixed = (mixed ^ (mixed >> 27)) * np.uint64(0x94D049BB133111EB)
-    return mixed ^ (mixed >> 31)
+    mixed = values.astype(np.uint64, copy=False) + GOLDEN_RATIO
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        mixed ^= mixed >> shift
+        mixed *= np.uint64(factor)
+    mixed ^= mixed >> 31
+    return mixed
 
 
 def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
@@ -47,11 +51,12 @@ def take_slices(values: np.ndarray, offsets: np.ndarray, chosen: np.ndarray) ->
 
 @dataclass
 class Tokens:
-    """The tokens of several texts. Text ``i`` has ``ids[offsets[i]:offsets[i + 1]]``, which index ``vocabulary``."""
+    """Stretches of ``data``. Those from number ``offsets[i]`` up to ``offsets[i + 1]`` are the tokens of text ``i``."""
 
-    ids: np.ndarray
+    data: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
     offsets: np.ndarray
-    vocabulary: pa.Array
 
     def counts(self) -> np.ndarray:
         """The number of tokens in each text."""
@@ -61,10 +66,17 @@ class Tokens:
         """For each token, the number of its text."""
         return np.repeat(np.arange(len(self.offsets) - 1), self.counts())
 
-    def vocabulary_hashes(self) -> np.ndarray:
-        """A hash for each entry of the vocabulary, the same in every task."""
-        entries = self.vocabulary.to_numpy(zero_copy_only=False)
-        return np.fromiter(map(xxhash.xxh3_64_intdigest, entries), np.uint64, len(entries))
+    def hashes(self) -> np.ndarray:
+        """A 64-bit hash of each token. All are read together, eight bytes at a time, and only long ones one by one."""
+        eight_bytes = np.ndarray(len(self.data), "<u8", np.pad(self.data, (0, 8)), strides=(1,))
+        lengths = self.ends - self.starts
+        hashes, unread = lengths.astype(np.uint64) * GOLDEN_RATIO, slice(None)
+        for read in range(0, LONG_TOKEN_BYTES, 8):
+            block = eight_bytes[self.starts[unread] + read] & LOW_BYTES.take(lengths[unread] - read, mode="clip")
+            hashes[unread] = mix(hashes[unread] + block)
+            unread = np.flatnonzero(lengths > read + 8)
+        hashes[unread] = [xxhash.xxh3_64_intdigest(self.data[self.starts[i] : self.ends[i]]) for i in unread]
+        return hashes
 
 
 @dataclass
@@ -110,12 +122,9 @@ class Texts:
         is_edge[1:-1] = between
         is_edge[self.offsets] = True
         edges = np.flatnonzero(is_edge)
-        starts, tokens = edges[:-1], Texts(self.data, edges).to_arrow()
-        if dropped is not None:
-            kept = np.flatnonzero(~dropped[starts])
-            starts, tokens = starts[kept], tokens.take(kept)
-        encoded = tokens.dictionary_encode()
-        return Tokens(encoded.indices.to_numpy(), np.searchsorted(starts, self.offsets), encoded.dictionary)
+        kept = slice(None) if dropped is None else np.flatnonzero(~dropped[edges[:-1]])
+        starts = edges[:-1][kept]
+        return Tokens(self.data, starts, edges[1:][kept], np.searchsorted(starts, self.offsets))
 
     def split(self, separators: bytes = WHITESPACE) -> Tokens:
         """The longest runs of bytes that are not ``separators``: by default, the words."""

@@ -103,7 +103,8 @@ class UnigramTokenizer:
         spaced = Texts(np.insert(texts.data, texts.offsets[:-1][lengths > 0], SPACE), offsets_of(lengths + (lengths > 0)))
         is_space = spaced.data == SPACE
         words = spaced.cut(is_space[1:] & ~is_space[:-1] & (not self._spans_words))
-        ids, offsets = take_slices(*self._viterbi(Texts.of(words.vocabulary)), words.ids)
+        distinct = Texts(spaced.data, np.append(0, words.ends)).to_arrow().dictionary_encode()
+        ids, offsets = take_slices(*self._viterbi(Texts.of(distinct.dictionary)), distinct.indices.to_numpy())
         return ids, offsets[words.offsets]
 
     def decode(self, ids: np.ndarray, offsets: np.ndarray) -> Texts:
