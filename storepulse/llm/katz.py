@@ -42,6 +42,7 @@ COUNTS, CONTEXTS, NGRAMS, WORDS, SUMS = range(5)
 TALLIES = ("n_tokens", "n_known", "log_counts", "score")
 NO_ID = -(2**63)
 BLOCK_BYTES = 6 * 2**20
+LEAST_SHARD_BYTES = 2**20
 SETTINGS_FILE = "_settings.json"
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -144,10 +145,11 @@ class KatzModel:
         Neither setting changes a score. A null text is empty, and repeated rows count as often as they occur.
         """
         spark, texts = docs.sparkSession, docs.select(text_bytes())
-        size, tasks = texts.agg(F.sum(F.length("text"))).first()[0] or 1, full_parallelism(spark)
-        shards = tasks * -(-size // (tasks * shard_bytes))
+        size, cores = texts.agg(F.sum(F.length("text"))).first()[0] or 1, spark.sparkContext.defaultParallelism
+        # Shards send to each other, so more of them than the text needs would only make for many tiny packets.
+        shards = max(-(-size // shard_bytes), min(cores, -(-size // LEAST_SHARD_BYTES)))
         path = SharedPath(spark, folder or scratch_folder(spark, "katz"))
-        model = KatzModel(path, Summary(Exchange(shards, tasks)), max_frequent)
+        model = KatzModel(path, Summary(Exchange(shards, full_parallelism(spark))), max_frequent)
         with _shuffles_freed(spark):
             for n in range(1, order + 1):
                 model._count(texts, n).write.parquet(model._path(n, "counts"))
