@@ -264,8 +264,6 @@ class KatzModel:
                 owners = np.repeat(rows["doc_id"].fill_null(NO_ID).to_numpy().view(np.uint64), lengths)
                 counts = summary.frequent[0].counts(grams[-1:])
                 yield _credit(summary, owners, n_tokens=1, n_known=counts > 0, log_counts=np.log10(counts + 1))
-                rare = np.vstack([grams[-1, counts == 0], owners[counts == 0]])
-                yield exchange.send(WORDS, summary.shards_of(rare[:1]), rare)
                 yield from _ask(summary, grams, owners)
 
         def answer(n: int, table: NgramTable, kind: int, records: np.ndarray) -> Packets:
@@ -276,6 +274,10 @@ class KatzModel:
                 factors[unseen] = table.backoff_weights(grams.take(unseen, axis=1))
                 yield _credit(summary, owners, score=np.log10(factors))
                 yield from _ask(summary, grams[1:].take(unseen, axis=1), owners[unseen])
+                if n == len(summary.frequent):
+                    # No n-gram with a rare word is frequent, so all words whose count is still missing come by here.
+                    rare = records[-2:].compress(summary.frequent[0].counts(grams[-1:]) == 0, axis=1)
+                    yield from answer(n, table, WORDS, rare)
             elif kind == WORDS and n > 1:
                 yield exchange.send(WORDS, summary.shards_of(grams), records)
             elif kind == WORDS:

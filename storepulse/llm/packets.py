@@ -27,8 +27,13 @@ Handler = Callable[[int, Bundles], Iterator[pa.RecordBatch]]
 
 
 def _pack(records: np.ndarray, compressor: zstandard.ZstdCompressor) -> bytes:
-    """Each byte position of each field is compressed as a block of its own, so that small numbers cost little."""
-    planes = np.ascontiguousarray(records).view(np.uint8).reshape(*records.shape, 8).transpose(0, 2, 1)
+    """Each byte position of each field is compressed as a block of its own, so that small numbers cost little.
+
+    Records with large numbers in the same fields are put side by side first, which keeps the others' zeros together.
+    """
+    is_large = np.packbits(records >> 32 > 0, axis=0)[0]
+    records = records.take(np.argsort(is_large, kind="stable"), axis=1)
+    planes = records.view(np.uint8).reshape(*records.shape, 8).transpose(0, 2, 1)
     stream, parts = compressor.compressobj(size=records.nbytes), [bytes([len(records)])]
     for plane in np.ascontiguousarray(planes).reshape(-1, records.shape[1]):
         parts += [stream.compress(plane), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)]
@@ -89,7 +94,9 @@ class Exchange:
         # The addresses lie within one fan-out of each other. As 16-bit numbers they are sorted in linear time.
         order = np.argsort((shards // width).astype(np.uint16), kind="stable")
         addresses = (shards[order] // width * width).astype(np.int64)
-        compressor = zstandard.ZstdCompressor(level=1)
+        # Byte frequencies do nearly all of the compressing, so little time is spent on looking for repeats.
+        settings = zstandard.ZstdCompressionParameters.from_level(1, hash_log=6, min_match=7)
+        compressor = zstandard.ZstdCompressor(compression_params=settings)
         rows = [
             {"shard": addresses[start], "kind": kind, "payload": _pack(records.take(chosen, axis=1), compressor)}
             for start, end in pairwise([*np.flatnonzero(np.diff(addresses, prepend=-1)), len(order)])
