@@ -36,8 +36,8 @@ def prefix_sums(rows: DataFrame, order: Sequence[str], totals: Mapping[str, Colu
     ranged = rows.repartitionByRange(full_parallelism(rows.sparkSession), *order)
     ranged = save(ranged.withColumns({**totals, "_range": F.spark_partition_id()}), "ranges").rows
     subtotals = ranged.groupBy("_range").agg(*(F.sum(name).alias(name) for name in totals))
-    carried = subtotals.select("_range", *(earlier(name, Window.orderBy("_range")).alias(f"_{name}") for name in totals))
-    in_range = Window.partitionBy("_range").orderBy(*order)
+    ranges, in_range = Window.orderBy("_range"), Window.partitionBy("_range").orderBy(*order)
+    carried = subtotals.select("_range", *(earlier(name, ranges).alias(f"_{name}") for name in totals))
     return ranged.join(F.broadcast(carried), "_range").select(
         *rows.columns, *((earlier(name, in_range) + F.col(f"_{name}")).alias(name) for name in totals)
     )

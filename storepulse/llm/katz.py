@@ -226,7 +226,8 @@ class KatzModel:
         summary, exchange = self.summary, self.summary.exchange
 
         def report(contexts: np.ndarray, total: np.ndarray | int, freed: np.ndarray | int, lower: np.ndarray):
-            sums = totals_by(context_keys(contexts), contexts, np.array(np.broadcast_arrays(total, freed, lower), float))
+            values = np.array(np.broadcast_arrays(total, freed, lower), float)
+            sums = totals_by(context_keys(contexts), contexts, values)
             return exchange.send(SUMS, summary.home_of(sums[:-3]), sums)
 
         def report_counts(records: np.ndarray) -> pa.RecordBatch:

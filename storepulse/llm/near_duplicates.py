@@ -50,7 +50,7 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, width: int, percent: int) ->
 
 
 def _groups(links: DataFrame) -> Saved:
-    """For each linked ``doc_id``, the smallest id that it reaches as ``component_id``, and the number of ``members``."""
+    """For each linked ``doc_id``, the smallest id that it reaches as ``component_id``, and how many ``members``."""
     labels = save(connected_components(links), "labels").rows
     totals = labels.groupBy("label").agg(F.min("node").alias("component_id"), F.count("*").alias("members"))
     grouped = labels.join(join_side(save(totals, "totals")), "label")

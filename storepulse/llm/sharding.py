@@ -51,7 +51,8 @@ class CutPoints:
     def _look_closer(self) -> None:
         """Split the cells that were guessed in, and their neighbours, into which later cuts are likely to move."""
         near = (index + step for index in self._guessed for step in range(-NEIGHBOURS, NEIGHBOURS + 1))
-        cells = (self._cells[index] for index in dict.fromkeys([*self._guessed, *near]) if 0 <= index < len(self._cells))
+        indexes = dict.fromkeys([*self._guessed, *near])
+        cells = (self._cells[index] for index in indexes if 0 <= index < len(self._cells))
         chosen = [cell for cell in cells if cell.hides_more][:CELLS_PER_LOOK]
         numbers = defaultdict(list)
         for cell in chosen:

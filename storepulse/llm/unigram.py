@@ -100,7 +100,8 @@ class UnigramTokenizer:
         lengths = np.diff(texts.offsets)
         if not lengths.any():
             return np.zeros(0, np.int32), texts.offsets
-        spaced = Texts(np.insert(texts.data, texts.offsets[:-1][lengths > 0], SPACE), offsets_of(lengths + (lengths > 0)))
+        is_text = lengths > 0
+        spaced = Texts(np.insert(texts.data, texts.offsets[:-1][is_text], SPACE), offsets_of(lengths + is_text))
         is_space = spaced.data == SPACE
         words = spaced.cut(is_space[1:] & ~is_space[:-1] & (not self._spans_words))
         distinct = Texts(spaced.data, np.append(0, words.ends)).to_arrow().dictionary_encode()

@@ -113,7 +113,8 @@ def test_the_query_learns_from_six_in_seven_and_beats_single_words_on_the_rest(s
 
 
 def test_a_lookup_finds_all_its_keys_and_no_others():
-    keys = np.append(np.random.default_rng(0).integers(2**64, size=5000, dtype=np.uint64), np.arange(99, dtype=np.uint64))
+    scattered = np.random.default_rng(0).integers(2**64, size=5000, dtype=np.uint64)
+    keys = np.append(scattered, np.arange(99, dtype=np.uint64))
     found = Lookup(keys[::2], np.arange(len(keys))[::2], -1)[keys]
     assert found.tolist() == [-1 if place % 2 else place for place in range(len(keys))]
 

@@ -27,7 +27,8 @@ def least_largest_shard(sizes: list[int], shards: int) -> int:
 def assert_optimal(placed: list[tuple], rows: list[tuple], shards: int) -> Counter:
     """Check rows of doc_id, size, text_crc32, shard and slot against their texts, and return the size of each shard."""
     encoded = [(doc_id, (text or "").encode()) for doc_id, text in rows]
-    assert Counter(row[:3] for row in placed) == Counter((key, len(data) + 8, zlib.crc32(data)) for key, data in encoded)
+    described = [(doc_id, len(data) + 8, zlib.crc32(data)) for doc_id, data in encoded]
+    assert Counter(row[:3] for row in placed) == Counter(described)
     digests = {zlib.crc32(data): hashlib.md5(data).digest() for _, data in encoded}
     groups, loads, slots = Counter(), Counter(), defaultdict(list)
     for _, size, crc, shard, slot in placed:

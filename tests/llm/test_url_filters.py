@@ -55,7 +55,7 @@ def test_propagation_equals_the_matrix_form_with_shuffled_joins(spark, as_if_hug
         moves = np.where(outgoing > 0, matrix / np.maximum(outgoing, 1), start)
         return np.linalg.solve(np.eye(30) - 0.3 * moves.T, 0.7 * start)
 
-    seeds = frame(spark, "host string, verdict string", [("0", "allow"), ("1", "allow"), ("2", "block"), ("3", "block")])
+    seeds = frame(spark, "host string, verdict string", zip("0123", ["allow", "allow", "block", "block"]))
     scores = propagate(frame(spark, "host string, target string, weight bigint", links), seeds, 0.3, iterations=8)
     found = np.zeros((30, 2))
     for host, *both in rows_of(scores):
