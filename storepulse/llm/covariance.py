@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from storepulse.llm.frames import join_side
 from storepulse.storage.scratch import Saved, save
 
+# The quartiles only start the search, so a coarse sketch of them will do.
+START_ACCURACY = 200
 SHELLS_PER_DOUBLING = 16
 INNERMOST_SHELL = 1e-3
 NORMAL_INTERQUARTILE_RANGE = 1.349
@@ -65,7 +67,10 @@ class RobustCovariance:
 
     def _start(self, rows: DataFrame) -> DataFrame:
         """Medians as the centre, and interquartile ranges as the spread along each column."""
-        quartiles = (F.percentile_approx(name, [0.25, 0.5, 0.75]).alias(f"q{i}") for i, name in enumerate(self.floors))
+        quartiles = (
+            F.percentile_approx(name, [0.25, 0.5, 0.75], START_ACCURACY).alias(f"q{i}")
+            for i, name in enumerate(self.floors)
+        )
         spreads = [
             f"hypot((q{i}[2] - q{i}[0]) / {NORMAL_INTERQUARTILE_RANGE}, {floor})"
             for i, floor in enumerate(self.floors.values())
