@@ -60,7 +60,7 @@ def _replies(messages: DataFrame) -> DataFrame:
     Quotations meet their originals in an as-of join, which forms no pairs however often a passage is written.
     """
     is_own = F.col("level") == 0
-    hashed = save(passages(messages.where(F.col("turn").isNotNull())), "passages").rows
+    hashed = save(passages(messages.where(F.col("turn").isNotNull())).distinct(), "passages").rows
     # Within a turn the quotations come first, so that they only see strictly earlier turns.
     ordered = hashed.withColumn("step", 2 * F.col("turn").cast("long") + is_own.cast("int"))
     author = F.when(is_own, F.struct("turn", "message"))
