@@ -121,8 +121,10 @@ class Exchange:
                 yield from handle(shard, _bundled(of_shard))
 
         tasks = min(self.tasks, self.shards)
-        task = F.expr(f"int((shard + pmod(xxhash64(payload), {width})) * {tasks} div {self.shards})")
-        return packets.repartitionById(tasks, task).sortWithinPartitions("shard", "kind").mapInArrow(run, schema)
+        # The sender's number picks the relay, so a task that is retried sends every record the same way again.
+        task = F.expr(f"int((shard + pmod(xxhash64(spark_partition_id()), {width})) * {tasks} div {self.shards})")
+        dealt = packets.withColumn("task", task).repartitionById(tasks, "task").drop("task")
+        return dealt.sortWithinPartitions("shard", "kind").mapInArrow(run, schema)
 
     def receive(
         self, sent: DataFrame, handle: Handler, stored: DataFrame | None = None, schema: str = PACKETS
