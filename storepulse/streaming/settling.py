@@ -12,6 +12,7 @@ All steps are repeatable per batch id, so a stop at any point loses and repeats
 """
 
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from storepulse.functions.time import floor_to
-from storepulse.operators.copies import COPIES, expand, tally
+from storepulse.operators.copies import COPIES, copies, expand
 from storepulse.operators.windows import Sliding
 from storepulse.storage.journal import Journal
 from storepulse.storage.scratch import save
@@ -76,6 +77,10 @@ def asides(rows: DataFrame) -> list[str]:
     return [name for name in rows.columns if name.startswith(ASIDE)]
 
 
+def _set_aside(rows: DataFrame, mark: str) -> DataFrame:
+    return expand(rows.dropna(subset=[mark]).select(f"{mark}.*", copies(rows).alias(COPIES)))
+
+
 def _counted() -> list[Column]:
     return [F.count("*").alias(COPIES), F.max("epoch_s").alias(NEWEST)]
 
@@ -125,15 +130,17 @@ def follow(
         fronts = [front if new is None else max(front, new) for front, new in zip(fronts, summary.newest)]
         end_s = FOREVER_S if summary.is_end else max(start_s, (min(fronts) - job.delay_s) // pane_s * pane_s)
 
-        for name, output in rejects.items():
-            if summary[output]:
-                job.append(output, expand(tally(condensed.dropna(subset=[name]), name)).select(f"{name}.*"), batch_id)
         arrived = condensed.dropna(subset=["epoch_s"]).drop(*rejects, "is_end", NEWEST)
+        unused = {output: _set_aside(condensed, name) for name, output in rejects.items() if summary[output]}
         if late:
             job.table(late).declare(arrived.schema)
             if summary.has_late:
-                job.append(late, arrived.where(F.col("epoch_s") < start_s), batch_id)
-        needed = publish(arrived, Stretch(batch_id, start_s, end_s, max(fronts), reach_s, journal))
+                unused[late] = arrived.where(F.col("epoch_s") < start_s)
+        with ThreadPoolExecutor() as meanwhile:
+            writes = [meanwhile.submit(job.append, output, rows, batch_id) for output, rows in unused.items()]
+            needed = publish(arrived, Stretch(batch_id, start_s, end_s, max(fronts), reach_s, journal))
+        for write in writes:
+            write.result()
         journal.append(batch_id, needed, end_s - reach_s, max(fronts) + lead_s, fronts=fronts, settled_s=end_s)
 
     job.for_each_batch(query, job.with_end_mark(stream), handle, mode="update")
