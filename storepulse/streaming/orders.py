@@ -44,19 +44,47 @@ def status_ruling(verdict: Column, timeout_s: int, create_wait_s: int) -> Ruling
     return Ruling(verdict, due_s, max(timeout_s, create_wait_s))
 
 
-def _changed_times(events: DataFrame) -> DataFrame:
-    """The orders whose earliest create or pay a batch sets, and for each time whether it is ``new`` or ``moved``."""
+def _touched_orders(events: DataFrame) -> DataFrame:
+    """The orders that a batch mentions, with their latest event as ``epoch_s``.
+
+    For creates and for pays there is the earliest time, the one that came first, and whether in this batch the
+    earliest ``is_new`` or has ``moved``.
+    """
     # The current timestamp tells batches apart, and a retried batch keeps its own.
     now = F.current_timestamp()
     stamped = orders.order_steps(events, *KINDS).withColumn("batch_time", now)
     remembered, derived = [F.max("epoch_s").alias("epoch_s")], {}
     for kind in KINDS:
         is_kind = F.col("event_type") == kind
-        remembered.append(F.min(F.when(is_kind, F.struct("epoch_s", "batch_time"))).alias(kind))
-        remembered.append((F.min(F.when(is_kind, F.col("batch_time"))).eqNullSafe(now)).alias(f"{kind}_is_new"))
-        derived[f"{kind}_s"] = F.col(f"{kind}.epoch_s")
-        derived[f"{kind}_moved"] = F.col(f"{kind}.batch_time").eqNullSafe(now) & ~F.col(f"{kind}_is_new")
-    return stamped.groupBy("order_id").agg(*remembered).withColumns(derived).drop(*KINDS)
+        remembered.append(F.min(F.when(is_kind, F.struct("epoch_s", "batch_time"))).alias(f"earliest_{kind}"))
+        remembered.append(F.min(F.when(is_kind, F.struct("batch_time", "epoch_s"))).alias(f"first_{kind}"))
+        is_new = F.col(f"first_{kind}.batch_time").eqNullSafe(now)
+        derived |= {
+            f"{kind}_s": F.col(f"earliest_{kind}.epoch_s"),
+            f"first_{kind}_s": F.col(f"first_{kind}.epoch_s"),
+            f"{kind}_is_new": is_new,
+            f"{kind}_moved": F.col(f"earliest_{kind}.batch_time").eqNullSafe(now) & ~is_new,
+        }
+    return stamped.groupBy("order_id").agg(*remembered).withColumns(derived).select("order_id", "epoch_s", *derived)
+
+
+def _needing_verdicts(touched: DataFrame, ruling: Ruling, settled_s: int) -> DataFrame:
+    """The ``touched`` orders with new times that no given verdict fits, and whether one may be ``overturned``.
+
+    A time that moved lay between what it is now and the one that came first, so the order is judged at both ends.
+    """
+
+    def judged(rows: DataFrame, name: str, before: Callable[[str], Column]) -> DataFrame:
+        was_due = (ruling.due_s < settled_s).eqNullSafe(True).alias("was_due")
+        judgement = F.struct(was_due, ruling.verdict.eqNullSafe(F.col("verdict")).alias("fits"))
+        return rows.withColumns({f"{kind}_s": before(kind) for kind in KINDS}).withColumn(name, judgement)
+
+    rows = touched.where("create_is_new OR pay_is_new OR create_moved OR pay_moved")
+    rows = rows.withColumns({"times": F.struct("create_s", "pay_s"), "verdict": ruling.verdict})
+    rows = judged(rows, "soonest", lambda kind: F.expr(f"if({kind}_is_new, NULL, {kind}_s)"))
+    rows = judged(rows, "latest", lambda kind: F.expr(f"if({kind}_moved, first_{kind}_s, {kind}_s)"))
+    stands = F.expr("latest.was_due AND latest.fits AND soonest.fits AND NOT (create_moved AND pay_moved)")
+    return rows.where(~stands).selectExpr("order_id", "times.*", "epoch_s", "soonest.was_due AS overturned")
 
 
 def watch_orders(
@@ -71,19 +99,8 @@ def watch_orders(
     rejected = unusable(events, timed("order_id"), "set_aside_orders")
 
     def decide(arrived: DataFrame, stretch: Stretch) -> DataFrame:
-        def as_before(kind: str) -> Column:
-            return F.when(~F.col(f"{kind}_is_new"), F.col(f"{kind}_s"))
-
-        # A time that moved was later before, so its order can only have been due later than this says.
-        changed = (
-            arrived.withColumn("moved", F.expr("create_moved OR pay_moved"))
-            .where("create_is_new OR pay_is_new OR moved")
-            .withColumns({"times": F.struct("create_s", "pay_s"), "verdict": ruling.verdict})
-            .withColumns({f"{kind}_s": as_before(kind) for kind in KINDS})
-            .withColumn("was_due", F.coalesce(ruling.due_s < stretch.start_s, F.lit(False)))
-            .where(~F.col("was_due") | F.col("moved") | ~F.col("verdict").eqNullSafe(ruling.verdict))
-        )
-        waiting = changed.select("order_id", "times.*", (second + ruling.patience_s).alias("epoch_s"))
+        changed = _needing_verdicts(arrived, ruling, stretch.start_s)
+        waiting = changed.select("order_id", "create_s", "pay_s", (second + ruling.patience_s).alias("epoch_s"))
 
         earlier = stretch.earlier(waiting.schema)
         ripe = earlier.where(stretch.decides(ruling.due_s)).join(waiting, "order_id", "anti")
@@ -92,11 +109,11 @@ def watch_orders(
         timed_out = latest.agg(*(F.min(name).alias(name) for name in ("create_s", "pay_s")))
         due = waiting.drop("epoch_s").where(ruling.due_s < stretch.end_s)
         decided = due.union(timed_out.where(stretch.decides(ruling.due_s)))
-        overturned = changed.where("was_due").select("order_id")
+        overturned = changed.where("overturned").select("order_id")
         report(decided.select("order_id", ruling.verdict.alias("verdict")), overturned, stretch.batch_id)
         return waiting
 
-    stream = _changed_times(events).unionByName(rejected, allowMissingColumns=True)
+    stream = _touched_orders(events).unionByName(rejected, allowMissingColumns=True)
     follow(job, "orders", stream, lambda batch, _: batch.withColumn(NEWEST, second), decide, lead_s=ruling.patience_s)
 
 

@@ -154,7 +154,7 @@ def test_an_order_has_one_verdict_however_far_apart_its_records_come(live):
     deliveries = [
         [(1, "pay", "a", 0), (2, "create", "", 0), (3, "create", "", 0), (9, "create", "", 350)],
         [(1, "create", "", 400), (9, "create", "", 25 * HOUR - 60)],
-        [(2, "pay", "b", 25 * HOUR), (3, "pay", "c", 899), (9, "create", "", 400 * DAY)],
+        [(2, "pay", "b", 25 * HOUR), (3, "pay", "c", 899), (9, "create", "", 400 * DAY), (9, "create", "", 340)],
     ]
     for events in deliveries:
         job = live(live_orders.order_status, ORDER_EVENTS, events)
