@@ -9,14 +9,17 @@ corpus, their number has a bound that does not depend on its size.
 """
 
 import json
+import pickle
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import cached_property, partial
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import zstandard
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,6 +63,20 @@ def _shuffles_freed(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(SHUFFLE_CLEANUP, before)
 
 
+def _received(broadcast: Broadcast) -> object:
+    return pickle.loads(zstandard.decompress(broadcast.value))
+
+
+class _SentOnce:
+    """Turns into ``value`` when a task unpacks it. All functions that hold it share one broadcast, not a copy each."""
+
+    def __init__(self, spark: SparkSession, value: object):
+        self._broadcast = spark.sparkContext.broadcast(zstandard.compress(cloudpickle.dumps(value)))
+
+    def __reduce__(self) -> tuple:
+        return _received, (self._broadcast,)
+
+
 def _merged(bundles: Bundles, labels: int, keys: Callable[[np.ndarray], np.ndarray], dtype: type) -> np.ndarray:
     """Sum up the records whose first ``labels`` fields agree, holding only one bundle besides the sums."""
     held: list[np.ndarray] = []
@@ -169,6 +186,10 @@ class KatzModel:
             model = model._with_order(n, *_count_statistics(model._table(n, "counts")))
         return model
 
+    @cached_property
+    def _summary_in_tasks(self) -> _SentOnce:
+        return _SentOnce(self.folder.spark, self.summary)
+
     def _path(self, n: int, table: str) -> str:
         return str(self.folder / table / f"order={n}")
 
@@ -192,7 +213,7 @@ class KatzModel:
         return replace(self, summary=replace(summary, frequent=frequent))
 
     def _count(self, texts: DataFrame, n: int) -> DataFrame:
-        summary, exchange = self.summary, self.summary.exchange
+        summary, exchange = self._summary_in_tasks, self.summary.exchange
 
         def count_blocks(batches: Iterable[pa.RecordBatch]) -> Packets:
             for _, block in chunks(batches, BLOCK_BYTES):
@@ -207,9 +228,10 @@ class KatzModel:
 
     def _consult(self, n: int, sent: DataFrame, answer: Callable[[NgramTable, int, np.ndarray], Packets]) -> DataFrame:
         """Let each shard of order ``n`` answer what is ``sent`` to it, a bundle at a time."""
-        frequent = self.summary.frequent[n - 1]
+        summary = self._summary_in_tasks
 
         def serve(_: int, bundles: Bundles) -> Packets:
+            frequent = summary.frequent[n - 1]
             stored = {COUNTS: [np.zeros((n + 1, 0), np.uint64)], CONTEXTS: [frequent.contexts]}
             for kind, records in bundles:
                 if kind in stored:
@@ -223,7 +245,7 @@ class KatzModel:
 
     def _normalise(self, n: int, discounts: np.ndarray) -> DataFrame:
         """Each context's total and weight: the mass that it frees, over the lower order's mass for its unseen words."""
-        summary, exchange = self.summary, self.summary.exchange
+        summary, exchange = self._summary_in_tasks, self.summary.exchange
 
         def report(contexts: np.ndarray, total: np.ndarray | int, freed: np.ndarray | int, lower: np.ndarray):
             values = np.array(np.broadcast_arrays(total, freed, lower), float)
@@ -257,7 +279,7 @@ class KatzModel:
 
     def _tallies(self, docs: DataFrame) -> DataFrame:
         """The ``TALLIES`` of each ``doc_id``."""
-        summary, exchange = self.summary, self.summary.exchange
+        summary, exchange = self._summary_in_tasks, self.summary.exchange
 
         def read(batches: Iterable[pa.RecordBatch]) -> Packets:
             for rows, block in chunks(batches, BLOCK_BYTES):
@@ -292,7 +314,7 @@ class KatzModel:
             yield pa.record_batch([sums[0].view(np.int64), *sums[1:].view(float)], ["doc_id", *TALLIES])
 
         sent = docs.select(F.col("doc_id").cast("long"), text_bytes()).mapInArrow(read, PACKETS)
-        for n in range(len(summary.frequent), 0, -1):
+        for n in range(len(self.summary.frequent), 0, -1):
             sent = self._consult(n, sent, partial(answer, n))
         return exchange.receive(sent, finish, schema="doc_id long" + "".join(f", {name} double" for name in TALLIES))
 
