@@ -31,15 +31,17 @@ def merge_copies(rows: DataFrame) -> DataFrame:
 def expand(rows: DataFrame, index: str | None = None) -> DataFrame:
     """Undo :func:`tally`, numbering the copies of a row from 0 in the column ``index`` if one is named.
 
-    A row with very many copies is written out by many tasks, a chunk each.
+    A row with very many copies is written out by many tasks, a chunk each. No other row is shuffled, at the price of
+    running the last stage of ``rows`` twice.
     """
     if COPIES not in rows.columns:
         return rows
     chunk_starts = F.sequence(F.lit(0), F.col(COPIES) - 1, F.lit(COPIES_PER_CHUNK))
-    chunks = rows.where(F.col(COPIES) > 0).withColumn("_chunk", F.explode(chunk_starts))
+    in_place = rows.where(F.col(COPIES).between(1, COPIES_PER_CHUNK)).withColumn("_chunk", F.lit(0))
+    chunks = rows.where(F.col(COPIES) > COPIES_PER_CHUNK).withColumn("_chunk", F.explode(chunk_starts))
     chunk_end = F.least(COPIES, F.col("_chunk") + COPIES_PER_CHUNK) - 1
     return (
-        chunks.repartition(full_parallelism(rows.sparkSession), *chunks.columns)
+        in_place.union(chunks.repartition(full_parallelism(rows.sparkSession), *chunks.columns))
         .withColumn(index or "_copy", F.explode(F.sequence("_chunk", chunk_end)))
         .drop(COPIES, "_chunk", "_copy")
     )
