@@ -13,6 +13,7 @@ from storepulse.storage.scratch import save
 LONG_RANKING_SHARDS = 256
 # Up to this many pairs of event and window, ranking them all is quicker than the passes that would prune them.
 PRUNE_ABOVE_ROWS = 20_000_000
+PROBE_ROWS = 1_000
 
 
 def top_n(rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str], n: int) -> DataFrame:
@@ -41,13 +42,20 @@ def leaders(
     Ties go to the smaller key. ``after`` is as in :meth:`Sliding.spans`. The events are read more than once.
     """
     spans = windows.spans(events, [*groups, key], "views", after)
-    if windows.are_few or events.count() * windows.overlap <= PRUNE_ABOVE_ROWS:
+    if windows.are_few or not _exceed(events, PRUNE_ABOVE_ROWS // windows.overlap):
         totals = windows.add_up(spans, [*groups, key], ["views"])
     else:
         totals = _totals_of_contenders(spans, windows, key, n, groups)
     return top_n(windows.each_window(totals), ["window_end", *groups], [F.desc("views"), key], n)
 
 
+def _exceed(rows: DataFrame, number: int) -> bool:
+    """Whether there are more than about ``number`` rows. Reading stops as soon as that is clear."""
+    share = min(1.0, PROBE_ROWS / max(number, 1))
+    enough = min(number, PROBE_ROWS) + 1
+    return len(rows.select(F.lit(0)).sample(share, seed=0).take(enough)) == enough
+
+
 def _totals_of_contenders(spans: DataFrame, windows: Sliding, key: str, n: int, groups: Sequence[str]) -> DataFrame:
     """Add up the spans, leaving out totals that a coarse first count proves to be outside the best ``n``.
 
