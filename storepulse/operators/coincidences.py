@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storepulse.functions.time import floor_div
-from storepulse.operators.joins import interval_join, lookup
+from storepulse.operators.joins import SaltedFacts, interval_join, lookup
 from storepulse.operators.ranking import top_n
 from storepulse.operators.sequences import look_around
 from storepulse.storage.scratch import Saved, save
@@ -80,7 +80,7 @@ def _deferred(moments: DataFrame, within_s: int, places_if_busy: int) -> Saved:
 def _meetings(moments: DataFrame, others: DataFrame, within_s: int) -> DataFrame:
     others = others.select(F.col("actor").alias("other"), "place", F.col("epoch_s").alias("other_s"))
     return (
-        interval_join(moments, others, ["place"], ("epoch_s", "other_s"), -within_s, within_s)
+        interval_join(moments, others, ["place"], ("epoch_s", "other_s"), -within_s, within_s, split_crowds=True)
         .where("actor != other")
         .select(F.least("actor", "other").alias("a"), F.greatest("actor", "other").alias("b"), "place")
     )
@@ -119,7 +119,8 @@ def _looked_up(pairs: DataFrame, deferred: Saved, within_s: int, min_places: int
     pairs = pairs.where((F.col("places") >= min_places - 1) | F.expr("NOT (a_signs AND b_signs)"))
     roles = {"seeker": F.expr("if(a_moments <= b_moments, a, b)"), "sought": F.expr("if(a_moments <= b_moments, b, a)")}
     of_seeker, of_sought = (deferred.rows.select(MOMENT).toDF(role, "place", f"{role}_s") for role in roles)
-    searches = pairs.withColumns(roles).join(of_seeker, "seeker")
+    parts = SaltedFacts(save(pairs.withColumns(roles).select("a", "b", *roles), "searches").rows, ["seeker"])
+    searches = parts.salted.join(parts.spread(of_seeker), ["seeker", "_salt"])
     times = ("seeker_s", "sought_s")
     found = interval_join(searches, of_sought, ["sought", "place"], times, -within_s, within_s, "semi")
     return found.select("a", "b", "place")

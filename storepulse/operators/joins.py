@@ -18,13 +18,15 @@ class SaltedFacts:
     Spark's adaptive skew handling does not apply when the other side comes straight from an aggregation on the join
     key, which is the usual case here.
 
-    Hot keys are found by counting. If the facts are costly to compute, ``like`` names cheaper rows with the same keys.
+    Hot keys are found by counting. If the facts are costly to compute, ``like`` names cheaper rows with the same keys,
+    and ``weight`` their column, if any, that says how many facts each stands for.
     """
 
-    def __init__(self, facts: DataFrame, keys: Sequence[str], like: DataFrame | None = None):
+    def __init__(self, facts: DataFrame, keys: Sequence[str], like: DataFrame | None = None, weight: str | None = None):
         self._facts = facts
         self._keys = list(keys)
         self._like = facts if like is None else like
+        self._size = F.sum(weight) if weight else F.count("*")
         self._is_reused = False
         self._persisted: list[DataFrame] = []
 
@@ -43,8 +45,9 @@ class SaltedFacts:
 
     @cached_property
     def _hot_keys(self) -> Saved:
-        sizes = self._like.groupBy(F.xxhash64(*self._keys).alias("_key")).count().where(F.col("count") > ROWS_PER_SALT)
-        return save(sizes.select("_key", F.ceil(F.col("count") / ROWS_PER_SALT).alias("_salts")), "hot-keys")
+        sizes = self._like.groupBy(F.xxhash64(*self._keys).alias("_key")).agg(self._size.alias("size"))
+        hot = sizes.where(F.col("size") > ROWS_PER_SALT)
+        return save(hot.select("_key", F.ceil(F.col("size") / ROWS_PER_SALT).alias("_salts")), "hot-keys")
 
     def _with_salt(self, rows: DataFrame, salt: Callable[[Column], Column]) -> DataFrame:
         hot = self._hot_keys
@@ -98,6 +101,7 @@ def interval_join(
     lower_s: int,
     upper_s: int,
     how: str = "inner",
+    split_crowds: bool = False,
 ) -> DataFrame:
     """Join rows of equal ``keys`` whose right time minus left time is from ``lower_s`` to ``upper_s``, inclusive.
 
@@ -105,18 +109,21 @@ def interval_join(
 
     A time slot is part of the join key, so a reused id is spread over many tasks and each of its rows is compared
     only with rows near in time. A right row is offered in the one or two slots where its partners can lie.
+    With ``split_crowds``, an inner join also deals the right rows of a crowded slot out over several tasks.
     """
     if lower_s > upper_s:
         raise ValueError("the lower time bound is above the upper one")
+    if split_crowds and how != "inner":
+        raise ValueError("only an inner join can split its crowded slots")
     slot_s = 2 * (upper_s - lower_s + 1)
     left_time, right_time = map(F.col, times)
     in_range = right_time.between(left_time + lower_s, left_time + upper_s)
     slots = F.sequence(floor_div(right_time - upper_s, slot_s), floor_div(right_time - lower_s, slot_s))
-    offered = {name: f"_offered_{name}" for name in (*keys, "_slot")}
-    offers = right.withColumn("_slot", F.explode(slots)).withColumnsRenamed(offered)
+    probes, offers = left.withColumn("_slot", floor_div(left_time, slot_s)), right.withColumn("_slot", F.explode(slots))
+    added = ["_slot"]
+    if split_crowds:
+        parts = SaltedFacts(offers, [*keys, "_slot"])
+        probes, offers, added = parts.spread(probes), parts.salted, ["_slot", "_salt"]
+    offered = {name: f"_offered_{name}" for name in (*keys, *added)}
     conditions = [F.col(name) == F.col(counterpart) for name, counterpart in offered.items()]
-    return (
-        left.withColumn("_slot", floor_div(left_time, slot_s))
-        .join(offers, [*conditions, in_range], how)
-        .drop("_slot", *offered.values())
-    )
+    return probes.join(offers.withColumnsRenamed(offered), [*conditions, in_range], how).drop(*added, *offered.values())
