@@ -11,6 +11,7 @@ from storepulse.functions.time import floor_div, is_time, is_time_ms
 from storepulse.operators.joins import SaltedFacts
 from storepulse.operators.quantiles import percentiles
 from storepulse.operators.sequences import running
+from storepulse.storage.scratch import save
 
 ARRIVAL_BLOCK_MS = 10_000
 LAG_LIMITS_MS = {"behind": 0, "over_5s": 5_000, "over_10s": 10_000, "over_60s": 60_000}
@@ -21,16 +22,18 @@ def with_front(records: DataFrame, time: str, keys: Sequence[str] = ()) -> DataF
 
     This is where a watermark without delay would stand when the record comes in. Arrivals are cut into blocks, and a
     crowded block is salted. Each part is merged with the few marks that can move the front there: the greatest time
-    of all earlier blocks, and the first arrival of every distinct time.
+    of all earlier blocks, and the first arrival of every distinct time. The records are read twice.
     """
     block = F.call_function("div", F.col("arrival_ms"), F.lit(ARRIVAL_BLOCK_MS))
     blocked = records.withColumn("_period", block)
-    greatest = blocked.groupBy(*keys, "_period").agg(F.max(time).alias(time))
+    first_arrival = F.min("arrival_ms").alias("arrival_ms")
+    times = save(blocked.groupBy(*keys, "_period", time).agg(first_arrival, F.count("*").alias("_size")), "times").rows
+    greatest = times.groupBy(*keys, "_period").agg(F.max(time).alias(time))
     inherited = running(greatest, keys, before={"front": (F.max, F.col(time))}, position="_period").drop(time)
-    firsts = records.groupBy(*keys, F.col(time).alias("front")).agg(F.min("arrival_ms").alias("arrival_ms"))
+    firsts = times.groupBy(*keys, F.col(time).alias("front")).agg(first_arrival)
     marks = firsts.withColumn("_period", block).unionByName(inherited, allowMissingColumns=True)
 
-    parts = SaltedFacts(blocked, [*keys, "_period"])
+    parts = SaltedFacts(blocked, [*keys, "_period"], like=times, weight="_size")
     merged = parts.salted.withColumn("_is_mark", F.lit(False)).unionByName(
         parts.spread(marks).withColumn("_is_mark", F.lit(True)), allowMissingColumns=True
     )

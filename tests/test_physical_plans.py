@@ -2,7 +2,7 @@
 
 import pytest
 
-from storepulse.queries import ads, items, logins, orders, pages, payments, shopping, traffic
+from storepulse.queries import ads, items, logins, operations, orders, pages, payments, shopping, traffic
 
 
 @pytest.fixture
@@ -47,3 +47,7 @@ def test_groups_are_cut_down_before_the_shuffle(plan_of, query, limit):
 
 def test_a_line_is_split_once(plan_of):
     assert plan_of(pages.request_floods).count("split(line") == 1
+
+
+def test_the_disorder_audit_takes_its_marks_from_a_summary(plan_of):
+    assert plan_of(operations.disorder_audit).count("logins.parquet") == 1
