@@ -8,7 +8,7 @@ from hypothesis import HealthCheck, Phase, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from storepulse.operators import coincidences, graphs
+from storepulse.operators import coincidences, graphs, ranking
 from storepulse.operators.bloom import build_filter, certainly_absent
 from storepulse.operators.copies import expand, tally
 from storepulse.operators.graphs import connected_components, nearest_sources
@@ -92,6 +92,30 @@ def test_expanding_undoes_a_tally_and_shares_out_a_large_group(spark):
     assert expanded.withColumn("task", F.spark_partition_id()).where("value = 'hot'").distinct().count() > 1
 
 
+def test_rows_with_few_copies_are_expanded_where_they_are(spark):
+    expanded = expand(spark.range(50, numPartitions=1).withColumn("copies", F.col("id") % 3), index="copy")
+    assert_rows(expanded, [(number, copy) for number in range(50) for copy in range(number % 3)])
+    assert expanded.select(F.spark_partition_id()).distinct().count() == 1
+
+
+def test_choosing_a_ranking_plan_reads_only_the_start_of_a_large_table(spark):
+    rows = spark.range(1_000_000, numPartitions=10)
+    assert not ranking._exceed(rows, 2_000_000)
+    assert ranking._exceed(rows.where(F.assert_true(F.col("id") < 100_000).isNull()), 50_000)
+
+
+def test_a_crowded_slot_is_joined_by_several_tasks(spark):
+    few = frame(spark, "place bigint, own_s bigint", [(1, 4), (1, 5), (2, 4), (None, 4)])
+    crowd = frame(spark, "place bigint, other_s bigint, other bigint", [(1, 4, other) for other in range(60)])
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        met = interval_join(few, crowd, ["place"], ("own_s", "other_s"), -1, 1, split_crowds=True)
+        assert_rows(met, [(1, own_s, 4, other) for own_s in (4, 5) for other in range(60)])
+        assert met.select(F.spark_partition_id()).distinct().count() > 1
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
 def test_a_salted_lookup_equals_a_plain_join(spark, how):
     rows = [(1, 0)] * 30 + [(2, n) for n in range(20)] + [(None, 1), (3, 1)] * 2
