@@ -15,6 +15,8 @@ from storepulse.llm.frames import join_side
 from storepulse.storage.scratch import save
 
 ALLOW, BLOCK = "allow", "block"
+# A third kind of score, which spreads beside those of the two verdicts.
+EXPOSURE = "exposure"
 HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 # Comments and scripts, which are matched only to be skipped, or the attributes of a link.
 ANCHOR = r"(?is)<(?:!--.*?(?:-->|\z)|script\b.*?(?:</script|\z)|a(\s[^<>]*+))"
@@ -90,11 +92,16 @@ def seeds_from_rules(ruled: DataFrame, suspect_words: Sequence[str] = SUSPECT_WO
     return ruled.groupBy("host").agg(verdict.alias("verdict")).dropna()
 
 
-def propagate(links: DataFrame, seeds: DataFrame, damping: float = 0.85, iterations: int = 20) -> DataFrame:
+def propagate(
+    links: DataFrame, seeds: DataFrame, damping: float = 0.85, iterations: int = 20, with_exposure: bool = False
+) -> DataFrame:
     """``trust`` and ``distrust`` for each ``host`` that is reached from distinct ``seeds`` of ``(host, verdict)``.
 
     Both are personalised PageRanks that add up to 1, and are computed in one loop. A walk that meets a dead end starts
     again at the seeds. That only scales all scores alike, so it is made up for once, at the end.
+
+    ``with_exposure`` adds ``exposure``: the chance that a walk from the host along its links, which goes on with the
+    probability ``damping``, meets a blocked seed. Unlike distrust, it is not divided among the hosts that link there.
     """
     directed = links.selectExpr(
         f"stack(2, '{ALLOW}', host, target, '{BLOCK}', target, host) AS (verdict, host, target)", "weight"
@@ -103,9 +110,16 @@ def propagate(links: DataFrame, seeds: DataFrame, damping: float = 0.85, iterati
     senders = save(directed.groupBy("verdict", "host").agg(F.sum("weight").alias("outgoing")), "senders")
     share = (damping * F.col("weight") / F.col("outgoing")).alias("share")
     edges = directed.join(join_side(senders), ["verdict", "host"]).select("verdict", "host", "target", share)
+    seeds = seeds.select("verdict", "host", F.lit(1.0).alias("score"))
+    if with_exposure:
+        blocked = save(seeds.where(F.col("verdict") == BLOCK).withColumn("verdict", F.lit(EXPOSURE)), "blocked")
+        # Exposure flows against the links, but by each link's share of the linking host's weight.
+        followed = edges.where(F.col("verdict") == ALLOW).join(join_side(blocked), "host", "left_anti")
+        edges = edges.union(followed.select(F.lit(EXPOSURE), "target", "host", "share"))
+        seeds = seeds.union(blocked.rows)
     edges = save(edges, "edges").rows
 
-    start = saved = save(seeds.select("verdict", "host", F.lit(1.0).alias("score")), "seeds")
+    start = saved = save(seeds, "seeds")
     # Each host with a score is a seed, or sends in the other direction.
     are_scores_small = senders.is_small and start.is_small
     scores = start.rows
@@ -121,10 +135,14 @@ def propagate(links: DataFrame, seeds: DataFrame, damping: float = 0.85, iterati
                 previous.release()
     totals = dict(scores.groupBy("verdict").sum("score").collect())
 
+    def summed(verdict: str) -> Column:
+        return F.sum(F.when(F.col("verdict") == verdict, F.col("score")).otherwise(0))
+
     def normalised(verdict: str) -> Column:
-        return F.sum(F.when(F.col("verdict") == verdict, F.col("score")).otherwise(0)) / totals.get(verdict, 1)
+        return summed(verdict) / totals.get(verdict, 1)
 
-    return scores.groupBy("host").agg(normalised(ALLOW).alias("trust"), normalised(BLOCK).alias("distrust"))
+    exposure = [summed(EXPOSURE).alias("exposure")] if with_exposure else []
+    return scores.groupBy("host").agg(normalised(ALLOW).alias("trust"), normalised(BLOCK).alias("distrust"), *exposure)
 
 
 def filter_urls(
@@ -133,12 +151,13 @@ def filter_urls(
     links: DataFrame | None = None,
     seeds: DataFrame | None = None,
     max_ratio: float = 2.0,
-    min_distrust: float = 0.01,
+    min_exposure: float = 0.01,
 ) -> DataFrame:
     """For each row: ``page_id``, ``host``, ``path``, ``rule``, ``verdict``, and its host's ``trust`` and ``distrust``.
 
     A rule that fits decides. Otherwise a seed host keeps its own verdict, and any other is blocked if its distrust is
-    more than ``max_ratio`` times its trust and at least ``min_distrust`` of one blocked seed's part of the whole.
+    more than ``max_ratio`` times its trust and its exposure (see :func:`propagate`) is at least ``min_exposure``.
+    That spares a host with a stray link among very many, and does not depend on how many others link to the same seed.
     ``links`` default to :func:`host_links` of the pages, and ``seeds`` to :func:`seeds_from_rules`.
 
     A host that is a seed of both kinds is blocked. A host that no distrust reaches is allowed, and so is a null or
@@ -147,8 +166,8 @@ def filter_urls(
     ruled = save(apply_rules(pages, rules), "ruled").rows
     seeds = (seeds_from_rules(ruled) if seeds is None else seeds).select("host", "verdict").dropna()
     seeds = save(seeds.groupBy("host").agg(F.max("verdict").alias("verdict")), "seeds").rows
-    scores = propagate(host_links(pages) if links is None else links, seeds)
-    is_noticeable = F.col("distrust") * seeds.where(F.col("verdict") == BLOCK).count() >= min_distrust
+    scores = propagate(host_links(pages) if links is None else links, seeds, with_exposure=True)
+    is_noticeable = F.col("exposure") >= min_exposure
     by_links = F.when(is_noticeable & (F.col("distrust") > max_ratio * F.col("trust")), BLOCK)
     hosts = scores.join(seeds, "host", "left").select(*scores.columns, F.coalesce("verdict", by_links).alias("of_host"))
     judged = ruled.join(join_side(save(hosts, "hosts")), "host", "left").fillna(0.0, ["trust", "distrust"])

@@ -79,6 +79,28 @@ def test_hosts_that_lead_to_blocked_seeds_are_blocked_unless_they_are_trusted_mo
     assert_rows(verdicts, [((url or "").removeprefix("http://"), cases[url][1]) for _, url, _ in rows])
 
 
+def blocked_by_links(spark, links: list[tuple]) -> set[str]:
+    """The linking hosts that are blocked when ``seed.test`` is the only seed."""
+    urls = sorted({f"http://{host}/" for host, _, _ in links})
+    edges = frame(spark, "host string, target string, weight bigint", links)
+    seeds = frame(spark, "host string, verdict string", [("seed.test", "block")])
+    judged = filter_urls(pages(spark, enumerate(urls)), [], edges, seeds)
+    return {host for (host,) in rows_of(judged.where("verdict = 'block'").select("host"))}
+
+
+@pytest.mark.parametrize("size", [10, 100, 10_000])
+def test_a_link_farm_and_its_feeders_are_blocked_whatever_its_size(spark, size):
+    links = [(f"farm{number}.test", "seed.test", 1) for number in range(size)]
+    links += [(f"feeder{number}.test", f"farm{number}.test", 1) for number in range(size)]
+    assert len(blocked_by_links(spark, links)) == 2 * size
+
+
+def test_a_host_is_judged_by_its_own_links_beside_a_much_busier_one(spark):
+    links = [("busy.test", "seed.test", 1_000_000), ("small.test", "seed.test", 1)]
+    links += [("stray.test", "seed.test", 1), ("stray.test", "elsewhere.test", 999)]
+    assert blocked_by_links(spark, links) == {"busy.test", "small.test"}
+
+
 def test_no_pages_give_no_verdicts(spark):
     assert_rows(filter_urls(pages(spark, []), []), [])
 
