@@ -19,12 +19,14 @@ UTF8_CONTINUATIONS = bytes(range(0x80, 0xC0))
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_capitals", "n_marks")
 
 # For each transformed statistic, the least standard deviation that a cohort is taken to have.
-FLOORS = {"word_length": 0.03, "symbols": 0.025, "capitals": 0.03, "marks": 0.04, "dup_lines": 0.2, "repeats": 0.15}
+# Where a cohort has no duplicate lines, a text with a third of them stays and one with half of them goes.
+FLOORS = {"word_length": 0.03, "symbols": 0.025, "capitals": 0.03, "marks": 0.04, "dup_lines": 0.12, "repeats": 0.15}
 
 
-def _duplicate_lines(text: bytes) -> int:
+def _line_counts(text: bytes) -> tuple[int, int]:
+    """How many lines have a word, and how many of those equal an earlier one."""
     lines = [line for line in text.split(b"\n") if line.strip()]
-    return len(lines) - len(set(lines))
+    return len(lines), len(lines) - len(set(lines))
 
 
 def _repeated_words(words: Tokens) -> np.ndarray:
@@ -42,13 +44,14 @@ def _repeated_words(words: Tokens) -> np.ndarray:
 
 def _count(texts: Texts) -> list[np.ndarray]:
     words = texts.split()
+    lines, duplicate_lines = np.array(list(map(_line_counts, texts)), np.int64).reshape(-1, 2).T
     return [
         words.counts(),
         np.diff(texts.offsets) - texts.count(WHITESPACE + UTF8_CONTINUATIONS),
         texts.count(SYMBOLS),
-        np.array(list(map(_duplicate_lines, texts))),
+        duplicate_lines,
         _repeated_words(words),
-        texts.count(b"\n") + 1,
+        lines,
         texts.count(string.ascii_uppercase.encode()),
         texts.count(string.punctuation.encode()),
     ]
@@ -59,7 +62,7 @@ def text_statistics(docs: DataFrame) -> DataFrame:
 
     ``n_words``; ``word_chars``, the code points in words; ``n_symbols``, those among ``SYMBOLS``; ``n_dup_lines``, the
     lines with a word that equal an earlier one; ``n_repeat_words``, the words in five-word windows that occur more than
-    once; ``n_lines``; ``n_capitals``, A to Z; and ``n_marks``, ASCII punctuation.
+    once; ``n_lines``, the lines with a word; ``n_capitals``, A to Z; and ``n_marks``, ASCII punctuation.
     """
     about = ["doc_id", "string(lang) AS lang", "string(source) AS source", "xxhash64(text) AS text_hash"]
     docs = docs.selectExpr(*about, "text")

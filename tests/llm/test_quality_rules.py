@@ -65,6 +65,22 @@ def test_a_text_is_judged_by_its_own_cohort_and_odd_rows_get_their_results(spark
     assert_rows(judged.where("kept").select("doc_id"), [(doc_id,) for doc_id in (*range(len(kept) + 60), 0, None)])
 
 
+def test_a_text_of_mostly_repeated_short_lines_is_rejected_however_it_is_spaced(spark):
+    chance = random.Random(7)
+
+    def page(menus: int, gap: str) -> str:
+        # Made up for the test: 40 lines, of which some are a menu word strewn between the lines of prose.
+        blocks = [[" ".join(prose(chance, 25))] for _ in range(40 - menus)]
+        for place in range(menus):
+            blocks[place % len(blocks)].append("menu")
+        return gap.join(line for block in blocks for line in block)
+
+    shapes = [(menus, gap) for menus in (*[0] * 30, 5, 13, 22, 28) for gap in ("\n", "\n\n")]
+    judged = judge_quality(documents(spark, [(doc_id, page(*shape)) for doc_id, shape in enumerate(shapes)]))
+    assert_rows(judged.select("doc_id", "kept"), [(doc_id, menus < 20) for doc_id, (menus, _) in enumerate(shapes)])
+    assert not judged.where("base_failed").count()
+
+
 def test_the_sample_loses_its_junk_and_keeps_its_good_documents(spark, sample_dir):
     verdicts = queries.quality_verdicts(spark, sample_dir)
     texts = fetch(sample_dir, "SELECT doc_id, text FROM documents")
