@@ -48,6 +48,28 @@ def tiny_thresholds(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
+@contextmanager
+def recorded_tasks(spark: SparkSession) -> Iterator[list]:
+    """Yield a list that, once the block has ended, holds Spark's metrics of every task that ran in it."""
+    context, tasks = spark.sparkContext._jsc.sc(), []
+
+    def next_stage() -> int:
+        group = uuid4().hex
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", group)
+        spark.range(1).collect()
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        context.listenerBus().waitUntilEmpty()
+        (job,) = tracker.getJobIdsForGroup(group)
+        return max(tracker.getJobInfo(job).stageIds)
+
+    tracker = spark.sparkContext.statusTracker()
+    first = next_stage() + 1
+    yield tasks
+    for stage in range(first, next_stage()):
+        ran = context.statusStore().taskList(stage, 0, 10_000)
+        tasks.extend(ran.apply(index).taskMetrics().get() for index in range(ran.size()))
+
+
 def side_by_side(request: pytest.FixtureRequest, parameter: str, work: Callable) -> dict[object, Future]:
     """Do the ``work`` for every selected test of a fixture, several at a time, as tiny jobs leave most cores idle."""
     tests = (item for item in request.session.items if request.fixturename in item.fixturenames)

@@ -9,7 +9,7 @@ from storepulse.jobs import compaction
 from storepulse.jobs.compaction import compact_output
 from storepulse.storage.paths import SharedPath
 from storepulse.storage.tables import AppendTable
-from tests.support import assert_rows, rows_of
+from tests.support import assert_rows, recorded_tasks, rows_of
 
 FIRST, SECOND = date(2024, 2, 29), date(2024, 3, 1)
 
@@ -48,6 +48,21 @@ def test_an_output_without_days_is_merged_into_files_of_the_target_size(spark, t
     assert_rows(table.read(), [(number,) for number in range(3000)])
 
 
+def test_a_merging_task_holds_none_of_its_rows_and_the_session_stays_as_it_was(spark, table):
+    settings = spark.conf.getAll
+    with recorded_tasks(spark) as tasks:
+        compact_output(spark, str(table.folder))
+    assert [task.peakExecutionMemory() for task in tasks if task.outputMetrics().recordsWritten()] == [0, 0, 0]
+    assert spark.conf.getAll == settings
+
+
+def test_merged_files_are_written_with_the_sessions_settings(spark, tmp_path, table):
+    session = spark.newSession()
+    session.conf.set("spark.sql.parquet.compression.codec", "gzip")
+    compact_output(session, str(table.folder))
+    assert len(list(tmp_path.glob("archive/*/*/*.gz.parquet"))) == 3
+
+
 def test_a_batch_that_arrives_meanwhile_is_kept(spark, table, monkeypatch):
     rows, merge = rows_of(table.read()), compaction._merge
     monkeypatch.setattr(compaction, "_merge", lambda *arguments: add(table, 2, FIRST) and merge(*arguments))
