@@ -71,7 +71,9 @@ class StreamJob:
 
     def expiring(self, events: DataFrame, more_s: int = 0) -> DataFrame:
         """Add ``event_time``, by which Spark drops state once it is ``more_s`` older than the allowed disorder."""
-        return self._with_delay(events.withColumn("event_time", _event_time()), more_s)
+        events = events.withColumn("event_time", _event_time())
+        # A watermark makes every batch search the whole state for rows to drop, in vain if nothing is ever late.
+        return events if self.delay_s == FOREVER_S else self._with_delay(events, more_s)
 
     def watermark(self, events: DataFrame) -> DataFrame:
         """Add ``event_time``, by which Spark closes windows, to events that have an ``epoch_s``.
