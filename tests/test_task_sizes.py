@@ -2,11 +2,12 @@
 
 import pytest
 
-from storepulse.queries import items
+from storepulse.plans import shopping as shopping_plans
+from storepulse.queries import items, shopping
 from storepulse.sources.logs import USER_BEHAVIOR
 from storepulse.streaming import items as live_items
 from tests import brute_force
-from tests.support import MIDNIGHT, assert_matches_sql, assert_rows, deliver
+from tests.support import MIDNIGHT, assert_matches_sql, assert_rows, deliver, recorded_tasks
 
 
 @pytest.mark.parametrize("build", [live_items.provisional_hot_items, live_items.hot_items_sql])
@@ -25,3 +26,13 @@ def test_provisional_boards_keep_open_counts_for_any_window_shape(spark, tmp_pat
         job = live_items.provisional_hot_items(spark, source, str(tmp_path / "output"), size_s, slide_s, 2).catch_up()
     expected = brute_force.rankings(brute_force.window_counts(views, size_s, slide_s), 2)
     assert_rows(live_items.current_boards(job.result("changelog")), expected)
+
+
+def test_a_funnel_task_gets_no_more_shoppers_when_the_log_grows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(shopping_plans, "FUNNEL_ROWS_PER_TASK", 200, raising=False)
+    steps = list(enumerate(("pv", "cart", "buy"), 1))
+    rows = [(user, user % 3, 1, kind, step) for user in range(3000) for step, kind in steps if user % step == 0]
+    deliver(tmp_path, USER_BEHAVIOR, rows)
+    with recorded_tasks(spark) as tasks:
+        assert_matches_sql(shopping.purchase_funnel(spark, str(tmp_path)), shopping.PURCHASE_FUNNEL_SQL, tmp_path)
+    assert max(task.shuffleReadMetrics().recordsRead() for task in tasks) < 400
