@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storepulse.functions.columns import timed
-from storepulse.functions.time import FIRST_SECOND
+from storepulse.functions.time import FIRST_SECOND, HOUR, floor_div
 from storepulse.plans.shopping import CART_WAIT_S, IDLE_S, actions, cart_outcomes, session_counts
 from storepulse.sources.logs import USER_BEHAVIOR, Source
 from storepulse.streaming.job import DELAY_S, START_OF_TIME_S, StreamJob
@@ -34,7 +34,10 @@ def user_sessions(
     job = StreamJob(spark, output, delay_s)
     # Each task merges its own rows into sessions first, so a crawler's rows do not all travel to one partition.
     job.settings["spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"] = "true"
+    job.keep_tasks_small(source)
     events = usable_records(job, job.read(USER_BEHAVIOR, source), timed("user_id"))
+    # Merging sorts a task's rows, so they are dealt out first. What one task read of a user's hour stays together.
+    events = events.repartition("user_id", floor_div("epoch_s", HOUR), F.spark_partition_id())
     events = events.withColumn("ts", F.timestamp_seconds("epoch_s"))
     sessions = (
         # Pauses are measured on the watermarked time, so it counts from the year 1 to be true before 1970 as well.

@@ -6,6 +6,7 @@ from storepulse.plans import shopping as shopping_plans
 from storepulse.queries import items, shopping
 from storepulse.sources.logs import USER_BEHAVIOR
 from storepulse.streaming import items as live_items
+from storepulse.streaming import settings
 from tests import brute_force
 from tests.support import MIDNIGHT, assert_matches_sql, assert_rows, deliver, recorded_tasks
 
@@ -36,3 +37,24 @@ def test_a_funnel_task_gets_no_more_shoppers_when_the_log_grows(spark, tmp_path,
     with recorded_tasks(spark) as tasks:
         assert_matches_sql(shopping.purchase_funnel(spark, str(tmp_path)), shopping.PURCHASE_FUNNEL_SQL, tmp_path)
     assert max(task.shuffleReadMetrics().recordsRead() for task in tasks) < 400
+
+
+@pytest.fixture
+def many_files(tmp_path, monkeypatch) -> str:
+    """A log of 24 files of 100 views, each of which is as much as a task should hold."""
+    for first in range(0, 2400, 100):
+        deliver(tmp_path, USER_BEHAVIOR, [(key, key, 1, "pv", MIDNIGHT) for key in range(first, first + 100)])
+    file_bytes = max(path.stat().st_size for path in tmp_path.glob("*/*.parquet"))
+    monkeypatch.setattr(settings, "TASK_INPUT_BYTES", file_bytes, raising=False)
+    return str(tmp_path)
+
+
+def most_rows_dealt(tasks: list) -> int:
+    return max(task.shuffleReadMetrics().recordsRead() for task in tasks)
+
+
+def test_a_long_log_is_cut_into_sessions_by_many_small_tasks(spark, many_files):
+    with recorded_tasks(spark) as tasks:
+        sessions = shopping.user_sessions_stream(spark, many_files)
+    assert most_rows_dealt(tasks) < 200
+    assert_matches_sql(sessions, shopping.USER_SESSIONS_SQL, many_files)
