@@ -47,7 +47,10 @@ def live_ranking_retractions(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     arrivals = ArrivalReplay(USER_BEHAVIOR.load(spark, data_dir), DAY)
     output = scratch_folder(spark, "provisional-boards")
-    job = arrivals.feed(live.provisional_hot_items(spark, arrivals.source, output, delay_s=None))
+    job = live.provisional_hot_items(spark, arrivals.source, output, delay_s=None)
+    # The job's own source is still empty, and says nothing of how large the state will be.
+    job.keep_tasks_small(USER_BEHAVIOR.path(data_dir))
+    arrivals.feed(job)
     return job.result("changelog").select("batch_id", "window_end", "is_add", "rank", "item_id", "views")
 
 

@@ -10,6 +10,9 @@ from storepulse.storage.paths import SharedPath
 from storepulse.storage.scratch import scratch_folder
 from storepulse.streaming.job import StreamJob
 
+# A file of one row group is read by one task, however large it is.
+ROWS_PER_FILE = 500_000
+
 
 def replay(
     build: Callable[..., StreamJob], spark: SparkSession, data_dir: str, *logs: Log, **parameters: object
@@ -29,7 +32,8 @@ class ArrivalReplay:
         folder = SharedPath(log.sparkSession, scratch_folder(log.sparkSession, "replay"))
         self._waiting, self._inbox = folder / "waiting", folder / "inbox"
         spans = log.withColumn("span", floor_div("arrival_ms", span_s * 1000))
-        spans.hint("rebalance", "span").write.partitionBy("span").parquet(str(self._waiting))
+        writer = spans.hint("rebalance", "span").write.option("maxRecordsPerFile", ROWS_PER_FILE)
+        writer.partitionBy("span").parquet(str(self._waiting))
         self._inbox.make_folder()
         self.source = f"{self._inbox}/*"
 

@@ -58,3 +58,10 @@ def test_a_long_log_is_cut_into_sessions_by_many_small_tasks(spark, many_files):
         sessions = shopping.user_sessions_stream(spark, many_files)
     assert most_rows_dealt(tasks) < 200
     assert_matches_sql(sessions, shopping.USER_SESSIONS_SQL, many_files)
+
+
+def test_a_long_log_is_counted_and_ranked_by_many_small_tasks(spark, many_files):
+    with recorded_tasks(spark) as tasks:
+        boards = items.hot_items_sql_stream(spark, many_files)
+    assert most_rows_dealt(tasks) < 200
+    assert_matches_sql(boards, items.HOT_ITEMS_SQL, many_files)
