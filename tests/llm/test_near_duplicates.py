@@ -83,6 +83,23 @@ def test_a_crowded_bucket_loses_no_link_and_is_not_paired_up(spark, monkeypatch)
     assert sum(compared) < 2 * len(rows)
 
 
+def test_buckets_and_shingles_are_not_broadcast_against_the_sessions_threshold(spark, monkeypatch, capsys):
+    def explain_and_save(rows, purpose):
+        rows.explain()
+        return scratch.save(rows, purpose)
+
+    monkeypatch.setattr(near_duplicates, "save", explain_and_save)
+    session, chance = spark.newSession(), random.Random(5)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    texts = [prose(chance, 100) for _ in range(4)]
+    rows = list(enumerate(map(" ".join, texts + [edited(chance, words, 1) for words in texts])))
+    one_bucket = CirculantMinHash(bands=1, rows=1, universe_bits=1)
+    assert_rows(find_near_duplicates(documents(session, rows), minhash=one_bucket), brute_force(rows, 5))
+    plans = capsys.readouterr().out
+    for key in ("bucket", "shingle"):
+        assert f"SortMergeJoin [{key}#" in plans and f"BroadcastHashJoin [{key}#" not in plans
+
+
 def test_the_query_matches_its_sql(spark, sample_dir):
     groups = queries.near_duplicate_groups(spark, sample_dir)
     assert assert_matches_sql(groups, queries.NEAR_DUPLICATE_GROUPS_SQL, sample_dir) > groups.where("kept").count()
