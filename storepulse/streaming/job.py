@@ -56,14 +56,15 @@ class StreamJob:
         self._batches_are_bounded |= bool(Source.of(source).max_files_per_batch)
         return log.stream(self.spark, source)
 
-    def keep_tasks_small(self, source: Source | str) -> None:
+    def keep_tasks_small(self, source: Source | str, rows_per_record: int = 1) -> None:
         """Divide the work by the size of the input, for a job whose tasks hold their rows in memory.
 
         Without a delay the state holds all of ``source``, so it gets as many partitions as that needs. With one it
         keeps the session's number, as the first start fixes that for the job's whole life.
         """
         stored = SharedPath(self.spark, Source.of(source).path)
-        self.settings |= small_tasks(self.spark, stored.matching_bytes() if self.delay_s == FOREVER_S else 0)
+        log_bytes = stored.matching_bytes() if self.delay_s == FOREVER_S else 0
+        self.settings |= small_tasks(self.spark, rows_per_record * log_bytes)
 
     def _marks(self) -> DataFrame:
         """A stream cannot tell that its input has ended, so :meth:`finish` sends a row to this one."""
