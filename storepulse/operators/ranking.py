item_view_counts_stream: sort only the counts that can be ranked

Symptom: Ranking the published counts took most of a task's memory, and spilled to disk on large logs.
Evidence: The top five sorted all 18.3 million counts of a 0.036 GB log, with 252 MB in one task.
Fix: Find a bar per window with a small aggregation, and drop the counts that cannot reach it before the sort.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1038 -> 797 s, shuffle 1.27 -> 0.84 GB, spill 0.87 -> 0.00 GB, read 1.21 -> 1.50 GB, longest task 29 -> 18 s, peak JVM execution memory of a task 705 -> 302 MB; at 6 GB of input CPU 4649 -> 3473 s, shuffle 7.57 -> 5.64 GB, spill 9.01 -> 3.08 GB, read 8.09 -> 10.46 GB, longest task 119 -> 50 s, peak JVM execution memory of a task 2718 -> 973 MB; with hot keys, at 1 GB of input CPU 868 -> 749 s, shuffle 1.09 -> 0.72 GB, spill 0.87 -> 0.00 GB, read 1.07 -> 1.31 GB, longest task 23 -> 16 s, peak JVM execution memory of a task 705 -> 302 MB.

@@ -34,6 +34,30 @@ def top_n(rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str],
     return best(rows)
 
 
+def contending_counts(counts: DataFrame, key: str, n: int) -> DataFrame:
+    """Of the ``views`` per ``window_end`` and key, those that may be among their window's best ``n``.
+
+    A ranking sorts all that a task reads, and a small file holds millions of counts. So the keys are dealt into ``n``
+    shards, without a sort. Whatever is beaten by a key of every shard cannot be placed: a count below each shard's
+    highest, or, as ties go to the smaller key, a single view of a key above each shard's smallest.
+    """
+    bars = save(
+        counts.groupBy("window_end", F.pmod(F.xxhash64(key), F.lit(max(n, 1))))
+        .agg(F.max("views").alias("views"), F.min(key).alias(key))
+        .groupBy("window_end")
+        .agg(F.min("views").alias("_bar"), F.max(key).alias("_last_key"), F.count("*").alias("shards"))
+        .where(F.col("shards") == n)
+        .drop("shards"),
+        "bars",
+    )
+    if not bars.is_small:
+        # Shuffling the counts to their bars would cost more than sorting them where they lie.
+        return counts
+    is_beaten = (F.col("views") < F.col("_bar")) | ((F.col("views") == 1) & (F.col(key) > F.col("_last_key")))
+    with_bar = counts.join(F.broadcast(bars.rows), "window_end", "left")
+    return with_bar.where(~is_beaten.eqNullSafe(True)).select(counts.columns)
+
+
 def leaders(
     events: DataFrame, windows: Sliding, key: str, n: int, groups: Sequence[str] = (), after: Column | None = None
 ) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from storepulse.functions.columns import timed
 from storepulse.functions.reports import ITEM_BOARD, render_boards
-from storepulse.operators.ranking import changes, leaders, net_changes
+from storepulse.operators.ranking import changes, contending_counts, leaders, net_changes
 from storepulse.operators.windows import Sliding
 from storepulse.plans.items import PLACES, WINDOWS, rank_counts_sql
 from storepulse.sources import csv_lines
@@ -140,7 +140,8 @@ def item_view_counts(
     def publish(rows: DataFrame, closed: Sliding, batch_id: int) -> None:
         job.append("counts", closed.count(rows, ["item_id"], "views"), batch_id)
         counts.expose(view)
-        job.append("rankings", rank_counts_sql(counts.read_batch(batch_id), places), batch_id)
+        contenders = contending_counts(counts.read_batch(batch_id), "item_id", places)
+        job.append("rankings", rank_counts_sql(contenders, places), batch_id)
 
     on_closed_windows(job, "counts", _item_views(job, source), ["item_id"], windows, publish)
     return job

@@ -3,6 +3,7 @@
 import pytest
 
 from storepulse.plans import shopping as shopping_plans
+from storepulse.plans.items import rank_counts_sql
 from storepulse.queries import items, shopping
 from storepulse.sources.logs import USER_BEHAVIOR
 from storepulse.streaming import items as live_items
@@ -65,3 +66,32 @@ def test_a_long_log_is_counted_and_ranked_by_many_small_tasks(spark, many_files)
         boards = items.hot_items_sql_stream(spark, many_files)
     assert most_rows_dealt(tasks) < 200
     assert_matches_sql(boards, items.HOT_ITEMS_SQL, many_files)
+
+
+@pytest.mark.parametrize("popular", [0, 1, 200])
+def test_only_a_few_of_the_published_counts_are_sorted_for_the_ranking(spark, tmp_path, monkeypatch, popular):
+    def rank_and_note(counts, places):
+        sorted_rows.append(counts.count())
+        return rank_counts_sql(counts, places)
+
+    sorted_rows = []
+    monkeypatch.setattr(live_items, "rank_counts_sql", rank_and_note)
+    viewed = [*range(1000), *(999 - item for item in range(popular) for _ in range(1 + item // 8))]
+    deliver(tmp_path, USER_BEHAVIOR, [(1, item, 1, "pv", MIDNIGHT) for item in viewed])
+    counts = items.item_view_counts_stream(spark, str(tmp_path))
+    assert assert_matches_sql(counts, items.RANKED_VIEW_COUNTS_SQL, tmp_path) == 12_000
+    assert sum(sorted_rows) < 600
+
+
+@pytest.mark.parametrize("logs", ["odd_dir", "empty_dir"])
+def test_sorting_fewer_counts_loses_no_rank_on_odd_or_empty_logs(spark, request, logs):
+    data_dir = request.getfixturevalue(logs)
+    assert_matches_sql(items.item_view_counts_stream(spark, data_dir), items.RANKED_VIEW_COUNTS_SQL, data_dir)
+
+
+@pytest.mark.parametrize("places", [0, 1, 3, 40])
+def test_published_counts_are_ranked_for_any_number_of_places(spark, tmp_path, places):
+    views = [(second * second % 23, second) for second in range(-150, 600, 2)]
+    source = deliver(tmp_path, USER_BEHAVIOR, [(1, item, 1, "pv", second) for item, second in views])
+    job = live_items.item_view_counts(spark, source, str(tmp_path / "output"), 70, 30, places).finish()
+    assert_rows(job.result("rankings"), brute_force.rankings(brute_force.window_counts(views, 70, 30), places))
