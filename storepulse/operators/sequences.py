next_viewed_items: shuffle the views of ordinary users once

Symptom: The query shuffled more than seven times the bytes that it read.
Evidence: Four shuffles in a row, all keyed by user and something more, wrote 228 of the 268 MB for a 0.036 GB log; only very active users need to be spread like that.
Fix: Count views per user, partition ordinary users once and find their distinct moves in place; hot users are still spread by second and day.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 644 -> 482 s, shuffle 2.87 -> 0.95 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.79 GB, longest task 12 -> 6 s, peak JVM execution memory of a task 503 -> 302 MB; at 6 GB of input CPU 2690 -> 1741 s, shuffle 18.34 -> 6.06 GB, spill 0.00 -> 0.00 GB, read 1.55 -> 4.76 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 671 -> 604 MB; with hot keys, at 1 GB of input CPU 628 -> 544 s, shuffle 2.68 -> 1.11 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.75 GB, longest task 13 -> 6 s, peak JVM execution memory of a task 604 -> 268 MB.

@@ -2,7 +2,8 @@
 
 A window function partitioned by a key alone puts a crawler or an attacked account into a single task. Here time is
 cut into blocks, and a block learns about its neighbours from a margin of their rows or from their totals. Callers
-first reduce their events to a few rows per key and second, so a block's size has a fixed bound.
+first reduce their events to a few rows per key and second, so a block's size has a fixed bound. That costs shuffles,
+which :func:`split_hot_keys` saves for the keys that have few events anyway.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -11,13 +12,35 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from storepulse.functions.time import DAY, floor_div
+from storepulse.session import full_parallelism
 
 BLOCK_S = DAY
+ROWS_PER_TASK = 250_000
+# A key with fewer rows holds up no task, however small the other tasks are.
+MIN_HOT_ROWS = 1_000
+MAX_HOT_KEYS = 10_000
 
 # An aggregate that can be applied to its own results (sum, min or max), and the value to apply it to.
 Total = tuple[Callable[[Column | str], Column], Column]
 
 
+def split_hot_keys(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows of ordinary keys, partitioned by ``key``, and those of hot keys, which have more than a task's share.
+
+    No grouping or window that includes ``key`` shuffles the ordinary rows again. A null key counts as ordinary.
+    Hot keys are found by counting. If there are too many to list, all rows are treated as hot.
+    """
+    # The rollup adds the total of all keys, as the largest size and under a null key.
+    sizes = rows.rollup(key).agg(F.count("*").alias("size"))
+    largest = sizes.where(F.col("size") >= MIN_HOT_ROWS).orderBy(F.desc("size")).limit(MAX_HOT_KEYS)
+    total, listed = largest.agg(F.zeroifnull(F.max("size")), F.collect_list(F.struct(key, "size"))).first()
+    # With no shuffle between them, a task holds the buffers of several steps at once, so it gets fewer rows.
+    tasks = max(2 * full_parallelism(rows.sparkSession), -(-total // ROWS_PER_TASK))
+    hot = [value for value, size in listed if size > total / tasks]
+    is_hot = F.col(key).isin([value for value in hot if value is not None]) if len(hot) < MAX_HOT_KEYS else F.lit(True)
+    return rows.where(~is_hot.eqNullSafe(True)).repartition(tasks, key), rows.where(is_hot)
+
+
 def look_around(
     rows: DataFrame,
     keys: Sequence[str],
@@ -40,21 +63,32 @@ def look_around(
     )
 
 
-def with_next(events: DataFrame, keys: Sequence[str], tiebreak: Sequence[Column | str], within_s: int) -> DataFrame:
+def with_next(
+    events: DataFrame, keys: Sequence[str], tiebreak: Sequence[Column | str], within_s: int, may_be_hot: bool = True
+) -> DataFrame:
     """Add ``next``: the key's very next event as a struct, or null unless it comes at most ``within_s`` later.
 
     A second may hold any number of distinct events. They are put in ``tiebreak`` order among themselves, and only
-    the last of them looks beyond its second.
+    the last of them looks beyond its second. That is a step of its own if a key ``may_be_hot``; else one sort does all.
     """
-    event = F.struct(*(name for name in events.columns if name not in keys))
-    in_second = Window.partitionBy(*keys, "epoch_s").orderBy(*tiebreak)
-    linked = events.withColumns({"next": F.lead(event).over(in_second), "_opener": F.first(event).over(in_second)})
-    linked = look_around(
-        linked.withColumn("_settled_in", F.when(F.col("next").isNotNull(), F.col("epoch_s"))),
-        [*keys, "_settled_in"],
-        lambda nearby: {"next": F.coalesce("next", F.lead("_opener").over(nearby.orderBy("epoch_s")))},
-        after_s=within_s,
-    )
+    fields = [name for name in events.columns if name not in keys]
+
+    def next_row(nearby: WindowSpec) -> dict[str, Column]:
+        in_order = nearby.orderBy("epoch_s", *tiebreak)
+        return {"next": F.struct(*(F.lead(name).over(in_order).alias(name) for name in fields))}
+
+    if may_be_hot:
+        event = F.struct(*fields)
+        in_second = Window.partitionBy(*keys, "epoch_s").orderBy(*tiebreak)
+        linked = events.withColumns({"next": F.lead(event).over(in_second), "_opener": F.first(event).over(in_second)})
+        linked = look_around(
+            linked.withColumn("_settled_in", F.when(F.col("next").isNotNull(), F.col("epoch_s"))),
+            [*keys, "_settled_in"],
+            lambda nearby: {"next": F.coalesce("next", F.lead("_opener").over(nearby.orderBy("epoch_s")))},
+            after_s=within_s,
+        )
+    else:
+        linked = look_around(events, keys, next_row, after_s=within_s)
     in_time = F.col("next.epoch_s") - F.col("epoch_s") <= within_s
     return linked.withColumn("next", F.when(in_time, F.col("next"))).drop("_opener", "_settled_in")
 

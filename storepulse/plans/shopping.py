@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from storepulse.functions.columns import timed
 from storepulse.functions.time import HOUR, MINUTE, floor_div
 from storepulse.operators.ranking import top_n
-from storepulse.operators.sequences import as_of, look_around, running, with_next
+from storepulse.operators.sequences import as_of, look_around, running, split_hot_keys, with_next
 from storepulse.plans.items import views
 from storepulse.session import full_parallelism
 
@@ -143,11 +143,21 @@ def purchase_funnel(behavior: DataFrame) -> DataFrame:
 
 def next_viewed_items(behavior: DataFrame, within_s: int = IDLE_S, places: int = 5) -> DataFrame:
     """For every item, the items that the most ``users`` viewed directly afterwards, at most ``within_s`` later."""
-    seen = views(behavior, "user_id", "item_id").select("user_id", "epoch_s", "item_id").distinct()
-    moves = (
-        with_next(seen, ["user_id"], ["item_id"], within_s)
-        .where(F.col("next.item_id") != F.col("item_id"))
-        .groupBy("item_id", F.col("next.item_id").alias("next_item_id"))
-        .agg(F.count_distinct("user_id").alias("users"))
-    )
-    return top_n(moves, ["item_id"], [F.desc("users"), "next_item_id"], places)
+    same_move = Window.partitionBy("item_id", "next_item_id", "user_id").orderBy("user_id")
+
+    def distinct_moves(seen: DataFrame, may_be_hot: bool) -> DataFrame:
+        return (
+            with_next(seen, ["user_id"], ["item_id"], within_s, may_be_hot)
+            .where(F.col("next.item_id") != F.col("item_id"))
+            .select("user_id", "item_id", F.col("next.item_id").alias("next_item_id"))
+            # This takes one sort, where distinct() would hold the moves in two hash tables of the same task.
+            .withColumn("occurrence", F.row_number().over(same_move))
+            .where(F.col("occurrence") == 1)
+        )
+
+    seen = views(behavior, "user_id", "item_id").select("user_id", "epoch_s", "item_id")
+    ordinary, hot = split_hot_keys(seen, "user_id")
+    # Copies of a view follow one another and make no move, so they are dropped only where they could flood a task.
+    moves = distinct_moves(ordinary, may_be_hot=False).union(distinct_moves(hot.distinct(), may_be_hot=True))
+    users = moves.groupBy("item_id", "next_item_id").agg(F.count("*").alias("users"))
+    return top_n(users, ["item_id"], [F.desc("users"), "next_item_id"], places)
