quick_purchases: shuffle the events of ordinary users once

Symptom: The query shuffled more than four times the bytes that it read.
Evidence: Summarising each user's seconds wrote 62 MB but only cut 3.8 million rows to 3.7, and the wider summaries wrote 100 MB more on the way to the window.
Fix: Count events per user, partition ordinary users once and compare neighbouring events in place; only hot users are reduced per second first.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 407 -> 363 s, shuffle 1.76 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.79 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 436 -> 42 MB; at 6 GB of input CPU 1513 -> 1081 s, shuffle 10.57 -> 3.07 GB, spill 0.00 -> 0.00 GB, read 1.55 -> 4.76 GB, longest task 20 -> 8 s, peak JVM execution memory of a task 738 -> 403 MB; with hot keys, at 1 GB of input CPU 376 -> 393 s, shuffle 1.49 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.75 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 403 -> 42 MB.

@@ -35,46 +35,39 @@ def quick_purchases(behavior: DataFrame, within_s: int = 15 * MINUTE) -> DataFra
     """A view, a cart and a buy of one item with nothing in between, the buy less than ``within_s`` after the view.
 
     Events of one second are ordered by behavior, then item. So the neighbours of a cart follow from the lowest and
-    highest item of each behavior in its own second and the adjacent ones, and single events are never sorted.
+    highest item of each behavior in its own second and the adjacent ones, and of a hot user only those are sorted.
     """
-    seconds = (
-        actions(behavior, *BEHAVIORS)
-        .groupBy("user_id", "epoch_s")
-        .agg(
-            F.max(_of("pv", "item_id")).alias("last_viewed"),
-            F.bool_or(F.col("behavior") == "fav").alias("favoured"),
-            F.min(_of("cart", "item_id")).alias("first_carted"),
-            F.max(_of("cart", "item_id")).alias("last_carted"),
-            F.min(_of("buy", "item_id")).alias("first_bought"),
-        )
+    kinds, item = F.lit(list(BEHAVIORS)), F.col("item_id")
+    stage = F.array_position(kinds, F.col("behavior")).cast("int").alias("stage")
+    ordinary, hot = split_hot_keys(actions(behavior, *BEHAVIORS).select("user_id", "epoch_s", stage, item), "user_id")
+    outermost = (
+        hot.groupBy("user_id", "epoch_s", "stage")
+        .agg(F.min(item).alias("lowest"), F.max(item).alias("highest"))
+        .withColumn("item_id", F.explode(F.array_distinct(F.array("lowest", "highest"))))
     )
-    viewed, carted, bought = (F.col(name).isNotNull() for name in ("last_viewed", "first_carted", "first_bought"))
-    favoured = F.col("favoured")
-    last_view = F.struct(F.col("last_viewed").alias("item_id"), "epoch_s")
-    first_buy = F.struct(F.col("first_bought").alias("item_id"), "epoch_s")
 
     def around_cart(nearby: WindowSpec) -> dict[str, Column]:
-        in_order = nearby.orderBy("epoch_s")
-        closing_view = F.when(~(favoured | carted | bought), last_view)
-        opening_buy = F.when(~(viewed | favoured | carted), first_buy)
-        return {
-            "view": F.when(viewed, last_view).otherwise(F.lag(closing_view).over(in_order)),
-            "buy": F.when(bought, first_buy).otherwise(F.lead(opening_buy).over(in_order)),
-        }
-
-    return (
-        look_around(seconds, ["user_id"], around_cart, before_s=within_s, after_s=within_s)
-        .where("NOT favoured AND first_carted = last_carted")
-        .where("view.item_id = first_carted AND buy.item_id = first_carted")
-        .where(F.col("buy.epoch_s") - F.col("view.epoch_s") < within_s)
-        .select(
-            "user_id",
-            "view.item_id",
-            F.timestamp_seconds("view.epoch_s").alias("view_ts"),
-            F.timestamp_seconds("epoch_s").alias("cart_ts"),
-            F.timestamp_seconds("buy.epoch_s").alias("buy_ts"),
+        in_order = nearby.orderBy("epoch_s", "stage", "item_id")
+        view_s = F.when(F.lag(_of("pv", "item_id")).over(in_order) == item, F.lag("epoch_s").over(in_order))
+        buy_s = F.when(F.lead(_of("buy", "item_id")).over(in_order) == item, F.lead("epoch_s").over(in_order))
+        # Only the first copy of a cart follows the view. Its frame ends at the last copy, which precedes the buy.
+        return {"view_s": view_s, "buy_s": F.last(buy_s).over(in_order)}
+
+    def purchases(events: DataFrame) -> DataFrame:
+        named = events.withColumn("behavior", F.element_at(kinds, F.col("stage")))
+        return (
+            look_around(named, ["user_id"], around_cart, before_s=within_s, after_s=within_s)
+            .where((F.col("behavior") == "cart") & (F.col("buy_s") - F.col("view_s") < within_s))
+            .select(
+                "user_id",
+                "item_id",
+                F.timestamp_seconds("view_s").alias("view_ts"),
+                F.timestamp_seconds("epoch_s").alias("cart_ts"),
+                F.timestamp_seconds("buy_s").alias("buy_ts"),
+            )
         )
-    )
+
+    return purchases(ordinary).union(purchases(outermost))
 
 
 def cart_outcomes(behavior: DataFrame, within_s: int = CART_WAIT_S) -> DataFrame:

@@ -1,6 +1,7 @@
 """Analyses of a shopper's consecutive events: what they shuffle, and that hot and ordinary users are treated alike."""
 
 import random
+from itertools import combinations_with_replacement, product
 
 import pytest
 
@@ -13,24 +14,26 @@ from tests.odd_logs import OddLogs
 from tests.statements import STATEMENTS
 from tests.support import MIDNIGHT, assert_matches_sql, assert_rows, deliver, frame, recorded_tasks
 
-each_query = pytest.mark.parametrize("query", [shopping.next_viewed_items])
+each_query = pytest.mark.parametrize("query", [shopping.next_viewed_items, shopping.quick_purchases])
 
 
-def visits(users: int) -> list[tuple]:
-    """Made-up visits across midnight, with ties, repeated rows and pauses on both sides of the time limits."""
+def visits(users: int, pauses_s: tuple[int, ...] = (0, 0, 0, 0, 1, 1, 899, 900, 1800, 1801)) -> list[tuple]:
+    """Made-up visits across midnight, with repeated rows and, by default, ties and pauses around the time limits."""
     chance, rows = random.Random(users), []
     for user in range(users):
         second = MIDNIGHT - chance.randrange(3000)
         for item in chance.choices(range(6), k=chance.randint(5, 25)):
             for kind in chance.choice([["pv"], ["fav"], ["cart"], ["buy"], ["pv", "cart", "buy"]]):
-                second += chance.choice([0, 0, 0, 0, 1, 1, 899, 900, 1800, 1801])
+                second += chance.choice(pauses_s)
                 rows += [(user, item, 1, kind, second)] * chance.choice([1, 1, 1, 1, 2])
     return rows
 
 
-@pytest.mark.parametrize(("query", "kinds"), [(shopping.next_viewed_items, ["pv"])])
+@pytest.mark.parametrize(
+    ("query", "kinds"), [(shopping.next_viewed_items, ["pv"]), (shopping.quick_purchases, shopping_plans.BEHAVIORS)]
+)
 def test_the_events_of_ordinary_users_are_shuffled_once(spark, tmp_path, query, kinds):
-    rows = visits(300)
+    rows = visits(300, pauses_s=(1, 60))
     deliver(tmp_path, USER_BEHAVIOR, rows)
     with recorded_tasks(spark) as tasks:
         assert assert_matches_sql(query(spark, str(tmp_path)), STATEMENTS[query], tmp_path) > 0
@@ -49,17 +52,32 @@ def test_neither_a_long_log_nor_a_crawler_nor_a_flood_fills_a_task(spark, tmp_pa
     assert max(task.shuffleReadMetrics().recordsRead() for task in tasks) < 500
 
 
-@each_query
-@pytest.mark.parametrize("is_hot", ["false", "true", "user_id % 2 = 0"])
-def test_results_on_odd_rows_do_not_depend_on_who_is_hot(spark, tmp_path, monkeypatch, query, is_hot):
+@pytest.fixture(params=["false", "true", "user_id % 2 = 0"])
+def whoever_is_hot(request, monkeypatch):
     def split(rows, key):
-        return rows.where(f"NOT ({is_hot})").repartition(key), rows.where(is_hot)
+        return rows.where(f"NOT ({request.param})").repartition(key), rows.where(request.param)
 
     monkeypatch.setattr(shopping_plans, "split_hot_keys", split)
+
+
+@each_query
+def test_results_on_odd_rows_do_not_depend_on_who_is_hot(spark, tmp_path, whoever_is_hot, query):
     deliver(tmp_path, USER_BEHAVIOR, visits(300) + OddLogs(seed=1).build()[USER_BEHAVIOR])
     assert assert_matches_sql(query(spark, str(tmp_path)), STATEMENTS[query], tmp_path) > 0
 
 
+def test_a_quick_purchase_beside_any_two_further_events(spark, tmp_path, whoever_is_hot):
+    further = combinations_with_replacement(product([4, 5, 6], shopping_plans.BEHAVIORS, [-1, 0, 1]), 2)
+    rows = [
+        (user, item, 1, kind, MIDNIGHT + second)
+        for user, (view_s, buy_s, others) in enumerate(product([-1, 0], [0, 1], further))
+        for item, kind, second in [(5, "pv", view_s), (5, "cart", 0), (5, "buy", buy_s), *others]
+    ]
+    deliver(tmp_path, USER_BEHAVIOR, rows)
+    purchases = shopping.quick_purchases(spark, str(tmp_path))
+    assert assert_matches_sql(purchases, shopping.QUICK_PURCHASES_SQL, tmp_path) > 0
+
+
 @each_query
 def test_an_empty_log_gives_no_rows(spark, empty_dir, query):
     assert assert_matches_sql(query(spark, empty_dir), STATEMENTS[query], empty_dir) == 0
