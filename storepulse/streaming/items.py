@@ -138,7 +138,8 @@ def item_view_counts(
         counts.expose(view)
 
     def publish(rows: DataFrame, closed: Sliding, batch_id: int) -> None:
-        job.append("counts", closed.count(rows, ["item_id"], "views"), batch_id)
+        # The rows are counts per pane already. Two panes have the same span only where it is cut to a few windows.
+        job.append("counts", closed.count(rows, ["item_id"], "views", merge=closed.are_few), batch_id)
         counts.expose(view)
         contenders = contending_counts(counts.read_batch(batch_id), "item_id", places)
         job.append("rankings", rank_counts_sql(contenders, places), batch_id)

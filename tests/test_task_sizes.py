@@ -95,3 +95,23 @@ def test_published_counts_are_ranked_for_any_number_of_places(spark, tmp_path, p
     source = deliver(tmp_path, USER_BEHAVIOR, [(1, item, 1, "pv", second) for item, second in views])
     job = live_items.item_view_counts(spark, source, str(tmp_path / "output"), 70, 30, places).finish()
     assert_rows(job.result("rankings"), brute_force.rankings(brute_force.window_counts(views, 70, 30), places))
+
+
+def test_counts_per_pane_are_not_grouped_a_second_time(spark, tmp_path):
+    views = [(1, item, 1, "pv", MIDNIGHT + 7200) for item in range(20_000)]
+    deliver(tmp_path, USER_BEHAVIOR, views)
+    with recorded_tasks(spark) as tasks:
+        items.item_view_counts_stream(spark, str(tmp_path))
+    # A view travels three times: as its pane, and then as the start and the end of its windows.
+    assert sum(task.shuffleWriteMetrics().recordsWritten() for task in tasks) < 4 * len(views)
+
+
+@pytest.mark.parametrize(("size_s", "slide_s"), [(70, 30), (20, 30)])
+def test_a_pane_that_arrives_in_several_batches_is_counted_whole(spark, tmp_path, size_s, slide_s):
+    views = [(second * second % 5, second) for second in range(-150, 900)]
+    for part in (views[::2], views[1::2], views[::2]):
+        source = deliver(tmp_path, USER_BEHAVIOR, [(1, item, 1, "pv", second) for item, second in part])
+        job = live_items.item_view_counts(spark, source, str(tmp_path / "output"), size_s, slide_s, delay_s=None)
+        job.catch_up()
+    expected = brute_force.window_counts(views + views[::2], size_s, slide_s)
+    assert_rows(job.finish().result("counts"), [(*cell, count) for cell, count in expected.items()])
