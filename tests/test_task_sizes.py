@@ -5,6 +5,7 @@ import pytest
 from storepulse.plans import shopping as shopping_plans
 from storepulse.plans.items import rank_counts_sql
 from storepulse.queries import items, shopping
+from storepulse.session import session_with
 from storepulse.sources.logs import USER_BEHAVIOR
 from storepulse.streaming import items as live_items
 from storepulse.streaming import settings
@@ -115,3 +116,12 @@ def test_a_pane_that_arrives_in_several_batches_is_counted_whole(spark, tmp_path
         job.catch_up()
     expected = brute_force.window_counts(views + views[::2], size_s, slide_s)
     assert_rows(job.finish().result("counts"), [(*cell, count) for cell, count in expected.items()])
+
+
+def test_a_long_log_has_its_counts_published_by_many_small_tasks(spark, many_files):
+    # A task's share is a few kilobytes here, and by default Spark merges all partitions that are under a megabyte.
+    session = session_with(spark, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1"})
+    with recorded_tasks(spark) as tasks:
+        counts = items.item_view_counts_stream(session, many_files)
+    assert max(task.outputMetrics().recordsWritten() for task in tasks) < 12 * 200
+    assert_matches_sql(counts, items.RANKED_VIEW_COUNTS_SQL, many_files)
